@@ -1,12 +1,13 @@
 """Ranking analyses that pass the fixed limits by how unusual their combination of values is.
 
 The model of a normal analysis is a small Bayesian network over binned values: a distribution of
-speeds, of widths and of classes for each speed, and of directions. It needs no assumption about
-shapes, and an impossible value simply lands in a bin that almost nothing else is in. An analysis's
-score is its surprise, the negative logarithm of its probability, in excess of the average.
+speeds, of widths and of classes for each speed, and of directions. It assumes nothing about their
+shapes. An analysis's score is its surprise, the negative logarithm of its probability, in excess
+of the average.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,67 +20,93 @@ from heliofeed.schemas import MEASURES, SPEED_CLASSES
 from heliofeed.session import pin
 from heliofeed.settings import Rule
 
-# Every bin lies in a fixed range, so the model has a few thousand rows whatever the data.
-_BINS = {
-    "speed_bin": "width_bucket(log2(greatest(speed, 1)), log2(62.5), log2(8000), 28)",
-    "width_bin": "width_bucket(halfAngle, 0, 90.001, 18)",
-    "class_bin": f"coalesce(array_position(array{SPEED_CLASSES}, upper(trim(type))), 0)",
-    "latitude_bin": "width_bucket(latitude, -90, 90.001, 18)",
-    "longitude_bin": "width_bucket(longitude, -180, 180.001, 12)",
-}
-# Each factor of the network: its bin, and the bin that it is conditioned on.
-_FACTORS = {
-    "speed": ("speed_bin", "0L"),
-    "width_for_speed": ("width_bin", "speed_bin"),
-    "class_for_speed": ("class_bin", "speed_bin"),
-    "latitude": ("latitude_bin", "0L"),
-    "longitude": ("longitude_bin", "0L"),
-}
+# The share of a bin's count that also supports the next bin, and the support that any bin has.
+SPILLOVER = 0.1
+LEAST_SUPPORT = 0.01
+
+
+class _Factor(NamedTuple):
+    """A value, cut into ``bins`` from ``low`` to ``high``. Values beyond those are impossible."""
+
+    name: str
+    value: str
+    low: float
+    high: float
+    bins: int
+    given: str = "0L"
+
+    @property
+    def bin(self) -> str:
+        """SQL for the value's bin; 0 and ``bins + 1`` hold the impossible values."""
+        return f"width_bucket({self.value}, {self.low}D, {self.high}D, {self.bins})"
+
+    @property
+    def cell(self) -> str:
+        """SQL for the bin, with the bin that it is conditioned on in the hundreds."""
+        return f"{self.given} * 100 + {self.bin}"
+
+
+_SPEED = _Factor("speed", "log2(greatest(speed, 1))", 6, 13, 28)
+_CLASS = f"nullif(array_position(array{SPEED_CLASSES}, upper(trim(type))), 0)"
+_FACTORS = (
+    _SPEED,
+    _Factor("width_for_speed", "halfAngle", 0.001, 90.001, 18, given=_SPEED.bin),
+    _Factor("class_for_speed", _CLASS, 0.5, 5.5, 5, given=_SPEED.bin),
+    _Factor("latitude", "latitude", -90, 90.001, 18),
+    _Factor("longitude", "longitude", -180, 180.001, 12),
+)
 
 
 def rank_anomalies(analyses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The analyses with four finite measures that break no rule, with their ``score``, the
     ``oddest`` factor, and their ``place`` from 1 for the most unusual.
+
+    An unknown class counts neither for nor against an analysis.
     """
     measured = distinct_analyses(analyses.where(is_finite(*MEASURES)), EJECTION, "type", *MEASURES)
-    rows = pin(measured.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _BINS.items())))
-    model = pin(_surprises(rows))
+    rows = pin(measured.selectExpr("*", *(f"{f.cell} AS {f.name}_cell" for f in _FACTORS)))
+    # The bins are fixed, so the model has at most a thousand rows whatever the data.
+    model = pin(_learn(rows))
     for rule in rules:
         rows = rows.where(~breaks(rule))
-    for factor, (own, given) in _FACTORS.items():
-        table = model.where(f"factor = '{factor}'").selectExpr("bin", "given", f"excess AS of_{factor}")
-        rows = rows.join(F.broadcast(table), F.expr(f"bin = {own} AND given = {given}")).drop("bin", "given")
-    excesses = ", ".join(f"struct(of_{factor} AS excess, '{factor}' AS factor)" for factor in _FACTORS)
+    for name, *_ in _FACTORS:
+        table = model.where(f"factor = '{name}'").selectExpr(f"cell AS {name}_cell", f"excess AS of_{name}")
+        rows = rows.join(F.broadcast(table), f"{name}_cell", "left").fillna(0, f"of_{name}")
+    excesses = ", ".join(f"struct(of_{name} AS excess, '{name}' AS factor)" for name, *_ in _FACTORS)
     scored = rows.selectExpr(
         "analysis_id",
         EJECTION,
         "type",
         *MEASURES,
-        " + ".join(f"of_{factor}" for factor in _FACTORS) + " AS score",
+        " + ".join(f"of_{name}" for name, *_ in _FACTORS) + " AS score",
         f"array_max(array({excesses})).factor AS oddest",
     )
     return number_rows(in_order(scored, F.desc("score"), F.asc("analysis_id")), "place")
 
 
-def _surprises(rows: DataFrame) -> DataFrame:
-    """Per factor and pair of bins, the surprise in ``excess`` of the factor's average.
+def _learn(rows: DataFrame) -> DataFrame:
+    """Per factor and ``cell``, the surprise in ``excess`` of the factor's average.
 
-    An ejection counts once per combination of bins, so that one which was analysed over and over
-    does not define what is normal.
+    An ejection counts once per combination of cells, so one that was analysed over and over does
+    not define what is normal; impossible values do not count at all. A row is supported by the
+    others in its bin and, fading with distance, by those in the bins around.
     """
     ejection = f"coalesce(nullif({EJECTION}, ''), string(analysis_id))"
-    factors = ", ".join(
-        f"struct('{factor}' AS factor, {own} AS bin, {given} AS given)"
-        for factor, (own, given) in _FACTORS.items()
-    )
-    surprise = "ln(sum(count) OVER (PARTITION BY factor, given) / count)"
-    average = "sum(count * surprise) OVER (PARTITION BY factor) / sum(count) OVER (PARTITION BY factor)"
+    cells = ", ".join(f"struct('{f.name}' AS factor, {f.name}_cell AS cell, {f.bins} AS bins)" for f in _FACTORS)
+    alike = "OVER (PARTITION BY factor, cell div 100)"
+    support = f"""aggregate(around, -1D,
+        (sum, other) -> sum + other.normal * pow({SPILLOVER}, abs(other.cell - cell)))"""
+    surprise = f"ln((total + 1) / (IF(normal > 0, {support}, 0) + {LEAST_SUPPORT}))"
+    whole = "OVER (PARTITION BY factor)"
+    average = f"try_divide(sum(normal * surprise) {whole}, sum(normal) {whole})"
     return (
-        rows.selectExpr(ejection, *_BINS)
+        rows.selectExpr(ejection, *(f"{f.name}_cell" for f in _FACTORS))
         .distinct()
-        .selectExpr(f"inline(array({factors}))")
-        .groupBy("factor", "bin", "given")
-        .count()
-        .selectExpr("*", f"{surprise} AS surprise")
-        .selectExpr("factor", "bin", "given", f"round(surprise - {average}, 9) AS excess")
+        .selectExpr(f"inline(array({cells}))")
+        .where("cell IS NOT NULL")
+        .groupBy("factor", "cell")
+        .agg(F.expr("count_if(cell % 100 BETWEEN 1 AND bins) AS normal"))
+        .selectExpr("*", f"sum(normal) {alike} AS total", f"collect_list(struct(cell, normal)) {alike} AS around")
+        .selectExpr("factor", "cell", "normal", f"{surprise} AS surprise")
+        .selectExpr("factor", "cell", f"round(surprise - coalesce({average}, 0), 9) AS excess")
     )

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from heliofeed.schemas import RENAMES, REQUIRED_FIELDS, TEXT_FIELDS, TEXT_LIMIT
 
@@ -53,12 +54,17 @@ def count_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
     return rows.selectExpr(f"array({counters}) AS counters").selectExpr("inline(counters)")
 
 
-def enforce(rows: DataFrame, constraints: Constraints) -> None:
-    """Raise :class:`ConstraintError` if any row breaks a constraint."""
-    if not constraints.counters():
-        return
-    broken = [row for row in count_violations(rows, constraints).collect() if row.violations]
+def enforce(rows: DataFrame, constraints: Constraints, *groups: Column) -> list[tuple]:
+    """Raise :class:`ConstraintError` if any row breaks a constraint.
+
+    The same scan counts the rows of a few ``groups``: the result holds each group's values
+    followed by its size. A primary key is checked within each group.
+    """
+    counters = constraints.counters()
+    violations = f"array({', '.join(aggregate for _, _, aggregate in counters)})"
+    counted = rows.groupBy(*groups).agg(F.count("*"), F.expr(violations)).collect()
+    totals = map(sum, zip(*(row[-1] for row in counted)))
+    broken = [f"{n} row(s) break {rule}({name})" for (rule, name, _), n in zip(counters, totals) if n]
     if broken:
-        raise ConstraintError(
-            "; ".join(f"{row.violations} row(s) break {row.rule}({row.column_name})" for row in broken)
-        )
+        raise ConstraintError("; ".join(broken))
+    return [tuple(row[:-1]) for row in counted]

@@ -1,5 +1,6 @@
 """Consecutive numbers for rows, without moving the rows to one task."""
 
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -16,18 +17,23 @@ def in_order(rows: DataFrame, *order: str | Column) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Add the numbers ``after + 1``, ``after + 2``, ... as column ``name``, in partition order.
+def consecutive_numbers(partition_sizes: Mapping[int, int], after: int) -> Column:
+    """``after + 1``, ``after + 2``, ... for pinned rows whose partitions have the given sizes.
 
-    A row's number is its position in its partition plus the sizes of the partitions before.
-    The rows are pinned first, so a repeated task gives each row the same number again.
+    A row's number is its position in its partition plus the sizes of the partitions before, so no
+    two rows share one. Pinned rows keep their places, so a repeated task gives the same numbers.
     """
-    pinned = pin(rows)
-    sizes = dict(pinned.groupBy(F.spark_partition_id()).count().collect())
-    earlier = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
+    earlier = (partition_sizes.get(at, 0) for at in range(max(partition_sizes, default=0)))
     starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
     position = f"(monotonically_increasing_id() & {_POSITION_MASK})"
-    return pinned.withColumn(name, F.expr(f"array({starts})[spark_partition_id()] + {position}"))
+    return F.expr(f"array({starts})[spark_partition_id()] + {position}")
+
+
+def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Pin the rows and add consecutive numbers as column ``name``, in partition order."""
+    pinned = pin(rows)
+    sizes = dict(pinned.groupBy(F.spark_partition_id()).count().collect())
+    return pinned.withColumn(name, consecutive_numbers(sizes, after))
 
 
 def highest_id(rows: DataFrame) -> int:

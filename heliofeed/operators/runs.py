@@ -94,11 +94,11 @@ def run_outcomes(requests: DataFrame, digest: DataFrame, rules: Sequence[Rule] =
 
 
 def last_run_per_date(outcomes: DataFrame) -> DataFrame:
-    """Per ``process_date`` the highest ``run_id`` among the outcomes, and that run's ``cause``."""
+    """Per ``process_date`` the highest ``run_id`` among the outcomes; null if that run failed."""
     return (
         outcomes.where("process_date IS NOT NULL")
         .groupBy("process_date")
-        .agg(F.expr("max(run_id) AS run_id"), F.expr("max_by(cause, run_id) AS cause"))
+        .agg(F.expr("max_by(IF(cause IS NULL, run_id, NULL), run_id) AS run_id"))
     )
 
 

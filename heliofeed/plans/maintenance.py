@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from heliofeed.functions.records import has_ejection
 from heliofeed.functions.times import event_time
 from heliofeed.operators.alerts import configured_alerts, with_rule_problem
+from heliofeed.operators.constraints import Constraints
 from heliofeed.operators.curation import loadable, split_event_time, widen_measures
 from heliofeed.operators.decoding import answered, decode, faults
 from heliofeed.operators.ejections import EJECTION, current_ejections
@@ -40,7 +41,9 @@ def repair(stored: DataFrame, warehouse: Warehouse) -> DataFrame:
     repaired = split_event_time(latest.withColumn("found", derived)).withColumn(
         "was_fixed", ~derived.eqNullSafe(F.col("found"))
     )
-    table = BatchTable(warehouse, "ejections_repaired", {**STORED, "was_fixed": "boolean"})
+    layout = {**STORED, "was_fixed": "boolean"}
+    table = BatchTable(warehouse, "ejections_repaired", layout, constraints=Constraints())
+    table.delete(table.dates())
     table.restore(repaired.drop("found"))
     return table.read()
 

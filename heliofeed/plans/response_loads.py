@@ -4,6 +4,8 @@ Each response is decoded once. All runs are judged before anything is written, a
 that decides a date's batch is loaded, since it would replace the others anyway.
 """
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame
 
 from heliofeed.operators.runs import (
@@ -12,33 +14,76 @@ from heliofeed.operators.runs import (
     run_batches,
     run_outcomes,
 )
-from heliofeed.session import pin
+from heliofeed.schemas import RUN_REQUESTS, Layout
+from heliofeed.session import local_table, pin
+from heliofeed.settings import WEEKLY, Selection
+from heliofeed.sources.landing import land
+from heliofeed.sources.remote import Feed, fetch
 from heliofeed.warehouse.batches import Target
 from heliofeed.warehouse.journal import Journal
 
+_DECIDING: Layout = {"run_id": "bigint", "process_date": "string"}
+
+
+class RunFailed(RuntimeError):
+    """The feed's answer failed the run. The failure is recorded and the earlier batch is intact."""
+
 
 def load_responses(
     requests: DataFrame, responses: DataFrame, target: Target, journal: Journal
-) -> None:
-    """Give each date the batch of its latest successful run. A failed run changes nothing."""
-    _load(requests, responses, target, journal, failure_clears=False)
+) -> DataFrame:
+    """Give each date the batch of its latest successful run, and return the runs' outcomes.
+
+    A failed run changes nothing.
+    """
+    return _load(requests, responses, target, journal, failure_clears=False)
 
 
 def replay_schedule(
     requests: DataFrame, responses: DataFrame, target: Target, journal: Journal
-) -> None:
+) -> DataFrame:
     """Leave the table as if each run in turn had cleared its date and then loaded, if it could.
 
     A date whose last run failed ends up without rows; :func:`load_responses` is the safer job.
     """
-    _load(requests, responses, target, journal, failure_clears=True)
+    return _load(requests, responses, target, journal, failure_clears=True)
+
+
+def load_from_feed(
+    feed: Feed,
+    landing_folder: str,
+    target: Target,
+    journal: Journal,
+    run_date: date | None = None,
+    selection: Selection = WEEKLY,
+) -> int:
+    """The weekly job against the remote feed: fetch, land and load one date, by default today.
+
+    The run is numbered by its start, as in ``20240114000005``. Returns the number of rows loaded.
+    """
+    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    kind, requested = ("manual", run_date.isoformat()) if run_date else ("scheduled", None)
+    run = (int(f"{started:%Y%m%d%H%M%S}"), started, kind, requested)
+    request = local_table(journal.spark, [run], RUN_REQUESTS)
+    responses = fetch(request, feed, selection)
+    land(responses, landing_folder)
+    outcome = load_responses(request, responses, target, journal).collect()[0]
+    if outcome.cause:
+        raise RunFailed(f"the run for {outcome.process_date} failed: {outcome.cause}")
+    return outcome.rows_loaded
 
 
 def publish_runs(digest: DataFrame, deciding: DataFrame, target: Target) -> None:
-    """Replace the batch of each date in ``deciding`` by that of its ``run_id``; by none if null."""
-    dates = [row.process_date for row in deciding.select("process_date").collect()]
-    if dates:
-        target.publish(target.stage(run_batches(digest, deciding, len(dates))), dates)
+    """Replace the batch of each date in ``deciding`` by that of its ``run_id``; by none if null.
+
+    ``deciding`` has one row per date, so the calendar bounds what is collected here.
+    """
+    runs = deciding.select(*_DECIDING).collect()
+    if runs:
+        ids = ", ".join("NULL" if run.run_id is None else str(run.run_id) for run in runs)
+        labels = local_table(digest.sparkSession, runs, _DECIDING)
+        staged = target.stage(run_batches(digest.where(f"run_id IN ({ids})"), labels, len(runs)))
+        target.publish(staged, [run.process_date for run in runs])
 
 
 def _load(
@@ -47,12 +92,11 @@ def _load(
     target: Target,
     journal: Journal,
     failure_clears: bool,
-) -> None:
+) -> DataFrame:
     digest = pin(digest_responses(responses))
     outcomes = pin(run_outcomes(requests, digest, journal.rules))
     journal.alert(outcomes)
-    deciding = last_run_per_date(outcomes if failure_clears else outcomes.where("cause IS NULL"))
-    publish_runs(
-        digest, deciding.selectExpr("process_date", "IF(cause IS NULL, run_id, NULL) AS run_id"), target
-    )
+    counted = outcomes if failure_clears else outcomes.where("cause IS NULL")
+    publish_runs(digest, last_run_per_date(counted), target)
     journal.record(outcomes)
+    return outcomes

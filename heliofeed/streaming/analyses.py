@@ -17,7 +17,6 @@ from heliofeed.operators.grouping import top_row_per_key
 from heliofeed.operators.selection import most_accurate
 from heliofeed.operators.sessions import join_cells, session_cells
 from heliofeed.schemas import ANALYSES
-from heliofeed.session import cached
 from heliofeed.settings import Monitoring
 from heliofeed.streaming.runner import drain
 from heliofeed.warehouse.catalog import Warehouse
@@ -104,10 +103,9 @@ def alert_on_arrival(stream: DataFrame, warehouse: Warehouse, monitoring: Monito
     outbox = DeliveryLog(warehouse, "ejection_outbox", dict(messages(breaches).dtypes))
 
     def deliver(changed: DataFrame, delivery: int) -> None:
-        with cached(changed):
-            table.upsert(changed, delivery)
-            sent = outbox.read().where(f"delivery < {delivery}")
-            outbox.write(messages(changed.join(sent, key, "left_anti")), delivery)
+        table.upsert(changed, delivery)
+        sent = outbox.read().where(f"delivery < {delivery}")
+        outbox.write(messages(table.changes(delivery).join(sent, key, "left_anti")), delivery)
 
     drain(breaches, warehouse, "ejection_breaches", deliver, "update")
     return table.read()

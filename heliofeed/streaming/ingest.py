@@ -8,7 +8,6 @@ its digest in the table ``<target>_digests``, and the dates that it touches are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofeed.operators.batching import resolve_runs
 from heliofeed.operators.grouping import join_lookup
 from heliofeed.operators.runs import DIGEST, digest_responses, merge_digests, run_outcomes
 from heliofeed.plans.response_loads import publish_runs
@@ -25,66 +24,47 @@ def ingest(
 ) -> None:
     """Drain the responses, leaving each date with the batch of its latest successful run.
 
-    A request has to be in ``requests`` by the time its last page arrives. Runs that are still
-    without a page at the end are recorded as failed, until one comes.
+    At the end the requests without a status are judged too: those whose pages came before the
+    request was known, and those without a page, which count as failed until one comes.
     """
     log = DeliveryLog(warehouse, f"{target.name}_digests", DIGEST)
 
     def deliver(responses: DataFrame, delivery: int) -> None:
         log.write(digest_responses(responses), delivery)
-        _absorb(log.read(), delivery, requests, target, journal)
+        arrived = log.read().where(f"delivery = {delivery}").select("run_id").distinct()
+        _settle(requests.join(arrived, "run_id", "left_semi"), log.read(), target, journal)
 
     drain(stream, warehouse, f"{target.name}_ingest", deliver)
-    unanswered = requests.join(journal.statuses.read(), "run_id", "left_anti")
-    outcomes = pin(run_outcomes(unanswered, log.read().limit(0), journal.rules))
-    if not outcomes.isEmpty():
-        journal.record(outcomes)
+    _settle(requests.join(journal.statuses.read(), "run_id", "left_anti"), log.read(), target, journal)
 
 
-def _absorb(
-    log: DataFrame, delivery: int, requests: DataFrame, target: Target, journal: Journal
-) -> None:
-    """Bring the table and the journal in line with the log, in which ``delivery`` is new."""
-    arrived = log.where(f"delivery = {delivery}").select("run_id").distinct()
-    runs = pin(
-        resolve_runs(requests)
-        .join(arrived.withColumn("arrived", F.lit(True)), "run_id", "left")
-        .selectExpr("*", "bool_or(arrived) OVER (PARTITION BY process_date) AS touched")
-        .where("touched")
-    )
+def _settle(runs: DataFrame, log: DataFrame, target: Target, journal: Journal) -> None:
+    """Judge runs by all their pages so far, and reload the dates for which that changes anything.
+
+    Statuses are recorded last, so a repeat after a stop finds the same changes still to be made.
+    """
+    runs = pin(runs)
     count, lowest, highest = runs.selectExpr("count(*)", "min(run_id)", "max(run_id)").collect()[0]
     if count == 0:
         return
     # The range lets the scan skip the files of runs that have long been settled.
-    history = join_lookup(
-        log.where(f"run_id BETWEEN {lowest} AND {highest}"),
-        runs.select("run_id"),
-        "run_id",
-        spread_by="time21_5",
-        lookup_rows=count,
-    )
-    digest = pin(merge_digests(history))
-    sound_before = (
-        history.where(f"delivery < {delivery}")
-        .groupBy("run_id")
-        .agg(F.expr("count(fault) = 0 AS was_sound"))
-    )
-    outcomes = pin(
-        run_outcomes(runs, digest, journal.rules)
-        .join(runs.select("run_id", "arrived"), "run_id")
-        .join(sound_before, "run_id", "left")
-    )
+    recent = log.where(f"run_id BETWEEN {lowest} AND {highest}")
+    pages = join_lookup(recent, runs.select("run_id"), "run_id", "time21_5", lookup_rows=count)
+    outcomes = pin(run_outcomes(runs, merge_digests(pages), journal.rules))
+
+    before = journal.statuses.read().selectExpr("run_id", "process_date", "cause IS NULL AS was_sound")
+    now = outcomes.selectExpr("run_id", "process_date", "cause IS NULL AS is_sound")
     deciding = (
-        outcomes.where("process_date IS NOT NULL")
+        before.join(now, ["run_id", "process_date"], "full")
+        .where("run_id IS NOT NULL AND process_date IS NOT NULL")
         .groupBy("process_date")
         .agg(
-            F.expr("max(IF(cause IS NULL, run_id, NULL)) AS run_id"),
+            F.expr("max(IF(coalesce(is_sound, was_sound), run_id, NULL)) AS run_id"),
             F.expr("max(IF(was_sound, run_id, NULL)) AS run_before"),
-            F.expr("max_by(arrived, IF(cause IS NULL, run_id, NULL)) AS has_grown"),
+            F.expr("max(IF(is_sound, run_id, NULL)) AS run_with_news"),
         )
-        .where("has_grown OR NOT run_id <=> run_before")
+        .where("run_id = run_with_news OR NOT run_id <=> run_before")
     )
-    news = outcomes.where("arrived")
-    journal.alert(news)
-    publish_runs(digest, deciding, target)
-    journal.record(news)
+    journal.alert(outcomes)
+    publish_runs(merge_digests(log), deciding, target)
+    journal.record(outcomes)

@@ -1,15 +1,15 @@
 """A table of batches, each of which can be read, replaced or deleted on its own."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofeed.functions.text import sql_text
 from heliofeed.operators.constraints import STORED_CONSTRAINTS, Constraints, enforce
-from heliofeed.operators.numbering import highest_id, in_order, number_rows
+from heliofeed.operators.numbering import consecutive_numbers, in_order
 from heliofeed.schemas import STORED, Layout, casts, without
 from heliofeed.session import pin, shuffle_width
 from heliofeed.warehouse.catalog import Table, Warehouse
@@ -19,19 +19,27 @@ from heliofeed.warehouse.catalog import Table, Warehouse
 _ESCAPED = "IF(process_date = '' OR startswith(process_date, '_'), '_' || process_date, process_date)"
 _UNESCAPED = "IF(startswith(process_date, '_'), substring(process_date, 2), process_date)"
 
+_FEW_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Staged:
     """Batches that are computed and checked, but not yet part of a table."""
 
     rows: DataFrame
-    sizes: dict[str, int]
+    batch_sizes: Mapping[str, int]
+    partition_sizes: Mapping[int, int]
 
     @classmethod
-    def of(cls, pinned: DataFrame, constraints: Constraints) -> "Staged":
-        """Check pinned rows and count them per batch."""
-        enforce(pinned, constraints)
-        return cls(pinned, dict(pinned.groupBy("process_date").count().collect()))
+    def of(cls, rows: DataFrame, constraints: Constraints) -> "Staged":
+        """Pin rows that have no ids yet, then check and count them in one scan."""
+        pinned = pin(rows)
+        groups = (F.spark_partition_id(), F.col("process_date"))
+        batch_sizes, partition_sizes = Counter(), Counter()
+        for partition, label, size in enforce(pinned, replace(constraints, primary_key=()), *groups):
+            batch_sizes[label] += size
+            partition_sizes[partition] += size
+        return cls(pinned, dict(batch_sizes), dict(partition_sizes))
 
 
 class Target(Protocol):
@@ -45,6 +53,9 @@ class Target(Protocol):
     def publish(self, staged: Staged, dates: Iterable[str] = ()) -> None:
         """Replace the batches that ``staged`` has rows for, and clear those of other ``dates``."""
 
+    def delete(self, dates: Iterable[str]) -> None:
+        """Remove the batches with exactly these labels."""
+
 
 class BatchTable:
     """A Parquet table with one partition per ``process_date``, sorted by ``key`` inside.
@@ -79,23 +90,37 @@ class BatchTable:
         labels = self.read().select("process_date").where("process_date IS NOT NULL").distinct()
         return sorted(row.process_date for row in labels.collect())
 
+    def highest_id(self) -> int:
+        """The highest id in the table, or 0 if it is empty."""
+        return self._table.maximum("id") or 0
+
     def restore(self, rows: DataFrame) -> None:
-        """Take in exported rows as they are, ids included, in place of batches with their dates."""
+        """Take in exported rows as they are, in place of the batches with their dates.
+
+        They bring their own ids, so the primary key is checked; texts of any length are accepted.
+        """
+        constraints = replace(self._constraints, max_chars=(), max_bytes=())
+        if constraints.counters():
+            enforce(rows, constraints)
         order = ["process_date", *self._key, *({"id"} & set(rows.columns))]
         self._write(rows.repartitionByRange(shuffle_width(self.spark), *order), overwrite=True)
 
     def stage(self, batches: DataFrame) -> Staged:
-        """Compute the batches, give them ids and check them against the table's constraints."""
-        layout = self._table.layout
-        rows = in_order(batches.selectExpr(*casts(without(layout, "id"))), "process_date", *self._key)
-        if "id" in layout:
-            return Staged.of(number_rows(rows, "id", highest_id(self.read())), self._constraints)
-        return Staged.of(pin(rows), self._constraints)
+        """Compute the batches, check them against the table's constraints, and give them ids.
+
+        The ids are consecutive and start above the table's highest, which keeps them unique.
+        """
+        rows = batches.selectExpr(*casts(without(self._table.layout, "id")))
+        staged = Staged.of(in_order(rows, "process_date", *self._key), self._constraints)
+        if "id" not in self._table.layout:
+            return staged
+        ids = consecutive_numbers(staged.partition_sizes, after=self.highest_id())
+        return replace(staged, rows=staged.rows.withColumn("id", ids))
 
     def publish(self, staged: Staged, dates: Iterable[str] = ()) -> None:
         """Replace the batches that ``staged`` has rows for, and clear those of other ``dates``."""
         self._write_staged(staged, overwrite=True)
-        self.delete(set(dates) - set(staged.sizes))
+        self.delete(set(dates) - set(staged.batch_sizes))
 
     def replace(self, batches: DataFrame, dates: Iterable[str] = ()) -> None:
         """Stage and publish. A rerun replaces its own batches, even by nothing, and no others."""
@@ -107,25 +132,17 @@ class BatchTable:
 
     def delete(self, dates: Iterable[str]) -> None:
         """Remove the batches with exactly these labels. One that does not exist is no error."""
-        dates = set(dates)
-        if not dates:
-            return
-        table = self._table.qualified_name
-        nothing = ", ".join("NULL" for _ in without(self._table.layout, "process_date"))
-        for label in sorted(dates.intersection(self.dates())):
-            stored_label = "_" + label if label[:1] in ("", "_") else label
-            partition = f"PARTITION (process_date = {sql_text(stored_label)})"
-            # Dropping the partition alone would leave its files for the next session to find.
-            self.spark.sql(f"INSERT OVERWRITE {table} {partition} SELECT {nothing} WHERE false")
-            self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+        labels = {("_" + label if label[:1] in ("", "_") else label,) for label in dates}
+        if labels:
+            self._table.clear(sorted(labels.intersection(self._table.partitions())))
 
     def _write_staged(self, staged: Staged, overwrite: bool) -> None:
-        if not staged.sizes:
+        if not staged.batch_sizes:
             return
         rows = staged.rows
         # Many small batches fit one task, which would then create all their files in turn.
-        writers = min(len(staged.sizes), self.spark.sparkContext.defaultParallelism)
-        if rows.rdd.getNumPartitions() < writers:
+        writers = min(len(staged.batch_sizes), self.spark.sparkContext.defaultParallelism)
+        if len(staged.partition_sizes) < writers and sum(staged.batch_sizes.values()) < _FEW_ROWS:
             rows = rows.repartition(writers, "process_date")
         self._write(rows, overwrite)
 

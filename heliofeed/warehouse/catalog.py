@@ -8,14 +8,23 @@ Each table expects one writer at a time.
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofeed.functions.text import sql_text
 from heliofeed.schemas import Layout, casts, ddl, without
+from heliofeed.session import session_defaults
 
 ROWS_PER_FILE = 5_000_000
 
+# Only the newer of Spark's two Parquet readers can answer an aggregate from statistics.
+_FOOTER_SETTINGS = {
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.sources.useV1SourceList": "",
+}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Warehouse:
     """The tables below one folder. ``database`` is their catalog name; by default one is derived."""
@@ -55,6 +64,7 @@ class Table:
         self, warehouse: Warehouse, name: str, layout: Layout, partitioned_by: Sequence[str] = ()
     ) -> None:
         self.spark = warehouse.spark
+        self._warehouse = warehouse
         self.name = name
         self.layout = layout
         self.qualified_name = f"`{warehouse.database}`.`{name}`"
@@ -79,6 +89,35 @@ class Table:
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.qualified_name)
 
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The values of the partition columns, as text, for each partition."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
+        return [tuple(unquote(part.partition("=")[2]) for part in spec.split("/")) for (spec,) in listed]
+
+    def clear(self, partitions: Sequence[tuple[str, ...]]) -> None:
+        """Remove the rows of these partitions, and then the partitions."""
+        if not partitions:
+            return
+        specs = [
+            ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(self._partitions, values))
+            for values in partitions
+        ]
+        # Dropping a partition alone would leave its files for the next session to find.
+        nothing = f"SELECT {', '.join('NULL' for _ in self._payload)} WHERE false"
+        for spec in specs:
+            self.spark.sql(f"INSERT OVERWRITE {self.qualified_name} PARTITION ({spec}) {nothing}")
+        dropped = ", ".join(f"PARTITION ({spec})" for spec in specs)
+        self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {dropped}")
+
+    def maximum(self, column: str) -> int | None:
+        """The highest value of an integer column, from the files' footers instead of their rows."""
+        if not self._warehouse.holds(self.name):
+            return None
+        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        with session_defaults(self.spark, {**_FOOTER_SETTINGS, _LISTING_TASKS: listing_tasks}):
+            files = self.spark.read.schema(ddl(self.layout)).parquet(self._warehouse.path(self.name))
+            return files.selectExpr(f"max({column})").collect()[0][0]
+
     def _create(self, location: str) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
         self.spark.sql(

@@ -8,7 +8,7 @@ application's class path.
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import dataclass, field, fields
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from heliofeed.operators.constraints import STORED_CONSTRAINTS
 from heliofeed.schemas import STORED, TEXT_LIMIT, casts, without
-from heliofeed.session import pin
 from heliofeed.warehouse.batches import Staged
 
 SETTING_PREFIX = "spark.heliofeed.jdbc."
@@ -89,12 +88,11 @@ class DatabaseTable:
 
     def stage(self, batches: DataFrame) -> Staged:
         """Compute the batches and check them against the table's constraints."""
-        constraints = replace(STORED_CONSTRAINTS, primary_key=())
-        return Staged.of(pin(batches.selectExpr(*casts(_LOADED))), constraints)
+        return Staged.of(batches.selectExpr(*casts(_LOADED)), STORED_CONSTRAINTS)
 
     def publish(self, staged: Staged, dates: Iterable[str] = ()) -> None:
         """Delete the rows of the staged batches and of ``dates``, and insert the staged rows."""
-        self._load(staged, cleared={*dates, *staged.sizes})
+        self._load(staged, cleared={*dates, *staged.batch_sizes})
 
     def append(self, batches: DataFrame) -> None:
         """Insert rows without deleting any."""

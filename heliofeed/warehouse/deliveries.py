@@ -4,7 +4,6 @@ A delivery is one partition. Writing it again replaces it, so repeating a step t
 doubles nothing, and no write ever puts the rows of an earlier delivery at risk.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -75,14 +74,16 @@ class KeyedTable:
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
         return rows.select(*self._columns)
 
+    def changes(self, delivery: int) -> DataFrame:
+        """The rows that one upsert wrote."""
+        return self._table.read().where(f"delivery = {delivery} AND NOT snapshot").select(*self._columns)
+
     def _write(self, rows: DataFrame, delivery: int, snapshot: bool) -> None:
         labels = {"delivery": F.lit(delivery), "snapshot": F.lit(snapshot)}
         self._table.insert(rows.withColumns(labels), overwrite=True)
 
     def _live_partitions(self) -> list[tuple[int, bool]]:
         """The latest snapshot, if there is one, and the deliveries after it."""
-        listed = self._table.spark.sql(f"SHOW PARTITIONS {self._table.qualified_name}").collect()
-        specs = (re.fullmatch(r"delivery=(\d+)/snapshot=(\w+)", row[0]) for row in listed)
-        partitions = sorted((int(spec[1]), spec[2] == "true") for spec in specs)
+        partitions = sorted((int(n), whole == "true") for n, whole in self._table.partitions())
         start = max((at for at, (_, snapshot) in enumerate(partitions) if snapshot), default=0)
         return partitions[start:]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from heliofeed.operators.alerts import as_messages, raise_alerts, with_status_notice
+from heliofeed.operators.alerts import BREACHES, as_messages, raise_alerts, with_status_notice
 from heliofeed.schemas import Layout
 from heliofeed.settings import Monitoring
 from heliofeed.warehouse.catalog import Warehouse
@@ -10,6 +10,7 @@ from heliofeed.warehouse.deliveries import KeyedTable
 
 # A run is known by its run_id, or by its date alone if it was not started from a request.
 _RUN: Layout = {"run_id": "bigint", "process_date": "string"}
+OUTCOME: Layout = {**_RUN, "cause": "string", "rows_loaded": "bigint", "breaches": BREACHES}
 _STATUS: Layout = {**_RUN, "status": "string", "cause": "string", "rows_loaded": "bigint"}
 _MESSAGE: Layout = {
     **_RUN,
@@ -24,8 +25,7 @@ class Journal:
     """The tables ``<target>_status`` and ``<target>_outbox`` of the loads into one target table.
 
     Both are keyed by run: processing a run again replaces its status and all of its messages.
-    The methods take outcomes, which hold ``run_id``, ``process_date``, ``cause``, ``rows_loaded``
-    and ``breaches``.
+    The methods take one row per run, in the layout ``OUTCOME``.
     """
 
     def __init__(self, warehouse: Warehouse, monitoring: Monitoring, target: str = "ejections"):
