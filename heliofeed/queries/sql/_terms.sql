@@ -165,9 +165,12 @@ run_alerts AS (
     GROUP BY run_id, process_date, rule, threshold, subject
 ),
 stored_breaches AS (
-    SELECT *, if(rule = 'speed', speed, halfAngle) AS observed
-    FROM stored_ejections JOIN limits ON if(rule = 'speed', speed, halfAngle) > threshold::DOUBLE
-    WHERE NOT isnan(observed)
+    SELECT *
+    FROM (
+        SELECT *, unnest(['speed', 'halfAngle']) AS rule, unnest([speed, halfAngle]) AS observed
+        FROM stored_ejections)
+    JOIN limits USING (rule)
+    WHERE observed > threshold::DOUBLE AND NOT isnan(observed)
 ),
 stored_alerts AS (
     SELECT process_date, rule, threshold, count(*) AS n, subject,

@@ -88,6 +88,8 @@ def hot_event_times(analyses: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(time21_5, {TRACKED_TIMES}) AS sketch"),
             F.expr("count(*) AS total_rows"),
         )
+        # A constant group, unlike none, never has to combine zero sketches, which Spark cannot do.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_TIMES}) AS sketch"),
             F.expr("sum(total_rows) AS total_rows"),

@@ -71,6 +71,10 @@ def test_hot_times_of_the_archive(spark, data_dir):
     assert_hot_times(tables.analyses(spark, data_dir))
 
 
+def test_no_times_are_not_hot(spark, empty_dir):
+    assert queries.approx_hot_event_times(spark, empty_dir).isEmpty()
+
+
 def test_hot_times_among_more_texts_than_the_sketch_tracks(spark):
     text = "CASE WHEN id < 402 THEN 'early' WHEN id % 3 = 0 THEN 'hot' WHEN id % 2100 = 1 THEN 'warm' ELSE string(id) END"
     assert_hot_times(spark.range(400_000, numPartitions=12).selectExpr(f"{text} AS time21_5"))
