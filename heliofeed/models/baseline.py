@@ -1,28 +1,33 @@
 """A monthly speed limit from iterated sigma clipping.
 
 The archive is read once, into a count per month and distinct speed. What a month keeps is always
-an interval, so each pass is one small aggregate over those counts, for all months together.
+an interval, and clipping only ever eats into its two ends. So each pass over the counts fetches a
+month's sums and its outermost speeds, and clips for as long as those reach.
 
-Sums are taken over whole numbers: a 32-bit speed is an integer times a power of two. They are thus
-exact, and neither a huge typing error nor the order of rows can tip a speed over the edge.
+Sums are taken over whole numbers, since a 32-bit speed is an integer times a power of two. They are
+thus exact, and neither a huge typing error nor the order of rows can tip a speed over the edge.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal, localcontext
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.functions.records import is_finite
 from heliofeed.functions.times import month_text
 from heliofeed.operators.ejections import distinct_analyses
+from heliofeed.operators.ranking import first_rows
 from heliofeed.operators.selection import with_event_day
 from heliofeed.schemas import Layout
 from heliofeed.session import local_table, pin
 
+# Distinct speeds fetched per month, end and pass. Fewer only make for more passes.
+TAIL_LENGTH = 500
+
 _BOUNDS: Layout = {"month": "string", "low": "double", "high": "double"}
 _RESULT: Layout = {
     "month": "string",
@@ -34,21 +39,49 @@ _RESULT: Layout = {
 }
 
 
-@dataclass(frozen=True)
-class _Month:
-    """The speeds that a month still keeps, and the interval that the next pass would keep."""
-
-    kept: int
-    slowest: float
-    fastest: float
+class _Spread(NamedTuple):
     mean: float
     deviation: float
     low: float
     high: float
 
-    @property
-    def settled(self) -> bool:
-        return self.low <= self.slowest and self.fastest <= self.high
+
+@dataclass
+class _Month:
+    """Exact sums over the speeds that a month keeps, and the counts of the outermost ones."""
+
+    kept: int = 0
+    total: Fraction = Fraction(0)
+    squares: Fraction = Fraction(0)
+    slowest: dict[float, int] = field(default_factory=dict)
+    fastest: dict[float, int] = field(default_factory=dict)
+
+    def spread(self, deviations: int) -> _Spread:
+        exact_mean = self.total / self.kept
+        with localcontext(prec=60):
+            mean, variance = (
+                Decimal(value.numerator) / value.denominator
+                for value in (exact_mean, self.squares / self.kept - exact_mean**2)
+            )
+            reach = deviations * variance.sqrt()
+            return _Spread(*map(float, (mean, variance.sqrt(), mean - reach, mean + reach)))
+
+    def clip(self, deviations: int) -> tuple[float, float] | None:
+        """Clip until nothing is left to drop, or return the interval that needs another pass."""
+        known = {**self.slowest, **self.fastest}
+        inner_low, inner_high = max(self.slowest), min(self.fastest)
+        while True:
+            _, _, low, high = self.spread(deviations)
+            if inner_low < inner_high and (low > inner_low or high < inner_high):
+                return max(low, min(known)), min(high, max(known))
+            dropped = [speed for speed in known if not low <= speed <= high]
+            if not dropped:
+                return None
+            for speed in dropped:
+                count = known.pop(speed)
+                self.kept -= count
+                self.total -= count * Fraction(speed)
+                self.squares -= count * Fraction(speed) ** 2
 
 
 def clipped_baseline(analyses: DataFrame, deviations: int = 3) -> DataFrame:
@@ -58,54 +91,45 @@ def clipped_baseline(analyses: DataFrame, deviations: int = 3) -> DataFrame:
     spark = analyses.sparkSession
     timed = with_event_day(analyses.where(is_finite("speed")))
     speeds = distinct_analyses(timed.withColumn("month", month_text("event_day")), "month", "speed")
-    counts = pin(
-        speeds.groupBy("month", F.expr("double(speed) AS speed"))
-        .count()
-        .withColumn("exponent", F.expr("coalesce(floor(log2(abs(speed))), 0) - 25"))
-        .withColumn("mantissa", F.expr("bigint(speed * pow(2, -exponent))"))
-    )
-    months = _measure(counts, deviations)
+    counts = pin(speeds.groupBy("month", F.expr("double(speed) AS speed")).count())
+
+    months = unsettled = _measure(counts)
     at_start = {name: month.kept for name, month in months.items()}
     while bounds := [
-        (name, max(month.low, month.slowest), min(month.high, month.fastest))
-        for name, month in months.items()
-        if not month.settled
+        (name, *interval)
+        for name, month in unsettled.items()
+        if (interval := month.clip(deviations))
     ]:
-        limits = local_table(spark, bounds, _BOUNDS)
-        kept = counts.join(F.broadcast(limits), "month").where("speed BETWEEN low AND high")
-        months.update(_measure(kept, deviations))
-    rows = [
-        (name, at_start[name], month.kept, month.mean, month.deviation, month.high)
-        for name, month in sorted(months.items())
-    ]
+        limits = F.broadcast(local_table(spark, bounds, _BOUNDS))
+        unsettled = _measure(counts.join(limits, "month").where("speed BETWEEN low AND high"))
+        months = {**months, **unsettled}
+
+    rows = []
+    for name, month in sorted(months.items()):
+        mean, deviation, _, limit = month.spread(deviations)
+        rows.append((name, at_start[name], month.kept, mean, deviation, limit))
     return local_table(spark, rows, _RESULT)
 
 
-def _measure(counts: DataFrame, deviations: int) -> dict[str, _Month]:
-    """Collects one row per month and power of two."""
-    sums = counts.groupBy("month", "exponent").agg(
-        F.expr("sum(count) AS n"),
-        F.expr("sum(CAST(count AS decimal(18)) * mantissa) AS total"),
-        F.expr("sum(CAST(count AS decimal(18)) * (mantissa * mantissa)) AS squares"),
-        F.expr("min(speed) AS slowest"),
-        F.expr("max(speed) AS fastest"),
-    )
-    parts = defaultdict(list)
-    for row in sums.collect():
-        parts[row.month].append(row)
-    return {month: _combine(rows, deviations) for month, rows in parts.items()}
-
-
-def _combine(parts: Sequence[Row], deviations: int) -> _Month:
-    n = sum(part.n for part in parts)
-    total = sum(int(part.total) * Fraction(2) ** part.exponent for part in parts)
-    squares = sum(int(part.squares) * Fraction(4) ** part.exponent for part in parts)
-    with localcontext(prec=60):
-        mean, variance = (
-            Decimal(value.numerator) / value.denominator
-            for value in (total / n, squares / n - (total / n) ** 2)
+def _measure(counts: DataFrame) -> dict[str, _Month]:
+    """Collects, per month, one row for each power of two and both tails."""
+    months = defaultdict(_Month)
+    sums = (
+        counts.withColumn("exponent", F.expr("coalesce(floor(log2(abs(speed))), 0) - 25"))
+        .withColumn("mantissa", F.expr("bigint(speed * pow(2, -exponent))"))
+        .groupBy("month", "exponent")
+        .agg(
+            F.expr("sum(count)"),
+            F.expr("sum(CAST(count AS decimal(18)) * mantissa)"),
+            F.expr("sum(CAST(count AS decimal(18)) * (mantissa * mantissa))"),
         )
-        deviation = variance.sqrt()
-        low, high = mean - deviations * deviation, mean + deviations * deviation
-    slowest, fastest = min(part.slowest for part in parts), max(part.fastest for part in parts)
-    return _Month(n, slowest, fastest, *map(float, (mean, deviation, low, high)))
+    )
+    for name, exponent, count, total, squares in sums.collect():
+        months[name].kept += count
+        months[name].total += int(total) * Fraction(2) ** exponent
+        months[name].squares += int(squares) * Fraction(4) ** exponent
+    for end, order in (("slowest", F.asc("speed")), ("fastest", F.desc("speed"))):
+        tails = first_rows(counts, "month", [order], TAIL_LENGTH).select("month", "speed", "count")
+        for name, speed, count in tails.collect():
+            getattr(months[name], end)[speed] = count
+    return dict(months)

@@ -2,63 +2,110 @@
 
 The model is ``log speed = effect of the ejection + effect of the catalog``. For given catalog
 effects the best ejection effects are plain means, so Spark eliminates them in one pass. What
-remains is a weighted graph with one node per catalog, whose size does not depend on the number of
-analyses or ejections.
+remains is a graph with one node per catalog, however many analyses there are. A tie between two
+catalogs has a ``weight``, and a ``pull`` that is the weighted difference of their log speeds.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliofeed.functions.text import sql_text
+from heliofeed.operators.components import component_roots
 from heliofeed.operators.ejections import EJECTION
+from heliofeed.operators.grouping import join_lookup
 from heliofeed.reports.catalogs import speeds_by_catalog
 from heliofeed.session import local_table, pin
 
+# Up to this many ties the equations are solved directly; beyond it by iteration in Spark.
+DIRECT_TIES = 2000
+TOLERANCE = 1e-20
+
+_EFFECTS = {"catalog": "string", "effect": "double"}
+
 
 def speed_factors(analyses: DataFrame, anchor: str) -> DataFrame:
     """Per catalog its ``analyses`` and the ``speed_factor`` by which it exceeds the anchor catalog.
 
     The factor is null if no chain of shared ejections connects the catalog to the anchor.
     """
-    cells = pin(
-        speeds_by_catalog(analyses).selectExpr(
-            "*", f"sum(analyses) OVER (PARTITION BY {EJECTION}) AS of_ejection"
-        )
-    )
+    cells = pin(speeds_by_catalog(analyses))
+    # An ejection has one cell per catalog, so it adds at most one term to each tie.
     others = cells.selectExpr(
-        EJECTION, "catalog AS other", "analyses AS other_analyses", "mean_log AS other_log"
+        EJECTION,
+        "catalog AS other",
+        "mean_log AS other_log",
+        f"analyses / sum(analyses) OVER (PARTITION BY {EJECTION}) AS other_share",
     )
-    weight = "double(analyses) * other_analyses / of_ejection"
     ties = (
         cells.join(others, EJECTION)
-        .where("catalog < other")
+        .where("catalog != other")
         .groupBy("catalog", "other")
         .agg(
-            F.expr(f"sum({weight}) AS weight"),
-            F.expr(f"sum({weight} * (mean_log - other_log)) AS pull"),
+            F.expr("sum(analyses * other_share) AS weight"),
+            F.expr("sum(analyses * other_share * (mean_log - other_log)) AS pull"),
         )
     )
-    effects = _solve(ties.collect(), anchor)
-    factors = local_table(
-        analyses.sparkSession,
-        [(catalog, float(np.exp(effect))) for catalog, effect in effects.items()],
-        {"catalog": "string", "speed_factor": "double"},
-    )
+    few = ties.take(DIRECT_TIES + 1)
+    if len(few) <= DIRECT_TIES:
+        effects = local_table(analyses.sparkSession, _solve_directly(few, anchor), _EFFECTS)
+    else:
+        effects = _solve_by_iteration(pin(ties), anchor)
+    factor = f"IF(catalog = {sql_text(anchor)}, 1D, exp(effect)) AS speed_factor"
     sizes = cells.groupBy("catalog").agg(F.expr("sum(analyses) AS analyses"))
-    return sizes.join(factors, "catalog", "left")
+    return sizes.join(effects, "catalog", "left").selectExpr("catalog", "analyses", factor)
 
 
-def _solve(ties: list, anchor: str) -> dict[str, float]:
+def _solve_directly(ties: list[tuple], anchor: str) -> list[tuple[str, float]]:
     """The effects of the catalogs that are connected to the anchor, whose own effect is 0."""
-    reached, size = {anchor}, 0
-    while len(reached) > size:
-        size = len(reached)
-        reached.update(*({tie.catalog, tie.other} for tie in ties if {tie.catalog, tie.other} & reached))
-    index = {catalog: at for at, catalog in enumerate([anchor, *sorted(reached - {anchor})])}
-    laplacian, pulls = np.zeros((size, size)), np.zeros(size)
-    for tie in ties:
-        if tie.catalog in index:
-            ends = [index[tie.catalog], index[tie.other]]
-            laplacian[np.ix_(ends, ends)] += tie.weight * np.array([[1, -1], [-1, 1]])
-            pulls[ends] += (tie.pull, -tie.pull)
-    return dict(zip(index, [0.0, *np.linalg.solve(laplacian[1:, 1:], pulls[1:])]))
+    reached = {anchor}
+    while found := {other for catalog, other, *_ in ties if catalog in reached} - reached:
+        reached |= found
+    index = {catalog: at for at, catalog in enumerate(sorted(reached - {anchor}))}
+    matrix, pulls = np.zeros((len(index), len(index))), np.zeros(len(index))
+    for catalog, other, weight, pull in ties:
+        if catalog in index:
+            matrix[index[catalog], index[catalog]] += weight
+            pulls[index[catalog]] += pull
+            if other in index:
+                matrix[index[catalog], index[other]] -= weight
+    return list(zip(index, np.linalg.solve(matrix, pulls).tolist()))
+
+
+def _solve_by_iteration(ties: DataFrame, anchor: str) -> DataFrame:
+    """The same effects by conjugate gradients, with one row per catalog as the state."""
+    # The anchor sorts before every other name, so it is the root of its own component.
+    keyed = ties.selectExpr(
+        *(f"struct({end} != {sql_text(anchor)}, {end} AS name) AS {end}" for end in ("catalog", "other"))
+    )
+    connected = component_roots(keyed, "catalog", "other").where(F.col("parent.name") == anchor)
+    state = pin(
+        ties.groupBy("catalog")
+        .agg(F.expr("sum(weight) AS degree"), F.expr("sum(pull) AS residual"))
+        .join(connected.selectExpr("node.name AS catalog"), "catalog")
+        .selectExpr("*", "0D AS effect", "residual / degree AS direction")
+    )
+    error = start_error = _total(state, "residual * residual / degree")
+    while error > TOLERANCE * start_error:
+        directions = state.selectExpr("catalog AS other", "direction")
+        around = (
+            join_lookup(ties, directions, "other", spread_by="catalog")
+            .groupBy("catalog")
+            .agg(F.expr("sum(weight * direction) AS around"))
+        )
+        change = F.expr("degree * direction - coalesce(around, 0)")
+        state = pin(state.join(around, "catalog", "left").withColumn("change", change).drop("around"))
+        step = error / _total(state, "direction * change")
+        moved = {
+            "effect": F.col("effect") + step * F.col("direction"),
+            "residual": F.col("residual") - step * F.col("change"),
+        }
+        state = state.withColumns(moved)
+        error, previous = _total(state, "residual * residual / degree"), error
+        turned = F.expr("residual / degree") + error / previous * F.col("direction")
+        state = state.withColumn("direction", turned)
+    return state.select(*_EFFECTS)
+
+
+def _total(state: DataFrame, term: str) -> float:
+    return state.selectExpr(f"coalesce(sum({term}), 0D)").collect()[0][0]

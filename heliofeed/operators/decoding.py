@@ -1,19 +1,14 @@
-"""From response bodies to typed records, and to the reasons why some are no records.
+"""From response bodies to typed records, and to the reasons why some elements are no records.
 
 A sound page, the common case, is parsed once, straight into the feed's types. Any other page is
 taken apart element by element, so that one bad element does not cost its neighbours.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from heliofeed.functions.json_pages import (
-    MARK,
-    element_json_sql,
-    elements_sql,
-    marked_page_sql,
-    page_sql,
-    text_value_sql,
-)
+from heliofeed.functions import json_pages
+from heliofeed.functions.json_pages import MARK
 from heliofeed.functions.records import Fault, first_fault_sql, is_valid_sql, value_faults
 from heliofeed.operators.grouping import join_lookup
 from heliofeed.schemas import FEED, FEED_FIELDS, TEXT_FIELDS, ddl
@@ -24,9 +19,6 @@ NO_POSITION = -1
 
 ANSWERED = "status_code <=> 200"
 
-_RECORD = f"struct<{ddl(FEED)}>"
-_MARKED_RECORD = ddl({MARK + name: "string" for name in FEED})
-
 
 def answered(responses: DataFrame) -> DataFrame:
     """The responses with status 200, the only one whose body may be used."""
@@ -34,9 +26,9 @@ def answered(responses: DataFrame) -> DataFrame:
 
 
 def of_answered_runs(responses: DataFrame) -> DataFrame:
-    """The responses of runs whose every page has status 200. One other status fails a whole run."""
-    refused = responses.where(f"NOT ({ANSWERED})").selectExpr("run_id", "true AS refused").distinct()
-    marked = join_lookup(responses, refused, "run_id", spread_by="response_id", how="left")
+    """The responses of runs whose every page has status 200. Any other status fails a whole run."""
+    refused = responses.where(f"NOT ({ANSWERED})").selectExpr("run_id", "true AS refused")
+    marked = join_lookup(responses, refused.distinct(), "run_id", "response_id", how="left")
     return marked.where("refused IS NULL").select(*responses.columns)
 
 
@@ -52,32 +44,36 @@ def decode(responses: DataFrame) -> DataFrame:
     valid record or stand for an empty array, a ``reason``, the ``field_name`` at fault and the
     offending ``raw_text``.
     """
-    elements = _split(responses, _RECORD, allow_nan=False, sound=is_valid_sql("item."))
-    typed = elements.selectExpr(
-        "*", f"from_json(IF(startswith(text, '{{'), text, NULL), '{_MARKED_RECORD}') AS marked"
-    ).selectExpr(
-        "*", *(f"IF(item IS NULL, {_convert(name)}, item.{name}) AS {name}" for name in FEED)
-    )
-    checks = [
+    page_faults = [
         Fault(BAD_STATUS, None, f"NOT ({ANSWERED})"),
-        Fault(BAD_BODY, None, "NOT is_array"),
-        Fault("not_object", None, "marked IS NULL"),
-        *(
-            Fault("wrong_type", name, f"marked.{MARK}{name} IS NOT NULL AND {name} IS NULL")
-            for name in FEED
-            if name not in TEXT_FIELDS
-        ),
-        *value_faults(),
+        Fault(BAD_BODY, None, "items IS NULL AND texts IS NULL"),
     ]
-    no_fault = "item IS NOT NULL OR (is_array AND position IS NULL)"
-    return typed.selectExpr("*", f"IF({no_fault}, NULL, {first_fault_sql(checks)}) AS fault").selectExpr(
-        "response_id",
-        f"coalesce(position, {NO_POSITION}) AS position",
-        "run_id",
-        *FEED_FIELDS,
-        "fault.*",
-        f"""CASE WHEN fault IS NULL THEN NULL WHEN is_array THEN {element_json_sql("text")}
-            ELSE bad_body END AS raw_text""",
+    pages = _parse(responses, f"struct<{ddl(FEED)}>", allow_nan=False, sound=is_valid_sql("item."))
+    pages = _type_elements(pages.withColumn("page_fault", F.expr(first_fault_sql(page_faults))))
+    return (
+        pages.selectExpr(
+            "response_id",
+            "run_id",
+            "page_fault",
+            "IF(page_fault IS NULL, NULL, body) AS faulty_body",
+            "coalesce(items, typed) AS item",
+            "coalesce(faults, array()) AS fault",
+            "coalesce(texts, array()) AS text",
+        )
+        .selectExpr(
+            "* EXCEPT (item, fault, text)",
+            "posexplode_outer(arrays_zip(item, fault, text)) AS (position, element)",
+        )
+        .selectExpr(
+            "response_id",
+            f"coalesce(position, {NO_POSITION}) AS position",
+            "run_id",
+            "element.item.*",
+            "coalesce(element.fault.reason, page_fault.reason) AS reason",
+            "element.fault.field_name",
+            f"""IF(element.fault IS NULL, faulty_body,
+                {json_pages.element_json_sql("element.text")}) AS raw_text""",
+        )
     )
 
 
@@ -97,16 +93,20 @@ def faults(decoded: DataFrame) -> DataFrame:
 
 def element_maps(responses: DataFrame) -> DataFrame:
     """One row per element that is an object, with its keys and values as the map ``entries``."""
-    entries = "map<string,string>"
-    one_by_one = f"from_json(IF(startswith(text, '{{'), {element_json_sql('text')}, NULL), '{entries}')"
-    return _split(responses, entries, allow_nan=True).where(
-        "item IS NOT NULL OR startswith(text, '{')"
-    ).selectExpr("response_id", "fetched_at", f"coalesce(item, {one_by_one}) AS entries")
+    entries = "map<string, string>"
+    objects = "filter(texts, text -> startswith(text, '{'))"
+    parsed = f"from_json({json_pages.unmarked_json_sql('text')}, '{entries}')"
+    maps = f"coalesce(items, transform({objects}, text -> {parsed}))"
+    return (
+        _parse(responses, entries, allow_nan=True)
+        .selectExpr("response_id", "fetched_at", f"explode({maps}) AS entries")
+        .where("entries IS NOT NULL")
+    )
 
 
 def with_element_count(responses: DataFrame) -> DataFrame:
     """Add ``elements``, the length of an answered body's array; null for every other response."""
-    pages = _parse(responses, "struct<unused:string>", allow_nan=True)
+    pages = _parse(responses, "struct<unused: string>", allow_nan=True)
     return pages.selectExpr(
         *responses.columns, "coalesce(array_size(items), array_size(texts)) AS elements"
     )
@@ -115,49 +115,50 @@ def with_element_count(responses: DataFrame) -> DataFrame:
 def _parse(
     responses: DataFrame, item_type: str, allow_nan: bool, sound: str | None = None
 ) -> DataFrame:
-    """Add ``items`` if a body is an array of ``sound`` items, or else the marked ``texts``."""
-    page = page_sql(f"IF({ANSWERED}, body, NULL)", item_type, allow_nan)
-    items = elements_sql("page")
-    if sound:
-        items = f"IF(forall({items}, item -> {sound}), {items}, NULL)"
-    marked_page = marked_page_sql(f"IF({ANSWERED} AND items IS NULL, body, NULL)")
+    """Add ``items`` if a body is an array of ``sound`` items, or else the elements' marked
+    ``texts`` if it is an array at all.
+    """
+    page = json_pages.page_sql(f"IF({ANSWERED}, body, NULL)", item_type, allow_nan)
+    marked_page = json_pages.marked_page_sql(f"IF({ANSWERED} AND items IS NULL, body, NULL)")
+    elements = json_pages.elements_sql("page")
+    items = f"IF(forall({elements}, item -> {sound}), {elements}, NULL)" if sound else elements
     return (
         responses.selectExpr("*", f"{page} AS page")
-        .selectExpr(*responses.columns, f"{items} AS items")
+        .selectExpr("* EXCEPT (page)", f"{items} AS items")
         .selectExpr("*", f"{marked_page} AS page")
-        .selectExpr(*responses.columns, "items", f"{elements_sql('page')} AS texts")
+        .selectExpr("* EXCEPT (page)", f"{elements} AS texts")
     )
 
 
-def _split(
-    responses: DataFrame, item_type: str, allow_nan: bool, sound: str | None = None
-) -> DataFrame:
-    """One row per element, as a parsed ``item`` or a marked ``text``, and per page without any."""
-    kept = [name for name in responses.columns if name != "body"]
+def _type_elements(pages: DataFrame) -> DataFrame:
+    """Add, for each of a page's marked ``texts``, the ``typed`` record and the first of its
+    ``faults``. A value of the wrong type is one that is there but does not convert.
+    """
+    marked_type = ddl({MARK + name: "string" for name in FEED})
+    marked = f"from_json(IF(startswith(text, '{{'), text, NULL), '{marked_type}')"
+    typed = ", ".join(f"{_convert(f'marked.{MARK}{name}', FEED[name])} AS {name}" for name in FEED)
+    checks = [
+        Fault("not_object", None, "marked IS NULL"),
+        *(
+            Fault("wrong_type", name, f"marked.{MARK}{name} IS NOT NULL AND item.{name} IS NULL")
+            for name in FEED
+            if name not in TEXT_FIELDS
+        ),
+        *value_faults("item."),
+    ]
     return (
-        _parse(responses, item_type, allow_nan, sound)
-        .selectExpr(
-            *kept,
-            "items IS NOT NULL OR texts IS NOT NULL AS is_array",
-            "IF(items IS NULL AND texts IS NULL, body, NULL) AS bad_body",
-            "coalesce(items, array()) AS item",
-            "coalesce(texts, array()) AS text",
-        )
+        pages.selectExpr("*", f"transform(texts, text -> {marked}) AS objects")
+        .selectExpr("*", f"transform(objects, marked -> struct({typed})) AS typed")
         .selectExpr(
-            *kept,
-            "is_array",
-            "bad_body",
-            "posexplode_outer(arrays_zip(item, text)) AS (position, element)",
+            "*", f"zip_with(objects, typed, (marked, item) -> {first_fault_sql(checks)}) AS faults"
         )
-        .select(*kept, "is_array", "bad_body", "position", "element.item", "element.text")
     )
 
 
-def _convert(name: str) -> str:
-    """SQL for a field of a marked record in the feed's type; null if it is of another type."""
-    value = f"marked.{MARK}{name}"
-    if name in TEXT_FIELDS:
-        return text_value_sql(value)
-    if FEED[name] == "boolean":
+def _convert(value: str, kind: str) -> str:
+    """SQL for a marked value as one of the feed's types; null if it is of another."""
+    if kind == "string":
+        return json_pages.text_value_sql(value)
+    if kind == "boolean":
         return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
-    return f"""try_cast(btrim({value}, '"') AS float)"""
+    return f"try_cast({value} AS {kind})"

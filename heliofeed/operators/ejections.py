@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from heliofeed.functions.records import has_ejection
 from heliofeed.functions.times import event_time
+from heliofeed.operators.grouping import top_row_per_key
 
 EJECTION = "associatedCMEID"
 
@@ -21,20 +22,16 @@ def current_ejections(stored: DataFrame) -> DataFrame:
 
 
 def current_view(stored: DataFrame) -> DataFrame:
-    """Each ejection's latest row, with the numbers of its ``stored_rows`` and ``batches``."""
-    per_batch = (
-        stored.where(has_ejection())
-        .groupBy(EJECTION, "process_date")
-        .agg(F.expr("max_by(struct(*), id) AS latest"), F.expr("count(*) AS stored_rows"))
-    )
-    return (
-        per_batch.groupBy(EJECTION)
-        .agg(
-            F.expr("max_by(latest, latest.id) AS latest"),
-            F.expr("sum(stored_rows) AS stored_rows"),
-            F.expr("count(process_date) AS batches"),
-        )
-        .select("latest.*", "stored_rows", "batches")
+    """Each ejection's latest row, with the numbers of its ``stored_rows`` and ``batches``.
+
+    An ejection's set of batches is no larger than the table's list of partitions.
+    """
+    return top_row_per_key(
+        stored.where(has_ejection()),
+        [EJECTION],
+        ["id"],
+        F.expr("count(*) AS stored_rows"),
+        F.expr("bigint(size(collect_set(process_date))) AS batches"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from heliofeed.functions.records import has_ejection
 from heliofeed.functions.times import event_time
 from heliofeed.operators.alerts import configured_alerts, with_rule_problem
+from heliofeed.operators.batching import date_table
 from heliofeed.operators.constraints import Constraints
 from heliofeed.operators.curation import loadable, split_event_time, widen_measures
 from heliofeed.operators.decoding import answered, decode, faults
@@ -43,8 +44,11 @@ def repair(stored: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     layout = {**STORED, "was_fixed": "boolean"}
     table = BatchTable(warehouse, "ejections_repaired", layout, constraints=Constraints())
-    table.delete(table.dates())
+    earlier = table.dates()
     table.restore(repaired.drop("found"))
+    if earlier:
+        gone = date_table(table.spark, earlier).subtract(sound.select("process_date"))
+        table.delete(row.process_date for row in gone.collect())
     return table.read()
 
 

@@ -95,8 +95,7 @@ def _load(
 ) -> DataFrame:
     digest = pin(digest_responses(responses))
     outcomes = pin(run_outcomes(requests, digest, journal.rules))
-    journal.alert(outcomes)
     counted = outcomes if failure_clears else outcomes.where("cause IS NULL")
-    publish_runs(digest, last_run_per_date(counted), target)
-    journal.record(outcomes)
+    with journal.loading(outcomes):
+        publish_runs(digest, last_run_per_date(counted), target)
     return outcomes

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from heliofeed.schemas import Layout, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="heliofeed-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -84,8 +85,13 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], layout: Layout) -> D
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the cluster has chosen for a full-size shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for a full-size shuffle that adaptive execution will not merge.
+
+    It is the session's setting. On one machine Spark's default of 200 gives way to the core count.
+    """
+    if spark.conf.get(SHUFFLE_SETTING, None) is None and _on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 @contextmanager
@@ -99,3 +105,7 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -1,21 +1,34 @@
 """The landing folder: responses kept as JSON lines, exactly as the feed sent them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofeed.schemas import RESPONSES, casts, ddl
 from heliofeed.sources.tables import MAX_BYTES_PER_DELIVERY
 
-# A damaged line must stop the read: skipping it would make its run look like a smaller success.
 _OPTIONS = {
+    # A damaged line must stop the read: skipping it would make its run look like a smaller success.
     "mode": "FAILFAST",
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "maxStringLen": 2**31 - 1,
+    "recursiveFileLookup": True,
 }
 
 
 def land(responses: DataFrame, folder: str) -> None:
-    """Add responses to the landing folder."""
-    responses.selectExpr(*casts(RESPONSES)).write.options(**_OPTIONS).mode("append").json(folder)
+    """Add responses to the landing folder, all of them or none.
+
+    They go to a partition with a new name. In dynamic mode Spark publishes it by one rename and
+    touches nothing else, whereas an append would reveal the files one by one.
+    """
+    (
+        responses.selectExpr(*casts(RESPONSES), f"'{uuid.uuid4().hex}' AS landing")
+        .write.partitionBy("landing")
+        .options(**_OPTIONS, partitionOverwriteMode="dynamic")
+        .json(folder, mode="overwrite")
+    )
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from heliofeed.session import session_defaults
+from heliofeed.session import SHUFFLE_SETTING, session_defaults, shuffle_width
 from heliofeed.warehouse.catalog import Warehouse
 
 _STATE_SETTINGS = {
@@ -37,6 +37,7 @@ def drain(
         .option("checkpointLocation", warehouse.path(f"progress/{name}"))
         .trigger(availableNow=True)
     )
-    with session_defaults(stream.sparkSession, _STATE_SETTINGS):
+    spark = stream.sparkSession
+    with session_defaults(spark, {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_width(spark))}):
         query = writer.start()
     query.awaitTermination()

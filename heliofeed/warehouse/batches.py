@@ -31,9 +31,12 @@ class Staged:
     partition_sizes: Mapping[int, int]
 
     @classmethod
-    def of(cls, rows: DataFrame, constraints: Constraints) -> "Staged":
-        """Pin rows that have no ids yet, then check and count them in one scan."""
-        pinned = pin(rows)
+    def of(cls, rows: DataFrame, key: Sequence[str], constraints: Constraints) -> "Staged":
+        """Sort and pin rows that have no ids yet, then check and count them in one scan.
+
+        Sorting splits a large batch over many partitions and keeps small ones together.
+        """
+        pinned = pin(in_order(rows, "process_date", *key))
         groups = (F.spark_partition_id(), F.col("process_date"))
         batch_sizes, partition_sizes = Counter(), Counter()
         for partition, label, size in enforce(pinned, replace(constraints, primary_key=()), *groups):
@@ -111,7 +114,7 @@ class BatchTable:
         The ids are consecutive and start above the table's highest, which keeps them unique.
         """
         rows = batches.selectExpr(*casts(without(self._table.layout, "id")))
-        staged = Staged.of(in_order(rows, "process_date", *self._key), self._constraints)
+        staged = Staged.of(rows, self._key, self._constraints)
         if "id" not in self._table.layout:
             return staged
         ids = consecutive_numbers(staged.partition_sizes, after=self.highest_id())

@@ -88,7 +88,8 @@ class DatabaseTable:
 
     def stage(self, batches: DataFrame) -> Staged:
         """Compute the batches and check them against the table's constraints."""
-        return Staged.of(batches.selectExpr(*casts(_LOADED)), STORED_CONSTRAINTS)
+        rows = batches.selectExpr(*casts(_LOADED))
+        return Staged.of(rows, ["datetime_event"], STORED_CONSTRAINTS)
 
     def publish(self, staged: Staged, dates: Iterable[str] = ()) -> None:
         """Delete the rows of the staged batches and of ``dates``, and insert the staged rows."""

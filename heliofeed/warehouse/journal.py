@@ -1,6 +1,10 @@
 """What a job has to tell: the status of each run, and the outbox of messages for a mailer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliofeed.operators.alerts import BREACHES, as_messages, raise_alerts, with_status_notice
 from heliofeed.schemas import Layout
@@ -45,6 +49,18 @@ class Journal:
         self._send(self._alerts(outcomes).union(statuses.select(*_RUN, "subject", "body")))
         self.statuses.upsert(statuses)
 
+    @contextmanager
+    def loading(self, outcomes: DataFrame) -> Iterator[None]:
+        """Alert before the block and record after it. If it raises, no run has succeeded."""
+        self.alert(outcomes)
+        try:
+            yield
+        except Exception:
+            failed = {"cause": F.expr("coalesce(cause, 'load_failed')"), "rows_loaded": F.lit(0)}
+            self.record(outcomes.withColumns(failed))
+            raise
+        self.record(outcomes)
+
     def _alerts(self, outcomes: DataFrame) -> DataFrame:
         return raise_alerts(outcomes, list(_RUN), self.rules).select(*_RUN, "subject", "body")
 

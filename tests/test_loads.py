@@ -82,6 +82,14 @@ def test_a_failed_stage_is_reported_and_keeps_the_earlier_batch(spark, table, jo
     assert rows.values(journal.outbox.read(), "subject") == [ERROR]
 
 
+def test_a_failed_write_is_reported_and_its_alerts_stand(week, table, journal, monkeypatch):
+    monkeypatch.setattr(table, "publish", stop)
+    with pytest.raises(Stop):
+        archive_loads.weekly_load(week, table, journal, RUN_DATE)
+    assert rows.values(journal.statuses.read(), "cause", "rows_loaded") == [("load_failed", 0)]
+    assert rows.values(journal.outbox.read(), "subject") == [ANGLE_ALERT, SPEED_ALERT, ERROR]
+
+
 def test_a_restart_after_the_write_leaves_the_batch_once(week, table, journal, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(journal, "record", stop)

@@ -42,7 +42,9 @@ def clip(speeds: np.ndarray) -> np.ndarray:
     return speeds
 
 
-def test_clipping_matches_repeated_passes(spark, data_dir):
+@pytest.mark.parametrize("tail_length", [baseline.TAIL_LENGTH, 3])
+def test_clipping_matches_repeated_passes(spark, data_dir, monkeypatch, tail_length):
+    monkeypatch.setattr(baseline, "TAIL_LENGTH", tail_length)
     table = archive(data_dir).dropna(subset="event_time")
     table = table[np.isfinite(table.speed)]
     expected = []
@@ -70,7 +72,12 @@ def test_clipping_at_its_edges(spark):
     ]
 
 
-def test_bias_matches_a_full_least_squares_fit(spark, awkward_dir):
+@pytest.fixture(params=[bias.DIRECT_TIES, 0], ids=["directly", "by iteration"])
+def each_solver(request, monkeypatch) -> None:
+    monkeypatch.setattr(bias, "DIRECT_TIES", request.param)
+
+
+def test_bias_matches_a_full_least_squares_fit(spark, awkward_dir, each_solver):
     table = with_speed(archive(awkward_dir)).dropna(subset=["associatedCMEID", "catalog"])
     table = table[table.associatedCMEID != ""]
     catalogs = pd.get_dummies(table.catalog).drop(columns="MAIN_DESK")
@@ -80,11 +87,11 @@ def test_bias_matches_a_full_least_squares_fit(spark, awkward_dir):
     assert_same_rows(queries.catalog_bias_fit(spark, awkward_dir).collect(), expected)
 
 
-def test_bias_follows_chains_and_leaves_islands_open(spark):
+def test_bias_follows_chains_and_leaves_islands_open(spark, each_solver):
     fits = [("1", "A", 100), ("1", "B", 200), ("2", "B", 300), ("2", "C", 900), ("3", "D", 5), ("3", "E", 6)]
     analyses = (rows.analysis(n, associatedCMEID=e, catalog=c, speed=s) for n, (e, c, s) in enumerate(fits))
-    factors = bias.speed_factors(rows.analyses(spark, *analyses), anchor="A").drop("analyses")
-    assert_same_rows(factors.collect(), [("A", 1.0), ("B", 2.0), ("C", 6.0), ("D", None), ("E", None)])
+    factors = bias.speed_factors(rows.analyses(spark, *analyses), anchor="B").drop("analyses")
+    assert_same_rows(factors.collect(), [("A", 0.5), ("B", 1.0), ("C", 3.0), ("D", None), ("E", None)])
 
 
 def test_the_classifier_beats_the_commonest_class(spark, sample_dir):
