@@ -54,7 +54,11 @@ class Commands:
         dates = sundays(self.args.first, self.args.last)
         _report(
             archive_loads.load_dates(
-                self._analyses(), *self._destination(), dates, self._selection(), self.args.window_on
+                self._analyses(),
+                *self._destination(),
+                dates,
+                self._selection(),
+                self.args.window_on,
             )
         )
 
@@ -78,7 +82,8 @@ class Commands:
 
     def catch_up(self) -> None:
         """Add to the stored batches the records that have reached the archive since."""
-        added = archive_loads.catch_up(self._analyses(), BatchTable(self.warehouse), self._selection())
+        table = BatchTable(self.warehouse)
+        added = archive_loads.catch_up(self._analyses(), table, self._selection())
         print(f"added {added.count()} rows")
 
     def fetch(self) -> None:
@@ -190,7 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     folder = _options(landing=dict(required=True, help="folder of landed responses"))
     feed = _options(
-        url=dict(required=True, help=f"address of the feed; its key is read from {API_KEY_VARIABLE}"),
+        url=dict(required=True, help=f"address of the feed; its key is in ${API_KEY_VARIABLE}"),
         connections=dict(type=int, default=remote.Feed.connections, help="parallel requests"),
     )
     today = _options(date=dict(type=parse_date, help="run date; today in UTC by default"))

@@ -45,7 +45,7 @@ def too_long_sql(column: str) -> str:
 
 
 def first_fault_sql(faults: Sequence[Fault]) -> str:
-    """SQL for a struct of the first fault's ``reason`` and ``field_name``; null if there is none."""
+    """SQL for a struct of the first fault's ``reason`` and ``field_name``, or null for none."""
     cases = (
         f"WHEN {condition} THEN struct('{reason}' AS reason, "
         f"{sql_text(field) if field else 'string(NULL)'} AS field_name)"

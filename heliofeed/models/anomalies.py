@@ -70,9 +70,12 @@ def rank_anomalies(analyses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for rule in rules:
         rows = rows.where(~breaks(rule))
     for name, *_ in _FACTORS:
-        table = model.where(f"factor = '{name}'").selectExpr(f"cell AS {name}_cell", f"excess AS of_{name}")
+        table = model.where(f"factor = '{name}'")
+        table = table.selectExpr(f"cell AS {name}_cell", f"excess AS of_{name}")
         rows = rows.join(F.broadcast(table), f"{name}_cell", "left").fillna(0, f"of_{name}")
-    excesses = ", ".join(f"struct(of_{name} AS excess, '{name}' AS factor)" for name, *_ in _FACTORS)
+    excesses = ", ".join(
+        f"struct(of_{name} AS excess, '{name}' AS factor)" for name, *_ in _FACTORS
+    )
     scored = rows.selectExpr(
         "analysis_id",
         EJECTION,
@@ -92,7 +95,9 @@ def _learn(rows: DataFrame) -> DataFrame:
     others in its bin and, fading with distance, by those in the bins around.
     """
     ejection = f"coalesce(nullif({EJECTION}, ''), string(analysis_id))"
-    cells = ", ".join(f"struct('{f.name}' AS factor, {f.name}_cell AS cell, {f.bins} AS bins)" for f in _FACTORS)
+    cells = ", ".join(
+        f"struct('{f.name}' AS factor, {f.name}_cell AS cell, {f.bins} AS bins)" for f in _FACTORS
+    )
     alike = "OVER (PARTITION BY factor, cell div 100)"
     support = f"""aggregate(around, -1D,
         (sum, other) -> sum + other.normal * pow({SPILLOVER}, abs(other.cell - cell)))"""
@@ -106,7 +111,8 @@ def _learn(rows: DataFrame) -> DataFrame:
         .where("cell IS NOT NULL")
         .groupBy("factor", "cell")
         .agg(F.expr("count_if(cell % 100 BETWEEN 1 AND bins) AS normal"))
-        .selectExpr("*", f"sum(normal) {alike} AS total", f"collect_list(struct(cell, normal)) {alike} AS around")
+        .withColumn("total", F.expr(f"sum(normal) {alike}"))
+        .withColumn("around", F.expr(f"collect_list(struct(cell, normal)) {alike}"))
         .selectExpr("factor", "cell", "normal", f"{surprise} AS surprise")
         .selectExpr("factor", "cell", f"round(surprise - coalesce({average}, 0), 9) AS excess")
     )

@@ -76,7 +76,8 @@ def _solve_by_iteration(ties: DataFrame, anchor: str) -> DataFrame:
     """The same effects by conjugate gradients, with one row per catalog as the state."""
     # The anchor sorts before every other name, so it is the root of its own component.
     keyed = ties.selectExpr(
-        *(f"struct({end} != {sql_text(anchor)}, {end} AS name) AS {end}" for end in ("catalog", "other"))
+        f"struct(catalog != {sql_text(anchor)}, catalog AS name) AS catalog",
+        f"struct(other != {sql_text(anchor)}, other AS name) AS other",
     )
     connected = component_roots(keyed, "catalog", "other").where(F.col("parent.name") == anchor)
     state = pin(
@@ -94,7 +95,8 @@ def _solve_by_iteration(ties: DataFrame, anchor: str) -> DataFrame:
             .agg(F.expr("sum(weight * direction) AS around"))
         )
         change = F.expr("degree * direction - coalesce(around, 0)")
-        state = pin(state.join(around, "catalog", "left").withColumn("change", change).drop("around"))
+        state = state.join(around, "catalog", "left").withColumn("change", change)
+        state = pin(state.drop("around"))
         step = error / _total(state, "direction * change")
         moved = {
             "effect": F.col("effect") + step * F.col("direction"),

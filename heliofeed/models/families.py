@@ -28,19 +28,19 @@ def assign_families(analyses: DataFrame, families: int) -> DataFrame:
         "speed > 0 AND halfAngle > 0 AND halfAngle <= 90"
     )
     rows = pin(distinct_analyses(usable, "speed", "halfAngle"))
-    axes = {"x": "ln(double(speed))", "y": "double(halfAngle)"}
-    scales = rows.selectExpr(*(f"stddev_pop({axis})" for axis in axes.values())).collect()[0]
-    points = rows.selectExpr(
-        "*", *(f"{sql} / {scale or 1.0}D AS {name}" for (name, sql), scale in zip(axes.items(), scales))
+    points = rows.selectExpr("*", "ln(double(speed)) AS x", "double(halfAngle) AS y")
+    deviations = points.agg(F.stddev_pop("x"), F.stddev_pop("y")).collect()[0]
+    points = points.withColumns(
+        {axis: F.col(axis) / (deviation or 1.0) for axis, deviation in zip("xy", deviations)}
     )
-    distances = ", ".join(f"pow(x - {x}D, 2) + pow(y - {y}D, 2)" for x, y in _centres(points, families))
-    nearest = points.withColumn("distances", F.expr(f"array({distances})")).withColumn(
+    distances = [F.hypot(F.col("x") - x, F.col("y") - y) for x, y in _centres(points, families)]
+    nearest = points.withColumn("distances", F.array(*distances)).withColumn(
         "centre", F.expr("int(array_position(distances, array_min(distances)))")
     )
-    speeds = nearest.groupBy("centre").agg(F.avg("speed").alias("mean_speed")).collect()
-    rising = [row.centre for row in sorted(speeds, key=lambda row: (row.mean_speed, row.centre))]
-    family = f"int(array_position(CAST(array({', '.join(map(str, rising))}) AS array<int>), centre))"
-    return nearest.selectExpr("analysis_id", "speed", "halfAngle", f"{family} AS family")
+    speeds = nearest.groupBy("centre").agg(F.avg("speed")).collect()
+    rising = [centre for centre, _ in sorted(speeds, key=lambda row: (row[1], row[0]))]
+    family = F.array_position(F.lit(rising).cast("array<int>"), F.col("centre")).cast("int")
+    return nearest.select("analysis_id", "speed", "halfAngle", family.alias("family"))
 
 
 def _centres(points: DataFrame, count: int) -> list[tuple[float, float]]:

@@ -20,7 +20,7 @@ ERROR_MEMORY_WEEKS = 52
 
 
 def weekly_counts(analyses: DataFrame, first_monday: date, last_monday: date) -> DataFrame:
-    """Per ``week_start``, empty weeks included, the ejections whose earliest event time is in it."""
+    """Per ``week_start``, empty weeks included, the ejections that were first seen in that week."""
     counts = (
         analyses.where(has_ejection())
         .groupBy(EJECTION)

@@ -54,20 +54,23 @@ def impute_half_angles(analyses: DataFrame, cutoff: date) -> DataFrame:
         WHEN halfAngle IS NULL OR isnan(halfAngle) THEN 'fill'
         WHEN halfAngle > 0 AND halfAngle <= {MAX_HALF_ANGLE} THEN IF(is_later, 'check', 'train')
         END"""
-    usable = analyses.where(is_finite("speed")).where("speed > 0").selectExpr("*", _is_later(cutoff))
+    usable = analyses.where(is_finite("speed")).where("speed > 0")
+    usable = usable.selectExpr("*", _is_later(cutoff))
     rows = pin(
         distinct_analyses(usable, f"{role} AS role", "type", "catalog", *MEASURES).where(
             "role IS NOT NULL"
         )
     )
     numbers = {
-        f"above_{knot}": f"greatest(ln(least(speed, 4000) / {knot}), 0)"
+        f"above_{knot}": f"greatest(ln(least(speed, 4000) / {knot}), 0D)"
         for knot in (100, 500, 1000, 2000)
     }
     numbers["off_equator"] = "IF(abs(latitude) <= 90, abs(latitude) / 90, 0.2D)"
     numbers["off_meridian"] = "IF(abs(longitude) <= 180, abs(longitude) / 180, 0.4D)"
-    hasher = FeatureHasher(inputCols=[*numbers, "type", "catalog"], outputCol="features", numFeatures=256)
-    rows = hasher.transform(rows.selectExpr("*", *(f"double({sql}) AS {n}" for n, sql in numbers.items())))
+    hasher = FeatureHasher(
+        inputCols=[*numbers, "type", "catalog"], outputCol="features", numFeatures=256
+    )
+    rows = hasher.transform(rows.withColumns({name: F.expr(sql) for name, sql in numbers.items()}))
     training = rows.where("role = 'train'").withColumn("label", F.expr("double(halfAngle)"))
     wanted = rows.where("role != 'train'")
     if training.isEmpty():

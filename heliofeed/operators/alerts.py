@@ -4,6 +4,8 @@ An alert only reports: the rows behind it are loaded like any other.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,10 +77,8 @@ def breaching_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
         for rule in rules
     ]
-    any_broken = F.lit(False)
-    for rule in rules:
-        any_broken |= breaks(rule)
-    return rows.where(any_broken).select("*", F.inline(F.array(*checks))).where("broken").drop("broken")
+    candidates = rows.where(reduce(or_, map(breaks, rules)))
+    return candidates.select("*", F.inline(F.array(*checks))).where("broken").drop("broken")
 
 
 def with_rule_problem(rules: DataFrame) -> DataFrame:

@@ -47,7 +47,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """No node has two parents, or a parent as well as a child."""
-    roles = edges.selectExpr(
-        "inline(array(struct(node, 1 AS up, 0 AS down), struct(parent AS node, 0 AS up, 1 AS down)))"
-    )
-    return roles.groupBy("node").agg(F.expr("sum(up) + max(down) AS ties")).where("ties > 1").isEmpty()
+    roles = edges.selectExpr("posexplode(array(node, parent)) AS (is_parent, node)")
+    ties = roles.groupBy("node").agg(F.expr("count_if(is_parent = 0) + max(is_parent) AS ties"))
+    return ties.where("ties > 1").isEmpty()

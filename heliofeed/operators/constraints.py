@@ -64,7 +64,9 @@ def enforce(rows: DataFrame, constraints: Constraints, *groups: Column) -> list[
     violations = f"array({', '.join(aggregate for _, _, aggregate in counters)})"
     counted = rows.groupBy(*groups).agg(F.count("*"), F.expr(violations)).collect()
     totals = map(sum, zip(*(row[-1] for row in counted)))
-    broken = [f"{n} row(s) break {rule}({name})" for (rule, name, _), n in zip(counters, totals) if n]
+    broken = [
+        f"{n} row(s) break {rule}({name})" for (rule, name, _), n in zip(counters, totals) if n
+    ]
     if broken:
         raise ConstraintError("; ".join(broken))
     return [tuple(row[:-1]) for row in counted]

@@ -27,7 +27,8 @@ def version_history(
         .selectExpr("*", "spark_partition_id() AS slice", f"struct({', '.join(tracked)}) AS state")
         .withColumn("previous", F.lag("state").over(in_slice))
         .where("NOT state <=> previous")
-        .withColumns({"place": F.row_number().over(in_slice), "next_at": F.lead(time).over(in_slice)})
+        .withColumn("place", F.row_number().over(in_slice))
+        .withColumn("next_at", F.lead(time).over(in_slice))
         .drop("previous")
     )
     # At most two seams per slice, so their number does not depend on the data.
@@ -64,7 +65,7 @@ def _seams(changes: DataFrame, key: str, time: str) -> DataFrame:
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     later_first = Window.partitionBy(key).orderBy(F.desc("slice"))
     later = later_first.rowsBetween(Window.unboundedPreceding, -1)
-    opened = F.expr("changes - int(continues)")
+    opened_before = F.coalesce(F.sum(F.expr("changes - int(continues)")).over(earlier), F.lit(0))
     opens_at = F.expr("IF(continues, head.next_at, head.opens_at)")
     return pieces.withColumn(
         "continues", F.col("head.state").eqNullSafe(F.lag("final_state").over(along))
@@ -72,6 +73,6 @@ def _seams(changes: DataFrame, key: str, time: str) -> DataFrame:
         "slice",
         key,
         "continues",
-        (F.coalesce(F.sum(opened).over(earlier), F.lit(0)) - F.expr("int(continues)")).alias("shift"),
+        (opened_before - F.expr("int(continues)")).alias("shift"),
         F.last(opens_at, ignorenulls=True).over(later).alias("later_at"),
     )

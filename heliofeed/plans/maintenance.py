@@ -20,7 +20,10 @@ from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.deliveries import KeyedTable
 
 _MERGED_VALUES = ("datetime_event", *MEASURES)
-CURRENT: Layout = {**{name: STORED[name] for name in (EJECTION, *_MERGED_VALUES)}, "action": "string"}
+CURRENT: Layout = {
+    **{name: STORED[name] for name in (EJECTION, *_MERGED_VALUES)},
+    "action": "string",
+}
 
 
 def repair(stored: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -70,7 +73,8 @@ def merge_analyses(analyses: DataFrame, table: KeyedTable) -> None:
     candidates = candidates.selectExpr(
         EJECTION, "uploaded_at", "analysis_id", "time21_5 AS datetime_event", *MEASURES
     )
-    changes = widen_measures(top_row_per_key(candidates, [EJECTION], ["uploaded_at", "analysis_id"]))
+    latest = top_row_per_key(candidates, [EJECTION], ["uploaded_at", "analysis_id"])
+    changes = widen_measures(latest)
     values = F.struct(*_MERGED_VALUES)
     table.upsert(
         changes.join(table.read().select(EJECTION, values.alias("held")), EJECTION, "left")

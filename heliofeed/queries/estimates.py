@@ -17,7 +17,7 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_ejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per week, and estimate from those the ejections per week, year and in all."""
+    """Store one sketch per week, and estimate from them the ejections per week, year and all."""
     sketches = estimates.weekly_sketches(tables.analyses(spark, data_dir))
     return estimates.distinct_ejections(new_warehouse(spark).save("weekly_sketches", sketches))
 

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliofeed.operators.alerts import breaching_rows
 from heliofeed.plans.maintenance import check_rules
-from heliofeed.queries.standard import MONITORING, RULES, new_warehouse
+from heliofeed.queries.standard import MONITORING, PREVIEW_ROWS, RULES, new_warehouse
 from heliofeed.reports import batches, runs
 from heliofeed.session import pin
 from heliofeed.sources import tables
 from heliofeed.warehouse.journal import Journal
 
 CANDIDATE_LIMITS = {"speed": range(200, 3001, 100), "halfAngle": range(30, 91, 5)}
-PREVIEW_ROWS = 20
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every run's alerts and its success or failure notice to the outbox, as messages."""
     requests, responses = tables.run_requests(spark, data_dir), tables.responses(spark, data_dir)
     journal = Journal(new_warehouse(spark), MONITORING)
-    journal.record(pin(runs.judge(requests, responses, journal.rules)))
+    journal.record(pin(runs.outcomes(requests, responses, journal.rules)))
     return journal.outbox.read().drop("process_date")
 
 

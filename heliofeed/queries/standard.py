@@ -15,6 +15,7 @@ RUN_DATE = date(2024, 1, 14)
 FIRST_SUNDAY = date(2023, 7, 16)
 LAST_SUNDAY = date(2026, 7, 5)
 SUNDAYS = tuple(day.isoformat() for day in sundays(FIRST_SUNDAY, LAST_SUNDAY))
+PREVIEW_ROWS = 20
 
 MAX_SPEED = 1500
 MAX_HALF_ANGLE = 50

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofeed.operators import alerts, curation, selection
+from heliofeed.operators.batching import clean_batches, requested_analyses
 from heliofeed.operators.numbering import highest_id, number_rows
-from heliofeed.queries.standard import RULES, RUN_DATE
+from heliofeed.queries.standard import PREVIEW_ROWS, RULES, RUN_DATE
 from heliofeed.reports import quality
 from heliofeed.schemas import STORED, without
 from heliofeed.settings import WEEKLY
@@ -15,6 +16,12 @@ from heliofeed.sources import tables
 CATALOG = "MAIN_DESK"
 
 
+def run_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's date and window, and how many archive rows lie in that window."""
+    analyses, requests = tables.analyses(spark, data_dir), tables.run_requests(spark, data_dir)
+    return quality.window_sizes(analyses, requests)
+
+
 def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analyses whose event day lies in the run date's window."""
     first = RUN_DATE - timedelta(days=WEEKLY.lookback_days)
@@ -93,6 +100,17 @@ def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("analysis_id", *without(STORED, "id"))
 
 
+def curate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch that the run date's load would write, without writing it: a dry run."""
+    requested = requested_analyses(tables.analyses(spark, data_dir), [RUN_DATE.isoformat()])
+    return clean_batches(requested).select(*without(STORED, "id"))
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty rows of that dry run, by time text."""
+    return curate(spark, data_dir).orderBy("datetime_event").limit(PREVIEW_ROWS)
+
+
 def curate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole transform over the full archive: one clean record per time text."""
     return curation.curate(tables.analyses(spark, data_dir))

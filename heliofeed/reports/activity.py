@@ -27,7 +27,7 @@ def rollup(stored: DataFrame, fast_above: float) -> DataFrame:
     )
     # A row without a speed counts nowhere, but makes the grand total appear for an empty table.
     blank = stored.sparkSession.range(1, numPartitions=1).selectExpr(*["NULL"] * len(rows.columns))
-    level = "CASE grouping_id() WHEN 0 THEN 'type' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END"
+    level = "array('type', 'month', 'year', 'all')[bit_count(grouping_id())]"
     return (
         rows.union(blank)
         .rollup("event_year", "event_month", "type_event")
@@ -53,8 +53,8 @@ def daily_trend(stored: DataFrame) -> DataFrame:
         _timed(stored)
         .groupBy(F.expr("CAST(event_time AS date) AS busy_day"))
         .agg(F.expr("count(*) AS ejections"), F.max(finite("speed")).alias("top_speed"))
-        .selectExpr("*", "datediff(lead(busy_day) OVER (ORDER BY busy_day), busy_day) AS until_next")
-        .selectExpr("*", "explode(sequence(0, coalesce(until_next, 1) - 1)) AS days_on")
+        .selectExpr("*", "datediff(lead(busy_day) OVER (ORDER BY busy_day), busy_day) AS span")
+        .selectExpr("*", "explode(sequence(0, coalesce(span, 1) - 1)) AS days_on")
         .selectExpr(
             "date_add(busy_day, days_on) AS event_day",
             "IF(days_on = 0, ejections, 0) AS ejections",
@@ -138,7 +138,9 @@ def storms(stored: DataFrame, min_speed: float, gap_hours: int) -> DataFrame:
     return (
         join_cells(cells, "sector", gap_hours)
         .where("members >= 2")
-        .selectExpr("sector", "started_at", "ended_at", "members AS ejections", "highest AS top_speed")
+        .selectExpr(
+            "sector", "started_at", "ended_at", "members AS ejections", "highest AS top_speed"
+        )
     )
 
 

@@ -22,14 +22,14 @@ HOT_SHARE = 0.00075
 
 def measure_quantiles(analyses: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Per catalog, estimated percentiles of the finite speeds and half-angles."""
-    fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
+    fractions = [percentile / 100 for percentile in percentiles]
     return (
         analyses.unpivot("catalog", ["speed", "halfAngle"], "measure", "value")
         .where(is_finite("value"))
         .groupBy("catalog", "measure")
         .agg(
             F.expr("count(*) AS n"),
-            F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY}) AS estimates"),
+            F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimates"),
         )
         .selectExpr("*", "posexplode(estimates) AS (at, estimate)")
         .selectExpr(
@@ -80,7 +80,9 @@ def hot_event_times(analyses: DataFrame) -> DataFrame:
 
     The tasks' sketches are merged in two steps, so that no single task reads all of them.
     """
-    times = analyses.where("time21_5 IS NOT NULL").selectExpr("time21_5", "spark_partition_id() AS task")
+    times = analyses.where("time21_5 IS NOT NULL").selectExpr(
+        "time21_5", "spark_partition_id() AS task"
+    )
     return (
         with_shard(times, spread_by="task")
         .groupBy("shard")

@@ -30,7 +30,9 @@ def linked_groups(analyses: DataFrame) -> DataFrame:
     ).where("is_known")
     roots = component_roots(links, EJECTION, "named").withColumnRenamed("node", EJECTION)
     sized = with_group_totals(roots, "parent", EJECTION, F.expr("count(*) + 1 AS group_size"))
-    members = sized.selectExpr(f"explode(array({EJECTION}, parent)) AS {EJECTION}", "parent", "group_size")
+    members = sized.selectExpr(
+        f"explode(array({EJECTION}, parent)) AS {EJECTION}", "parent", "group_size"
+    )
     alone = mentions.where(f"named = {EJECTION}").selectExpr(EJECTION, "named", "1L")
     return (
         members.union(alone)

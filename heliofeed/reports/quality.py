@@ -73,6 +73,27 @@ def constraint_violations(analyses: DataFrame) -> DataFrame:
     return count_violations(candidates, replace(STORED_CONSTRAINTS, max_bytes=STORED_TEXTS))
 
 
+def window_sizes(
+    analyses: DataFrame, requests: DataFrame, selection: Selection = WEEKLY
+) -> DataFrame:
+    """Per run, its date, the first and last day of its window, and the archive rows in between."""
+    runs = resolve_runs(requests)
+    per_day = analyses.groupBy(event_day("time21_5").alias("window_day")).count()
+    sizes = (
+        window_days(runs, selection.lookback_days)
+        .join(per_day, "window_day")
+        .groupBy("run_id")
+        .agg(F.expr("sum(count) AS archive_rows"))
+    )
+    return runs.join(sizes, "run_id", "left").selectExpr(
+        "run_id",
+        "process_date",
+        f"date_sub(run_day, {selection.lookback_days}) AS start_date",
+        "run_day AS end_date",
+        "coalesce(archive_rows, 0) AS archive_rows",
+    )
+
+
 def funnel(analyses: DataFrame, dates: Sequence[str], selection: Selection = WEEKLY) -> DataFrame:
     """Per run date, how many rows are left after each filter and cleaning step."""
     steps = {
@@ -132,7 +153,10 @@ def completeness_profile(analyses: DataFrame) -> DataFrame:
 def time_collisions(analyses: DataFrame, selection: Selection = WEEKLY) -> DataFrame:
     """Minutes at which deduplicating by time text merges ejections, or keeps two spellings."""
     rows = distinct_analyses(
-        loadable(wanted(analyses, selection)), "time21_5", f"nullif({EJECTION}, '') AS ejection", "speed"
+        loadable(wanted(analyses, selection)),
+        "time21_5",
+        f"nullif({EJECTION}, '') AS ejection",
+        "speed",
     )
     # A minute has at most sixteen spellings, so their set stays small.
     return (
@@ -209,9 +233,10 @@ def lookback_tradeoff(
         .selectExpr("*", f"explode(array({', '.join(map(str, lookbacks))})) AS lookback_days")
     )
     caught = "sum(IF(wait <= lookback_days, n, 0))"
+    times_fetched = "IF(wait <= lookback_days, (lookback_days - wait) div 7 + 1, 0)"
     return waits.groupBy("lookback_days", "event_year").agg(
         F.expr("sum(n) AS analyses"),
         F.expr(f"{caught} AS caught"),
         F.expr(f"{caught} / sum(n) AS caught_share"),
-        F.expr("sum(IF(wait <= lookback_days, n * ((lookback_days - wait) div 7 + 1), 0)) AS fetches"),
+        F.expr(f"sum(n * {times_fetched}) AS fetches"),
     )

@@ -22,7 +22,7 @@ from heliofeed.session import pin
 from heliofeed.settings import Rule
 
 
-def judge(requests: DataFrame, responses: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+def outcomes(requests: DataFrame, responses: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """The outcome of every run, carrying no more of each record than the rules need."""
     fields = dict.fromkeys([*PREFERENCE, *(rule.column for rule in rules)])
     return run_outcomes(requests, digest_responses(responses, list(fields)), rules)
@@ -30,21 +30,21 @@ def judge(requests: DataFrame, responses: DataFrame, rules: Sequence[Rule] = ())
 
 def statuses(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run: whether it succeeded, why it failed, how many rows it loads, and its notice."""
-    return with_status_notice(judge(requests, responses)).select(
+    return with_status_notice(outcomes(requests, responses)).select(
         "run_id", "process_date", "status", "cause", "rows_loaded", "subject", "body"
     )
 
 
 def alerts(requests: DataFrame, responses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One alert per successful run and rule that its cleaned batch breaks."""
-    return raise_alerts(judge(requests, responses, rules), ["run_id", "process_date"], rules)
+    return raise_alerts(outcomes(requests, responses, rules), ["run_id", "process_date"], rules)
 
 
 def retry_queue(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The dates whose latest run failed, with the last good run and the rows it had loaded."""
     good_run = F.expr("IF(cause IS NULL, run_id, NULL)")
     return (
-        judge(requests, responses)
+        outcomes(requests, responses)
         .where("process_date IS NOT NULL")
         .withColumn("last_good_run_id", F.max(good_run).over(Window.partitionBy("process_date")))
         .where("last_good_run_id IS NULL OR run_id >= last_good_run_id")
@@ -147,14 +147,13 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         .count()
     )
     # The extra null key occurs once in every shape and so counts the month's objects.
-    keys = shapes.selectExpr(
-        "*", "explode(array_append(array_distinct(keys), NULL)) AS key_name"
-    ).withColumn("last_is_null", F.expr("get(reverse(nulls), int(array_position(reverse(keys), key_name)) - 1)"))
+    keys = shapes.selectExpr("*", "explode(array_append(array_distinct(keys), NULL)) AS key_name")
+    last_is_null = "get(reverse(nulls), int(array_position(reverse(keys), key_name)) - 1)"
     return (
         keys.groupBy("month", "key_name")
         .agg(
             F.expr("sum(count) AS present"),
-            F.expr("sum(IF(last_is_null, count, 0)) AS null_values"),
+            F.expr(f"sum(IF({last_is_null}, count, 0)) AS null_values"),
         )
         .selectExpr(
             "month",

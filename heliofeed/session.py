@@ -79,9 +79,9 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], layout: Layout) -> D
 
     Going through Arrow gives a relation of known size that needs no Python worker to be read.
     """
-    schema = to_arrow_schema(StructType.fromDDL(ddl(layout)))
+    schema = StructType.fromDDL(ddl(layout))
     records = [dict(zip(layout, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -51,14 +51,13 @@ class Rule:
             raise ValueError(f"the limit on {self.column} is no plain decimal: {self.limit!r}")
 
 
-def limit_rules(max_speed: str, max_half_angle: str) -> tuple[Rule, Rule]:
+def limit_rules(max_speed: str, max_half_angle: str) -> tuple[Rule, ...]:
     """The two standing alerts. The limits have no defaults: a guessed one would hide storms."""
-    return (
-        Rule("speed", "speed", max_speed, "Max speed", "ETL MAX SPEED EXCEEDED"),
-        Rule(
-            "halfAngle", "halfAngle", max_half_angle, "Max half angle", "ETL MAX HALF ANGLE EXCEEDED"
-        ),
-    )
+    wording = {
+        "speed": (max_speed, "Max speed", "ETL MAX SPEED EXCEEDED"),
+        "halfAngle": (max_half_angle, "Max half angle", "ETL MAX HALF ANGLE EXCEEDED"),
+    }
+    return tuple(Rule(measure, measure, *details) for measure, details in wording.items())
 
 
 @dataclass(frozen=True)

@@ -47,6 +47,7 @@ def track_daily_activity(
     timed = stream.select(
         "analysis_id", "uploaded_at", "type", "speed", event_time("time21_5").alias("event_time")
     ).where("event_time IS NOT NULL")
+    patience = f"INTERVAL {late_after_hours} HOURS"
     counts = (
         _each_once(timed)
         .groupBy(F.expr("CAST(event_time AS date) AS event_day"), "type")
@@ -54,7 +55,7 @@ def track_daily_activity(
             F.expr("count(*) AS analyses"),
             F.count_if(exceeds("speed", fast_above)).alias("fast"),
             F.max(finite("speed")).alias("top_speed"),
-            F.expr(f"count_if(uploaded_at > event_time + INTERVAL {late_after_hours} HOURS) AS late"),
+            F.expr(f"count_if(uploaded_at > event_time + {patience}) AS late"),
         )
     )
     return _maintain(counts, warehouse, "daily_activity", ["event_day", "type"])
@@ -87,7 +88,10 @@ def alert_on_arrival(stream: DataFrame, warehouse: Warehouse, monitoring: Monito
     breaches = (
         breaching_rows(most_accurate(stream).where(has_ejection()), rules)
         .groupBy(*key)
-        .agg(F.expr("min(struct(uploaded_at, analysis_id)) AS first"), F.expr("max(observed) AS peak"))
+        .agg(
+            F.expr("min(struct(uploaded_at, analysis_id)) AS first"),
+            F.expr("max(observed) AS peak"),
+        )
         .selectExpr(
             *key, "first.uploaded_at AS first_at", "first.analysis_id AS first_analysis_id", "peak"
         )

@@ -35,7 +35,8 @@ def ingest(
         _settle(requests.join(arrived, "run_id", "left_semi"), log.read(), target, journal)
 
     drain(stream, warehouse, f"{target.name}_ingest", deliver)
-    _settle(requests.join(journal.statuses.read(), "run_id", "left_anti"), log.read(), target, journal)
+    unjudged = requests.join(journal.statuses.read(), "run_id", "left_anti")
+    _settle(unjudged, log.read(), target, journal)
 
 
 def _settle(runs: DataFrame, log: DataFrame, target: Target, journal: Journal) -> None:
@@ -52,7 +53,9 @@ def _settle(runs: DataFrame, log: DataFrame, target: Target, journal: Journal) -
     pages = join_lookup(recent, runs.select("run_id"), "run_id", "time21_5", lookup_rows=count)
     outcomes = pin(run_outcomes(runs, merge_digests(pages), journal.rules))
 
-    before = journal.statuses.read().selectExpr("run_id", "process_date", "cause IS NULL AS was_sound")
+    before = journal.statuses.read().selectExpr(
+        "run_id", "process_date", "cause IS NULL AS was_sound"
+    )
     now = outcomes.selectExpr("run_id", "process_date", "cause IS NULL AS is_sound")
     deciding = (
         before.join(now, ["run_id", "process_date"], "full")

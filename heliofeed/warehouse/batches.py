@@ -16,7 +16,7 @@ from heliofeed.warehouse.catalog import Table, Warehouse
 
 # Partition folders turn empty text, and their own name for null, into null. Such labels, and all
 # others that start with an underscore, are stored behind one more underscore.
-_ESCAPED = "IF(process_date = '' OR startswith(process_date, '_'), '_' || process_date, process_date)"
+_ESCAPED = "IF(left(process_date, 1) IN ('', '_'), '_' || process_date, process_date)"
 _UNESCAPED = "IF(startswith(process_date, '_'), substring(process_date, 2), process_date)"
 
 _FEW_ROWS = 200_000
@@ -38,8 +38,9 @@ class Staged:
         """
         pinned = pin(in_order(rows, "process_date", *key))
         groups = (F.spark_partition_id(), F.col("process_date"))
+        counted = enforce(pinned, replace(constraints, primary_key=()), *groups)
         batch_sizes, partition_sizes = Counter(), Counter()
-        for partition, label, size in enforce(pinned, replace(constraints, primary_key=()), *groups):
+        for partition, label, size in counted:
             batch_sizes[label] += size
             partition_sizes[partition] += size
         return cls(pinned, dict(batch_sizes), dict(partition_sizes))

@@ -7,6 +7,8 @@ Each table expects one writer at a time.
 """
 
 import hashlib
+import json
+import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -27,15 +29,22 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Warehouse:
-    """The tables below one folder. ``database`` is their catalog name; by default one is derived."""
+    """The tables below one folder, known to the catalog as ``database`` or by a derived name."""
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None) -> None:
         self.spark = spark
-        path, file_system = self._resolve(folder)
-        self.folder = file_system.makeQualified(path).toString()
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._files.makeQualified(path)
+        self.folder = self._root.toString()
         digest = hashlib.sha256(self.folder.encode()).hexdigest()[:16]
         self.database = database or f"heliofeed_{digest}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_text(self.folder)}")
+        location = sql_text(self.folder)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
+
+    def qualified(self, name: str) -> str:
+        """The name by which SQL refers to one of the warehouse's tables or views."""
+        return f"`{self.database}`.`{name}`"
 
     def path(self, name: str) -> str:
         """The place of a table, or of a stream's saved progress."""
@@ -43,8 +52,7 @@ class Warehouse:
 
     def holds(self, name: str) -> bool:
         """Something has been written under this name."""
-        path, file_system = self._resolve(self.path(name))
-        return file_system.exists(path)
+        return self._files.exists(self._root.suffix(f"/{name}"))
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the content of an unpartitioned table, and read that table back."""
@@ -52,10 +60,6 @@ class Warehouse:
         table.insert(rows, overwrite=True)
         return table.read()
 
-    def _resolve(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path, path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-
 
 class Table:
     """One Parquet table. Opening it creates it if it is absent and leaves an existing one alone."""
@@ -65,16 +69,17 @@ class Table:
     ) -> None:
         self.spark = warehouse.spark
         self._warehouse = warehouse
+        self._location = warehouse.path(name)
         self.name = name
         self.layout = layout
-        self.qualified_name = f"`{warehouse.database}`.`{name}`"
+        self.qualified_name = warehouse.qualified(name)
         self._partitions = {column: layout[column] for column in partitioned_by}
         self._payload = without(layout, *partitioned_by)
 
         if self.spark.catalog.tableExists(self.qualified_name):
             self._check_definition()
         else:
-            self._create(warehouse.path(name))
+            self._create()
         if partitioned_by and warehouse.holds(name):
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified_name} SYNC PARTITIONS")
 
@@ -92,16 +97,14 @@ class Table:
     def partitions(self) -> list[tuple[str, ...]]:
         """The values of the partition columns, as text, for each partition."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
-        return [tuple(unquote(part.partition("=")[2]) for part in spec.split("/")) for (spec,) in listed]
+        return [tuple(map(unquote, re.findall("=([^/]*)", spec))) for (spec,) in listed]
 
     def clear(self, partitions: Sequence[tuple[str, ...]]) -> None:
         """Remove the rows of these partitions, and then the partitions."""
         if not partitions:
             return
-        specs = [
-            ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(self._partitions, values))
-            for values in partitions
-        ]
+        template = ", ".join(f"{name} = {{}}" for name in self._partitions)
+        specs = [template.format(*map(sql_text, values)) for values in partitions]
         # Dropping a partition alone would leave its files for the next session to find.
         nothing = f"SELECT {', '.join('NULL' for _ in self._payload)} WHERE false"
         for spec in specs:
@@ -114,23 +117,26 @@ class Table:
         if not self._warehouse.holds(self.name):
             return None
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        literal_path = re.sub(r"[][{}*?]", r"\\\g<0>", self._location)
         with session_defaults(self.spark, {**_FOOTER_SETTINGS, _LISTING_TASKS: listing_tasks}):
-            files = self.spark.read.schema(ddl(self.layout)).parquet(self._warehouse.path(self.name))
+            files = self.spark.read.schema(ddl(self.layout)).parquet(literal_path)
             return files.selectExpr(f"max({column})").collect()[0][0]
 
-    def _create(self, location: str) -> None:
+    def _create(self) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.qualified_name} ({ddl(self.layout)}) USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic', maxRecordsPerFile '{ROWS_PER_FILE}')
-            {partitioning} LOCATION {sql_text(location)}"""
+            {partitioning} LOCATION {sql_text(self._location)}"""
         )
 
     def _check_definition(self) -> None:
-        """Refuse a table of other columns, or one that an overwrite would empty altogether."""
-        found = self.spark.table(self.qualified_name).columns
-        if found != [*self._payload, *self._partitions]:
-            raise ValueError(f"{self.qualified_name} exists with other columns: {found}")
-        definition = self.spark.sql(f"SHOW CREATE TABLE {self.qualified_name}").collect()[0][0]
-        if "'partitionoverwritemode' = 'dynamic'" not in definition.lower():
-            raise ValueError(f"{self.qualified_name} lacks the option partitionOverwriteMode=dynamic")
+        """Refuse another table of this name, above all one that an overwrite would empty."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified_name} AS JSON")
+        found = json.loads(described.collect()[0][0])
+        if [column["name"] for column in found["columns"]] != [*self._payload, *self._partitions]:
+            raise ValueError(f"{self.qualified_name} exists with other columns")
+        if self._location not in (found.get("location"), unquote(found.get("location", ""))):
+            raise ValueError(f"{self.qualified_name} exists in another folder")
+        if found.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
+            raise ValueError(f"{self.qualified_name} lacks partitionOverwriteMode=dynamic")

@@ -115,16 +115,15 @@ class DatabaseTable:
         with self._transaction() as connection:
             _execute(connection, f"CREATE TABLE {transfer} ({_column_definitions()})")
         try:
-            writer = staged.rows.write.format("jdbc").mode("append").options(**self._options(transfer))
-            writer.options(
-                numPartitions=self._database.connections, batchsize=self._database.batch_size
-            ).save()
+            staged.rows.write.format("jdbc").options(
+                **self._options(transfer),
+                numPartitions=self._database.connections,
+                batchsize=self._database.batch_size,
+            ).save(mode="append")
             with self._transaction() as connection:
                 self._delete(connection, cleared)
-                _execute(
-                    connection,
-                    f"INSERT INTO {self.name} ({columns}) SELECT DISTINCT {columns} FROM {transfer}",
-                )
+                each_once = f"SELECT DISTINCT {columns} FROM {transfer}"
+                _execute(connection, f"INSERT INTO {self.name} ({columns}) {each_once}")
         finally:
             with self._transaction() as connection:
                 _execute(connection, f"DROP TABLE {transfer}")
@@ -134,7 +133,9 @@ class DatabaseTable:
         for start in range(0, len(dates), _DATES_PER_STATEMENT):
             chunk = dates[start : start + _DATES_PER_STATEMENT]
             marks = ", ".join("?" * len(chunk))
-            _execute(connection, f'DELETE FROM {self.name} WHERE "process_date" IN ({marks})', *chunk)
+            _execute(
+                connection, f'DELETE FROM {self.name} WHERE "process_date" IN ({marks})', *chunk
+            )
 
     def _exists(self) -> bool:
         try:

@@ -6,7 +6,7 @@ doubles nothing, and no write ever puts the rows of an earlier delivery at risk.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.schemas import Layout
@@ -36,6 +36,8 @@ class KeyedTable:
     An upsert is stored as a delivery, and a reader sees for each key the rows of the latest
     delivery that has it. After ``compact_after`` deliveries the whole content is written once more
     as a snapshot, and readers start from there. Earlier partitions stay as history.
+
+    In the catalog, ``<name>`` is a view of the current rows over the table ``<name>_deliveries``.
     """
 
     def __init__(
@@ -46,11 +48,15 @@ class KeyedTable:
         key: Sequence[str],
         compact_after: int = COMPACT_AFTER,
     ) -> None:
-        stored = {**layout, "delivery": "bigint", "snapshot": "boolean"}
-        self._table = Table(warehouse, name, stored, partitioned_by=["delivery", "snapshot"])
-        self._columns = tuple(layout)
-        self._key = tuple(key)
+        labels = {"delivery": "bigint", "snapshot": "boolean"}
+        self._table = Table(warehouse, f"{name}_deliveries", {**layout, **labels}, list(labels))
+        self._columns = ", ".join(layout)
+        self._key = ", ".join(key)
         self._compact_after = compact_after
+        stored = self._table.qualified_name
+        live = f"delivery >= (SELECT coalesce(max(delivery), 0) FROM {stored} WHERE snapshot)"
+        view = warehouse.qualified(name)
+        warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {self._newest_rows(live)}")
 
     def upsert(self, rows: DataFrame, delivery: int | None = None) -> None:
         """Let the rows replace whatever the table holds for their keys.
@@ -65,18 +71,24 @@ class KeyedTable:
             self._write(self.read(), delivery, snapshot=True)
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. Unlike the view, this needs no shuffle right after a snapshot."""
         live = self._live_partitions()
-        chosen = [f"(delivery = {number} AND snapshot = {whole})" for number, whole in live]
-        rows = self._table.read().where(" OR ".join(chosen) or "false")
-        if len(live) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("delivery"))
-            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return rows.select(*self._columns)
+        chosen = " OR ".join(f"(delivery = {n} AND snapshot = {whole})" for n, whole in live)
+        return self._table.spark.sql(
+            self._newest_rows(chosen) if len(live) > 1 else self._all_rows(chosen or "false")
+        )
 
     def changes(self, delivery: int) -> DataFrame:
         """The rows that one upsert wrote."""
-        return self._table.read().where(f"delivery = {delivery} AND NOT snapshot").select(*self._columns)
+        return self._table.spark.sql(self._all_rows(f"delivery = {delivery} AND NOT snapshot"))
+
+    def _all_rows(self, partitions: str) -> str:
+        return f"SELECT {self._columns} FROM {self._table.qualified_name} WHERE {partitions}"
+
+    def _newest_rows(self, partitions: str) -> str:
+        age = f"rank() OVER (PARTITION BY {self._key} ORDER BY delivery DESC, snapshot DESC)"
+        aged = f"SELECT *, {age} AS age FROM {self._table.qualified_name} WHERE {partitions}"
+        return f"SELECT {self._columns} FROM ({aged}) WHERE age = 1"
 
     def _write(self, rows: DataFrame, delivery: int, snapshot: bool) -> None:
         labels = {"delivery": F.lit(delivery), "snapshot": F.lit(snapshot)}

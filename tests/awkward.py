@@ -91,7 +91,9 @@ def _stored(draw: random.Random, row_id: int) -> dict:
         "catalog_event": fields["catalog"],
         "date_event": draw.choice(["2024-01-09", "2024-01-10", "", None]),
         "time_event": draw.choice(["02:03:00", "02:03:00", "2:3", None]),
-        "associatedCMEID": _mostly(draw, [f"EV-{n}" for n in range(150)] + ["EV-0"] * 70, [None, ""]),
+        "associatedCMEID": _mostly(
+            draw, [f"EV-{n}" for n in range(150)] + ["EV-0"] * 70, [None, ""]
+        ),
         "latitude": _mostly(draw, [fields["latitude"]], [NAN]),
         "halfAngle": _mostly(draw, [29.5, 30.100000381469727, 50.0, 50.5, 90.0], [NAN, INF]),
         "speed": _mostly(draw, [500.0, 1000.0, 1200.0, 1500.0, 1500.5, 3e4], [NAN, INF, 0.5, -9.0]),
@@ -106,15 +108,21 @@ def _request(draw: random.Random, run_id: int) -> dict:
 
 def _response(draw: random.Random, response_id: int) -> dict:
     def element():
-        fields = {**_record(draw, odd_share=0.003), **draw.choice([{}, {"Speed": None}, {"x": [1]}])}
-        wrong = [None, 17, "{}", [], {}, {**fields, "speed": "NaN"}, {**fields, "isMostAccurate": 1}]
+        fields = {
+            **_record(draw, odd_share=0.003), **draw.choice([{}, {"Speed": None}, {"x": [1]}])
+        }
+        wrong = [
+            None, 17, "{}", [], {}, {**fields, "speed": "NaN"}, {**fields, "isMostAccurate": 1}
+        ]
         return _mostly(draw, [fields, {**fields, "latitude": NAN}, fields], wrong, 0.01)
 
     elements = [element() for _ in range(draw.choice([0, 1, 5, 12]))]
     text = json.dumps(elements, indent=draw.choice([None, 1]), ensure_ascii=draw.random() < 0.5)
     body = _mostly(draw, [text], [None, "", text[:-1], text + "x", "{}", "<html>", "null"])
     status = _mostly(draw, [200], [None, 204, 206, 500], 0.05)
-    return response(response_id, draw.randrange(4, 44), body, status_code=status, fetched_at=_moment(draw))
+    return response(
+        response_id, draw.randrange(4, 44), body, status_code=status, fetched_at=_moment(draw)
+    )
 
 
 def _rules() -> list[dict]:

@@ -29,7 +29,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 def assert_same_rows(found: list[tuple], expected: list[tuple]) -> None:
     """Both hold the same rows, in any order. Floats may differ by rounding; NaN equals NaN."""
-    found, expected = sorted(map(tuple, found), key=_order), sorted(map(tuple, expected), key=_order)
+    found = sorted(map(tuple, found), key=_order)
+    expected = sorted(map(tuple, expected), key=_order)
     for ours, theirs in zip(found, expected):
         assert all(_same(a, b) for a, b in zip(ours, theirs, strict=True)), f"{ours} != {theirs}"
     assert len(found) == len(expected)
@@ -45,7 +46,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [
+        f"{value + 0.0:.6e}" if isinstance(value, float) else repr(value) for value in row
+    ]
 
 
 def _same(a: object, b: object) -> bool:

@@ -109,4 +109,6 @@ def write_tables(data_dir: Path, **tables: Iterable[dict]) -> str:
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns' values in a stable order: tuples, or plain values for a single column."""
     found = [tuple(row) if len(columns) != 1 else row[0] for row in rows.select(*columns).collect()]
-    return sorted(found, key=lambda row: [(v is None, v) for v in (row if type(row) is tuple else [row])])
+    return sorted(
+        found, key=lambda row: [(v is None, v) for v in (row if type(row) is tuple else [row])]
+    )

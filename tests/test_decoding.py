@@ -48,7 +48,15 @@ BODIES = [
     *(f" [\n{GOOD} ,\t{element},{GOOD}]\r\n" for element in ELEMENTS),
     *(None, "", " ", "null", "[]", "[ ]", "{}", GOOD, '"[]"', "<html>", "[,]", "[1,]", "[01]"),
     *(f"[{GOOD}]{tail}" for tail in ("x", "]", "[]", ",[]", ",", "}", ', "more": true}')),
-    *(f"[{GOOD}", f"[{GOOD[:40]}", "[{'speed': 1}]", '["a\tb"]', '["\\x"]', '[{"a": tru}]', "[nan]"),
+    *(
+        f"[{GOOD}",
+        f"[{GOOD[:40]}",
+        "[{'speed': 1}]",
+        '["a\tb"]',
+        '["\\x"]',
+        '[{"a": tru}]',
+        "[nan]",
+    ),
 ]
 
 
@@ -85,10 +93,14 @@ def fault(element: object) -> tuple[str, str | None] | None:
             return "missing_required", name
     try:
         text = typed(element, "time21_5")
-        datetime.strptime(re.fullmatch(r"\d{4}-[-\d]+T[\d:]+Z", text, re.ASCII)[0], "%Y-%m-%dT%H:%MZ")
+        datetime.strptime(
+            re.fullmatch(r"\d{4}-[-\d]+T[\d:]+Z", text, re.ASCII)[0], "%Y-%m-%dT%H:%MZ"
+        )
     except (TypeError, ValueError):
         return "bad_time", "time21_5"
-    long = [name for name in TEXT_FIELDS if name != "note" and len(typed(element, name) or "") > 256]
+    long = [
+        name for name in TEXT_FIELDS if name != "note" and len(typed(element, name) or "") > 256
+    ]
     return ("too_long", long[0]) if long else None
 
 
@@ -122,7 +134,9 @@ def mutations(count: int) -> list[str]:
     for _ in range(count):
         body = f"[{GOOD},{draw.choice(ELEMENTS[:12])}]"
         at = draw.randrange(len(body))
-        bodies.append(body[:at] + draw.choice(["", *'"[]{},:\\ _1']) + body[at + draw.randrange(2) :])
+        bodies.append(
+            body[:at] + draw.choice(["", *'"[]{},:\\ _1']) + body[at + draw.randrange(2) :]
+        )
     return bodies
 
 

@@ -35,7 +35,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_distinct_ejections_per_week_year_and_overall(spark, data_dir):
     seen = defaultdict(list)
-    for uploaded_at, ejection in rows.values(tables.analyses(spark, data_dir), "uploaded_at", "associatedCMEID"):
+    analyses = tables.analyses(spark, data_dir)
+    for uploaded_at, ejection in rows.values(analyses, "uploaded_at", "associatedCMEID"):
         monday = uploaded_at.date() - timedelta(days=uploaded_at.weekday())
         for period in [("week", str(monday)), ("year", str(monday.year)), ("all", "all")]:
             if ejection:
@@ -47,14 +48,21 @@ def test_distinct_ejections_per_week_year_and_overall(spark, data_dir):
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     many = spark.range(300_000).selectExpr(
-        "'EJ-' || id AS associatedCMEID", "TIMESTAMP_NTZ '2024-01-01' + id % 14 * INTERVAL 1 DAY AS uploaded_at"
+        "'EJ-' || id AS associatedCMEID",
+        "TIMESTAMP_NTZ '2024-01-01' + id % 14 * INTERVAL 1 DAY AS uploaded_at",
     )
     once, twice = (
-        rows.values(estimates.distinct_ejections(estimates.weekly_sketches(table)), "period", "est_ejections")
+        rows.values(
+            estimates.distinct_ejections(estimates.weekly_sketches(table)),
+            "period",
+            "est_ejections",
+        )
         for table in (many.coalesce(1), many.union(many).repartition(7))
     )
     assert once == twice
-    assert [count for _, count in once] == pytest.approx([300_000, 150_000, 150_000, 300_000], rel=0.05)
+    assert [count for _, count in once] == pytest.approx(
+        [300_000, 150_000, 150_000, 300_000], rel=0.05
+    )
 
 
 def assert_hot_times(analyses) -> None:
@@ -76,7 +84,8 @@ def test_no_times_are_not_hot(spark, empty_dir):
 
 
 def test_hot_times_among_more_texts_than_the_sketch_tracks(spark):
-    text = "CASE WHEN id < 402 THEN 'early' WHEN id % 3 = 0 THEN 'hot' WHEN id % 2100 = 1 THEN 'warm' ELSE string(id) END"
+    text = """CASE WHEN id < 402 THEN 'early' WHEN id % 3 = 0 THEN 'hot'
+        WHEN id % 2100 = 1 THEN 'warm' ELSE string(id) END"""
     assert_hot_times(spark.range(400_000, numPartitions=12).selectExpr(f"{text} AS time21_5"))
 
 
@@ -97,5 +106,6 @@ def test_the_sample_is_repeatable_and_even(spark):
         return rows.values(estimates.stratified_sample(source, "stratum", 50, seed), "id")
 
     sample = drawn(table, 7)
-    assert sample == drawn(table.repartition(3).sortWithinPartitions(F.desc("id")), 7) != drawn(table, 8)
+    assert sample == drawn(table.repartition(3).sortWithinPartitions(F.desc("id")), 7)
+    assert sample != drawn(table, 8)
     assert all(150 < count < 250 for count in Counter(row_id // 4000 for row_id in sample).values())

@@ -14,7 +14,9 @@ from tests.rows import frame
 
 def applied(spark, kind: str, inputs: list, *columns) -> list:
     """The columns, computed from ``x``, for each input in turn."""
-    rows = frame(spark, {"at": "int", "x": kind}, [{"at": at, "x": x} for at, x in enumerate(inputs)])
+    rows = frame(
+        spark, {"at": "int", "x": kind}, [{"at": at, "x": x} for at, x in enumerate(inputs)]
+    )
     found = sorted(rows.select("at", *columns).collect(), key=lambda row: row[0])
     return [tuple(row[1:]) if len(columns) > 1 else row[1] for row in found]
 
@@ -52,14 +54,18 @@ def test_columns_and_parameters_accept_the_same_dates(spark):
 
 
 def test_sundays_include_both_ends():
-    assert times.sundays(date(2024, 1, 7), date(2024, 1, 14)) == [date(2024, 1, 7), date(2024, 1, 14)]
+    assert times.sundays(date(2024, 1, 7), date(2024, 1, 14)) == [
+        date(2024, 1, 7), date(2024, 1, 14)
+    ]
     assert times.sundays(date(2024, 1, 8), date(2024, 1, 13)) == []
 
 
 def test_byte_cut_is_the_longest_prefix_that_fits(spark):
     draw = random.Random(3)
     alphabets = ["a", "aé", "é€", "a€😀", "😀", "é "]
-    texts = ["".join(draw.choices(draw.choice(alphabets), k=draw.randrange(14))) for _ in range(400)]
+    texts = [
+        "".join(draw.choices(draw.choice(alphabets), k=draw.randrange(14))) for _ in range(400)
+    ]
     expected = [text[:9].encode()[:10].decode(errors="ignore") for text in texts]
     assert applied(spark, "string", texts, cut_to_bytes("x", 9, 10)) == expected
 

@@ -68,7 +68,9 @@ def test_a_backfill_equals_single_runs_and_reruns_change_only_ids(week, table, j
 
 def test_alerts_go_out_before_the_load(week, table, journal, monkeypatch):
     seen = []
-    monkeypatch.setattr(table, "publish", lambda *_: seen.extend(rows.values(journal.outbox.read(), "subject")))
+    monkeypatch.setattr(
+        table, "publish", lambda *_: seen.extend(rows.values(journal.outbox.read(), "subject"))
+    )
     archive_loads.weekly_load(week, table, journal, RUN_DATE)
     assert seen == [ANGLE_ALERT, SPEED_ALERT]
 
@@ -101,7 +103,8 @@ def test_a_restart_after_the_write_leaves_the_batch_once(week, table, journal, m
 
 def test_resuming_loads_only_what_is_missing(spark, week, table, journal):
     table.restore(rows.stored(spark, rows.stored_row(1, "2024-01-14")))
-    assert archive_loads.resume_backfill(week, table, journal, RUN_DATE, NEXT_DATE) == {"2024-01-21": 2}
+    loaded = archive_loads.resume_backfill(week, table, journal, RUN_DATE, NEXT_DATE)
+    assert loaded == {"2024-01-21": 2}
     assert archive_loads.resume_backfill(week, table, journal, RUN_DATE, NEXT_DATE) == {}
     assert rows.values(table.read(), "id") == [1, 2, 3]
 
@@ -120,8 +123,12 @@ def test_a_second_catch_up_adds_nothing(spark, week, table):
     [(response_loads.load_responses, [600.0, 700.0]), (response_loads.replay_schedule, [])],
 )
 def test_a_failed_run_erases_a_batch_only_in_a_replay(spark, table, journal, job, speeds):
-    table.restore(rows.stored(spark, rows.stored_row(1, "2024-01-07"), rows.stored_row(2, "2024-01-21")))
-    dates = ["2024-01-07", "2024-01-14", "2024-1-14", "2024-01-21", "soon", "2024-01-28", "2024-02-04"]
+    table.restore(
+        rows.stored(spark, rows.stored_row(1, "2024-01-07"), rows.stored_row(2, "2024-01-21"))
+    )
+    dates = [
+        "2024-01-07", "2024-01-14", "2024-1-14", "2024-01-21", "soon", "2024-01-28", "2024-02-04"
+    ]
     pages = rows.responses(
         spark,
         rows.response(1, 0, "[]", status_code=500),
@@ -132,7 +139,12 @@ def test_a_failed_run_erases_a_batch_only_in_a_replay(spark, table, journal, job
         rows.response(6, 4, [rows.RECORD]),
         rows.response(7, 6, "[{"),
     )
-    job(rows.requests(spark, *(rows.request(*run) for run in enumerate(dates))), pages, table, journal)
+    job(
+        rows.requests(spark, *(rows.request(*run) for run in enumerate(dates))),
+        pages,
+        table,
+        journal,
+    )
     assert rows.values(table.read(), "speed") == speeds
     causes = [cause for _, cause in rows.values(journal.statuses.read(), "run_id", "cause")]
     assert causes == ["bad_status", None, "bad_record", None, "bad_date", "no_response", "bad_body"]
@@ -210,7 +222,9 @@ def test_repairing_again_replaces_the_whole_earlier_result(spark, warehouse):
 def test_unusable_rules_are_reported(spark, awkward_dir, warehouse):
     rules = tables.read_table(spark, awkward_dir, "alert_rules")
     maintenance.check_rules(rows.stored(spark), rules, warehouse)
-    unusable = dict(rows.values(spark.table(f"{warehouse.database}.unusable_rules"), "rule_name", "problem"))
+    unusable = dict(
+        rows.values(spark.table(f"{warehouse.database}.unusable_rules"), "rule_name", "problem")
+    )
     assert unusable == {
         **dict.fromkeys([f"rule{n}" for n in range(4, 10)], "limit_is_no_number"),
         **{"rule10": "no_limit", "case": "unknown_field", "nameless": "unknown_field"},

@@ -26,9 +26,15 @@ def data_dir(request) -> str:
 
 def archive(data_dir: str) -> pd.DataFrame:
     """The distinct analyses with their parsed ``event_time``."""
-    table = run_sql("SELECT DISTINCT ON (analysis_id) * FROM ejection_analyses", data_dir).to_pandas()
-    shaped = table.time21_5.str.fullmatch(r"[0-9]{4}(-[0-9]{1,2}){2}T[0-9]{1,2}:[0-9]{1,2}Z", na=False)
-    table["event_time"] = pd.to_datetime(table.time21_5.where(shaped), format="%Y-%m-%dT%H:%MZ", errors="coerce")
+    table = run_sql(
+        "SELECT DISTINCT ON (analysis_id) * FROM ejection_analyses", data_dir
+    ).to_pandas()
+    shaped = table.time21_5.str.fullmatch(
+        r"[0-9]{4}(-[0-9]{1,2}){2}T[0-9]{1,2}:[0-9]{1,2}Z", na=False
+    )
+    table["event_time"] = pd.to_datetime(
+        table.time21_5.where(shaped), format="%Y-%m-%dT%H:%MZ", errors="coerce"
+    )
     return table.astype(dict.fromkeys(MEASURES, "float64"))
 
 
@@ -50,7 +56,9 @@ def test_clipping_matches_repeated_passes(spark, data_dir, monkeypatch, tail_len
     expected = []
     for month, speeds in table.groupby(table.event_time.dt.strftime("%Y-%m")).speed:
         kept = clip(speeds.to_numpy())
-        expected.append((month, len(speeds), len(kept), kept.mean(), kept.std(), kept.mean() + 3 * kept.std()))
+        expected.append(
+            (month, len(speeds), len(kept), kept.mean(), kept.std(), kept.mean() + 3 * kept.std())
+        )
     assert_same_rows(queries.clipped_speed_baseline(spark, data_dir).collect(), expected)
 
 
@@ -62,7 +70,9 @@ def test_clipping_at_its_edges(spark):
         "2024-04": [0.0] * 40 + [8.0**power for power in range(12)],
     }
     speeds = [(month, speed) for month, group in months.items() for speed in group]
-    analyses = (rows.analysis(n, time21_5=f"{m}-01T00:00Z", speed=s) for n, (m, s) in enumerate(speeds))
+    analyses = (
+        rows.analysis(n, time21_5=f"{m}-01T00:00Z", speed=s) for n, (m, s) in enumerate(speeds)
+    )
     found = baseline.clipped_baseline(rows.analyses(spark, *analyses))
     assert rows.values(found, "kept", "mean_speed", "stddev_speed") == [
         (1, 500.5, 0.0),
@@ -83,15 +93,29 @@ def test_bias_matches_a_full_least_squares_fit(spark, awkward_dir, each_solver):
     catalogs = pd.get_dummies(table.catalog).drop(columns="MAIN_DESK")
     design = np.hstack([catalogs, pd.get_dummies(table.associatedCMEID)]).astype(float)
     effects = dict(zip(catalogs, np.linalg.lstsq(design, np.log(table.speed), rcond=None)[0]))
-    expected = [(name, n, float(np.exp(effects.get(name, 0)))) for name, n in table.catalog.value_counts().items()]
+    expected = [
+        (name, n, float(np.exp(effects.get(name, 0))))
+        for name, n in table.catalog.value_counts().items()
+    ]
     assert_same_rows(queries.catalog_bias_fit(spark, awkward_dir).collect(), expected)
 
 
 def test_bias_follows_chains_and_leaves_islands_open(spark, each_solver):
-    fits = [("1", "A", 100), ("1", "B", 200), ("2", "B", 300), ("2", "C", 900), ("3", "D", 5), ("3", "E", 6)]
-    analyses = (rows.analysis(n, associatedCMEID=e, catalog=c, speed=s) for n, (e, c, s) in enumerate(fits))
+    fits = [
+        ("1", "A", 100),
+        ("1", "B", 200),
+        ("2", "B", 300),
+        ("2", "C", 900),
+        ("3", "D", 5),
+        ("3", "E", 6),
+    ]
+    analyses = (
+        rows.analysis(n, associatedCMEID=e, catalog=c, speed=s) for n, (e, c, s) in enumerate(fits)
+    )
     factors = bias.speed_factors(rows.analyses(spark, *analyses), anchor="B").drop("analyses")
-    assert_same_rows(factors.collect(), [("A", 0.5), ("B", 1.0), ("C", 3.0), ("D", None), ("E", None)])
+    assert_same_rows(
+        factors.collect(), [("A", 0.5), ("B", 1.0), ("C", 3.0), ("D", None), ("E", None)]
+    )
 
 
 def test_the_classifier_beats_the_commonest_class(spark, sample_dir):
@@ -113,7 +137,9 @@ def test_imputed_half_angles_beat_the_median(spark, sample_dir):
     found = queries.half_angle_imputation(spark, sample_dir).toPandas()
     filled, checked = found[found.role == "fill"], found[found.role == "check"]
     assert sorted(filled.analysis_id) == sorted(table[table.halfAngle.isna()].analysis_id)
-    assert sorted(checked.analysis_id) == sorted(plausible[plausible.uploaded_at >= CUTOFF].analysis_id)
+    assert sorted(checked.analysis_id) == sorted(
+        plausible[plausible.uploaded_at >= CUTOFF].analysis_id
+    )
     assert found.estimate.between(0, 90).all() and filled.given_half_angle.isna().all()
     error = (checked.estimate - checked.given_half_angle).abs().mean()
     assert error <= 0.8 * (median - checked.given_half_angle).abs().mean()
@@ -134,7 +160,12 @@ def test_flag_scores_rank_flagged_analyses_higher(spark, sample_dir):
     "model, label, scrambled, result",
     [
         (supervised.classify_speed, "type", "'ER'", "predicted_type"),
-        (supervised.impute_half_angles, "halfAngle", "IF(halfAngle > 0 AND halfAngle <= 90, float(5), halfAngle)", "estimate"),
+        (
+            supervised.impute_half_angles,
+            "halfAngle",
+            "IF(halfAngle > 0 AND halfAngle <= 90, float(5), halfAngle)",
+            "estimate",
+        ),
         (supervised.score_accuracy_flags, "isMostAccurate", "NOT isMostAccurate", "score"),
     ],
 )
@@ -142,14 +173,17 @@ def test_later_labels_reach_no_prediction(spark, awkward_dir, model, label, scra
     analyses = tables.analyses(spark, awkward_dir)
     later = f"uploaded_at >= TIMESTAMP_NTZ '{queries.TRAINING_CUTOFF}'"
     altered = analyses.withColumn(label, F.expr(f"IF({later}, {scrambled}, {label})"))
-    original, after = (model(t, queries.TRAINING_CUTOFF).select("analysis_id", result) for t in (analyses, altered))
+    original, after = (
+        model(t, queries.TRAINING_CUTOFF).select("analysis_id", result) for t in (analyses, altered)
+    )
     assert original.count() > 100 and original.dropna().count() == original.count()
     assert_same_rows(after.collect(), original.collect())
 
 
 @pytest.mark.parametrize("training_rows", [0, 1])
 @pytest.mark.parametrize(
-    "model", [supervised.classify_speed, supervised.impute_half_angles, supervised.score_accuracy_flags]
+    "model",
+    [supervised.classify_speed, supervised.impute_half_angles, supervised.score_accuracy_flags],
 )
 def test_a_model_answers_with_next_to_no_history(spark, model, training_rows):
     history = [rows.analysis(n) for n in range(training_rows)]
@@ -161,7 +195,8 @@ def test_a_model_answers_with_next_to_no_history(spark, model, training_rows):
 def test_families_are_tighter_than_speed_quartiles(spark, sample_dir):
     table = with_speed(archive(sample_dir))
     table = table[table.isMostAccurate.eq(True) & (table.halfAngle > 0) & (table.halfAngle <= 90)]
-    found = queries.ejection_clusters(spark, sample_dir).toPandas().sort_values(["speed", "analysis_id"])
+    found = queries.ejection_clusters(spark, sample_dir).toPandas()
+    found = found.sort_values(["speed", "analysis_id"])
     assert sorted(found.analysis_id) == sorted(table.analysis_id)
     mean_speeds = found.groupby("family").speed.mean()
     assert list(mean_speeds.index) == [1, 2, 3, 4] and mean_speeds.is_monotonic_increasing
@@ -182,20 +217,29 @@ def test_one_point_is_one_family(spark, tmp_path):
 
 def test_the_forecast_beats_the_mean_of_earlier_weeks(spark, sample_dir):
     table = archive(sample_dir)
-    first_seen = table[table.associatedCMEID.fillna("") != ""].groupby("associatedCMEID").event_time.min().dropna()
+    named = table[table.associatedCMEID.fillna("") != ""]
+    first_seen = named.groupby("associatedCMEID").event_time.min().dropna()
     mondays = pd.date_range(queries.SERIES_START, queries.LAST_FORECAST, freq="7D")
-    series = first_seen.dt.to_period("W").dt.start_time.value_counts().reindex(mondays, fill_value=0)
+    weeks = first_seen.dt.to_period("W").dt.start_time
+    series = weeks.value_counts().reindex(mondays, fill_value=0)
     found = queries.weekly_count_forecast(spark, sample_dir).toPandas().sort_values("week_start")
     assert list(found.actual) == list(series[-52:])
     assert list(found.baseline) == pytest.approx(list(series.expanding().mean().shift()[-52:]))
-    assert (found.forecast - found.actual).abs().mean() <= 0.75 * (found.baseline - found.actual).abs().mean()
+    error = (found.forecast - found.actual).abs().mean()
+    assert error <= 0.75 * (found.baseline - found.actual).abs().mean()
 
 
 def test_a_week_moves_only_later_forecasts(spark):
     def forecasts(counts: list[int]) -> list[float]:
-        weeks = [{"week_start": str(date(2024, 1, 1) + timedelta(weeks=n)), "actual": c} for n, c in enumerate(counts)]
+        weeks = [
+            {"week_start": str(date(2024, 1, 1) + timedelta(weeks=n)), "actual": c}
+            for n, c in enumerate(counts)
+        ]
         series = rows.frame(spark, {"week_start": "string", "actual": "bigint"}, weeks)
-        return [value for _, value in rows.values(forecast.forecast_weeks(series), "week_start", "forecast")]
+        return [
+            value
+            for _, value in rows.values(forecast.forecast_weeks(series), "week_start", "forecast")
+        ]
 
     counts = random.Random(1).choices(range(50), k=30)
     before, after = forecasts(counts), forecasts([*counts[:20], 900, *counts[21:]])
@@ -209,8 +253,10 @@ def test_planted_oddities_rank_at_the_top_with_their_cause(spark, sample_dir):
         "class_for_speed": rows.analysis(-3, speed=300.0, type="ER", halfAngle=20.0),
     }
     analyses = tables.analyses(spark, sample_dir).union(rows.analyses(spark, *planted.values()))
-    found = anomalies.rank_anomalies(analyses, RULES).toPandas().sort_values("place").set_index("analysis_id")
-    assert list(found.place) == list(range(1, len(found) + 1)) and found.score.is_monotonic_decreasing
+    found = anomalies.rank_anomalies(analyses, RULES).toPandas()
+    found = found.sort_values("place").set_index("analysis_id")
+    assert list(found.place) == list(range(1, len(found) + 1))
+    assert found.score.is_monotonic_decreasing
     assert found.speed.max() <= 1500 and found.halfAngle.max() <= 50
     for cause, analysis in planted.items():
         row = found.loc[analysis["analysis_id"]]

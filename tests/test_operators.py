@@ -63,7 +63,8 @@ def test_the_text_prefilter_loses_no_day(spark, days):
     last = date(2024, 1, 3)
     first = last - timedelta(days=days)
     expected = [n for n, (day, _) in enumerate(spellings) if first <= day <= last]
-    assert rows.values(between_days(rows.analyses(spark, *analyses), first, last), "analysis_id") == expected
+    kept = between_days(rows.analyses(spark, *analyses), first, last)
+    assert rows.values(kept, "analysis_id") == expected
 
 
 @pytest.mark.parametrize("lookback", [0, 3, 7, 15])
@@ -72,7 +73,10 @@ def test_arithmetic_and_join_assign_the_same_sundays(spark, lookback, column):
     moments = [datetime(2024, 1, 1, 23, 59) + timedelta(days=n) for n in range(21)]
     analyses = rows.analyses(
         spark,
-        *(rows.analysis(n, time21_5=f"{m:%Y-%m-%dT%H:%MZ}", uploaded_at=m) for n, m in enumerate(moments)),
+        *(
+            rows.analysis(n, time21_5=f"{m:%Y-%m-%dT%H:%MZ}", uploaded_at=m)
+            for n, m in enumerate(moments)
+        ),
     )
     run_days = sundays(date(2024, 1, 1), date(2024, 3, 1))
     expected = sorted(
@@ -144,13 +148,19 @@ def test_versions_are_stitched_across_slices(spark, change_rate):
 def test_sessions_match_a_scan_in_time_order(spark):
     draw = random.Random(4)
     moments = [
-        (draw.choice("aab"), START + timedelta(hours=draw.randrange(900), microseconds=draw.randrange(2)), 1.0)
+        (
+            draw.choice("aab"),
+            START + timedelta(hours=draw.randrange(900), microseconds=draw.randrange(2)),
+            1.0,
+        )
         for _ in range(400)
     ]
     expected = []
     for key in "ab":
         times = sorted(moment for owner, moment, _ in moments if owner == key)
-        cuts = [at for at, (a, b) in enumerate(pairwise(times), start=1) if b - a > timedelta(hours=6)]
+        cuts = [
+            at for at, (a, b) in enumerate(pairwise(times), start=1) if b - a > timedelta(hours=6)
+        ]
         spans = pairwise([0, *cuts, len(times)])
         expected += [(key, times[a], times[b - 1], b - a, 1.0, 1.0) for a, b in spans]
     layout = {"key": "string", "at": "timestamp_ntz", "value": "double"}
@@ -168,7 +178,9 @@ def test_percentiles_are_exact(spark):
     }
     pairs = [(key, value) for key, group in groups.items() for value in group]
     fractions = {"low": 0.0, "p50": 0.5, "p99": 0.99, "high": 1.0}
-    found = exact_percentiles(made(spark, {"key": "string", "value": "double"}, pairs), ["key"], fractions)
+    found = exact_percentiles(
+        made(spark, {"key": "string", "value": "double"}, pairs), ["key"], fractions
+    )
     expected = [
         (key, len(group), *np.quantile(group, list(fractions.values())).tolist())
         for key, group in groups.items()
@@ -186,6 +198,8 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
         *[(3000, 3001), (3001, 3002), (3002, 3000), (3001, 3000), (4000, 4000)],
     ]
     members = {0: range(200), 1000: shuffled, 2000: [*range(2000, 2400), 2500], 3000: [3001, 3002]}
-    expected = sorted((node, root) for root, nodes in members.items() for node in nodes if node != root)
+    expected = sorted(
+        (node, root) for root, nodes in members.items() for node in nodes if node != root
+    )
     roots = component_roots(made(spark, {"a": "bigint", "b": "bigint"}, links), "a", "b")
     assert rows.values(roots, "node", "parent") == expected

@@ -36,9 +36,13 @@ def test_each_day_of_each_window_is_requested_with_the_filters(spark):
         rows.request(3, "soon"),
     )
     responses = fetch(requests, Feed(URL, api_key="made up", transport=echo)).collect()
-    days = {1: [*(f"2024-02-{d}" for d in range(23, 30)), "2024-03-01"], 2: [f"2024-01-{d:02}" for d in range(7, 15)]}
+    days = {
+        1: [*(f"2024-02-{d}" for d in range(23, 30)), "2024-03-01"],
+        2: [f"2024-01-{d:02}" for d in range(7, 15)],
+    }
     filters = {"mostAccurateOnly": "true", "speed": "500", "halfAngle": "30", "catalog": "ALL"}
-    assert [(row.run_id, json.loads(row.body)) for row in sorted(responses, key=lambda row: row.body)] == [
+    by_day = sorted(responses, key=lambda row: row.body)
+    assert [(row.run_id, json.loads(row.body)) for row in by_day] == [
         (run_id, {"startDate": day, "endDate": day, **filters, "api_key": "made up"})
         for run_id in (2, 1)
         for day in days[run_id]
@@ -47,17 +51,25 @@ def test_each_day_of_each_window_is_requested_with_the_filters(spark):
 
 
 def test_passing_failures_are_retried_and_the_last_answer_is_kept():
-    assert list(scripted(Answer(None, None), Answer(429, ""), Answer(200, "[]")).pages({})) == [Answer(200, "[]")]
+    recovering = scripted(Answer(None, None), Answer(429, ""), Answer(200, "[]"))
+    assert list(recovering.pages({})) == [Answer(200, "[]")]
     assert list(scripted(*[Answer(503, "busy")] * 3).pages({})) == [Answer(503, "busy")]
     assert list(scripted(Answer(403, "no")).pages({})) == [Answer(403, "no")]
 
 
 @pytest.mark.parametrize(
     "link, last",
-    [(f"{URL}?page=3", 200), (f"{URL}?page=2", None), ("file:///etc/hosts", None), ("https://example.com", None)],
+    [
+        (f"{URL}?page=3", 200),
+        (f"{URL}?page=2", None),
+        ("file:///etc/hosts", None),
+        ("https://example.com", None),
+    ],
 )
 def test_pages_are_followed_but_not_in_circles_or_elsewhere(link, last):
-    feed = scripted(Answer(200, "[1]", f"{URL}?page=2"), Answer(200, "[2]", link), Answer(200, "[3]"))
+    feed = scripted(
+        Answer(200, "[1]", f"{URL}?page=2"), Answer(200, "[2]", link), Answer(200, "[3]")
+    )
     assert [answer.status_code for answer in feed.pages({})] == [200, 200, last]
 
 

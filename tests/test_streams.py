@@ -1,4 +1,4 @@
-"""The streaming jobs give the result of the table at rest, however it arrives and whenever they stop."""
+"""Streaming jobs give the result of the table at rest, however it arrives and they are stopped."""
 
 from pathlib import Path
 
@@ -29,11 +29,19 @@ def ingested(stream, warehouse):
 JOBS = {
     "stream_exactly_once_archive": lambda s, w: analyses.archive_once(s("ejection_analyses"), w),
     "stream_latest_analysis": lambda s, w: analyses.track_best_analyses(s("ejection_analyses"), w),
-    "stream_threshold_alerts": lambda s, w: analyses.alert_on_arrival(s("ejection_analyses"), w, MONITORING),
-    "stream_daily_activity": lambda s, w: analyses.track_daily_activity(s("ejection_analyses"), w, 1500, 168),
-    "stream_revision_bursts": lambda s, w: analyses.track_revision_bursts(s("ejection_analyses"), w, 6),
+    "stream_threshold_alerts": lambda s, w: analyses.alert_on_arrival(
+        s("ejection_analyses"), w, MONITORING
+    ),
+    "stream_daily_activity": lambda s, w: analyses.track_daily_activity(
+        s("ejection_analyses"), w, 1500, 168
+    ),
+    "stream_revision_bursts": lambda s, w: analyses.track_revision_bursts(
+        s("ejection_analyses"), w, 6
+    ),
     "stream_record_quarantine": lambda s, w: responses.route_records(s("feed_responses"), w),
-    "stream_run_watchdog": lambda s, w: responses.watch_runs(s("run_requests"), s("feed_responses"), w, 1),
+    "stream_run_watchdog": lambda s, w: responses.watch_runs(
+        s("run_requests"), s("feed_responses"), w, 1
+    ),
     "incremental_ingest": ingested,
 }
 
@@ -71,7 +79,9 @@ def written(warehouse) -> set[Path]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_deliveries_stops_and_restarts_change_nothing(name, stream, inbox, warehouse, awkward_dir, monkeypatch):
+def test_deliveries_stops_and_restarts_change_nothing(
+    name, stream, inbox, warehouse, awkward_dir, monkeypatch
+):
     deliver(inbox, 0, of=2)
     JOBS[name](stream, warehouse)
     deliver(inbox, 1, of=2)
@@ -92,7 +102,9 @@ def test_deliveries_stops_and_restarts_change_nothing(name, stream, inbox, wareh
 
 def test_an_ejection_is_announced_once_per_rule(stream, inbox, warehouse):
     for number, (speed, half_angle) in enumerate([(1600.0, 40.0), (1700.0, 60.0)]):
-        rows.add_file(inbox, "ejection_analyses", [rows.analysis(number, speed=speed, halfAngle=half_angle)])
+        rows.add_file(
+            inbox, "ejection_analyses", [rows.analysis(number, speed=speed, halfAngle=half_angle)]
+        )
         analyses.alert_on_arrival(stream("ejection_analyses"), warehouse, MONITORING)
     outbox = warehouse.spark.table(f"{warehouse.database}.ejection_outbox")
     assert rows.values(outbox, "delivery", "message") == [
@@ -101,7 +113,9 @@ def test_an_ejection_is_announced_once_per_rule(stream, inbox, warehouse):
     ]
 
 
-def test_a_late_bad_page_brings_back_the_run_before(spark, stream, inbox, warehouse, table, journal):
+def test_a_late_bad_page_brings_back_the_run_before(
+    spark, stream, inbox, warehouse, table, journal
+):
     table.restore(rows.stored(spark, rows.stored_row(1, "2024-01-21", speed=1.0)))
     requests = rows.requests(spark, rows.request(1), rows.request(2), rows.request(3, "2024-01-21"))
 
@@ -122,7 +136,9 @@ def test_pages_wait_for_their_request(spark, stream, inbox, warehouse, table, jo
     rows.add_file(inbox, "feed_responses", [rows.response(1, 1, [rows.RECORD])])
     ingest(stream("feed_responses"), rows.requests(spark), warehouse, table, journal)
     assert table.read().isEmpty()
-    ingest(stream("feed_responses"), rows.requests(spark, rows.request(1)), warehouse, table, journal)
+    ingest(
+        stream("feed_responses"), rows.requests(spark, rows.request(1)), warehouse, table, journal
+    )
     assert rows.values(table.read(), "process_date") == ["2024-01-14"]
 
 

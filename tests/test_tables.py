@@ -1,4 +1,4 @@
-"""The warehouse's tables: what a write changes, what it leaves alone, and what a new session sees."""
+"""The warehouse's tables: what a write changes and leaves alone, and what a new session sees."""
 
 import uuid
 from pathlib import Path
@@ -14,6 +14,7 @@ from heliofeed.warehouse.database import SETTING_PREFIX, Database, DatabaseTable
 from heliofeed.warehouse.deliveries import DeliveryLog, KeyedTable
 from tests import rows
 from tests.awkward import BAD_DATES
+from tests.compare import assert_same_rows
 
 A, B, C = "2024-01-07", "2024-01-14", "2024-01-21"
 
@@ -36,7 +37,9 @@ def files(warehouse: Warehouse, below: str) -> dict[Path, int]:
 
 @pytest.fixture
 def filled(spark, table) -> BatchTable:
-    table.restore(rows.stored(spark, rows.stored_row(5, A), rows.stored_row(9, B), rows.stored_row(7, None)))
+    table.restore(
+        rows.stored(spark, rows.stored_row(5, A), rows.stored_row(9, B), rows.stored_row(7, None))
+    )
     return table
 
 
@@ -60,7 +63,8 @@ def test_an_empty_rerun_clears_its_batch_for_good(spark, warehouse, filled):
 
 def test_appending_keeps_the_rows_that_are_there(spark, filled):
     filled.append(batch(spark, B, C))
-    assert rows.values(filled.read().where("id > 7"), "id", "process_date") == [(9, B), (10, B), (11, C)]
+    latest = filled.read().where("id > 7")
+    assert rows.values(latest, "id", "process_date") == [(9, B), (10, B), (11, C)]
 
 
 def test_a_new_session_carries_on_from_the_folder(spark, warehouse, filled):
@@ -71,10 +75,14 @@ def test_a_new_session_carries_on_from_the_folder(spark, warehouse, filled):
 
 
 def test_any_label_can_be_stored_and_deleted_alone(spark, table):
-    table.restore(rows.stored(spark, *(rows.stored_row(n, d) for n, d in enumerate([*BAD_DATES, None]))))
+    table.restore(
+        rows.stored(spark, *(rows.stored_row(n, d) for n, d in enumerate([*BAD_DATES, None])))
+    )
     assert table.dates() == sorted(BAD_DATES)
     table.delete(["", "__HIVE_DEFAULT_PARTITION__", "a/b=%", "' OR 1=1", "absent"])
-    assert rows.values(table.read(), "process_date") == ["2024-01-14 ", "2024-02-30", "_x", "today", None]
+    assert rows.values(table.read(), "process_date") == [
+        "2024-01-14 ", "2024-02-30", "_x", "today", None
+    ]
 
 
 @pytest.mark.parametrize(
@@ -94,19 +102,32 @@ def test_an_export_with_a_repeated_id_is_refused(spark, table):
 
 def test_a_write_that_dies_midway_publishes_nothing(spark, warehouse, filled, many_partitions):
     staged = filled.stage(batch(spark, A, B, C))
-    dying = staged.rows.selectExpr("* EXCEPT (note)", f"IF(process_date = '{C}', raise_error('lost'), note) AS note")
+    dying = staged.rows.selectExpr(
+        "* EXCEPT (note)", f"IF(process_date = '{C}', raise_error('lost'), note) AS note"
+    )
     with pytest.raises(Exception, match="lost"):
         filled.publish(type(staged)(dying, staged.batch_sizes, staged.partition_sizes))
     assert rows.values(BatchTable(reopened(warehouse)).read(), "id") == [5, 7, 9]
 
 
-def test_a_foreign_table_of_the_same_name_is_refused(spark, warehouse):
-    name = f"`{warehouse.database}`.ejections"
-    spark.sql(f"CREATE TABLE {name} ({ddl(STORED)}) USING parquet PARTITIONED BY (process_date)")
+def test_a_foreign_table_of_the_same_name_is_refused(spark, warehouse, tmp_path):
+    spark.sql(
+        f"""CREATE TABLE {warehouse.qualified("ejections")} ({ddl(STORED)}) USING parquet
+        PARTITIONED BY (process_date)"""
+    )
     with pytest.raises(ValueError, match="partitionOverwriteMode"):
         BatchTable(warehouse)
     with pytest.raises(ValueError, match="other columns"):
         BatchTable(warehouse, layout={"id": "bigint", "process_date": "string"})
+    with pytest.raises(ValueError, match="another folder"):
+        BatchTable(Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database))
+
+
+def test_a_folder_name_needs_no_escaping(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "the team's 100% [new] place"))
+    for label in (A, B):
+        BatchTable(warehouse).replace(batch(spark, label))
+    assert rows.values(BatchTable(reopened(warehouse)).read(), "id") == [1, 2]
 
 
 def test_writing_a_delivery_again_replaces_it(spark, warehouse):
@@ -121,12 +142,16 @@ def test_upserts_survive_compaction_and_repeats(spark, warehouse):
     keyed = KeyedTable(warehouse, "keyed", layout, ["key"], compact_after=3)
     for delivery in [0, 1, 2, 3, 3, 4, 5]:
         changes = {delivery % 4: delivery, None: delivery}
-        keyed.upsert(rows.frame(spark, layout, [{"key": k, "value": v} for k, v in changes.items()]), delivery)
+        keyed.upsert(
+            rows.frame(spark, layout, [{"key": k, "value": v} for k, v in changes.items()]),
+            delivery,
+        )
         expected.update(changes)
         assert dict(keyed.read().collect()) == expected
+        assert_same_rows(spark.table(warehouse.qualified("keyed")).collect(), expected.items())
     again = KeyedTable(reopened(warehouse), "keyed", layout, ["key"])
     assert again.read().count() == len(expected)
-    assert len(files(warehouse, "keyed/delivery=3/snapshot=true")) > 0
+    assert len(files(warehouse, "keyed_deliveries/delivery=3/snapshot=true")) > 0
 
 
 def test_the_database_assigns_ids_and_replaces_by_date(spark, database_table):
