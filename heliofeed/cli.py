@@ -3,7 +3,7 @@
 import argparse
 import os
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -160,7 +160,7 @@ class Commands:
         return remote.Feed(self.args.url, os.environ.get(API_KEY_VARIABLE), self.args.connections)
 
     def _selection(self) -> Selection:
-        return replace(WEEKLY, lookback_days=self.args.lookback_days, catalog=self.args.catalog)
+        return Selection(*(getattr(self.args, option.name) for option in fields(Selection)))
 
     def _monitoring(self) -> Monitoring:
         rules = limit_rules(self.args.max_speed, self.args.max_half_angle)
@@ -191,6 +191,13 @@ def build_parser() -> argparse.ArgumentParser:
     )
     selection = _options(
         lookback_days=dict(type=int, default=WEEKLY.lookback_days, help="days before the run date"),
+        most_accurate_only=dict(
+            action=argparse.BooleanOptionalAction,
+            default=WEEKLY.most_accurate_only,
+            help="take only analyses with the most-accurate flag",
+        ),
+        min_speed=dict(type=float, default=WEEKLY.min_speed, help="lowest speed to load"),
+        min_half_angle=dict(type=float, default=WEEKLY.min_half_angle, help="lowest half-angle"),
         catalog=dict(default=WEEKLY.catalog, help="one catalog instead of all"),
     )
     folder = _options(landing=dict(required=True, help="folder of landed responses"))

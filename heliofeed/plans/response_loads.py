@@ -62,14 +62,15 @@ def load_from_feed(
     The run is numbered by its start, as in ``20240114000005``. Returns the number of rows loaded.
     """
     started = datetime.now(timezone.utc).replace(tzinfo=None)
-    kind, requested = ("manual", run_date.isoformat()) if run_date else ("scheduled", None)
-    run = (int(f"{started:%Y%m%d%H%M%S}"), started, kind, requested)
-    request = local_table(journal.spark, [run], RUN_REQUESTS)
-    responses = fetch(request, feed, selection)
-    land(responses, landing_folder)
+    run_id, label = int(f"{started:%Y%m%d%H%M%S}"), (run_date or started.date()).isoformat()
+    kind = "manual" if run_date else "scheduled"
+    request = local_table(journal.spark, [(run_id, started, kind, label)], RUN_REQUESTS)
+    with journal.attempting("extract", [(run_id, label)]):
+        responses = fetch(request, feed, selection)
+        land(responses, landing_folder)
     outcome = load_responses(request, responses, target, journal).collect()[0]
     if outcome.cause:
-        raise RunFailed(f"the run for {outcome.process_date} failed: {outcome.cause}")
+        raise RunFailed(f"the run for {label} failed: {outcome.cause}")
     return outcome.rows_loaded
 
 

@@ -17,8 +17,9 @@ from heliofeed.operators.grouping import top_row_per_key
 from heliofeed.operators.selection import most_accurate
 from heliofeed.operators.sessions import join_cells, session_cells
 from heliofeed.schemas import ANALYSES
+from heliofeed.session import pin
 from heliofeed.settings import Monitoring
-from heliofeed.streaming.runner import drain
+from heliofeed.streaming.runner import drain, first_arrivals
 from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.deliveries import DeliveryLog, KeyedTable
 
@@ -82,18 +83,21 @@ def track_revision_bursts(stream: DataFrame, warehouse: Warehouse, gap_hours: in
 def alert_on_arrival(stream: DataFrame, warehouse: Warehouse, monitoring: Monitoring) -> DataFrame:
     """Keep each ejection's first and worst breach per rule in ``ejection_breaches``, and put one
     message per ejection and rule into ``ejection_outbox`` when it first breaks.
+
+    In a stream the current time is the start of the micro-batch, and stays so if that is repeated.
+    A breach is thus new if it has been seen at one time only, and no earlier message is looked up.
     """
     key = [EJECTION, "rule"]
     rules = monitoring.rules
     breaches = (
         breaching_rows(most_accurate(stream).where(has_ejection()), rules)
+        .withColumn("seen_at", F.current_timestamp())
         .groupBy(*key)
         .agg(
-            F.expr("min(struct(uploaded_at, analysis_id)) AS first"),
+            F.expr("min(struct(uploaded_at, analysis_id)).uploaded_at AS first_at"),
+            F.expr("min(struct(uploaded_at, analysis_id)).analysis_id AS first_analysis_id"),
             F.expr("max(observed) AS peak"),
-        )
-        .selectExpr(
-            *key, "first.uploaded_at AS first_at", "first.analysis_id AS first_analysis_id", "peak"
+            F.expr("min(seen_at) = max(seen_at) AS is_new"),
         )
     )
 
@@ -103,20 +107,20 @@ def alert_on_arrival(stream: DataFrame, warehouse: Warehouse, monitoring: Monito
         notices = changed.selectExpr(*key, f"{subject} AS subject", f"{body} AS body")
         return as_messages(notices, monitoring.sender, monitoring.recipient)
 
-    table = KeyedTable(warehouse, "ejection_breaches", dict(breaches.dtypes), key)
+    table = KeyedTable(warehouse, "ejection_breaches", dict(breaches.drop("is_new").dtypes), key)
     outbox = DeliveryLog(warehouse, "ejection_outbox", dict(messages(breaches).dtypes))
 
     def deliver(changed: DataFrame, delivery: int) -> None:
+        changed = pin(changed)
         table.upsert(changed, delivery)
-        sent = outbox.read().where(f"delivery < {delivery}")
-        outbox.write(messages(table.changes(delivery).join(sent, key, "left_anti")), delivery)
+        outbox.write(messages(changed.where("is_new")), delivery)
 
     drain(breaches, warehouse, "ejection_breaches", deliver, "update")
     return table.read()
 
 
 def _each_once(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["analysis_id"])
+    return first_arrivals(stream, "analysis_id")
 
 
 def _maintain(updates: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str]) -> DataFrame:

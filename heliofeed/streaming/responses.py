@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofeed.operators.decoding import NO_POSITION, decode, each_once, faults, valid_records
+from heliofeed.operators.decoding import NO_POSITION, decode, faults, valid_records
 from heliofeed.operators.grouping import with_shard
 from heliofeed.session import cached
-from heliofeed.streaming.runner import drain
+from heliofeed.streaming.runner import drain, first_arrivals
 from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.deliveries import DeliveryLog
 
@@ -20,7 +20,7 @@ def route_records(stream: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns the counts of both tables per run. A stop between the two writes does no harm: the
     micro-batch is delivered again and replaces its own part of each table.
     """
-    decoded = decode(each_once(stream))
+    decoded = decode(first_arrivals(stream, "response_id"))
     clean = DeliveryLog(warehouse, "clean_records", dict(valid_records(decoded).dtypes))
     quarantine = DeliveryLog(warehouse, "quarantine", dict(faults(decoded).dtypes))
 
@@ -54,7 +54,7 @@ def watch_runs(
     runs = requests.dropDuplicates(["run_id"]).selectExpr(
         "run_id", "triggered_at", f"explode(sequence(0, {WATCHDOG_SHARDS - 1})) AS shard"
     )
-    pages = each_once(responses.select("response_id", "run_id", "fetched_at"))
+    pages = first_arrivals(responses.select("response_id", "run_id", "fetched_at"), "response_id")
     matches = (
         with_shard(pages, "response_id", WATCHDOG_SHARDS)
         .join(runs, ["run_id", "shard"])

@@ -4,8 +4,10 @@ No job sets a watermark. Analyses arrive months late and copies at any time, and
 change a result, so state is kept for good. It lives in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from heliofeed.session import SHUFFLE_SETTING, session_defaults, shuffle_width
@@ -16,9 +18,26 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows, for the progress report only, costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, when it first arrives. Rows that share the ``key`` must be copies.
+
+    Unlike an aggregate, a stream's deduplication shuffles every row, so all copies of a much
+    repeated row would meet in one task. Copies that are read together are dropped beforehand.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(keys.unique(), value_set=keys))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def drain(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -78,10 +78,6 @@ class KeyedTable:
             self._newest_rows(chosen) if len(live) > 1 else self._all_rows(chosen or "false")
         )
 
-    def changes(self, delivery: int) -> DataFrame:
-        """The rows that one upsert wrote."""
-        return self._table.spark.sql(self._all_rows(f"delivery = {delivery} AND NOT snapshot"))
-
     def _all_rows(self, partitions: str) -> str:
         return f"SELECT {self._columns} FROM {self._table.qualified_name} WHERE {partitions}"
 

@@ -1,6 +1,6 @@
 """What a job has to tell: the status of each run, and the outbox of messages for a mailer."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from heliofeed.operators.alerts import BREACHES, as_messages, raise_alerts, with_status_notice
 from heliofeed.schemas import Layout
+from heliofeed.session import local_table
 from heliofeed.settings import Monitoring
 from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.deliveries import KeyedTable
@@ -29,7 +30,7 @@ class Journal:
     """The tables ``<target>_status`` and ``<target>_outbox`` of the loads into one target table.
 
     Both are keyed by run: processing a run again replaces its status and all of its messages.
-    The methods take one row per run, in the layout ``OUTCOME``.
+    ``outcomes`` have one row per run, in the layout ``OUTCOME``.
     """
 
     def __init__(self, warehouse: Warehouse, monitoring: Monitoring, target: str = "ejections"):
@@ -49,6 +50,16 @@ class Journal:
         self._send(self._alerts(outcomes).union(statuses.select(*_RUN, "subject", "body")))
         self.statuses.upsert(statuses)
 
+    @contextmanager
+    def attempting(self, stage: str, runs: Sequence[tuple]) -> Iterator[None]:
+        """If the block raises, record that the runs, each an id and a date, failed in ``stage``."""
+        try:
+            yield
+        except Exception:
+            failures = [(*run, f"{stage}_failed", 0, None) for run in runs]
+            self.record(local_table(self.spark, failures, OUTCOME))
+            raise
+
     @contextmanager
     def loading(self, outcomes: DataFrame) -> Iterator[None]:
         """Alert before the block and record after it. If it raises, no run has succeeded."""

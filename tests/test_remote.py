@@ -106,3 +106,14 @@ def test_the_weekly_job_from_request_to_table(spark, table, journal, tmp_path):
     assert rows.values(table.read(), "datetime_event") == [rows.RECORD["time21_5"]]
     assert rows.values(read_landed(spark, destination[0]), "status_code") == [200] * 15 + [500]
     assert rows.values(journal.statuses.read(), "status") == ["ERROR", "OK"]
+
+
+def test_a_fetch_that_raises_is_reported(table, journal, tmp_path):
+    def broken(url: str, timeout: float) -> Answer:
+        raise ValueError("no route")
+
+    with pytest.raises(Exception, match="no route"):
+        load_from_feed(Feed(URL, transport=broken), str(tmp_path), table, journal, date(2024, 1, 7))
+    found = rows.values(journal.statuses.read(), "process_date", "cause")
+    assert found == [("2024-01-07", "extract_failed")]
+    assert rows.values(journal.outbox.read(), "subject") == ["[ERROR] ETL"]

@@ -10,6 +10,7 @@ from heliofeed.queries.standard import MONITORING
 from heliofeed.sources.tables import stream_table
 from heliofeed.streaming import analyses, responses
 from heliofeed.streaming.ingest import ingest
+from heliofeed.streaming.runner import first_arrivals
 from heliofeed.warehouse.batches import BatchTable
 from heliofeed.warehouse.catalog import Table
 from heliofeed.warehouse.journal import Journal
@@ -113,6 +114,37 @@ def test_an_ejection_is_announced_once_per_rule(stream, inbox, warehouse):
     ]
 
 
+def test_an_alert_cut_short_is_sent_once_after_the_restart(stream, inbox, warehouse, monkeypatch):
+    def alert() -> None:
+        analyses.alert_on_arrival(stream("ejection_analyses"), warehouse, MONITORING)
+
+    breach = rows.analysis(1, speed=1600.0)
+    rows.add_file(inbox, "ejection_analyses", [breach])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop_after_first_write(patch)
+        alert()
+    rows.add_file(inbox, "ejection_analyses", [breach])
+    alert()
+    outbox = warehouse.spark.table(warehouse.qualified("ejection_outbox"))
+    assert rows.values(outbox, "delivery", "rule") == [(0, "speed")]
+
+
+def test_copies_are_thinned_out_before_they_are_shuffled(stream, inbox):
+    for other in (2, 3):
+        rows.add_file(inbox, "ejection_analyses", [rows.analysis(1)] * 500 + [rows.analysis(other)])
+    found = []
+    query = (
+        first_arrivals(stream("ejection_analyses"), "analysis_id")
+        .writeStream.foreachBatch(lambda new, _: found.extend(rows.values(new, "analysis_id")))
+        .option("checkpointLocation", str(inbox / "progress"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert found == [1, 2, 3] and state.customMetrics["numDroppedDuplicateRows"] <= 1
+
+
 def test_a_late_bad_page_brings_back_the_run_before(
     spark, stream, inbox, warehouse, table, journal
 ):
