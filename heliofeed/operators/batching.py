@@ -103,22 +103,28 @@ def clean_batches(records: DataFrame) -> DataFrame:
     return widen_measures(curate(records, within=["process_date"]))
 
 
-def answer_requests(
-    analyses: DataFrame, requests: DataFrame, selection: Selection = WEEKLY
-) -> DataFrame:
-    """What the feed owed each run: the wanted analyses of its window that it held at the start."""
-    days = window_days(resolve_runs(requests), selection.lookback_days).selectExpr(
+def known_to_runs(analyses: DataFrame, requests: DataFrame, lookback_days: int) -> DataFrame:
+    """Each analysis once per run that had it in its window and started no earlier than its upload,
+    with that run's ``run_id``, ``start_date`` and ``end_date``.
+    """
+    days = window_days(resolve_runs(requests), lookback_days).selectExpr(
         "window_day AS event_day",
         "run_id",
         "triggered_at",
-        f"date_sub(run_day, {selection.lookback_days}) AS start_date",
+        f"date_sub(run_day, {lookback_days}) AS start_date",
         "run_day AS end_date",
     )
-    candidates = with_event_day(wanted(analyses, selection).dropDuplicates(["analysis_id"]))
-    return (
-        join_lookup(candidates, days, "event_day", spread_by="analysis_id")
-        .where("uploaded_at <= triggered_at")
-        .select("run_id", "start_date", "end_date", "analysis_id", *FEED_FIELDS)
+    in_window = join_lookup(with_event_day(analyses), days, "event_day", spread_by="analysis_id")
+    return in_window.where("uploaded_at <= triggered_at")
+
+
+def answer_requests(
+    analyses: DataFrame, requests: DataFrame, selection: Selection = WEEKLY
+) -> DataFrame:
+    """What the feed owed each run: the wanted analyses of its window that it held at the start."""
+    candidates = wanted(analyses, selection).dropDuplicates(["analysis_id"])
+    return known_to_runs(candidates, requests, selection.lookback_days).select(
+        "run_id", "start_date", "end_date", "analysis_id", *FEED_FIELDS
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.functions.records import at_least
@@ -36,6 +36,17 @@ def wanted(analyses: DataFrame, selection: Selection) -> DataFrame:
     return in_catalog(analyses, selection.catalog)
 
 
+def request_tests(selection: Selection) -> dict[str, Column]:
+    """The filters of :func:`wanted` as named conditions, to count what each lets through."""
+    any_flag, any_catalog = not selection.most_accurate_only, selection.catalog == ALL_CATALOGS
+    return {
+        "most_accurate": F.lit(any_flag) | F.col("isMostAccurate"),
+        "fast_enough": at_least("speed", selection.min_speed),
+        "wide_enough": at_least("halfAngle", selection.min_half_angle),
+        "in_catalog": F.lit(any_catalog) | F.col("catalog").eqNullSafe(selection.catalog),
+    }
+
+
 def with_event_day(analyses: DataFrame) -> DataFrame:
     """The analyses with a well-formed time, and the day it names as ``event_day``."""
     return analyses.withColumn("event_day", event_day("time21_5")).where("event_day IS NOT NULL")

@@ -1,15 +1,11 @@
-"""Validity periods from a sequence of observations, also when one key has most of them.
-
-A window over the key would sort a hot key in one task. Instead the sorted rows are cut into
-slices of equal size. Versions are found inside each slice, and only the first and last key of a
-slice, the two that can reach into its neighbours, are stitched together afterwards.
-"""
+"""What held when, from a sequence of observations, also if one key has most of them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliofeed.operators.grouping import with_shard
 from heliofeed.session import pin
 
 
@@ -20,6 +16,10 @@ def version_history(
 
     Rows are ordered by ``time`` and then by the unique ``tie_break``. Each result row gets its
     ``version``, counting from 1, and ``valid_to``, the time of the next version or null.
+
+    A window over the key would sort a hot key in one task. Instead the sorted rows are cut into
+    slices of equal size. Versions are found inside each slice, and only the first and last key of
+    a slice, the two that can reach into its neighbours, are stitched together afterwards.
     """
     in_slice = Window.partitionBy("slice", key).orderBy(time, tie_break)
     changes = pin(
@@ -43,6 +43,29 @@ def version_history(
     )
 
 
+def with_state_as_of(
+    rows: DataFrame, states: DataFrame, key: str, day: str, spread_by: str
+) -> DataFrame:
+    """An as-of join. Add ``state_then``, the key's latest ``state`` on or before the row's ``day``,
+    and ``state_now``, its latest of all; null where there is none.
+
+    ``states`` has one row per key and day. The rows are reduced to the same, so states are carried
+    along no more than the calendar, and then handed to each shard that asked for them. Rows with a
+    null key or day are dropped.
+    """
+    sharded = with_shard(rows, spread_by)
+    asked = sharded.groupBy(key, day).agg(F.collect_set("shard").alias("shards"))
+    so_far = Window.partitionBy(key).orderBy(day)
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = F.last("state", ignorenulls=True)
+    answers = (
+        asked.join(states, [key, day], "full")
+        .withColumns({"state_then": latest.over(so_far), "state_now": latest.over(ever)})
+        .select(key, day, F.explode("shards").alias("shard"), "state_then", "state_now")
+    )
+    return sharded.join(answers, [key, day, "shard"]).drop("shard")
+
+
 def _seams(changes: DataFrame, key: str, time: str) -> DataFrame:
     """For the keys at the ends of each slice: whether the slice's first row only ``continues`` the
     version before, the ``shift`` from place to version, and when the next slice's first one opens.

@@ -64,6 +64,11 @@ def source_target_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return batches.reconcile(analyses, stored, SUNDAYS)
 
 
+def stored_row_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored row is current, has been corrected since, or was stale when loaded."""
+    return batches.freshness(tables.analyses(spark, data_dir), tables.stored(spark, data_dir))
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days that no stored batch covers, and the analyses that wait there."""
     analyses, stored = tables.analyses(spark, data_dir), tables.stored(spark, data_dir)

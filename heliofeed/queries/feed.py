@@ -7,6 +7,7 @@ from heliofeed.operators.batching import answer_requests
 from heliofeed.plans.maintenance import quarantine_rejects
 from heliofeed.queries.standard import new_warehouse
 from heliofeed.reports import runs
+from heliofeed.reports.requests import compliance, shortfall
 from heliofeed.sources import tables
 
 
@@ -39,3 +40,14 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month how the feed answered: errors, broken bodies, empty pages and volume."""
     return runs.availability(tables.responses(spark, data_dir))
+
+
+def request_compliance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, how many of the delivered records keep to the window, flag and floors asked for."""
+    return compliance(tables.run_requests(spark, data_dir), tables.responses(spark, data_dir))
+
+
+def feed_shortfall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, what the feed withheld, altered or added compared with its archive."""
+    requests, responses = tables.run_requests(spark, data_dir), tables.responses(spark, data_dir)
+    return shortfall(tables.analyses(spark, data_dir), requests, responses)

@@ -6,14 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofeed.functions.records import (
-    at_least,
-    finite,
-    has_ejection,
-    is_complete,
-    is_missing_sql,
-    is_valid,
-)
+from heliofeed.functions.records import finite, has_ejection, is_complete, is_missing_sql, is_valid
 from heliofeed.functions.text import cut_to_bytes
 from heliofeed.functions.times import event_day, event_time, seconds_between, sunday_on_or_after
 from heliofeed.operators.batching import assign_to_dates, date_table, resolve_runs, window_days
@@ -21,7 +14,7 @@ from heliofeed.operators.constraints import STORED_CONSTRAINTS, STORED_TEXTS, co
 from heliofeed.operators.curation import drop_incomplete, loadable, rename_fields, truncate_note
 from heliofeed.operators.ejections import EJECTION, distinct_analyses
 from heliofeed.operators.grouping import join_lookup, top_row_per_key
-from heliofeed.operators.selection import in_catalog, wanted, with_event_day
+from heliofeed.operators.selection import request_tests, wanted, with_event_day
 from heliofeed.schemas import (
     FEED_FIELDS,
     MEASURES,
@@ -96,20 +89,14 @@ def window_sizes(
 
 def funnel(analyses: DataFrame, dates: Sequence[str], selection: Selection = WEEKLY) -> DataFrame:
     """Per run date, how many rows are left after each filter and cleaning step."""
-    steps = {
-        "most_accurate": F.col("isMostAccurate") if selection.most_accurate_only else F.lit(True),
-        "fast_enough": at_least("speed", selection.min_speed),
-        "wide_enough": at_least("halfAngle", selection.min_half_angle),
-        "valid_rows": is_valid(),
-        "complete_rows": is_complete(),
-    }
+    steps = {**request_tests(selection), "valid_rows": is_valid(), "complete_rows": is_complete()}
+    of_catalog = analyses.where(steps.pop("in_catalog"))
     steps_passed = F.coalesce(
         *(F.when(test, None).otherwise(passed) for passed, test in enumerate(steps.values())),
         F.lit(len(steps)),
     )
     per_time = (
-        in_catalog(analyses, selection.catalog)
-        .groupBy("time21_5", steps_passed.alias("passed"))
+        of_catalog.groupBy("time21_5", steps_passed.alias("passed"))
         .count()
         .withColumn("window_day", event_day("time21_5"))
     )

@@ -18,7 +18,7 @@ from heliofeed.operators.numbering import in_order, number_rows
 from heliofeed.operators.ranking import exact_percentiles
 from heliofeed.operators.selection import between_days
 from heliofeed.operators.sessions import join_cells, session_cells
-from heliofeed.operators.versions import version_history
+from heliofeed.operators.versions import version_history, with_state_as_of
 from heliofeed.queries.steps import surrogate_id
 from heliofeed.settings import Selection
 from heliofeed.sources import tables
@@ -145,6 +145,35 @@ def test_versions_are_stitched_across_slices(spark, change_rate):
     assert_same_rows(history.collect(), expected)
 
 
+def test_the_as_of_join_matches_a_search_and_spreads_a_hot_key(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = random.Random(3)
+    states = {(draw.choice("abh"), draw.randrange(5, 40)): n for n in range(30)}
+    probes = [
+        ("h", 20, n) if n % 2 else (draw.choice("abc"), draw.randrange(45), n) for n in range(900)
+    ]
+
+    def latest(key: str, until: int) -> int | None:
+        days = [day for owner, day in states if owner == key and day <= until]
+        return states[key, max(days)] if days else None
+
+    joined = with_state_as_of(
+        made(spark, {"key": "string", "day": "int", "id": "int"}, [*probes, ("a", None, -1)]),
+        made(
+            spark,
+            {"key": "string", "day": "int", "state": "int"},
+            [(*place, state) for place, state in states.items()],
+        ),
+        "key",
+        "day",
+        spread_by="id",
+    )
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(key, day, n, latest(key, day), latest(key, 99)) for key, day, n in probes]
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert max(Counter(row.task for row in found).values()) < 400
+
+
 def test_sessions_match_a_scan_in_time_order(spark):
     draw = random.Random(4)
     moments = [
