@@ -1,135 +1,125 @@
 """A monthly speed limit from iterated sigma clipping.
 
 The archive is read once, into a count per month and distinct speed. What a month keeps is always
-an interval, and clipping only ever eats into its two ends. So each pass over the counts fetches a
-month's sums and its outermost speeds, and clips for as long as those reach.
+an interval, and clipping only ever eats into its two ends. So each pass over the counts hands a
+task a month's sums and its outermost speeds, and the task clips for as long as those reach.
 
 Sums are taken over whole numbers, since a 32-bit speed is an integer times a power of two. They are
 thus exact, and neither a huge typing error nor the order of rows can tip a speed over the edge.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass, field
+import sys
 from decimal import Decimal, localcontext
 from fractions import Fraction
-from typing import NamedTuple
+from functools import reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.functions.records import is_finite
 from heliofeed.functions.times import month_text
 from heliofeed.operators.ejections import distinct_analyses
+from heliofeed.operators.grouping import join_lookup
 from heliofeed.operators.ranking import first_rows
 from heliofeed.operators.selection import with_event_day
-from heliofeed.schemas import Layout
-from heliofeed.session import local_table, pin
+from heliofeed.schemas import Layout, ddl
+from heliofeed.session import pin
 
-# Distinct speeds fetched per month, end and pass. Fewer only make for more passes.
-TAIL_LENGTH = 500
+# Distinct speeds that a task gets per month, end and pass. Fewer only make for more passes.
+TAIL_LENGTH = 1000
 
-_BOUNDS: Layout = {"month": "string", "low": "double", "high": "double"}
-_RESULT: Layout = {
+# A month after a pass. Unless it is settled, the next pass takes its speeds from low to high.
+_MONTH: Layout = {
     "month": "string",
-    "analyses": "bigint",
     "kept": "bigint",
     "mean_speed": "double",
     "stddev_speed": "double",
-    "suggested_limit": "double",
+    "low": "double",
+    "high": "double",
+    "settled": "boolean",
 }
 
-
-class _Spread(NamedTuple):
-    mean: float
-    deviation: float
-    low: float
-    high: float
-
-
-@dataclass
-class _Month:
-    """Exact sums over the speeds that a month keeps, and the counts of the outermost ones."""
-
-    kept: int = 0
-    total: Fraction = Fraction(0)
-    squares: Fraction = Fraction(0)
-    slowest: dict[float, int] = field(default_factory=dict)
-    fastest: dict[float, int] = field(default_factory=dict)
-
-    def spread(self, deviations: int) -> _Spread:
-        exact_mean = self.total / self.kept
-        with localcontext(prec=60):
-            mean, variance = (
-                Decimal(value.numerator) / value.denominator
-                for value in (exact_mean, self.squares / self.kept - exact_mean**2)
-            )
-            reach = deviations * variance.sqrt()
-            return _Spread(*map(float, (mean, variance.sqrt(), mean - reach, mean + reach)))
-
-    def clip(self, deviations: int) -> tuple[float, float] | None:
-        """Clip until nothing is left to drop, or return the interval that needs another pass."""
-        known = {**self.slowest, **self.fastest}
-        inner_low, inner_high = max(self.slowest), min(self.fastest)
-        while True:
-            _, _, low, high = self.spread(deviations)
-            if inner_low < inner_high and (low > inner_low or high < inner_high):
-                return max(low, min(known)), min(high, max(known))
-            dropped = [speed for speed in known if not low <= speed <= high]
-            if not dropped:
-                return None
-            for speed in dropped:
-                count = known.pop(speed)
-                self.kept -= count
-                self.total -= count * Fraction(speed)
-                self.squares -= count * Fraction(speed) ** 2
+# Sends this module's code along with each task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def clipped_baseline(analyses: DataFrame, deviations: int = 3) -> DataFrame:
     """Per month, drop speeds more than ``deviations`` from the mean until none is left to drop,
     and suggest the mean plus that many deviations as the limit.
     """
-    spark = analyses.sparkSession
     timed = with_event_day(analyses.where(is_finite("speed")))
     speeds = distinct_analyses(timed.withColumn("month", month_text("event_day")), "month", "speed")
     counts = pin(speeds.groupBy("month", F.expr("double(speed) AS speed")).count())
 
-    months = unsettled = _measure(counts)
-    at_start = {name: month.kept for name, month in months.items()}
-    while bounds := [
-        (name, *interval)
-        for name, month in unsettled.items()
-        if (interval := month.clip(deviations))
-    ]:
-        limits = F.broadcast(local_table(spark, bounds, _BOUNDS))
-        unsettled = _measure(counts.join(limits, "month").where("speed BETWEEN low AND high"))
-        months = {**months, **unsettled}
-
-    rows = []
-    for name, month in sorted(months.items()):
-        mean, deviation, _, limit = month.spread(deviations)
-        rows.append((name, at_start[name], month.kept, mean, deviation, limit))
-    return local_table(spark, rows, _RESULT)
-
-
-def _measure(counts: DataFrame) -> dict[str, _Month]:
-    """Collects, per month, one row for each power of two and both tails."""
-    months = defaultdict(_Month)
-    sums = (
+    passes = [_clip_pass(counts, deviations)]
+    while left := (unsettled := passes[-1].where("NOT settled")).count():
+        bounds = unsettled.select("month", "low", "high")
+        inside = join_lookup(counts, bounds, "month", spread_by="speed", lookup_rows=left)
+        passes.append(_clip_pass(inside.where("speed BETWEEN low AND high"), deviations))
+
+    sizes = counts.groupBy("month").agg(F.expr("sum(count) AS analyses"))
+    return sizes.join(reduce(DataFrame.union, passes).where("settled"), "month").selectExpr(
+        "month", "analyses", "kept", "mean_speed", "stddev_speed", "high AS suggested_limit"
+    )
+
+
+def _clip_pass(counts: DataFrame, deviations: int) -> DataFrame:
+    """Reduce each month to one row per power of two and to both tails, and clip it from those."""
+    summary = (
         counts.withColumn("exponent", F.expr("coalesce(floor(log2(abs(speed))), 0) - 25"))
         .withColumn("mantissa", F.expr("bigint(speed * pow(2, -exponent))"))
         .groupBy("month", "exponent")
         .agg(
-            F.expr("sum(count)"),
-            F.expr("sum(CAST(count AS decimal(18)) * mantissa)"),
-            F.expr("sum(CAST(count AS decimal(18)) * (mantissa * mantissa))"),
+            F.expr("'sums' AS part"),
+            F.expr("sum(count) AS count"),
+            F.expr("sum(CAST(count AS decimal(18)) * mantissa) AS total"),
+            F.expr("sum(CAST(count AS decimal(18)) * (mantissa * mantissa)) AS squares"),
         )
     )
-    for name, exponent, count, total, squares in sums.collect():
-        months[name].kept += count
-        months[name].total += int(total) * Fraction(2) ** exponent
-        months[name].squares += int(squares) * Fraction(4) ** exponent
     for end, order in (("slowest", F.asc("speed")), ("fastest", F.desc("speed"))):
-        tails = first_rows(counts, "month", [order], TAIL_LENGTH).select("month", "speed", "count")
-        for name, speed, count in tails.collect():
-            getattr(months[name], end)[speed] = count
-    return dict(months)
+        tail = first_rows(counts, "month", [order], TAIL_LENGTH)
+        tail = tail.selectExpr("month", f"'{end}' AS part", "speed", "count")
+        summary = summary.unionByName(tail, allowMissingColumns=True)
+
+    def clip(month: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([dict(zip(_MONTH, _clip(month.to_pylist(), deviations)))])
+
+    return pin(summary.groupBy("month").applyInArrow(clip, ddl(_MONTH)))
+
+
+def _clip(summary: list[dict], deviations: int) -> tuple:
+    """Clip one month until nothing is left to drop, or until an edge lies beyond its tail."""
+    sums, slowest, fastest = (
+        [row for row in summary if row["part"] == part] for part in ("sums", "slowest", "fastest")
+    )
+    kept = sum(row["count"] for row in sums)
+    total = sum(int(row["total"]) * Fraction(2) ** row["exponent"] for row in sums)
+    squares = sum(int(row["squares"]) * Fraction(4) ** row["exponent"] for row in sums)
+    known = {row["speed"]: row["count"] for row in slowest + fastest}
+    inner_low = max(row["speed"] for row in slowest)
+    inner_high = min(row["speed"] for row in fastest)
+    while True:
+        mean, deviation, low, high = _spread(total / kept, squares / kept, deviations)
+        state = summary[0]["month"], kept, mean, deviation
+        if inner_low < inner_high and (low > inner_low or high < inner_high):
+            return *state, max(low, min(known)), min(high, max(known)), False
+        dropped = [speed for speed in known if not low <= speed <= high]
+        if not dropped:
+            return *state, low, high, True
+        for speed in dropped:
+            count = known.pop(speed)
+            kept -= count
+            total -= count * Fraction(speed)
+            squares -= count * Fraction(speed) ** 2
+
+
+def _spread(mean: Fraction, mean_square: Fraction, deviations: int) -> tuple[float, ...]:
+    """The mean, the deviation, and the lowest and highest speed that stay."""
+    with localcontext(prec=60):
+        centre, variance = (
+            Decimal(value.numerator) / value.denominator for value in (mean, mean_square - mean**2)
+        )
+        reach = deviations * variance.sqrt()
+        return tuple(map(float, (centre, variance.sqrt(), centre - reach, centre + reach)))
