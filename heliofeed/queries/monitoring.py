@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliofeed.operators.alerts import breaching_rows
 from heliofeed.plans.maintenance import check_rules
 from heliofeed.queries.standard import MONITORING, PREVIEW_ROWS, RULES, new_warehouse
-from heliofeed.reports import batches, runs
+from heliofeed.reports import alerts, batches, runs
 from heliofeed.session import pin
 from heliofeed.sources import tables
 from heliofeed.warehouse.journal import Journal
@@ -56,6 +56,17 @@ def threshold_breach_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missed_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ejections above a limit that no stored row reports, and where the load lost them."""
+    return alerts.missed(tables.analyses(spark, data_dir), tables.stored(spark, data_dir), RULES)
+
+
+def alert_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored row above a limit, whether its ejection's analyses confirm or dispute it."""
+    analyses, stored = tables.analyses(spark, data_dir), tables.stored(spark, data_dir)
+    return alerts.corroboration(analyses, stored, RULES)
+
+
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each candidate limit would have raised an alert on the stored batches."""
     return batches.backtest_limits(tables.stored(spark, data_dir), CANDIDATE_LIMITS)

@@ -1,7 +1,9 @@
-"""Each finding of the audits of the feed and of the stored rows, on rows built to cause it."""
+"""Each finding of the audits of the feed, the stored rows and the alerts, on rows built for it."""
 
 from datetime import datetime
 
+from heliofeed.queries.standard import RULES
+from heliofeed.reports.alerts import corroboration, missed
 from heliofeed.reports.batches import freshness
 from heliofeed.reports.requests import compliance, shortfall
 from heliofeed.settings import Selection
@@ -70,3 +72,54 @@ def test_stored_rows_are_judged_by_the_end_of_their_run_date(spark):
         (4, None, "unknown"),
         (5, None, "unknown"),
     ]
+
+
+def test_a_missed_breach_names_the_last_step_that_it_reached(spark):
+    faults = [
+        ("narrow", {"halfAngle": 29.0}),
+        ("no width", {"halfAngle": None}),
+        ("untyped", {"type": None}),
+        ("no note", {"type": None}),
+        ("no note", {"note": None}),
+        ("loadable", {}),
+        ("reported", {}),
+        ("unflagged", {"isMostAccurate": False}),
+    ]
+    analyses = (
+        rows.analysis(n, associatedCMEID=name, speed=1600.0, **changes)
+        for n, (name, changes) in enumerate(faults)
+    )
+    stored = rows.stored(
+        spark,
+        rows.stored_row(1, "2024-01-14", associatedCMEID="reported", speed=1501.0),
+        rows.stored_row(2, "2024-01-14", associatedCMEID="loadable", halfAngle=60.0),
+    )
+    found = missed(rows.analyses(spark, *analyses), stored, RULES)
+    assert rows.values(found, "associatedCMEID", "reason") == [
+        ("loadable", "not_stored"),
+        ("narrow", "not_requested"),
+        ("no note", "incomplete"),
+        ("no width", "not_requested"),
+        ("untyped", "invalid"),
+    ]
+
+
+def test_a_breach_needs_most_analyses_to_be_confirmed(spark):
+    speeds = {
+        "storm": [1600.0, 1700.0, 1500.0],
+        "typo": [9000.0, 900.0],
+        "lone": [1600.0, None, float("nan")],
+    }
+    pairs = [(name, speed) for name, group in speeds.items() for speed in group]
+    analyses = [rows.analysis(n, associatedCMEID=e, speed=s) for n, (e, s) in enumerate(pairs)]
+    stored = (
+        rows.stored_row(n, "2024-01-14", associatedCMEID=name, speed=1600.0)
+        for n, name in enumerate([*speeds, None])
+    )
+    found = corroboration(rows.analyses(spark, *analyses * 2), rows.stored(spark, *stored), RULES)
+    assert rows.values(found, "id", "analyses", "agreeing", "verdict") == [
+        (0, 3, 2, "confirmed"),
+        (1, 2, 1, "disputed"),
+        (2, 1, 1, "unchecked"),
+        (3, 0, 0, "unchecked"),
+    ]
