@@ -7,7 +7,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliofeed.functions.times import parse_date, sundays
+from heliofeed.functions.times import parse_date, sundays, today
 from heliofeed.operators.batching import EVENT_TIME
 from heliofeed.plans import archive_loads, maintenance, response_loads
 from heliofeed.queries import all_queries, streams
@@ -43,11 +43,11 @@ class Commands:
 
     def load(self) -> None:
         """Replace one date's batch from the archive."""
-        _report(
-            archive_loads.weekly_load(
-                self._analyses(), *self._destination(), self.args.date, self._selection()
-            )
-        )
+        run_date = self.args.date or today()
+        target, journal = self._destination()
+        with journal.attempting("extract", [(None, run_date.isoformat())]):
+            analyses = self._analyses()
+        _report(archive_loads.weekly_load(analyses, target, journal, run_date, self._selection()))
 
     def backfill(self) -> None:
         """Replace the batch of every Sunday in a range from the archive."""
@@ -205,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
         url=dict(required=True, help=f"address of the feed; its key is in ${API_KEY_VARIABLE}"),
         connections=dict(type=int, default=remote.Feed.connections, help="parallel requests"),
     )
-    today = _options(date=dict(type=parse_date, help="run date; today in UTC by default"))
+    day = _options(date=dict(type=parse_date, help="run date; today in UTC by default"))
     span = _options(
         first=dict(type=parse_date, required=True), last=dict(type=parse_date, required=True)
     )
@@ -223,8 +223,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=method)
         return command
 
-    add(Commands.weekly, feed, folder, today, selection, *loading)
-    add(Commands.load, data, today, selection, *loading)
+    add(Commands.weekly, feed, folder, day, selection, *loading)
+    add(Commands.load, data, day, selection, *loading)
     add(Commands.backfill, data, span, selection, *loading).add_argument(
         "--window-on", choices=[EVENT_TIME, "uploaded_at"], default=EVENT_TIME
     )

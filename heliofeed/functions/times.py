@@ -6,7 +6,7 @@ or ``timestampdiff``, which detour through the session's zone and shift daylight
 """
 
 import re
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,6 +85,11 @@ def is_date(text: str) -> bool:
     return True
 
 
+def today() -> date:
+    """The current day in UTC, which a run loads unless it names another."""
+    return datetime.now(timezone.utc).date()
+
+
 def sundays(first: date, last: date) -> list[date]:
     """The weekly run dates from ``first`` through ``last``."""
     start = first + timedelta(days=6 - first.weekday())
