@@ -17,12 +17,15 @@ from tests.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session in a zone with daylight saving, which no result may depend on.
+
+    As on a cluster, a task that fails is tried again.
+    """
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "heliofeed-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(home / "shared"),

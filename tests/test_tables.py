@@ -1,10 +1,13 @@
 """The warehouse's tables: what a write changes and leaves alone, and what a new session sees."""
 
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from heliofeed.operators.constraints import ConstraintError
 from heliofeed.schemas import STORED, ddl
@@ -25,6 +28,20 @@ def batch(spark, *labels: str, **changes):
     return rows.stored(spark, *made).drop("id")
 
 
+def lost_once(source: DataFrame, graves: Path) -> DataFrame:
+    """The same rows from tasks that die at the end of their first attempt, each leaving a file."""
+    graves.mkdir(exist_ok=True)
+
+    def pass_on(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0:
+            (graves / str(task.taskAttemptId())).touch()
+            raise RuntimeError("lost")
+
+    return source.mapInArrow(pass_on, source.schema)
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a session without its catalog entries finds it."""
     return Warehouse(warehouse.spark, warehouse.folder, database=f"again_{uuid.uuid4().hex}")
@@ -106,10 +123,22 @@ def test_a_write_that_dies_midway_publishes_nothing(spark, warehouse, filled, ma
         "* EXCEPT (note)", f"IF(process_date = '{C}', raise_error('lost'), note) AS note"
     )
     with pytest.raises(Exception, match="lost"):
-        filled.publish(type(staged)(dying, staged.batch_sizes, staged.partition_sizes))
+        filled.publish(replace(staged, rows=dying))
     assert rows.values(BatchTable(reopened(warehouse)).read(), "id") == [5, 7, 9]
 
 
+def test_repeated_tasks_neither_lose_nor_double_a_row_or_an_id(
+    spark, filled, many_partitions, tmp_path
+):
+    times = [f"2024-01-10T00:{minute:02}Z" for minute in range(60)]
+    new = rows.stored(spark, *(rows.stored_row(0, C, datetime_event=time) for time in times))
+    staged = filled.stage(lost_once(new, tmp_path / "reading"))
+    filled.publish(replace(staged, rows=lost_once(staged.rows, tmp_path / "writing")))
+    assert len(list((tmp_path / "writing").iterdir())) == len(staged.partition_sizes) > 1
+    found = rows.values(filled.read_batch(C), "id", "datetime_event")
+    assert found == list(enumerate(times, start=10))
+
+
 def test_a_foreign_table_of_the_same_name_is_refused(spark, warehouse, tmp_path):
     spark.sql(
         f"""CREATE TABLE {warehouse.qualified("ejections")} ({ddl(STORED)}) USING parquet
@@ -164,6 +193,13 @@ def test_the_database_assigns_ids_and_replaces_by_date(spark, database_table):
     assert rows.values(database_table.read(), "process_date") == [A]
 
 
+def test_tasks_that_commit_twice_load_their_rows_once(spark, database_table, tmp_path):
+    staged = database_table.stage(batch(spark, A, B, C))
+    twice = lost_once(staged.rows.union(staged.rows), tmp_path / "writing")
+    database_table.publish(replace(staged, rows=twice))
+    assert rows.values(database_table.read(), "process_date") == [A, B, C]
+
+
 def test_a_failed_database_load_keeps_the_earlier_batch(spark, database_table):
     database_table.append(batch(spark, A))
     with pytest.raises(Py4JJavaError):
