@@ -11,6 +11,7 @@ from heliofeed.functions.times import parse_date, sundays, today
 from heliofeed.operators.batching import EVENT_TIME
 from heliofeed.plans import archive_loads, maintenance, response_loads
 from heliofeed.queries import all_queries, streams
+from heliofeed.reports import batches
 from heliofeed.session import build_session
 from heliofeed.settings import WEEKLY, Monitoring, Selection, limit_rules
 from heliofeed.sources import landing, remote, tables
@@ -64,8 +65,7 @@ class Commands:
 
     def resume(self) -> None:
         """Load only those Sundays of a range that the table lacks."""
-        table = BatchTable(self.warehouse)
-        journal = Journal(self.warehouse, self._monitoring())
+        table, journal = self._destination()
         _report(
             archive_loads.resume_backfill(
                 self._analyses(), table, journal, self.args.first, self.args.last, self._selection()
@@ -82,8 +82,7 @@ class Commands:
 
     def catch_up(self) -> None:
         """Add to the stored batches the records that have reached the archive since."""
-        table = BatchTable(self.warehouse)
-        added = archive_loads.catch_up(self._analyses(), table, self._selection())
+        added = archive_loads.catch_up(self._analyses(), self._target(), self._selection())
         print(f"added {added.count()} rows")
 
     def fetch(self) -> None:
@@ -106,17 +105,25 @@ class Commands:
         """Fill the table from the export among the input tables."""
         BatchTable(self.warehouse).restore(tables.stored(self.spark, self.args.data))
 
+    def export(self) -> None:
+        """Write the whole table to a new folder, as input for the ready-made queries."""
+        self._target().read().write.parquet(self.args.output)
+
+    def summary(self) -> None:
+        """Show the size, the event dates and the top speed of the latest batches."""
+        batches.summary(self._target().read()).orderBy("process_date", ascending=False).show()
+
     def delete(self) -> None:
         """Remove one date's batch."""
         self._target().delete([self.args.date.isoformat()])
 
     def repair(self) -> None:
         """Write a repaired copy of the table, and set aside the rows that cannot be repaired."""
-        maintenance.repair(BatchTable(self.warehouse).read(), self.warehouse)
+        maintenance.repair(self._target().read(), self.warehouse)
 
     def merge(self) -> None:
         """Merge the archive's latest analyses into the table of current ejections."""
-        current = maintenance.open_current_table(self.warehouse, BatchTable(self.warehouse).read())
+        current = maintenance.open_current_table(self.warehouse, self._target().read())
         maintenance.merge_analyses(self._analyses(), current)
 
     def history(self) -> None:
@@ -228,9 +235,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.backfill, data, span, selection, *loading).add_argument(
         "--window-on", choices=[EVENT_TIME, "uploaded_at"], default=EVENT_TIME
     )
-    add(Commands.resume, data, span, selection, warehouse, monitoring)
+    add(Commands.resume, data, span, selection, *loading)
     add(Commands.reload, data, selection, *loading)
-    add(Commands.catch_up, data, selection, warehouse)
+    add(Commands.catch_up, data, selection, warehouse, jdbc)
     add(Commands.fetch, data, feed, folder, selection).add_argument(
         "--from-run", type=int, default=0, help="skip requests with a lower run_id"
     )
@@ -239,9 +246,13 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(Commands.ingest, data, folder, *loading)
     add(Commands.restore, data, warehouse)
+    add(Commands.export, warehouse, jdbc).add_argument(
+        "--output", required=True, help="a Parquet folder that does not exist yet"
+    )
+    add(Commands.summary, warehouse, jdbc)
     add(Commands.delete, warehouse, jdbc).add_argument("--date", type=parse_date, required=True)
-    add(Commands.repair, warehouse)
-    add(Commands.merge, data, warehouse)
+    add(Commands.repair, warehouse, jdbc)
+    add(Commands.merge, data, warehouse, jdbc)
     add(Commands.history, data, warehouse)
     add(Commands.follow_analyses, data, warehouse, monitoring)
     add(Commands.follow_responses, data, folder, warehouse)

@@ -75,17 +75,24 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """All rows, read over several connections by ranges of ``id``."""
-        bounds = f'(SELECT MIN("id") AS "low", MAX("id") AS "high" FROM {self.name}) bounds'
-        low, high = self._reader(bounds).load().collect()[0]
         reader = self._reader(self.name).options(
             partitionColumn="id",
-            lowerBound=low or 0,
-            upperBound=(high or 0) + 1,
+            lowerBound=self._id("MIN"),
+            upperBound=self.highest_id() + 1,
             numPartitions=self._database.connections,
             fetchsize=self._database.batch_size,
         )
         return reader.load().selectExpr(*casts(STORED))
 
+    def dates(self) -> list[str]:
+        """The labels of the batches that have rows."""
+        labels = self._answer(f'SELECT DISTINCT "process_date" FROM {self.name}')
+        return sorted(label for label in labels if label is not None)
+
+    def highest_id(self) -> int:
+        """The highest id in the table, or 0 if it is empty."""
+        return self._id("MAX")
+
     def stage(self, batches: DataFrame) -> Staged:
         """Compute the batches and check them against the table's constraints."""
         rows = batches.selectExpr(*casts(_LOADED))
@@ -137,6 +144,13 @@ class DatabaseTable:
                 connection, f'DELETE FROM {self.name} WHERE "process_date" IN ({marks})', *chunk
             )
 
+    def _id(self, aggregate: str) -> int:
+        return self._answer(f'SELECT {aggregate}("id") AS "id" FROM {self.name}')[0] or 0
+
+    def _answer(self, query: str) -> list:
+        """The values of a one-column query that the database works out by itself."""
+        return [value for (value,) in self._reader(f"({query}) answer").load().collect()]
+
     def _exists(self) -> bool:
         try:
             with self._transaction() as connection:

@@ -184,11 +184,13 @@ def test_upserts_survive_compaction_and_repeats(spark, warehouse):
 
 
 def test_the_database_assigns_ids_and_replaces_by_date(spark, database_table):
+    assert (database_table.dates(), database_table.highest_id()) == ([], 0)
     database_table.append(batch(spark, A, B, C, note="😀" * 255))
     database_table.publish(database_table.stage(batch(spark, B, B)), [B, C])
     found = rows.values(database_table.read(), "process_date", "id", "note")
     assert [(label, note) for label, _, note in found] == [(A, "😀" * 255), (B, "ok"), (B, "ok")]
     assert [row_id for _, row_id, _ in found][1:] == [4, 5]
+    assert (database_table.dates(), database_table.highest_id()) == ([A, B], 5)
     database_table.delete([B, "' OR '1'='1"])
     assert rows.values(database_table.read(), "process_date") == [A]
 
