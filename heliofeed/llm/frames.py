@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from heliofeed.operators.grouping import BROADCAST_ROWS
 from heliofeed.session import scratch_folder
 
 SLICE_BYTES = 1 << 20
@@ -93,3 +94,22 @@ def store(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Pinned rows of a few short values, marked for broadcast if a count shows them to be few.
+
+    More rows are joined by a shuffle, whose skewed partitions adaptive execution splits.
+    """
+    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+
+
+def on_own_columns(
+    rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a step that may change the ``used`` columns, and return the columns that ``rows`` has.
+
+    The other columns pass under working names, so nothing that the step adds can replace them.
+    """
+    working = [name if name in used else private_name("passing") for name in rows.columns]
+    return step(rows.toDF(*working)).select(*working).toDF(*rows.columns)

@@ -5,12 +5,37 @@ from pyspark.sql import functions as F
 
 from heliofeed.llm.decontamination import find_contamination
 from heliofeed.llm.language import identify_languages, train_languages
+from heliofeed.llm.licence_templates import UNKNOWN
+from heliofeed.llm.licences import scan_licences, train_licences
+from heliofeed.llm.line_runs import remove_repeated_runs
+from heliofeed.llm.minhash import near_duplicate_groups
+from heliofeed.llm.mixing import plan_mix, word_count
+from heliofeed.llm.neighbours import build_index, nearest_neighbours
 from heliofeed.llm.tables import corpus_table, in_fold
 from heliofeed.llm.tokens import count_tokens
 from heliofeed.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+MIX_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its confirmed licence families, the likeliest of them, and all findings."""
+    docs = corpus_table(spark, data_dir, "documents")
+    findings = scan_licences(docs, train_licences(spark))
+    per_document = findings.groupBy(F.col("doc_id").alias("found_in")).agg(
+        F.expr("max(IF(confirmed, struct(probability, family), NULL)) AS best"),
+        F.expr("sort_array(collect_set(IF(confirmed, family, NULL))) AS licences"),
+        F.sort_array(F.collect_list(F.struct(*findings.columns[1:]))).alias("findings"),
+    )
+    return docs.join(per_document, F.expr("doc_id <=> found_in"), "left").select(
+        "doc_id",
+        F.coalesce("best.family", F.lit(UNKNOWN)).alias("licence"),
+        "best.probability",
+        *(F.coalesce(name, F.array()).alias(name) for name in ("licences", "findings")),
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +65,33 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(3, 1).alias("held_out"), "score", "predicted")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text without the runs of lines that occurred earlier, and those runs."""
+    cleaned = remove_repeated_runs(corpus_table(spark, data_dir, "documents"))
+    n_removed = F.expr("aggregate(removed_runs.n_lines, 0L, (total, n) -> total + n)")
+    return cleaned.select("doc_id", "text", n_removed.alias("n_removed_lines"), "removed_runs")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates and whether it is the one that stays."""
+    return near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words taken from it for a mix of one and a half times the corpus."""
+    docs = corpus_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return plan_mix(sized, MIX_WEIGHTS, total_share=MIX_SHARE).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest others by cosine."""
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 50 = 0"))
+
+
 def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its main language and all its languages, learnt from three quarters of them."""
     docs = corpus_table(spark, data_dir, "documents")
