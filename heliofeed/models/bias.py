@@ -1,113 +1,114 @@
 """Each catalog's systematic speed bias, by least squares with two kinds of fixed effect.
 
 The model is ``log speed = effect of the ejection + effect of the catalog``. For given catalog
-effects the best ejection effects are plain means, so Spark eliminates them in one pass. What
-remains is a graph with one node per catalog, however many analyses there are. A tie between two
-catalogs has a ``weight``, and a ``pull`` that is the weighted difference of their log speeds.
+effects the best ejection effects are plain means, so they drop out once every value is taken as its
+deviation from its ejection's mean. Conjugate gradients solve what remains. Each pass works on one
+cell per ejection and catalog, and no catalogs are ever paired.
 """
 
-import numpy as np
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.functions.text import sql_text
 from heliofeed.operators.components import component_roots
 from heliofeed.operators.ejections import EJECTION
-from heliofeed.operators.grouping import join_lookup
+from heliofeed.operators.grouping import join_lookup, with_group_totals
 from heliofeed.reports.catalogs import speeds_by_catalog
-from heliofeed.session import local_table, pin
-
-# Up to this many ties the equations are solved directly; beyond it by iteration in Spark.
-DIRECT_TIES = 2000
-TOLERANCE = 1e-20
+from heliofeed.session import pin
 
-_EFFECTS = {"catalog": "string", "effect": "double"}
+# Passes without a smaller residual, beyond one per catalog, after which the solver gives up.
+PATIENCE = 20
 
 
-def speed_factors(analyses: DataFrame, anchor: str) -> DataFrame:
+def speed_factors(analyses: DataFrame, anchor: str, tolerance: float = 1e-4) -> DataFrame:
     """Per catalog its ``analyses`` and the ``speed_factor`` by which it exceeds the anchor catalog.
 
-    The factor is null if no chain of shared ejections connects the catalog to the anchor.
+    Each factor's relative error is below ``tolerance``. The factor is null if no chain of shared
+    ejections connects the catalog to the anchor. Raises ``ArithmeticError`` if the solver stalls.
     """
     cells = pin(speeds_by_catalog(analyses))
-    # An ejection has one cell per catalog, so it adds at most one term to each tie.
-    others = cells.selectExpr(
-        EJECTION,
-        "catalog AS other",
-        "mean_log AS other_log",
-        f"analyses / sum(analyses) OVER (PARTITION BY {EJECTION}) AS other_share",
-    )
-    ties = (
-        cells.join(others, EJECTION)
-        .where("catalog != other")
-        .groupBy("catalog", "other")
-        .agg(
-            F.expr("sum(analyses * other_share) AS weight"),
-            F.expr("sum(analyses * other_share * (mean_log - other_log)) AS pull"),
-        )
+    totals = F.expr("sum(analyses) AS in_ejection"), F.expr("min(catalog) AS first_catalog")
+    shared = pin(
+        with_group_totals(cells, EJECTION, "catalog", *totals).where("analyses < in_ejection")
     )
-    few = ties.take(DIRECT_TIES + 1)
-    if len(few) <= DIRECT_TIES:
-        effects = local_table(analyses.sparkSession, _solve_directly(few, anchor), _EFFECTS)
-    else:
-        effects = _solve_by_iteration(pin(ties), anchor)
+    effects = _solve(shared, _connected(shared, anchor), tolerance)
     factor = f"IF(catalog = {sql_text(anchor)}, 1D, exp(effect)) AS speed_factor"
     sizes = cells.groupBy("catalog").agg(F.expr("sum(analyses) AS analyses"))
     return sizes.join(effects, "catalog", "left").selectExpr("catalog", "analyses", factor)
 
 
-def _solve_directly(ties: list[tuple], anchor: str) -> list[tuple[str, float]]:
-    """The effects of the catalogs that are connected to the anchor, whose own effect is 0."""
-    reached = {anchor}
-    while found := {other for catalog, other, *_ in ties if catalog in reached} - reached:
-        reached |= found
-    index = {catalog: at for at, catalog in enumerate(sorted(reached - {anchor}))}
-    matrix, pulls = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for catalog, other, weight, pull in ties:
-        if catalog in index:
-            matrix[index[catalog], index[catalog]] += weight
-            pulls[index[catalog]] += pull
-            if other in index:
-                matrix[index[catalog], index[other]] -= weight
-    return list(zip(index, np.linalg.solve(matrix, pulls).tolist()))
-
-
-def _solve_by_iteration(ties: DataFrame, anchor: str) -> DataFrame:
-    """The same effects by conjugate gradients, with one row per catalog as the state."""
+def _connected(cells: DataFrame, anchor: str) -> DataFrame:
+    """The other catalogs that a chain of shared ejections connects to the anchor."""
     # The anchor sorts before every other name, so it is the root of its own component.
-    keyed = ties.selectExpr(
-        f"struct(catalog != {sql_text(anchor)}, catalog AS name) AS catalog",
-        f"struct(other != {sql_text(anchor)}, other AS name) AS other",
+    links = cells.selectExpr(
+        *(
+            f"struct({name} != {sql_text(anchor)} AS is_other, {name} AS name) AS {name}"
+            for name in ("catalog", "first_catalog")
+        )
     )
-    connected = component_roots(keyed, "catalog", "other").where(F.col("parent.name") == anchor)
-    state = pin(
-        ties.groupBy("catalog")
-        .agg(F.expr("sum(weight) AS degree"), F.expr("sum(pull) AS residual"))
-        .join(connected.selectExpr("node.name AS catalog"), "catalog")
-        .selectExpr("*", "0D AS effect", "residual / degree AS direction")
+    roots = component_roots(links, "catalog", "first_catalog")
+    return roots.where(F.col("parent.name") == anchor).selectExpr("node.name AS catalog")
+
+
+def _deviations(cells: DataFrame, value: str) -> DataFrame:
+    """Per catalog, the ``deviation`` of its analyses' values from their ejections' means, summed."""
+    mean = F.expr(f"sum(analyses * {value}) / sum(analyses) AS mean")
+    return (
+        with_group_totals(cells, EJECTION, "catalog", mean)
+        .groupBy("catalog")
+        .agg(
+            F.expr(f"sum(analyses * ({value} - mean)) AS deviation"),
+            F.expr("sum(analyses * (1 - analyses / in_ejection)) AS degree"),
+        )
     )
-    error = start_error = _total(state, "residual * residual / degree")
-    while error > TOLERANCE * start_error:
-        directions = state.selectExpr("catalog AS other", "direction")
-        around = (
-            join_lookup(ties, directions, "other", spread_by="catalog")
-            .groupBy("catalog")
-            .agg(F.expr("sum(weight * direction) AS around"))
+
+
+def _solve(cells: DataFrame, catalogs: DataFrame, tolerance: float) -> DataFrame:
+    """The ``effect`` of each of the catalogs, with one row per catalog as the state.
+
+    Seen as a network of resistors, no catalog is further than two units per catalog from the
+    anchor. That times the sum of the residuals bounds the error of every effect.
+    """
+    state = pin(
+        _deviations(cells, "mean_log")
+        .join(catalogs, "catalog")
+        .selectExpr(
+            "catalog",
+            "degree",
+            "0D AS effect",
+            "deviation AS residual",
+            "deviation / degree AS direction",
         )
-        change = F.expr("degree * direction - coalesce(around, 0)")
-        state = state.join(around, "catalog", "left").withColumn("change", change)
-        state = pin(state.drop("around"))
-        step = error / _total(state, "direction * change")
-        moved = {
-            "effect": F.col("effect") + step * F.col("direction"),
-            "residual": F.col("residual") - step * F.col("change"),
-        }
-        state = state.withColumns(moved)
-        error, previous = _total(state, "residual * residual / degree"), error
+    )
+    size = state.count()
+    error, missing = _residual_norms(state)
+    least, least_at = missing, 0
+    for passes in count(1):
+        if 2 * size * missing <= tolerance:
+            return state.select("catalog", "effect")
+        directions = state.select("catalog", "direction")
+        pushed = join_lookup(cells, directions, "catalog", EJECTION, "left", lookup_rows=size)
+        change = _deviations(pushed, "coalesce(direction, 0)").select("catalog", "deviation")
+        state = pin(state.join(change, "catalog"))
+        curvature = state.selectExpr("sum(direction * deviation)").first()[0]
+        if not curvature > 0 or passes - least_at > size + PATIENCE:
+            raise ArithmeticError(f"the fit stalled with a residual of {least:g}")
+        step = error / curvature
+        state = state.withColumns(
+            {
+                "effect": F.col("effect") + step * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("deviation"),
+            }
+        ).drop("deviation")
+        previous, (error, missing) = error, _residual_norms(state)
+        if missing < least:
+            least, least_at = missing, passes
         turned = F.expr("residual / degree") + error / previous * F.col("direction")
         state = state.withColumn("direction", turned)
-    return state.select(*_EFFECTS)
 
 
-def _total(state: DataFrame, term: str) -> float:
-    return state.selectExpr(f"coalesce(sum({term}), 0D)").collect()[0][0]
+def _residual_norms(state: DataFrame) -> tuple[float, float]:
+    sums = state.selectExpr("sum(residual * residual / degree)", "sum(abs(residual))").first()
+    return sums[0] or 0.0, sums[1] or 0.0

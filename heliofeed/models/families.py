@@ -11,11 +11,6 @@ from heliofeed.operators.selection import most_accurate
 from heliofeed.session import pin
 
 SEED = 7
-# Centres are fitted to the weighted cells of a grid this fine, in standard deviations, so the
-# passes of k-means cost the same for any number of analyses.
-GRID_STEP = 0.02
-# With fewer cells than this the grid is too coarse for the data, and the points are used.
-_CELLS_PER_CENTRE = 25
 
 
 def assign_families(analyses: DataFrame, families: int) -> DataFrame:
@@ -44,16 +39,13 @@ def assign_families(analyses: DataFrame, families: int) -> DataFrame:
 
 
 def _centres(points: DataFrame, count: int) -> list[tuple[float, float]]:
-    cells = _weighted(points, f"floor(x / {GRID_STEP})", f"floor(y / {GRID_STEP})")
-    if cells.count() < _CELLS_PER_CENTRE * count:
-        cells = _weighted(points, "x", "y")
-        if len(few := cells.take(count + 1)) <= count:
-            return [tuple(map(float, cell.features)) for cell in few] or [(0.0, 0.0)]
+    """K-means on the distinct points, weighted. There are no more centres than such points."""
+    weighted = pin(
+        points.groupBy("x", "y")
+        .agg(F.count("*").alias("weight"))
+        .select(array_to_vector(F.array("x", "y")).alias("features"), "weight")
+    )
+    if weighted.isEmpty():
+        return [(0.0, 0.0)]
     kmeans = KMeans(k=count, weightCol="weight", seed=SEED, tol=0.01, solver="row")
-    return [tuple(map(float, centre)) for centre in kmeans.fit(cells).clusterCenters()]
-
-
-def _weighted(points: DataFrame, *cell: str) -> DataFrame:
-    middle = array_to_vector(F.expr("array(avg(x), avg(y))")).alias("features")
-    cells = points.groupBy(*map(F.expr, cell)).agg(middle, F.count("*").alias("weight"))
-    return pin(cells.select("features", "weight"))
+    return [tuple(map(float, centre)) for centre in kmeans.fit(weighted).clusterCenters()]

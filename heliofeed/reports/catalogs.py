@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from heliofeed.functions.records import exceeds, has_ejection, is_finite
 from heliofeed.operators.ejections import EJECTION, distinct_analyses
+from heliofeed.operators.grouping import join_sharded
+from heliofeed.session import pin
 
 
 def speed_width_fit(analyses: DataFrame, max_speed: float, max_half_angle: float) -> DataFrame:
@@ -45,20 +47,27 @@ def speeds_by_catalog(analyses: DataFrame) -> DataFrame:
     )
 
 
-def agreement(analyses: DataFrame) -> DataFrame:
-    """Per pair of catalogs, how their speeds compare on the ejections that both have analysed.
+def catalog_pairs(analyses: DataFrame) -> DataFrame:
+    """Per ejection and pair of its catalogs, their mean speeds ``a`` and ``b``.
 
-    Analyses are never paired. An ejection is first reduced to one speed per catalog, so it adds
-    at most one term to each row of the result, however many analyses it has.
+    The join is sharded by the first catalog, so an ejection in many catalogs is spread over tasks.
     """
-    speeds = speeds_by_catalog(analyses)
+    speeds = pin(speeds_by_catalog(analyses))
     first, second = (
         speeds.selectExpr(EJECTION, f"catalog AS catalog_{side}", f"mean_speed AS {side}")
         for side in "ab"
     )
+    return join_sharded(first, second, EJECTION, "catalog_a").where("catalog_a < catalog_b")
+
+
+def agreement(analyses: DataFrame) -> DataFrame:
+    """Per pair of catalogs, how their speeds compare on the ejections that both have analysed.
+
+    Analyses are never paired. An ejection is first reduced to one speed per catalog, so it adds
+    at most one term to each row of the result, however many analyses it has.
+    """
     return (
-        first.join(second, EJECTION)
-        .where("catalog_a < catalog_b")
+        catalog_pairs(analyses)
         .groupBy("catalog_a", "catalog_b")
         .agg(
             F.expr("count(*) AS shared_ejections"),

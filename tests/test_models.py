@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from heliofeed.models import anomalies, baseline, bias, forecast, supervised
 from heliofeed.queries import models as queries
 from heliofeed.queries.standard import RULES
+from heliofeed.reports.catalogs import catalog_pairs
 from heliofeed.schemas import MEASURES, SPEED_CLASSES
 from heliofeed.sources import tables
 from tests import rows
@@ -82,12 +83,7 @@ def test_clipping_at_its_edges(spark):
     ]
 
 
-@pytest.fixture(params=[bias.DIRECT_TIES, 0], ids=["directly", "by iteration"])
-def each_solver(request, monkeypatch) -> None:
-    monkeypatch.setattr(bias, "DIRECT_TIES", request.param)
-
-
-def test_bias_matches_a_full_least_squares_fit(spark, awkward_dir, each_solver):
+def test_bias_matches_a_full_least_squares_fit(spark, awkward_dir):
     table = with_speed(archive(awkward_dir)).dropna(subset=["associatedCMEID", "catalog"])
     table = table[table.associatedCMEID != ""]
     catalogs = pd.get_dummies(table.catalog).drop(columns="MAIN_DESK")
@@ -97,10 +93,13 @@ def test_bias_matches_a_full_least_squares_fit(spark, awkward_dir, each_solver):
         (name, n, float(np.exp(effects.get(name, 0))))
         for name, n in table.catalog.value_counts().items()
     ]
-    assert_same_rows(queries.catalog_bias_fit(spark, awkward_dir).collect(), expected)
+    analyses = tables.analyses(spark, awkward_dir)
+    assert_same_rows(bias.speed_factors(analyses, "MAIN_DESK", tolerance=1e-9).collect(), expected)
+    factors = queries.catalog_bias_fit(spark, awkward_dir).drop("analyses").collect()
+    assert dict(factors) == pytest.approx({name: f for name, _, f in expected}, rel=1e-4)
 
 
-def test_bias_follows_chains_and_leaves_islands_open(spark, each_solver):
+def test_bias_follows_chains_and_leaves_islands_open(spark):
     fits = [
         ("1", "A", 100),
         ("1", "B", 200),
@@ -118,6 +117,23 @@ def test_bias_follows_chains_and_leaves_islands_open(spark, each_solver):
     )
 
 
+def test_the_bias_solver_raises_when_it_cannot_get_further(spark):
+    fits = (rows.analysis(n, catalog=name, speed=100.0 + n) for n, name in enumerate("AB"))
+    with pytest.raises(ArithmeticError, match="stalled"):
+        bias.speed_factors(rows.analyses(spark, *fits), anchor="A", tolerance=-1)
+
+
+def test_an_ejection_in_thousands_of_catalogs_is_spread_over_tasks(spark, many_partitions, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    fits = (rows.analysis(n, catalog=f"c{n}", speed=100.0 + n) for n in range(2000))
+    analyses = rows.analyses(spark, *fits)
+    pairs = catalog_pairs(analyses).groupBy(F.spark_partition_id()).count()
+    sizes = rows.values(pairs, "count")
+    assert sum(sizes) == 2000 * 1999 // 2 and max(sizes) < sum(sizes) / 2
+    factors = dict(bias.speed_factors(analyses, anchor="c0").drop("analyses").collect())
+    assert factors == pytest.approx({f"c{n}": 1 + n / 100 for n in range(2000)}, rel=1e-4)
+
+
 def test_the_classifier_beats_the_commonest_class(spark, sample_dir):
     table = archive(sample_dir)
     table = table[np.isfinite(table[list(MEASURES)]).all(axis=1)]
@@ -210,6 +226,16 @@ def test_families_are_tighter_than_speed_quartiles(spark, sample_dir):
     assert spread(found.family.to_numpy()) <= 0.8 * spread(np.arange(len(found)) * 4 // len(found))
 
 
+def test_extreme_outliers_leave_all_four_families_in_use(spark, tmp_path):
+    chance = random.Random(0)
+    usual = [(chance.uniform(600, 601), chance.uniform(40, 40.01)) for _ in range(400)]
+    points = [*usual, (1e38, 90.0), (1e-38, 1e-6)]
+    analyses = [rows.analysis(n, speed=s, halfAngle=h) for n, (s, h) in enumerate(points)]
+    found = queries.ejection_clusters(spark, rows.write_tables(tmp_path, ejection_analyses=analyses))
+    families = [family for _, family in rows.values(found, "analysis_id", "family")]
+    assert set(families[:400]) == {2, 3} and families[400:] == [4, 1]
+
+
 def test_one_point_is_one_family(spark, tmp_path):
     data_dir = rows.write_tables(tmp_path, ejection_analyses=[rows.analysis(1), rows.analysis(2)])
     assert rows.values(queries.ejection_clusters(spark, data_dir), "family") == [1, 1]
