@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.operators.decoding import NO_POSITION, decode, faults, valid_records
-from heliofeed.operators.grouping import with_shard
+from heliofeed.operators.grouping import join_lookup
 from heliofeed.session import cached
 from heliofeed.streaming.runner import drain, first_arrivals
 from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.deliveries import DeliveryLog
 
-# Part of the saved join state, so it must stay the same from one start to the next.
-WATCHDOG_SHARDS = 256
-
 
 def route_records(stream: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Send valid records to ``clean_records`` and all faults to ``quarantine``, each response once.
@@ -47,42 +44,31 @@ def watch_runs(
 ) -> DataFrame:
     """Match two streams by run and tell which runs the feed answers on time, slowly or not at all.
 
-    Either side waits in the join's state for the other. A run is offered to every shard and a
-    response to one, which spreads the pages of a large run. Each micro-batch adds its counts to
-    ``run_watch``, with a row of zeros for each new run.
+    Each micro-batch adds to ``run_watch`` its new runs, once, and its new pages as counts per run
+    and time. The two are matched on reading, so either may come first and neither waits in a join's
+    state.
     """
-    runs = requests.dropDuplicates(["run_id"]).selectExpr(
-        "run_id", "triggered_at", f"explode(sequence(0, {WATCHDOG_SHARDS - 1})) AS shard"
-    )
+    runs = requests.select("run_id", "triggered_at").dropDuplicates(["run_id"])
     pages = first_arrivals(responses.select("response_id", "run_id", "fetched_at"), "response_id")
-    matches = (
-        with_shard(pages, "response_id", WATCHDOG_SHARDS)
-        .join(runs, ["run_id", "shard"])
-        .selectExpr(
-            "run_id",
-            "fetched_at",
-            f"fetched_at > triggered_at + INTERVAL {timely_hours} HOURS AS is_overdue",
-        )
+    sightings = runs.withColumn("is_run", F.lit(True)).unionByName(
+        pages.selectExpr("run_id", "fetched_at", "false AS is_run"), allowMissingColumns=True
     )
-    sightings = matches.unionByName(requests.select("run_id"), allowMissingColumns=True)
 
     def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("run_id").agg(
-            F.expr("count_if(NOT is_overdue) AS timely"),
-            F.expr("count_if(is_overdue) AS overdue"),
-            F.expr("max(fetched_at) AS last_fetched_at"),
-        )
+        return rows.groupBy(*sightings.columns).agg(F.count("*").alias("n"))
 
     log = DeliveryLog(warehouse, "run_watch", dict(count(sightings).dtypes))
     drain(sightings, warehouse, "run_watch", lambda rows, number: log.write(count(rows), number))
+    starts = log.read().where("is_run").select("run_id", "triggered_at")
+    is_overdue = f"fetched_at > triggered_at + INTERVAL {timely_hours} HOURS"
     state = "CASE WHEN overdue > 0 THEN 'slow' WHEN timely > 0 THEN 'on_time' ELSE 'silent' END"
     return (
-        log.read()
+        join_lookup(log.read().drop("triggered_at"), starts, "run_id", spread_by="fetched_at")
         .groupBy("run_id")
         .agg(
-            F.expr("sum(timely) AS timely"),
-            F.expr("sum(overdue) AS overdue"),
-            F.expr("max(last_fetched_at) AS last_fetched_at"),
+            F.expr(f"sum(IF(NOT {is_overdue}, n, 0)) AS timely"),
+            F.expr(f"sum(IF({is_overdue}, n, 0)) AS overdue"),
+            F.expr("max(fetched_at) AS last_fetched_at"),
         )
         .withColumn("state", F.expr(state))
     )

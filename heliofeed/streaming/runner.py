@@ -4,11 +4,13 @@ No job sets a watermark. Analyses arrive months late and copies at any time, and
 change a result, so state is kept for good. It lives in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from heliofeed.session import SHUFFLE_SETTING, session_defaults, shuffle_width
 from heliofeed.warehouse.catalog import Warehouse
@@ -27,15 +29,15 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each row once, when it first arrives. Rows that share the ``key`` must be copies.
 
     Unlike an aggregate, a stream's deduplication shuffles every row, so all copies of a much
-    repeated row would meet in one task. Copies that are read together are dropped beforehand.
+    repeated row would meet in one task. Copies that are read together are dropped beforehand, for
+    which only the key leaves the JVM.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(keys.unique(), value_set=keys))
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pa.array(pc.index_in(keys, value_set=keys).to_numpy() == np.arange(len(keys)))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.where(is_first.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def drain(
