@@ -3,16 +3,16 @@
 An alert only reports: the rows behind it are loaded like any other.
 """
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofeed.functions.records import exceeds
 from heliofeed.functions.text import sql_text
-from heliofeed.operators.grouping import join_lookup
 from heliofeed.schemas import MEASURES
 from heliofeed.settings import PLAIN_DECIMAL, Rule
 
@@ -25,6 +25,9 @@ MESSAGE = "Subject: %s\n\n%s"
 
 BREACHES = "map<string, bigint>"
 
+# Distinct limits become part of the query, so their number is bounded.
+MAX_LIMITS = 100_000
+
 
 def breaks(rule: Rule) -> Column:
     """The row's value lies strictly above the rule's limit."""
@@ -45,18 +48,18 @@ def of_rule(rules: Sequence[Rule], attribute: str) -> str:
 
 def raise_alerts(counted: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """One alert per row of ``counted`` and rule with a positive count in ``breaches``."""
+    broken = counted.selectExpr(*keys, "explode(breaches) AS (rule, n)").where("n > 0")
+    return alert_notices(broken, rules).select(*keys, "rule", "threshold", "n", "subject", "body")
+
+
+def alert_notices(broken: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``threshold``, ``subject`` and ``body`` to rows that name a ``rule`` and a count ``n``."""
     label, limit, subject = (of_rule(rules, name) for name in ("label", "limit", "subject"))
-    return (
-        counted.selectExpr(*keys, "explode(breaches) AS (rule, n)")
-        .where("n > 0")
-        .selectExpr(
-            *keys,
-            "rule",
-            f"{limit} AS threshold",
-            "n",
-            f"{subject} AS subject",
-            f"format_string('{ALERT_BODY}', {label}, {limit}, n) AS body",
-        )
+    return broken.selectExpr(
+        "*",
+        f"{limit} AS threshold",
+        f"{subject} AS subject",
+        f"format_string('{ALERT_BODY}', {label}, {limit}, n) AS body",
     )
 
 
@@ -94,20 +97,33 @@ def with_rule_problem(rules: DataFrame) -> DataFrame:
 def configured_alerts(stored: DataFrame, rules: DataFrame) -> DataFrame:
     """Check every stored batch against all usable rules of a rules table.
 
-    Values and limits are compared in 32 bits, the precision in which the feed measures.
+    Values and limits are compared in 32 bits, the precision in which the feed measures. A binary
+    search places each value among its field's limits, and running sums over those places give the
+    counts, so the work per row grows with the logarithm of the number of rules.
     """
     usable = with_rule_problem(rules).where("problem IS NULL")
-    limits = usable.selectExpr("field_name", "rule_name", "try_cast(limit_text AS float) AS bound")
-    values = stored.selectExpr(
-        "id", "process_date", *(f"float({name}) AS {name}" for name in MEASURES)
-    ).unpivot(["id", "process_date"], list(MEASURES), "field_name", "observed")
+    usable = usable.withColumn("bound", F.expr("try_cast(limit_text AS float)"))
+    found = usable.select("field_name", "bound").distinct().limit(MAX_LIMITS + 1).collect()
+    if len(found) > MAX_LIMITS:
+        raise ValueError(f"the rules set more than {MAX_LIMITS} different limits")
+    limits = {name: sorted(bound for of, bound in found if of == name) for name in MEASURES}
+    places = [
+        F.struct(F.lit(name).alias("field_name"), limits_exceeded(name, bounds).alias("exceeded"))
+        for name, bounds in limits.items()
+    ]
+    from_top = Window.partitionBy("process_date", "field_name").orderBy(F.desc("exceeded"))
+    bounds = F.create_map(*(c for name in MEASURES for c in (F.lit(name), _floats(limits[name]))))
     counts = (
-        join_lookup(values, limits, "field_name", spread_by="id")
-        .where("observed > bound AND NOT isnan(observed)")
-        .groupBy("process_date", "rule_name")
-        .agg(F.count("*").alias("n"))
+        stored.select("process_date", F.inline(F.array(*places)))
+        .where("exceeded > 0")
+        .groupBy("process_date", "field_name", "exceeded")
+        .count()
+        .withColumn("n", F.sum("count").over(from_top))
+        .withColumn("below", F.lead("exceeded", default=0).over(from_top))
+        .withColumn("place", F.expr("explode(sequence(below, exceeded - 1))"))
+        .withColumn("bound", bounds[F.col("field_name")][F.col("place")])
     )
-    return counts.join(usable, "rule_name").selectExpr(
+    return counts.join(usable, ["field_name", "bound"]).selectExpr(
         "process_date",
         "rule_name",
         "n",
@@ -116,6 +132,22 @@ def configured_alerts(stored: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def limits_exceeded(column: str, limits: Sequence[float]) -> Column:
+    """How many of the sorted limits the column's 32-bit value exceeds. Null and NaN exceed none."""
+    value, bounds = F.col(column).cast("float"), _floats(limits)
+    strides = [1 << power for power in reversed(range(len(limits).bit_length()))]
+    exceeded = F.aggregate(
+        F.lit(strides).cast("array<int>"),
+        F.lit(0),
+        lambda n, stride: F.when(value > F.get(bounds, n + stride - 1), n + stride).otherwise(n),
+    )
+    return F.when(F.isnan(value), 0).otherwise(exceeded)
+
+
+def _floats(values: Sequence[float]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "array<float>")
+
+
 def with_status_notice(outcomes: DataFrame) -> DataFrame:
     """Add ``status``, ``subject`` and ``body``. A run has succeeded if its ``cause`` is null."""
     subject = f"IF(cause IS NULL, '{SUCCESS_SUBJECT}', '{FAILURE_SUBJECT}')"
