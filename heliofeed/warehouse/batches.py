@@ -1,5 +1,6 @@
 """A table of batches, each of which can be read, replaced or deleted on its own."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.operators.constraints import STORED_CONSTRAINTS, Constraints, enforce
-from heliofeed.operators.numbering import consecutive_numbers, in_order
+from heliofeed.operators.numbering import consecutive_numbers
 from heliofeed.schemas import STORED, Layout, casts, without
 from heliofeed.session import pin, shuffle_width
 from heliofeed.warehouse.catalog import Table, Warehouse
@@ -19,8 +20,6 @@ from heliofeed.warehouse.catalog import Table, Warehouse
 _ESCAPED = "IF(left(process_date, 1) IN ('', '_'), '_' || process_date, process_date)"
 _UNESCAPED = "IF(startswith(process_date, '_'), substring(process_date, 2), process_date)"
 
-_FEW_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class Staged:
@@ -29,6 +28,7 @@ class Staged:
     rows: DataFrame
     batch_sizes: Mapping[str, int]
     partition_sizes: Mapping[int, int]
+    last_number: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], constraints: Constraints) -> "Staged":
@@ -36,7 +36,9 @@ class Staged:
 
         Sorting splits a large batch over many partitions and keeps small ones together.
         """
-        pinned = pin(in_order(rows, "process_date", *key))
+        order = ["process_date", *key]
+        ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
+        pinned = pin(ranges.sortWithinPartitions(*order))
         groups = (F.spark_partition_id(), F.col("process_date"))
         counted = enforce(pinned, replace(constraints, primary_key=()), *groups)
         batch_sizes, partition_sizes = Counter(), Counter()
@@ -45,6 +47,11 @@ class Staged:
             partition_sizes[partition] += size
         return cls(pinned, dict(batch_sizes), dict(partition_sizes))
 
+    def numbered(self, column: str, after: int) -> "Staged":
+        """The same batches with consecutive numbers, which a repeated task gives again."""
+        rows = self.rows.withColumn(column, consecutive_numbers(self.partition_sizes, after))
+        return replace(self, rows=rows, last_number=after + sum(self.batch_sizes.values()))
+
 
 class Target(Protocol):
     """The load stage of a job. Whatever fails before ``publish`` leaves the table as it was."""
@@ -58,7 +65,7 @@ class Target(Protocol):
         """The labels of the batches that have rows."""
 
     def highest_id(self) -> int:
-        """The highest id in the table, or 0 if it is empty."""
+        """A number that no id in the table exceeds and that all future ids will; 0 at first."""
 
     def stage(self, batches: DataFrame) -> Staged:
         """Compute the batches and check them against the table's constraints."""
@@ -76,7 +83,8 @@ class Target(Protocol):
 class BatchTable:
     """A Parquet table with one partition per ``process_date``, sorted by ``key`` inside.
 
-    If the layout has an ``id``, new rows are numbered on from the highest one in the table.
+    If the layout has an ``id``, new rows are numbered on from the highest one that the table has
+    ever held. That number and any added columns are marked in the folder ``<name>_marks``.
     """
 
     def __init__(
@@ -89,6 +97,9 @@ class BatchTable:
     ) -> None:
         self.spark = warehouse.spark
         self.name = name
+        self._warehouse = warehouse
+        self._added = [column for _, column in self._marks("columns")]
+        layout = {**layout, **dict.fromkeys(self._added, "string")}
         self._table = Table(warehouse, name, layout, partitioned_by=["process_date"])
         self._key = tuple(key)
         self._constraints = constraints
@@ -107,8 +118,23 @@ class BatchTable:
         return sorted(row.process_date for row in labels.collect())
 
     def highest_id(self) -> int:
-        """The highest id in the table, or 0 if it is empty."""
-        return self._table.maximum("id") or 0
+        """The highest id that the table has ever held, or 0.
+
+        Only for files that were put into the folder from outside is it looked up in their footers.
+        """
+        marks = self._marks("ids")
+        return marks[-1][0] if marks else self._table.maximum("id") or 0
+
+    def add_text_column(self, column: str) -> None:
+        """Add a nullable text column unless it was added before. Loads leave it null."""
+        if column in self._added:
+            return
+        taken = map(str.lower, self._table.layout)
+        if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", column) or column.lower() in taken:
+            raise ValueError(f"{column!r} cannot name a new column")
+        self._table.add_column(column, "string")
+        self._mark("columns", len(self._added), column)
+        self._added.append(column)
 
     def restore(self, rows: DataFrame) -> None:
         """Take in exported rows as they are, in place of the batches with their dates.
@@ -116,7 +142,10 @@ class BatchTable:
         They bring their own ids, so the primary key is checked; texts of any length are accepted.
         """
         constraints = replace(self._constraints, max_chars=(), max_bytes=())
-        if constraints.counters():
+        if "id" in rows.columns:
+            ((highest,),) = enforce(rows, constraints, total="max(id)")
+            self._mark("ids", max(highest or 0, self.highest_id()))
+        elif constraints.counters():
             enforce(rows, constraints)
         order = ["process_date", *self._key, *({"id"} & set(rows.columns))]
         self._write(rows.repartitionByRange(shuffle_width(self.spark), *order), overwrite=True)
@@ -124,14 +153,13 @@ class BatchTable:
     def stage(self, batches: DataFrame) -> Staged:
         """Compute the batches, check them against the table's constraints, and give them ids.
 
-        The ids are consecutive and start above the table's highest, which keeps them unique.
+        The ids are consecutive and start above all that the table has held, so none is used twice.
         """
-        rows = batches.selectExpr(*casts(without(self._table.layout, "id")))
+        rows = self._completed(batches).selectExpr(*casts(without(self._table.layout, "id")))
         staged = Staged.of(rows, self._key, self._constraints)
         if "id" not in self._table.layout:
             return staged
-        ids = consecutive_numbers(staged.partition_sizes, after=self.highest_id())
-        return replace(staged, rows=staged.rows.withColumn("id", ids))
+        return staged.numbered("id", after=self.highest_id())
 
     def publish(self, staged: Staged, dates: Iterable[str] = ()) -> None:
         """Replace the batches that ``staged`` has rows for, and clear those of other ``dates``."""
@@ -155,13 +183,22 @@ class BatchTable:
     def _write_staged(self, staged: Staged, overwrite: bool) -> None:
         if not staged.batch_sizes:
             return
-        rows = staged.rows
-        # Many small batches fit one task, which would then create all their files in turn.
-        writers = min(len(staged.batch_sizes), self.spark.sparkContext.defaultParallelism)
-        if len(staged.partition_sizes) < writers and sum(staged.batch_sizes.values()) < _FEW_ROWS:
-            rows = rows.repartition(writers, "process_date")
-        self._write(rows, overwrite)
+        # Marking first means that a write which dies can waste ids, but never lets them be reused.
+        if staged.last_number:
+            self._mark("ids", staged.last_number)
+        self._write(staged.rows, overwrite)
 
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
-        escaped = rows.withColumn("process_date", F.expr(_ESCAPED))
+        escaped = self._completed(rows).withColumn("process_date", F.expr(_ESCAPED))
         self._table.insert(escaped.sortWithinPartitions("process_date", *self._key), overwrite)
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        missing = [column for column in self._added if column not in rows.columns]
+        return rows.withColumns({column: F.lit(None).cast("string") for column in missing})
+
+    def _mark(self, kind: str, number: int, text: str = "") -> None:
+        self._warehouse.mark(f"{self.name}_marks/{kind}", f"{number}_{text}")
+
+    def _marks(self, kind: str) -> list[tuple[int, str]]:
+        entries = self._warehouse.entries(f"{self.name}_marks/{kind}")
+        return sorted((int(n), text) for n, _, text in (entry.partition("_") for entry in entries))

@@ -39,7 +39,7 @@ class Warehouse:
         self.folder = self._root.toString()
         digest = hashlib.sha256(self.folder.encode()).hexdigest()[:16]
         self.database = database or f"heliofeed_{digest}"
-        location = sql_text(self.folder)
+        location = sql_text(self.path("_catalog"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
 
     def qualified(self, name: str) -> str:
@@ -54,6 +54,16 @@ class Warehouse:
         """Something has been written under this name."""
         return self._files.exists(self._root.suffix(f"/{name}"))
 
+    def entries(self, name: str) -> set[str]:
+        """The names of the files and folders directly below ``name``."""
+        listed = self._files.listStatus(self._root.suffix(f"/{name}")) if self.holds(name) else []
+        return {entry.getPath().getName() for entry in listed}
+
+    def mark(self, name: str, entry: str) -> None:
+        """Note a small fact for good, as one of the :meth:`entries` below ``name``."""
+        if not self._files.mkdirs(self._root.suffix(f"/{name}/{entry}")):
+            raise OSError(f"cannot create {self.path(name)}/{entry}")
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the content of an unpartitioned table, and read that table back."""
         table = Table(self, name, dict(rows.dtypes))
@@ -62,7 +72,10 @@ class Warehouse:
 
 
 class Table:
-    """One Parquet table. Opening it creates it if it is absent and leaves an existing one alone."""
+    """One Parquet table. Opening it creates it if it is absent and keeps an existing one's rows.
+
+    The catalog manages the table's files, so dropping a partition or the table removes them.
+    """
 
     def __init__(
         self, warehouse: Warehouse, name: str, layout: Layout, partitioned_by: Sequence[str] = ()
@@ -80,7 +93,7 @@ class Table:
             self._check_definition()
         else:
             self._create()
-        if partitioned_by and warehouse.holds(name):
+        if partitioned_by and self._has_moved_on():
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified_name} SYNC PARTITIONS")
 
     def read(self) -> DataFrame:
@@ -96,21 +109,19 @@ class Table:
 
     def partitions(self) -> list[tuple[str, ...]]:
         """The values of the partition columns, as text, for each partition."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()
-        return [tuple(map(unquote, re.findall("=([^/]*)", spec))) for (spec,) in listed]
+        return [tuple(map(unquote, re.findall("=([^/]*)", spec))) for spec in self._specs()]
 
     def clear(self, partitions: Sequence[tuple[str, ...]]) -> None:
-        """Remove the rows of these partitions, and then the partitions."""
-        if not partitions:
-            return
-        template = ", ".join(f"{name} = {{}}" for name in self._partitions)
-        specs = [template.format(*map(sql_text, values)) for values in partitions]
-        # Dropping a partition alone would leave its files for the next session to find.
-        nothing = f"SELECT {', '.join('NULL' for _ in self._payload)} WHERE false"
-        for spec in specs:
-            self.spark.sql(f"INSERT OVERWRITE {self.qualified_name} PARTITION ({spec}) {nothing}")
-        dropped = ", ".join(f"PARTITION ({spec})" for spec in specs)
-        self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {dropped}")
+        """Remove these partitions with their rows, in one statement that runs no job."""
+        template = "PARTITION (" + ", ".join(f"{name} = {{}}" for name in self._partitions) + ")"
+        dropped = ", ".join(template.format(*map(sql_text, values)) for values in partitions)
+        if dropped:
+            self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {dropped}")
+
+    def add_column(self, name: str, kind: str) -> None:
+        """Add a column that is null in the rows stored so far. No file is rewritten."""
+        self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD COLUMN {ddl({name: kind})}")
+        self.layout, self._payload = {**self.layout, name: kind}, {**self._payload, name: kind}
 
     def maximum(self, column: str) -> int | None:
         """The highest value of an integer column, from the files' footers instead of their rows."""
@@ -122,13 +133,26 @@ class Table:
             files = self.spark.read.schema(ddl(self.layout)).parquet(literal_path)
             return files.selectExpr(f"max({column})").collect()[0][0]
 
+    def _specs(self) -> list[str]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}")
+        return [spec for (spec,) in listed.collect()]
+
+    def _has_moved_on(self) -> bool:
+        """The folder has other partitions than the catalog, as after another session's write."""
+        if not self._warehouse.holds(self.name):
+            return False
+        folders = {entry for entry in self._warehouse.entries(self.name) if "=" in entry}
+        return folders != {spec.partition("/")[0] for spec in self._specs()}
+
     def _create(self) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.qualified_name} ({ddl(self.layout)}) USING parquet
             OPTIONS (partitionOverwriteMode 'dynamic', maxRecordsPerFile '{ROWS_PER_FILE}')
-            {partitioning} LOCATION {sql_text(self._location)}"""
+            {partitioning}"""
         )
+        # A table that is created with a location would leave the files of dropped partitions.
+        self.spark.sql(f"ALTER TABLE {self.qualified_name} SET LOCATION {sql_text(self._location)}")
 
     def _check_definition(self) -> None:
         """Refuse another table of this name, above all one that an overwrite would empty."""
@@ -140,3 +164,5 @@ class Table:
             raise ValueError(f"{self.qualified_name} exists in another folder")
         if found.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
             raise ValueError(f"{self.qualified_name} lacks partitionOverwriteMode=dynamic")
+        if found.get("type") != "MANAGED":
+            raise ValueError(f"{self.qualified_name} is external: drop it, which keeps its files")

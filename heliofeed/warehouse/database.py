@@ -6,16 +6,16 @@ application's class path.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, fields
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from heliofeed.operators.constraints import STORED_CONSTRAINTS
-from heliofeed.schemas import STORED, TEXT_LIMIT, casts, without
+from heliofeed.operators.constraints import STORED_CONSTRAINTS, Constraints, enforce
+from heliofeed.schemas import STORED, TEXT_LIMIT, Layout, casts, without
 from heliofeed.warehouse.batches import Staged
 
 SETTING_PREFIX = "spark.heliofeed.jdbc."
@@ -25,9 +25,12 @@ _LOADED = without(STORED, "id")
 # Databases count the width in bytes, UTF-16 units or characters; this one fits the limit in all.
 _SQL_TYPES = {
     "string": f"VARCHAR({4 * TEXT_LIMIT})",
+    "bigint": "BIGINT",
     "boolean": "BOOLEAN",
     "double": "DOUBLE PRECISION",
 }
+# Some databases ignore trailing spaces when they compare texts; a closing mark makes them count.
+_EXACT_DATE = "\"process_date\" || '.'"
 
 
 @dataclass(frozen=True)
@@ -38,9 +41,10 @@ class Database:
     table: str = "ejections"
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    identity: str = "BIGINT GENERATED ALWAYS AS IDENTITY"
+    identity: str = "BIGINT GENERATED BY DEFAULT AS IDENTITY"
     connections: int = 8
     batch_size: int = 10_000
+    rows_per_transaction: int = 1_000_000
 
     @classmethod
     def from_session(cls, spark: SparkSession, default_url: str | None = None) -> "Database":
@@ -62,16 +66,19 @@ class Database:
 
 
 class DatabaseTable:
-    """The table of batches, with ids assigned by the database. Opening it creates it if absent."""
+    """The table of batches, indexed by date, with ids assigned by the database.
+
+    Opening it creates it if it is absent.
+    """
 
     def __init__(self, spark: SparkSession, database: Database) -> None:
         self.spark = spark
         self.name = database.table
         self._database = database
-        if not self._exists():
-            with self._transaction() as connection:
-                key = f'"id" {database.identity} PRIMARY KEY'
-                _execute(connection, f"CREATE TABLE {self.name} ({key}, {_column_definitions()})")
+        with self._transaction() as connection:
+            if not self._exists(connection):
+                columns = f'"id" {database.identity} PRIMARY KEY, {_definitions(_LOADED)}'
+                _create(connection, self.name, columns, "process_date")
 
     def read(self) -> DataFrame:
         """All rows, read over several connections by ranges of ``id``."""
@@ -84,10 +91,15 @@ class DatabaseTable:
         )
         return reader.load().selectExpr(*casts(STORED))
 
+    def read_batches(self, dates: Sequence[str]) -> DataFrame:
+        """The rows of the batches with exactly these labels, which the database finds by index."""
+        is_exact = F.concat("process_date", F.lit(".")).isin([f"{label}." for label in dates])
+        return self.read().where(F.col("process_date").isin(*dates) & is_exact)
+
     def dates(self) -> list[str]:
         """The labels of the batches that have rows."""
-        labels = self._answer(f'SELECT DISTINCT "process_date" FROM {self.name}')
-        return sorted(label for label in labels if label is not None)
+        labels = self._answer(f'SELECT DISTINCT {_EXACT_DATE} AS "label" FROM {self.name}')
+        return sorted(label[:-1] for label in labels if label is not None)
 
     def highest_id(self) -> int:
         """The highest id in the table, or 0 if it is empty."""
@@ -96,7 +108,18 @@ class DatabaseTable:
     def stage(self, batches: DataFrame) -> Staged:
         """Compute the batches and check them against the table's constraints."""
         rows = batches.selectExpr(*casts(_LOADED))
-        return Staged.of(rows, ["datetime_event"], STORED_CONSTRAINTS)
+        staged = Staged.of(rows, ["datetime_event"], STORED_CONSTRAINTS)
+        return staged.numbered("row_number", after=0)
+
+    def restore(self, rows: DataFrame) -> None:
+        """Take in exported rows with their ids, in place of the batches with their dates."""
+        rows = rows.selectExpr(*casts(STORED))
+        enforce(rows, Constraints(primary_key=("id",)))
+        staged = Staged.of(rows, ["id"], STORED_CONSTRAINTS).numbered("row_number", after=0)
+        self._load(staged, cleared=set(staged.batch_sizes), layout=STORED)
+        restart = f'ALTER COLUMN "id" RESTART WITH {self.highest_id() + 1}'
+        with self._transaction() as connection:
+            _execute(connection, f"ALTER TABLE {self.name} {restart}")
 
     def publish(self, staged: Staged, dates: Iterable[str] = ()) -> None:
         """Delete the rows of the staged batches and of ``dates``, and insert the staged rows."""
@@ -107,43 +130,55 @@ class DatabaseTable:
         self._load(self.stage(batches), cleared=set())
 
     def delete(self, dates: Iterable[str]) -> None:
-        """Remove the batches with exactly these labels."""
+        """Remove the batches with exactly these labels, each as a whole."""
         with self._transaction() as connection:
-            self._delete(connection, dates)
+            for condition, values in _date_conditions(dates):
+                _execute(connection, f"DELETE FROM {self.name} WHERE {condition}", *values)
 
-    def _load(self, staged: Staged, cleared: set[str]) -> None:
-        """Fill a transfer table in parallel, then swap its rows in with one transaction.
+    def _load(self, staged: Staged, cleared: set[str], layout: Layout = _LOADED) -> None:
+        """Fill a transfer table in parallel, then swap its rows in, a group of whole dates at a time.
 
         Spark commits each task on its own, and again if the task is repeated, so writing to the
-        table directly could leave half a batch or a doubled one.
+        table directly could leave half a batch or a doubled one. Row numbers tell such repeats from
+        rows that are merely equal. A null text travels as a flag, since not every JDBC driver takes
+        the nulls that Spark binds.
         """
         transfer = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        columns = ", ".join(f'"{name}"' for name in _LOADED)
+        optional = [
+            name
+            for name, kind in layout.items()
+            if kind == "string" and name not in STORED_CONSTRAINTS.not_null
+        ]
+        flagged = staged.rows.withColumns({f"has_{n}": F.isnotnull(n) for n in optional})
+        sent = flagged.fillna("", optional)
+        values = ", ".join(
+            f'CASE WHEN "has_{name}" THEN "{name}" END AS "{name}"'
+            if name in optional
+            else f'"{name}"'
+            for name in layout
+        )
+        columns = ", ".join(f'"{name}"' for name in layout)
         with self._transaction() as connection:
-            _execute(connection, f"CREATE TABLE {transfer} ({_column_definitions()})")
+            _create(connection, transfer, _definitions(dict(sent.dtypes)), "process_date")
         try:
-            staged.rows.write.format("jdbc").options(
+            sent.write.format("jdbc").options(
                 **self._options(transfer),
                 numPartitions=self._database.connections,
                 batchsize=self._database.batch_size,
             ).save(mode="append")
-            with self._transaction() as connection:
-                self._delete(connection, cleared)
-                each_once = f"SELECT DISTINCT {columns} FROM {transfer}"
-                _execute(connection, f"INSERT INTO {self.name} ({columns}) {each_once}")
+            sizes = {**dict.fromkeys(cleared, 0), **staged.batch_sizes}
+            for dates in date_groups(sizes, self._database.rows_per_transaction):
+                with self._transaction() as connection:
+                    for condition, labels in _date_conditions(cleared.intersection(dates)):
+                        _execute(connection, f"DELETE FROM {self.name} WHERE {condition}", *labels)
+                    for condition, labels in _date_conditions(dates, '"has_process_date"'):
+                        once = f'SELECT DISTINCT "row_number", {values} FROM {transfer}'
+                        rows = f"SELECT {columns} FROM ({once} WHERE {condition}) once"
+                        _execute(connection, f"INSERT INTO {self.name} ({columns}) {rows}", *labels)
         finally:
             with self._transaction() as connection:
                 _execute(connection, f"DROP TABLE {transfer}")
 
-    def _delete(self, connection: JavaObject, dates: Iterable[str]) -> None:
-        dates = sorted(dates)
-        for start in range(0, len(dates), _DATES_PER_STATEMENT):
-            chunk = dates[start : start + _DATES_PER_STATEMENT]
-            marks = ", ".join("?" * len(chunk))
-            _execute(
-                connection, f'DELETE FROM {self.name} WHERE "process_date" IN ({marks})', *chunk
-            )
-
     def _id(self, aggregate: str) -> int:
         return self._answer(f'SELECT {aggregate}("id") AS "id" FROM {self.name}')[0] or 0
 
@@ -151,13 +186,21 @@ class DatabaseTable:
         """The values of a one-column query that the database works out by itself."""
         return [value for (value,) in self._reader(f"({query}) answer").load().collect()]
 
-    def _exists(self) -> bool:
+    def _exists(self, connection: JavaObject) -> bool:
+        """Ask the database's metadata, so that a refused login is not taken for a missing table."""
+        about = connection.getMetaData()
+        name = self.name
+        if about.storesUpperCaseIdentifiers() or about.storesLowerCaseIdentifiers():
+            name = name.upper() if about.storesUpperCaseIdentifiers() else name.lower()
+        schema, _, table = name.rpartition(".")
+        found = about.getTables(None, schema or connection.getSchema(), table, None)
         try:
-            with self._transaction() as connection:
-                _execute(connection, f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-        except Py4JJavaError:
+            while found.next():
+                if found.getString("TABLE_NAME") == table:
+                    return True
             return False
-        return True
+        finally:
+            found.close()
 
     def _options(self, table: str) -> dict[str, str]:
         return {"url": self._database.url, "dbtable": table, **self._database.credentials}
@@ -183,14 +226,47 @@ class DatabaseTable:
             connection.close()
 
 
-def _column_definitions() -> str:
+def date_groups(sizes: Mapping[str | None, int], limit: int) -> list[list[str | None]]:
+    """The dates in order, in groups of at most ``limit`` rows or of one larger batch."""
+    groups, held = [], 0
+    for label in sorted(sizes, key=lambda label: (label is None, label)):
+        if not groups or held + sizes[label] > limit:
+            groups.append([])
+            held = 0
+        groups[-1].append(label)
+        held += sizes[label]
+    return groups
+
+
+def _date_conditions(
+    dates: Iterable[str | None], has_date: str = '"process_date" IS NOT NULL'
+) -> Iterator[tuple[str, list[str]]]:
+    """SQL conditions, with their parameters, that together select exactly these labels."""
+    dates = set(dates)
+    if None in dates:
+        yield f"NOT ({has_date})", []
+    labels = sorted(dates - {None})
+    for start in range(0, len(labels), _DATES_PER_STATEMENT):
+        chunk = labels[start : start + _DATES_PER_STATEMENT]
+        marks = ", ".join("?" * len(chunk))
+        condition = f'{has_date} AND "process_date" IN ({marks}) AND {_EXACT_DATE} IN ({marks})'
+        yield condition, [*chunk, *(f"{label}." for label in chunk)]
+
+
+def _definitions(layout: Layout) -> str:
     required = STORED_CONSTRAINTS.not_null
     return ", ".join(
         f'"{name}" {_SQL_TYPES[kind]}' + (" NOT NULL" if name in required else "")
-        for name, kind in _LOADED.items()
+        for name, kind in layout.items()
     )
 
 
+def _create(connection: JavaObject, table: str, columns: str, indexed: str) -> None:
+    _execute(connection, f"CREATE TABLE {table} ({columns})")
+    index = f"{table.rpartition('.')[2]}_by_{indexed}"
+    _execute(connection, f'CREATE INDEX {index} ON {table} ("{indexed}")')
+
+
 def _execute(connection: JavaObject, sql: str, *parameters: str) -> None:
     statement = connection.prepareStatement(sql)
     try:

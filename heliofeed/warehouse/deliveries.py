@@ -16,10 +16,19 @@ COMPACT_AFTER = 32
 
 
 class DeliveryLog:
-    """Rows that are only ever added."""
+    """Rows that are only ever added. Readers can skip files by the ``partitioned_by`` columns."""
 
-    def __init__(self, warehouse: Warehouse, name: str, layout: Layout) -> None:
-        self._table = Table(warehouse, name, {**layout, "delivery": "bigint"}, ["delivery"])
+    def __init__(
+        self, warehouse: Warehouse, name: str, layout: Layout, partitioned_by: Sequence[str] = ()
+    ) -> None:
+        partitions = ["delivery", *partitioned_by]
+        self._table = Table(warehouse, name, {**layout, "delivery": "bigint"}, partitions)
+
+    def append(self, rows: DataFrame) -> int:
+        """Record the rows as the next delivery, and return its number."""
+        delivery = max((int(labels[0]) + 1 for labels in self._table.partitions()), default=0)
+        self.write(rows, delivery)
+        return delivery
 
     def write(self, rows: DataFrame, delivery: int) -> None:
         """Record the rows of one delivery."""
@@ -37,6 +46,9 @@ class KeyedTable:
     delivery that has it. After ``compact_after`` deliveries the whole content is written once more
     as a snapshot, and readers start from there. Earlier partitions stay as history.
 
+    A row that fails the condition ``visible`` replaces its key's rows like any other, but is not
+    shown, which deletes the key.
+
     In the catalog, ``<name>`` is a view of the current rows over the table ``<name>_deliveries``.
     """
 
@@ -47,12 +59,14 @@ class KeyedTable:
         layout: Layout,
         key: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        visible: str = "true",
     ) -> None:
         labels = {"delivery": "bigint", "snapshot": "boolean"}
         self._table = Table(warehouse, f"{name}_deliveries", {**layout, **labels}, list(labels))
         self._columns = ", ".join(layout)
         self._key = ", ".join(key)
         self._compact_after = compact_after
+        self._visible = visible
         stored = self._table.qualified_name
         live = f"delivery >= (SELECT coalesce(max(delivery), 0) FROM {stored} WHERE snapshot)"
         view = warehouse.qualified(name)
@@ -79,12 +93,13 @@ class KeyedTable:
         )
 
     def _all_rows(self, partitions: str) -> str:
-        return f"SELECT {self._columns} FROM {self._table.qualified_name} WHERE {partitions}"
+        shown = f"({partitions}) AND {self._visible}"
+        return f"SELECT {self._columns} FROM {self._table.qualified_name} WHERE {shown}"
 
     def _newest_rows(self, partitions: str) -> str:
         age = f"rank() OVER (PARTITION BY {self._key} ORDER BY delivery DESC, snapshot DESC)"
         aged = f"SELECT *, {age} AS age FROM {self._table.qualified_name} WHERE {partitions}"
-        return f"SELECT {self._columns} FROM ({aged}) WHERE age = 1"
+        return f"SELECT {self._columns} FROM ({aged}) WHERE age = 1 AND {self._visible}"
 
     def _write(self, rows: DataFrame, delivery: int, snapshot: bool) -> None:
         labels = {"delivery": F.lit(delivery), "snapshot": F.lit(snapshot)}

@@ -13,7 +13,7 @@ from heliofeed.operators.constraints import ConstraintError
 from heliofeed.schemas import STORED, ddl
 from heliofeed.warehouse.batches import BatchTable
 from heliofeed.warehouse.catalog import Warehouse
-from heliofeed.warehouse.database import SETTING_PREFIX, Database, DatabaseTable
+from heliofeed.warehouse.database import SETTING_PREFIX, Database, DatabaseTable, date_groups
 from heliofeed.warehouse.deliveries import DeliveryLog, KeyedTable
 from tests import rows
 from tests.awkward import BAD_DATES
@@ -91,6 +91,21 @@ def test_a_new_session_carries_on_from_the_folder(spark, warehouse, filled):
     assert BatchTable(warehouse).dates() == [A, B, C]
 
 
+def test_clearing_many_dates_runs_no_job_and_frees_no_id(spark, warehouse, table):
+    labels = [f"2024-01-{day:02}" for day in range(1, 21)]
+    table.append(batch(spark, *labels))
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "clearing")
+    table.delete(labels[1:])
+    assert table.highest_id() == 20
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(group) == []
+
+    again = BatchTable(reopened(warehouse))
+    again.append(batch(spark, C))
+    assert rows.values(again.read(), "id") == [1, 21]
+
+
 def test_any_label_can_be_stored_and_deleted_alone(spark, table):
     table.restore(
         rows.stored(spark, *(rows.stored_row(n, d) for n, d in enumerate([*BAD_DATES, None])))
@@ -142,7 +157,7 @@ def test_repeated_tasks_neither_lose_nor_double_a_row_or_an_id(
 def test_a_foreign_table_of_the_same_name_is_refused(spark, warehouse, tmp_path):
     spark.sql(
         f"""CREATE TABLE {warehouse.qualified("ejections")} ({ddl(STORED)}) USING parquet
-        PARTITIONED BY (process_date)"""
+        PARTITIONED BY (process_date) LOCATION '{warehouse.path("ejections")}'"""
     )
     with pytest.raises(ValueError, match="partitionOverwriteMode"):
         BatchTable(warehouse)
@@ -202,6 +217,39 @@ def test_tasks_that_commit_twice_load_their_rows_once(spark, database_table, tmp
     assert rows.values(database_table.read(), "process_date") == [A, B, C]
 
 
+def test_equal_rows_survive_an_append_to_the_database(spark, database_table):
+    database_table.append(batch(spark, A).union(batch(spark, A)))
+    assert rows.values(database_table.read(), "id") == [1, 2]
+
+
+def test_the_database_table_is_indexed_by_date_and_found_again(spark):
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", table="a_b")
+    DatabaseTable(spark, replace(database, table="axb"))
+    DatabaseTable(spark, database).append(batch(spark, A))
+    assert DatabaseTable(spark, database).dates() == [A]
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    indexes, columns = connection.getMetaData().getIndexInfo(None, None, "A_B", False, True), set()
+    while indexes.next():
+        columns.add(indexes.getString("COLUMN_NAME"))
+    connection.rollback()
+    connection.close()
+    assert columns == {"id", "process_date"}
+
+
+def test_an_unreachable_database_is_not_taken_for_a_missing_table(spark):
+    with pytest.raises(Py4JJavaError, match="not found"):
+        DatabaseTable(spark, Database("jdbc:derby:memory:absent"))
+
+
+def test_a_backfill_is_swapped_in_by_groups_of_whole_dates(spark):
+    assert date_groups({None: 1, C: 1, B: 5, A: 2}, 2) == [[A], [B], [C, None]]
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    table = DatabaseTable(spark, Database(url, rows_per_transaction=2))
+    table.append(batch(spark, A, B, C))
+    table.publish(table.stage(batch(spark, A, A, A, C, None)), [B])
+    assert rows.values(table.read(), "process_date") == [A, A, A, C, None]
+
+
 def test_a_failed_database_load_keeps_the_earlier_batch(spark, database_table):
     database_table.append(batch(spark, A))
     with pytest.raises(Py4JJavaError):
