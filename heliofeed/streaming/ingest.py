@@ -3,11 +3,17 @@
 The pages of a run may come in any order and over many micro-batches, and a late page can fail a
 run that had looked sound, which brings back the batch of the run before. So each micro-batch keeps
 its digest in the table ``<target>_digests``, and the dates that it touches are decided afresh.
+
+Digests are partitioned by the month of their run's date, and statuses are looked up by date, so the
+cost of a micro-batch follows what it delivers and not the length of the history.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliofeed.operators.batching import resolve_runs
 from heliofeed.operators.grouping import join_lookup
 from heliofeed.operators.runs import DIGEST, digest_responses, merge_digests, run_outcomes
 from heliofeed.plans.response_loads import publish_runs
@@ -16,7 +22,10 @@ from heliofeed.streaming.runner import drain
 from heliofeed.warehouse.batches import Target
 from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.deliveries import DeliveryLog
-from heliofeed.warehouse.journal import Journal
+from heliofeed.warehouse.journal import LOAD_FAILED, Journal
+
+# The month of pages whose request was not known when they came, or names no date.
+UNDATED = "undated"
 
 
 def ingest(
@@ -25,49 +34,66 @@ def ingest(
     """Drain the responses, leaving each date with the batch of its latest successful run.
 
     At the end the requests without a status are judged too: those whose pages came before the
-    request was known, and those without a page, which count as failed until one comes.
+    request was known, and those without a page, which count as failed until one comes. A write
+    that fails is recorded as a failure of its runs and is made again at the next start.
     """
-    log = DeliveryLog(warehouse, f"{target.name}_digests", DIGEST)
+    log = DeliveryLog(warehouse, f"{target.name}_digests", {**DIGEST, "month": "string"}, ["month"])
+    months = resolve_runs(requests).selectExpr("run_id", "left(process_date, 7) AS month")
 
     def deliver(responses: DataFrame, delivery: int) -> None:
-        log.write(digest_responses(responses), delivery)
+        digest = join_lookup(digest_responses(responses), months, "run_id", "time21_5", "left")
+        log.write(digest.fillna({"month": UNDATED}), delivery)
         arrived = log.read().where(f"delivery = {delivery}").select("run_id").distinct()
-        _settle(requests.join(arrived, "run_id", "left_semi"), log.read(), target, journal)
+        _settle(requests.join(arrived, "run_id", "left_semi"), log, target, journal)
 
     drain(stream, warehouse, f"{target.name}_ingest", deliver)
-    unjudged = requests.join(journal.statuses.read(), "run_id", "left_anti")
-    _settle(unjudged, log.read(), target, journal)
+    judged = journal.statuses.read().where(f"NOT cause <=> '{LOAD_FAILED}'")
+    _settle(requests.join(judged, "run_id", "left_anti"), log, target, journal)
+
 
+def history_of(
+    dates: Sequence[str], log: DeliveryLog, journal: Journal
+) -> tuple[DataFrame, DataFrame]:
+    """The digests that can hold pages for the dates, and the statuses of those dates' runs."""
+    digests = log.read().where(F.col("month").isin(UNDATED, *{day[:7] for day in dates}))
+    return digests, journal.statuses.read().where(F.col("process_date").isin(*dates))
 
-def _settle(runs: DataFrame, log: DataFrame, target: Target, journal: Journal) -> None:
+
+def _settle(runs: DataFrame, log: DeliveryLog, target: Target, journal: Journal) -> None:
     """Judge runs by all their pages so far, and reload the dates for which that changes anything.
 
     Statuses are recorded last, so a repeat after a stop finds the same changes still to be made.
     """
     runs = pin(runs)
-    count, lowest, highest = runs.selectExpr("count(*)", "min(run_id)", "max(run_id)").collect()[0]
-    if count == 0:
+    runs_per_date = dict(resolve_runs(runs).groupBy("process_date").count().collect())
+    if not runs_per_date:
         return
-    # The range lets the scan skip the files of runs that have long been settled.
-    recent = log.where(f"run_id BETWEEN {lowest} AND {highest}")
-    pages = join_lookup(recent, runs.select("run_id"), "run_id", "time21_5", lookup_rows=count)
-    outcomes = pin(run_outcomes(runs, merge_digests(pages), journal.rules))
-
-    before = journal.statuses.read().selectExpr(
-        "run_id", "process_date", "cause IS NULL AS was_sound"
+    digests, statuses = history_of([day for day in runs_per_date if day], log, journal)
+    count = sum(runs_per_date.values())
+    pages = join_lookup(digests, runs.select("run_id"), "run_id", "time21_5", lookup_rows=count)
+    before = statuses.where("run_id IS NOT NULL").selectExpr(
+        "run_id",
+        "process_date",
+        "cause IS NULL AS was_sound",
+        f"cause <=> '{LOAD_FAILED}' AS was_cut_short",
+    )
+    now = run_outcomes(runs, merge_digests(pages), journal.rules)
+    compared = pin(
+        now.withColumn("is_sound", F.isnull("cause")).join(
+            before, ["run_id", "process_date"], "full"
+        )
     )
-    now = outcomes.selectExpr("run_id", "process_date", "cause IS NULL AS is_sound")
     deciding = (
-        before.join(now, ["run_id", "process_date"], "full")
-        .where("run_id IS NOT NULL AND process_date IS NOT NULL")
+        compared.where("process_date IS NOT NULL")
         .groupBy("process_date")
         .agg(
             F.expr("max(IF(coalesce(is_sound, was_sound), run_id, NULL)) AS run_id"),
             F.expr("max(IF(was_sound, run_id, NULL)) AS run_before"),
             F.expr("max(IF(is_sound, run_id, NULL)) AS run_with_news"),
+            F.expr("bool_or(was_cut_short) AS is_unfinished"),
         )
-        .where("run_id = run_with_news OR NOT run_id <=> run_before")
+        .where("run_id = run_with_news OR NOT run_id <=> run_before OR is_unfinished")
     )
-    journal.alert(outcomes)
-    publish_runs(merge_digests(log), deciding, target)
-    journal.record(outcomes)
+    outcomes = compared.where("is_sound IS NOT NULL")
+    with journal.loading(outcomes, at_stake="is_sound OR was_sound OR was_cut_short"):
+        publish_runs(merge_digests(digests), deciding, target)

@@ -6,24 +6,18 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heliofeed.operators.alerts import BREACHES, as_messages, raise_alerts, with_status_notice
+from heliofeed.operators.alerts import BREACHES, alert_notices, as_messages, with_status_notice
 from heliofeed.schemas import Layout
 from heliofeed.session import local_table
 from heliofeed.settings import Monitoring
 from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.deliveries import KeyedTable
+from heliofeed.warehouse.outbox import RUN, Outbox
 
-# A run is known by its run_id, or by its date alone if it was not started from a request.
-_RUN: Layout = {"run_id": "bigint", "process_date": "string"}
-OUTCOME: Layout = {**_RUN, "cause": "string", "rows_loaded": "bigint", "breaches": BREACHES}
-_STATUS: Layout = {**_RUN, "status": "string", "cause": "string", "rows_loaded": "bigint"}
-_MESSAGE: Layout = {
-    **_RUN,
-    "sender": "string",
-    "recipient": "string",
-    "subject": "string",
-    "message": "string",
-}
+LOAD_FAILED = "load_failed"
+
+OUTCOME: Layout = {**RUN, "cause": "string", "rows_loaded": "bigint", "breaches": BREACHES}
+_STATUS: Layout = {**RUN, "status": "string", "cause": "string", "rows_loaded": "bigint"}
 
 
 class Journal:
@@ -37,18 +31,13 @@ class Journal:
         self.spark = warehouse.spark
         self.rules = monitoring.rules
         self._monitoring = monitoring
-        self.statuses = KeyedTable(warehouse, f"{target}_status", _STATUS, key=_RUN)
-        self.outbox = KeyedTable(warehouse, f"{target}_outbox", _MESSAGE, key=_RUN)
-
-    def alert(self, outcomes: DataFrame) -> None:
-        """Put the runs' alerts into the outbox, ahead of their load."""
-        self._send(self._alerts(outcomes))
+        self.statuses = KeyedTable(warehouse, f"{target}_status", _STATUS, key=RUN)
+        self.outbox = Outbox(warehouse, f"{target}_outbox")
 
     def record(self, outcomes: DataFrame) -> None:
         """Put the runs' alerts and status notices into the outbox, then record the statuses."""
-        statuses = with_status_notice(outcomes)
-        self._send(self._alerts(outcomes).union(statuses.select(*_RUN, "subject", "body")))
-        self.statuses.upsert(statuses)
+        self._send(self._alerts(outcomes).union(_status_notices(outcomes)))
+        self.statuses.upsert(with_status_notice(outcomes))
 
     @contextmanager
     def attempting(self, stage: str, runs: Sequence[tuple]) -> Iterator[None]:
@@ -61,20 +50,36 @@ class Journal:
             raise
 
     @contextmanager
-    def loading(self, outcomes: DataFrame) -> Iterator[None]:
-        """Alert before the block and record after it. If it raises, no run has succeeded."""
-        self.alert(outcomes)
+    def loading(self, outcomes: DataFrame, at_stake: str = "cause IS NULL") -> Iterator[None]:
+        """Alert before the block and conclude after it. If it raises, no run has succeeded.
+
+        The runs that meet the condition ``at_stake`` then have the failed load as their cause.
+        """
+        self._send(self._alerts(outcomes))
         try:
             yield
         except Exception:
-            failed = {"cause": F.expr("coalesce(cause, 'load_failed')"), "rows_loaded": F.lit(0)}
-            self.record(outcomes.withColumns(failed))
+            cause = F.expr(f"IF({at_stake}, '{LOAD_FAILED}', cause)")
+            self.conclude(outcomes.withColumns({"cause": cause, "rows_loaded": F.lit(0)}))
             raise
-        self.record(outcomes)
+        self.conclude(outcomes)
+
+    def conclude(self, outcomes: DataFrame) -> None:
+        """Put the runs' status notices beside their alerts, then record the statuses."""
+        self._send(_status_notices(outcomes))
+        self.statuses.upsert(with_status_notice(outcomes))
 
     def _alerts(self, outcomes: DataFrame) -> DataFrame:
-        return raise_alerts(outcomes, list(_RUN), self.rules).select(*_RUN, "subject", "body")
+        """A run without alerts gives a row without a notice, which withdraws its earlier ones."""
+        broken = "explode_outer(map_filter(breaches, (rule, n) -> n > 0)) AS (rule, n)"
+        alerts = alert_notices(outcomes.selectExpr(*RUN, broken), self.rules)
+        return alerts.selectExpr(*RUN, "rule AS notice", "subject", "body", "true AS is_alert")
 
     def _send(self, notices: DataFrame) -> None:
-        messages = as_messages(notices, self._monitoring.sender, self._monitoring.recipient)
-        self.outbox.upsert(messages)
+        self.outbox.put(as_messages(notices, self._monitoring.sender, self._monitoring.recipient))
+
+
+def _status_notices(outcomes: DataFrame) -> DataFrame:
+    return with_status_notice(outcomes).selectExpr(
+        *RUN, "lower(status) AS notice", "subject", "body", "false AS is_alert"
+    )

@@ -94,7 +94,7 @@ def test_a_failed_write_is_reported_and_its_alerts_stand(week, table, journal, m
 
 def test_a_restart_after_the_write_leaves_the_batch_once(week, table, journal, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(journal, "record", stop)
+        patch.setattr(journal, "conclude", stop)
         archive_loads.weekly_load(week, table, journal, RUN_DATE)
     archive_loads.weekly_load(week, table, journal, RUN_DATE)
     assert table.read().count() == 2

@@ -5,14 +5,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from heliofeed.operators.runs import DIGEST
 from heliofeed.queries import expected_sql
 from heliofeed.queries.standard import MONITORING
 from heliofeed.sources.tables import stream_table
 from heliofeed.streaming import analyses, responses
-from heliofeed.streaming.ingest import ingest
+from heliofeed.streaming.ingest import history_of, ingest
 from heliofeed.streaming.runner import first_arrivals
 from heliofeed.warehouse.batches import BatchTable
 from heliofeed.warehouse.catalog import Table
+from heliofeed.warehouse.deliveries import DeliveryLog
 from heliofeed.warehouse.journal import Journal
 from tests import awkward, rows
 from tests.compare import assert_same_table, run_sql
@@ -164,6 +166,41 @@ def test_a_late_bad_page_brings_back_the_run_before(
     assert rows.values(journal.statuses.read(), "cause") == ["bad_body", "bad_record", "bad_status"]
 
 
+def test_a_late_page_reads_only_its_own_dates_history(spark, stream, inbox, warehouse, table, journal):
+    requests = rows.requests(spark, rows.request(1), rows.request(2, "2024-03-10"))
+    rows.add_file(inbox, "feed_responses", [rows.response(n, n, [rows.RECORD]) for n in (1, 2)])
+    ingest(stream("feed_responses"), requests, warehouse, table, journal)
+    log = DeliveryLog(warehouse, "ejections_digests", {**DIGEST, "month": "string"}, ["month"])
+    digests, statuses = history_of(["2024-01-14"], log, journal)
+    assert rows.values(digests, "run_id") == rows.values(statuses, "run_id") == [1]
+
+    # Reading the other month's digest would now fail.
+    (other_month,) = (file for file in written(warehouse) if "month=2024-03" in str(file))
+    other_month.write_bytes(b"damaged on purpose")
+    rows.add_file(inbox, "feed_responses", [rows.response(3, 1, [rows.record(speed=900.0)])])
+    ingest(stream("feed_responses"), requests, warehouse, table, journal)
+    assert rows.values(table.read(), "speed") == [600.0, 900.0]
+
+
+def test_a_failed_write_is_reported_and_made_again(
+    spark, stream, inbox, warehouse, table, journal, monkeypatch
+):
+    def deliver_twice(page: dict) -> None:
+        rows.add_file(inbox, "feed_responses", [page])
+        requests = rows.requests(spark, rows.request(1))
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(table, "publish", None)
+            ingest(stream("feed_responses"), requests, warehouse, table, journal)
+        assert rows.values(journal.statuses.read(), "cause") == ["load_failed"]
+        assert rows.values(journal.outbox.read(), "notice") == ["error"]
+        ingest(stream("feed_responses"), requests, warehouse, table, journal)
+
+    deliver_twice(rows.response(1, 1, [rows.RECORD]))
+    assert table.read().count() == 1 and rows.values(journal.outbox.read(), "notice") == ["ok"]
+    deliver_twice(rows.response(2, 1, None))
+    assert table.read().isEmpty() and rows.values(journal.statuses.read(), "cause") == ["bad_body"]
+
+
 def test_pages_wait_for_their_request(spark, stream, inbox, warehouse, table, journal):
     rows.add_file(inbox, "feed_responses", [rows.response(1, 1, [rows.RECORD])])
     ingest(stream("feed_responses"), rows.requests(spark), warehouse, table, journal)
