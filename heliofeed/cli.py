@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliofeed.functions.times import parse_date, sundays, today
 from heliofeed.operators.batching import EVENT_TIME
-from heliofeed.plans import archive_loads, maintenance, response_loads
+from heliofeed.plans import archive_loads, maintenance, response_loads, retention
 from heliofeed.queries import all_queries, streams
 from heliofeed.reports import batches
 from heliofeed.session import build_session
@@ -22,6 +22,8 @@ from heliofeed.warehouse.batches import BatchTable, Target
 from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.database import Database, DatabaseTable
 from heliofeed.warehouse.journal import Journal
+from heliofeed.warehouse.outbox import Outbox
+from heliofeed.warehouse.undo import UndoableTable
 
 API_KEY_VARIABLE = "HELIOFEED_API_KEY"
 
@@ -117,6 +119,30 @@ class Commands:
         """Remove one date's batch."""
         self._target().delete([self.args.date.isoformat()])
 
+    def roll_back(self) -> None:
+        """Undo a date's latest load, if it was made with --undoable."""
+        UndoableTable(self.warehouse).roll_back(self.args.date.isoformat())
+
+    def retire(self) -> None:
+        """Move the database's batches from before a date to the warehouse's archive table."""
+        table = DatabaseTable(self.spark, Database.from_session(self.spark))
+        archive = BatchTable(self.warehouse, "ejections_archive")
+        print(f"moved {len(retention.retire_batches(table, archive, self.args.before))} batch(es)")
+
+    def add_column(self) -> None:
+        """Add a text column to the table and fill it from the landed responses."""
+        landed = landing.read_landed(self.spark, self.args.landing)
+        table = BatchTable(self.warehouse)
+        maintenance.backfill_column(landed, table, self.args.key, self.args.column)
+
+    def offer(self) -> None:
+        """Write the messages that are not yet acknowledged to a new folder, for a mailer."""
+        self._outbox().offer().write.parquet(self.args.output)
+
+    def acknowledge(self) -> None:
+        """Record that the messages in a folder have been sent, so that none is offered again."""
+        self._outbox().acknowledge(self.spark.read.parquet(self.args.sent))
+
     def repair(self) -> None:
         """Write a repaired copy of the table, and set aside the rows that cannot be repaired."""
         maintenance.repair(self._target().read(), self.warehouse)
@@ -176,7 +202,10 @@ class Commands:
     def _target(self) -> Target:
         if self.args.jdbc:
             return DatabaseTable(self.spark, Database.from_session(self.spark))
-        return BatchTable(self.warehouse)
+        return UndoableTable(self.warehouse) if self.args.undoable else BatchTable(self.warehouse)
+
+    def _outbox(self) -> Outbox:
+        return Outbox(self.warehouse, "ejections_outbox")
 
     def _destination(self) -> tuple[Target, Journal]:
         return self._target(), Journal(self.warehouse, self._monitoring())
@@ -189,7 +218,10 @@ def build_parser() -> argparse.ArgumentParser:
         warehouse=dict(required=True, help="folder of the warehouse's tables"),
         database=dict(help="name of the warehouse in the catalog"),
     )
-    jdbc = _options(jdbc=dict(action="store_true", help="use the spark.heliofeed.jdbc.* database"))
+    jdbc = _options(
+        jdbc=dict(action="store_true", help="use the spark.heliofeed.jdbc.* database"),
+        undoable=dict(action="store_true", help="keep replaced batches of files for roll-back"),
+    )
     monitoring = _options(
         max_speed=dict(required=True, help="alert on speeds above this, in km/s"),
         max_half_angle=dict(required=True, help="alert on half-angles above this, in degrees"),
@@ -251,6 +283,19 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(Commands.summary, warehouse, jdbc)
     add(Commands.delete, warehouse, jdbc).add_argument("--date", type=parse_date, required=True)
+    add(Commands.roll_back, warehouse).add_argument("--date", type=parse_date, required=True)
+    add(Commands.retire, warehouse).add_argument("--before", type=parse_date, required=True)
+    new_field = _options(
+        key=dict(required=True, help="the field's key in the feed's records"),
+        column=dict(required=True, help="the name of its column"),
+    )
+    add(Commands.add_column, folder, warehouse, new_field)
+    add(Commands.offer, warehouse).add_argument(
+        "--output", required=True, help="a Parquet folder that does not exist yet"
+    )
+    add(Commands.acknowledge, warehouse).add_argument(
+        "--sent", required=True, help="a Parquet folder of offered messages"
+    )
     add(Commands.repair, warehouse, jdbc)
     add(Commands.merge, data, warehouse, jdbc)
     add(Commands.history, data, warehouse)

@@ -6,6 +6,7 @@ taken apart element by element, so that one bad element does not cost its neighb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from heliofeed.functions import json_pages
 from heliofeed.functions.json_pages import MARK
@@ -91,6 +92,28 @@ def faults(decoded: DataFrame) -> DataFrame:
     )
 
 
+def text_values(responses: DataFrame, key: str) -> DataFrame:
+    """The valid records of answered pages that hold a JSON string under a key of their own.
+
+    Rows have ``response_id``, ``fetched_at``, ``position``, the feed fields and that ``value``.
+    """
+    page = json_pages.marked_page_sql("body")
+    pages = answered(responses).selectExpr("response_id", "fetched_at", f"{page} AS page")
+    pages = pages.selectExpr("* EXCEPT (page)", f"{json_pages.elements_sql('page')} AS texts")
+    elements = _type_elements(pages).selectExpr(
+        "response_id",
+        "fetched_at",
+        "posexplode(arrays_zip(typed, faults, texts)) AS (position, element)",
+    )
+    marked = F.from_json("element.texts", StructType().add(MARK + key, "string"))[MARK + key]
+    return (
+        elements.where("element.faults IS NULL")
+        .select("response_id", "fetched_at", "position", "element.typed.*", marked.alias("value"))
+        .where(F.col("value").startswith(MARK))
+        .withColumn("value", F.expr("substring(value, 2)"))
+    )
+
+
 def element_maps(responses: DataFrame) -> DataFrame:
     """One row per element that is an object, with its keys and values as the map ``entries``."""
     entries = "map<string, string>"

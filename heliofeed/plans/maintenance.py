@@ -9,12 +9,13 @@ from heliofeed.operators.alerts import configured_alerts, with_rule_problem
 from heliofeed.operators.batching import date_table
 from heliofeed.operators.constraints import Constraints
 from heliofeed.operators.curation import loadable, split_event_time, widen_measures
-from heliofeed.operators.decoding import answered, decode, faults
+from heliofeed.operators.decoding import answered, decode, faults, text_values
 from heliofeed.operators.ejections import EJECTION, current_ejections
-from heliofeed.operators.grouping import top_row_per_key
+from heliofeed.operators.grouping import join_lookup, top_row_per_key
 from heliofeed.operators.selection import most_accurate
 from heliofeed.operators.versions import version_history
 from heliofeed.schemas import MEASURES, STORED, Layout
+from heliofeed.session import pin
 from heliofeed.warehouse.batches import BatchTable
 from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.deliveries import KeyedTable
@@ -108,6 +109,33 @@ def rebuild_history(analyses: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.save("ejection_history", history)
 
 
+def backfill_column(responses: DataFrame, table: BatchTable, feed_key: str, column: str) -> None:
+    """Add a text column to the table, and fill it with what landed records hold under a key.
+
+    A row takes the value that came last for its ejection and time text, and keeps its own if none
+    came. Only batches in which a value changes are written, so a repeat finishes what is left.
+    """
+    table.add_text_column(column)
+    latest = F.expr("max(struct(fetched_at, response_id, position, value)).value AS offer")
+    offers = pin(
+        text_values(responses, feed_key)
+        .where(has_ejection())
+        .groupBy(F.expr(f"struct({EJECTION}, time21_5 AS datetime_event) AS event"))
+        .agg(latest)
+    )
+    rows = table.read().withColumn("event", F.struct(EJECTION, "datetime_event"))
+    filled = pin(join_lookup(rows, offers, "event", spread_by="id", how="left"))
+    is_news = F.isnotnull("offer") & ~F.col("offer").eqNullSafe(F.col(column))
+    changed = [day for (day,) in filled.where(is_news).select("process_date").distinct().collect()]
+    in_changed = F.coalesce(
+        F.col("process_date").isin([day for day in changed if day is not None]),
+        F.lit(None in changed),
+    )
+    if changed:
+        batches = filled.where(in_changed).withColumn(column, F.coalesce("offer", column))
+        table.restore(batches.drop("event", "offer"))
+
+
 def quarantine_rejects(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write ``schema_rejects``: each answered body or element that breaks the feed's schema.
 

@@ -1,9 +1,10 @@
 """The loads into the warehouse table."""
 
-import uuid
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliofeed.plans import activity_feed, archive_loads, response_loads
 from heliofeed.queries.standard import (
@@ -12,17 +13,20 @@ from heliofeed.queries.standard import (
     MONITORING,
     RUN_DATE,
     SUNDAYS,
+    new_database_table,
     new_warehouse,
     restored_table,
 )
 from heliofeed.reports import batches
+from heliofeed.session import pin
 from heliofeed.sources import landing, tables
 from heliofeed.streaming.ingest import ingest
 from heliofeed.warehouse.batches import BatchTable
-from heliofeed.warehouse.database import Database, DatabaseTable
 from heliofeed.warehouse.journal import Journal
+from heliofeed.warehouse.undo import UndoableTable
 
 MAX_VALUE = "150"
+LATER_RUN_DATE = date(2026, 6, 21)
 
 
 def weekly_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,24 @@ def batch_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.replacement_effect(tables.stored(spark, data_dir), table.read(), replaced)
 
 
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload a date, undo that, load a later date, and describe every batch after each step."""
+    warehouse = new_warehouse(spark)
+    table, journal = UndoableTable(warehouse), Journal(warehouse, MONITORING)
+    table.restore(tables.stored(spark, data_dir))
+    analyses = tables.analyses(spark, data_dir)
+
+    def described(stage: str) -> DataFrame:
+        return pin(batches.id_ranges(table.read())).select(F.lit(stage).alias("stage"), "*")
+
+    archive_loads.weekly_load(analyses, table, journal, RUN_DATE)
+    reloaded = described("reloaded")
+    table.roll_back(RUN_DATE.isoformat())
+    rolled_back = described("rolled_back")
+    archive_loads.weekly_load(analyses, UndoableTable(warehouse), journal, LATER_RUN_DATE)
+    return reloaded.union(rolled_back).union(described("continued"))
+
+
 def late_record_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to the exported batches the records that they lack, and return those."""
     table = restored_table(new_warehouse(spark), data_dir)
@@ -77,14 +99,8 @@ def upload_window_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a new table in a relational database, reload one date, and summarise the table.
-
-    The database is the one in ``spark.heliofeed.jdbc.url``. Without that setting it is an
-    in-memory Derby database, which only a session that runs in a single process can reach.
-    """
-    name = f"ejections_{uuid.uuid4().hex[:12]}"
-    database = Database.from_session(spark, default_url=f"jdbc:derby:memory:{name};create=true")
-    table = DatabaseTable(spark, replace(database, table=name))
+    """Backfill a new table in a relational database, reload one date, and summarise the table."""
+    table = new_database_table(spark)
     journal = Journal(new_warehouse(spark), MONITORING)
     analyses = tables.analyses(spark, data_dir)
     archive_loads.backfill(analyses, table, journal, FIRST_SUNDAY, LAST_SUNDAY)

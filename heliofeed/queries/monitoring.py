@@ -1,5 +1,7 @@
 """Alerts, statuses and other things that the person on duty looks at."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofeed.operators.alerts import breaching_rows
@@ -11,6 +13,12 @@ from heliofeed.sources import tables
 from heliofeed.warehouse.journal import Journal
 
 CANDIDATE_LIMITS = {"speed": range(200, 3001, 100), "halfAngle": range(30, 91, 5)}
+# Per handover, the runs that are processed and the notices that the mailer manages to send.
+HANDOVERS = (
+    ("triggered_at < TIMESTAMP_NTZ '2025-01-01 00:00:00'", "notice IN ('ok', 'error')"),
+    ("true", "true"),
+    ("true", "true"),
+)
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +37,23 @@ def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, responses = tables.run_requests(spark, data_dir), tables.responses(spark, data_dir)
     journal = Journal(new_warehouse(spark), MONITORING)
     journal.record(pin(runs.outcomes(requests, responses, journal.rules)))
-    return journal.outbox.read().drop("process_date")
+    return journal.outbox.read().drop("process_date", "notice")
+
+
+def notice_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every offer of a notice over three handovers, in the first of which no alert gets sent."""
+    requests, responses = tables.run_requests(spark, data_dir), tables.responses(spark, data_dir)
+    warehouse, offers = new_warehouse(spark), []
+    for number, (processed, sent) in enumerate(HANDOVERS, start=1):
+        journal = Journal(warehouse, MONITORING)
+        journal.record(pin(runs.outcomes(requests.where(processed), responses, journal.rules)))
+        offered = journal.outbox.offer()
+        journal.outbox.acknowledge(offered.where(sent))
+        handled = journal.outbox.with_handovers(offered).selectExpr(
+            f"{number} AS handover_round", "run_id", "notice", "attempt", "acknowledged"
+        )
+        offers.append(pin(handled))
+    return reduce(DataFrame.union, offers)
 
 
 def failed_date_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:

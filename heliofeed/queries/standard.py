@@ -1,5 +1,7 @@
 """The settings that the ready-made queries run with, and their throwaway warehouses."""
 
+import uuid
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -10,6 +12,7 @@ from heliofeed.settings import Monitoring, limit_rules
 from heliofeed.sources import tables
 from heliofeed.warehouse.batches import BatchTable
 from heliofeed.warehouse.catalog import Warehouse
+from heliofeed.warehouse.database import Database, DatabaseTable
 
 RUN_DATE = date(2024, 1, 14)
 FIRST_SUNDAY = date(2023, 7, 16)
@@ -28,6 +31,17 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark))
 
 
+def new_database_table(spark: SparkSession) -> DatabaseTable:
+    """An empty table in the database that ``spark.heliofeed.jdbc.url`` names.
+
+    Without that setting it is an in-memory Derby database, which only a session that runs in a
+    single process can reach.
+    """
+    name = f"ejections_{uuid.uuid4().hex[:12]}"
+    database = Database.from_session(spark, default_url=f"jdbc:derby:memory:{name};create=true")
+    return DatabaseTable(spark, replace(database, table=name))
+
+
 def restored_table(warehouse: Warehouse, data_dir: str) -> BatchTable:
     """The warehouse table, filled from the export among the input tables."""
     table = BatchTable(warehouse)

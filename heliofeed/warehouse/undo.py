@@ -1,0 +1,46 @@
+"""A table of batches whose latest load of each date can be undone."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import functions as F
+
+from heliofeed.schemas import STORED
+from heliofeed.session import local_table
+from heliofeed.warehouse.batches import BatchTable, Staged
+from heliofeed.warehouse.catalog import Warehouse
+from heliofeed.warehouse.deliveries import DeliveryLog
+
+
+class UndoableTable(BatchTable):
+    """Before each load, the batches that it replaces are kept in the table ``<name>_replaced``.
+
+    A date that had no batch is kept as one row without an id. Added columns are not kept; a
+    backfill fills them again.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str = "ejections") -> None:
+        super().__init__(warehouse, name)
+        self._replaced = DeliveryLog(warehouse, f"{name}_replaced", STORED)
+
+    def publish(self, staged: Staged, dates: Iterable[str] = ()) -> None:
+        """Keep the batches of the staged dates and of ``dates``, then replace them."""
+        labels = sorted({*dates, *staged.batch_sizes} - {None})
+        loaded = local_table(self.spark, [(day,) for day in labels], {"process_date": "string"})
+        held = self.read().where(F.col("process_date").isin(*labels))
+        self._replaced.append(held.unionByName(loaded, allowMissingColumns=True))
+        super().publish(staged, labels)
+
+    def roll_back(self, process_date: str) -> None:
+        """Bring back the batch that the date's latest load replaced, with its ids.
+
+        Only that batch is written, and the kept copy stays, so a rollback can be run again.
+        """
+        kept = self._replaced.read().where(F.col("process_date") == process_date)
+        latest = kept.selectExpr("max(delivery)").first()[0]
+        if latest is None:
+            raise LookupError(f"no load of {process_date} has been kept")
+        rows = kept.where(f"delivery = {latest} AND id IS NOT NULL").drop("delivery")
+        if rows.isEmpty():
+            self.delete([process_date])
+        else:
+            self.restore(rows)
