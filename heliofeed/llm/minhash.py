@@ -188,9 +188,12 @@ def _contested_visits(labelled: DataFrame, similarity: Similarity) -> DataFrame:
     """The blocks in which a document collides often enough with one not yet known to be linked.
 
     Documents with the same ``label`` are linked already. So in each list only those outside the
-    most frequent label are compared with the others, and a list with one label is skipped.
+    most frequent label are compared with the others, and a list with one label is skipped. A pair
+    is counted only in the rarest list that it shares.
     """
-    postings = labelled.selectExpr("node", "label", "block", "sketch", "explode(prefix) AS token")
+    postings = labelled.selectExpr(
+        "node", "label", "block", "sketch", "posexplode(prefix) AS (position, token)"
+    )
     lists = pin(
         postings.groupBy("token", "label")
         .count()
@@ -205,24 +208,27 @@ def _contested_visits(labelled: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     tiled = postings.join(lists, "token").selectExpr(
-        *("token", "node", "label", "block", "sketch", "label = main AS is_main"),
+        *("token", "node", "label", "block", "sketch", "position", "label = main AS is_main"),
         """inline(concat(
             transform(sequence(0, rows - 1), i ->
-                struct(i AS row, pmod(xxhash64(node), columns) AS column, false AS is_guest)),
+                struct(i AS row, pmod(block, columns) AS column, false AS is_guest)),
             IF(label = main, array(), transform(sequence(0, columns - 1), j ->
                 struct(pmod(xxhash64(node), rows) AS row, j AS column, true AS is_guest)))))""",
     )
     matches = similarity.matches
 
     def merge(tile: pa.Table) -> pa.Table:
-        node, label, block, is_main, is_guest, sketch = (
+        node, label, block, position, is_main, is_guest, sketch = (
             tile[name].to_numpy()
-            for name in ("node", "label", "block", "is_main", "is_guest", "sketch")
+            for name in ("node", "label", "block", "position", "is_main", "is_guest", "sketch")
         )
         guests, hosts = np.flatnonzero(is_guest), np.flatnonzero(~is_guest)
         retained = (label[guests, None] != label[hosts]) & (
             is_main[hosts] | (node[guests, None] < node[hosts])
         )
+        if retained.any():
+            rarer = ([sketch[at][: position[at]] for at in side] for side in (guests, hosts))
+            retained &= overlaps(*rarer) == 0
         if retained.any():
             retained &= overlaps(sketch[guests], sketch[hosts]) >= matches
         blocks, block_of_host = np.unique(block[hosts], return_inverse=True)
