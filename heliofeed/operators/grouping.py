@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heliofeed.session import shuffle_width
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
 
 
 def top_row_per_key(
@@ -33,6 +34,13 @@ def with_shard(rows: DataFrame, spread_by: str, shards: int | None = None) -> Da
     return rows.withColumn("shard", F.expr(f"CAST(pmod(xxhash64({spread_by}), {shards}) AS int)"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """The rows are few enough, and small enough when written as JSON, to go to every executor."""
+    sizes = rows.limit(BROADCAST_ROWS + 1).selectExpr("octet_length(to_json(struct(*))) AS size")
+    count, size = sizes.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    return count <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -43,12 +51,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a lookup of narrow rows, without sending a hot key to one task.
 
-    The lookup is counted, unless the caller knows ``lookup_rows``, and broadcast if it is small.
-    A larger one is joined by :func:`join_sharded`.
+    The lookup is broadcast if it is small. It is measured unless the caller knows ``lookup_rows``
+    and that its rows are short. A larger one is joined by :func:`join_sharded`.
     """
-    if lookup_rows is None:
-        lookup_rows = lookup.limit(BROADCAST_ROWS + 1).count()
-    if lookup_rows <= BROADCAST_ROWS:
+    if fits_broadcast(lookup) if lookup_rows is None else lookup_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
     return join_sharded(rows, lookup, key, spread_by, how)
 
