@@ -159,7 +159,8 @@ def _arc_header(line: bytes, version: int) -> dict | None:
 def _capture(archive: str, offset: int, version: int, header: dict, block: bytes) -> dict:
     headers, payload = _split_http(block) if block.startswith(b"HTTP/") else (b"", block)
     payload_digest = digest(payload)
-    name = f"{archive.rpartition('/')[2]} {offset} {header['url']} {header['date']} {payload_digest}"
+    file = archive.rpartition("/")[2]
+    name = f"{file} {offset} {header['url']} {header['date']} {payload_digest}"
     return {
         "archive": archive,
         "offset": offset,

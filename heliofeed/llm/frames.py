@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from heliofeed.operators.grouping import BROADCAST_ROWS
+from heliofeed.operators.grouping import fits_broadcast
 from heliofeed.session import scratch_folder
 
 SLICE_BYTES = 1 << 20
@@ -97,11 +97,11 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Pinned rows of a few short values, marked for broadcast if a count shows them to be few.
+    """Pinned rows, marked for broadcast if a measurement shows them to be few and small.
 
     More rows are joined by a shuffle, whose skewed partitions adaptive execution splits.
     """
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
+    return F.broadcast(narrow) if fits_broadcast(narrow) else narrow
 
 
 def on_own_columns(

@@ -24,10 +24,10 @@ def remove_repeated_runs(
 ) -> DataFrame:
     """Delete every run of whole lines that occurred earlier and is at least ``min_chars`` long.
 
-    Lines end at line feeds and compare exactly; each counts one character for its end. Earlier means
-    a lower id, or higher up in the same text, so the first occurrence of every line stays. The text
-    column is rewritten, and ``removed_runs`` lists the ``first_line`` (from 0) and ``n_lines`` of
-    the maximal deleted runs.
+    Lines end at line feeds and compare exactly; each counts one character for its end. Earlier
+    means a lower id, or higher up in the same text, so the first occurrence of every line stays.
+    The text column is rewritten, and ``removed_runs`` lists the ``first_line`` (from 0) and
+    ``n_lines`` of the maximal deleted runs.
 
     Null texts stay null, and a text that loses all lines becomes empty. Null ids come last. Texts
     that share an id are ordered by their hash, and rows that repeat both id and text are one
@@ -63,11 +63,9 @@ def _suffixes(texts: DataFrame, min_chars: int) -> DataFrame:
     ``span`` counts the lines that start within ``min_chars`` of this one, in its segment, and
     ``is_long`` tells whether the segment goes on for that many characters.
     """
-    lines = store(
-        texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (at, line)").selectExpr(
-            "doc", "at", "length(line) + 1 AS chars", "xxhash64(line) AS a", "xxhash64(1, line) AS b"
-        )
-    )
+    split = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (at, line)")
+    hashes = "xxhash64(line) AS a", "xxhash64(1, line) AS b"
+    lines = store(split.selectExpr("doc", "at", "length(line) + 1 AS chars", *hashes))
     repeated = lines.groupBy("a", "b").count().where("count > 1")
     alphabet = pin(repeated.selectExpr("a", "b", "monotonically_increasing_id() + 1 AS line"))
     in_doc = Window.partitionBy("doc").orderBy("at")

@@ -50,8 +50,8 @@ def build_index(
     dimensions = usable.agg(F.mode(F.size("vector"), True)).first()[0] or 1
     usable = usable.where(F.size("vector") == dimensions)
     drawn = usable.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    sample = usable.join(F.broadcast(drawn), "id").groupBy("id").agg(F.min("vector").alias("vector"))
-    matrix = _matrix(sample.select("vector").toArrow()["vector"], dimensions)
+    sample = usable.join(F.broadcast(drawn), "id").groupBy("id").agg(F.min("vector"))
+    matrix = _matrix(sample.drop("id").toArrow()[0], dimensions)
     forest = grow_forest(unit(matrix), trees, leaf_size, k, recall, seed)
     return VectorIndex(forest, pin(_with_leaves(usable, forest, Forest.leaves)))
 

@@ -1,7 +1,7 @@
 """Converting legacy ARC web archives to WARC, and reading WARC files.
 
 Files are parsed in parallel, each whole by one task, as Spark's binary file source delivers them.
-Identifiers are derived from a capture's place and content, so a repeated task writes the same bytes.
+Identifiers derive from a capture's place and content, so a repeated task writes the same bytes.
 """
 
 import gzip
@@ -35,7 +35,7 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_arc(files: DataFrame) -> DataFrame:
-    """One row per capture in ARC files of version 1 or 2, with its WARC identifier, date and digest.
+    """One row per capture in ARC files of version 1 or 2, with a WARC identifier, date and digest.
 
     A damaged header, a record cut short and a null, empty or foreign file each give one row that
     has only the ``archive``, ``offset`` and ``problem``. A repeated file gives its rows again.
@@ -59,9 +59,10 @@ def write_warc(
     """Write the sound rows of :func:`parse_arc` as ``.warc.gz`` files in a folder that is new.
 
     HTTP captures become responses and all others resources. Of responses with equal payloads of at
-    least ``min_revisit_bytes``, only the one with the greatest ``precedence`` keeps its payload; the
-    others become revisits of it. By default that is the earliest. Null precedence is least, and
-    ties go to the greater identifier. Each record is a gzip member of its own.
+    least ``min_revisit_bytes``, only the one with the greatest ``precedence`` keeps its payload;
+    the others become revisits of it. By default that is the earliest. Null precedence is least, and
+    ties go to the greater identifier. Each record is a gzip member of its own, whatever its size.
+    Without captures the folder holds no record.
     """
     if precedence is None:
         precedence = -F.regexp_replace("date", "[^0-9]", "").cast("long")
@@ -69,11 +70,12 @@ def write_warc(
         *StructType.fromDDL(CAPTURES).names, precedence.alias("precedence")
     )
     can_revisit = (F.length("http_headers") > 0) & (F.length("payload") >= min_revisit_bytes)
+    n_copies = F.count("*").alias("n_copies")
     originals = pin(
         sound.where(can_revisit)
         .groupBy(F.col("payload_digest").alias("shared_digest"))
-        .agg(F.expr("max(struct(precedence, record_id, url, date)) AS original"), F.count("*"))
-        .where("`count(1)` > 1")
+        .agg(F.expr("max(struct(precedence, record_id, url, date)) AS original"), n_copies)
+        .where("n_copies > 1")
         .select("shared_digest", F.col("original").dropFields("precedence").alias("original"))
     )
     is_revisit = can_revisit & F.expr(

@@ -46,8 +46,9 @@ def test_empty_tables_and_too_many_languages(spark, model):
     nothing = documents(spark, [], lang="string")
     assert identify_languages(nothing, model).collect() == []
     assert identified(spark, train_languages(nothing), ["abc"])[0].lang_pred == "und"
+    two = documents(spark, [(1, "", "a"), (2, "", "b")], lang="string")
     with pytest.raises(ValueError, match="more than 1"):
-        train_languages(documents(spark, [(1, "", "a"), (2, "", "b")], lang="string"), max_languages=1)
+        train_languages(two, max_languages=1)
 
 
 def test_held_out_documents_of_the_sample(spark, sample_dir):

@@ -10,7 +10,7 @@ from tests.llm.corpus import documents, plan_of, prose
 # Made-up statements, each with the family that it declares.
 STATEMENTS = {
     "Our code is released under the MIT license, so enjoy it.": "MIT",
-    "Copyright 2031 Example Ltd. Licensed under the Apache License, Version 2.0 (the License)": "Apache",
+    "(c) Example. Licensed under the Apache License, Version 2.0 (the License)": "Apache",
     "This work is licensed under the GNU General Public License, version 3.": "GPL",
     "The library is distributed under the terms of the GNU Lesser General Public License.": "LGPL",
     "Photos are available under CC BY-SA 4.0 unless noted.": "CC-BY-SA",
@@ -56,7 +56,8 @@ def test_odd_rows_and_a_statement_that_ends_a_very_long_paragraph(spark, model):
 
 def test_own_templates_make_own_families(spark):
     own = train_licences(spark, [("house", "Shared under the house rules"), ("gift", "Given away")])
-    (row,) = scan_licences(documents(spark, [(1, "It is shared under the House Rules.")]), own).collect()
+    docs = documents(spark, [(1, "It is shared under the House Rules.")])
+    (row,) = scan_licences(docs, own).collect()
     assert (row.family, row.similarity, row.confirmed) == ("house", 1.0, True)
 
 

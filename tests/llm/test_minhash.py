@@ -46,8 +46,8 @@ def test_equals_all_pairs_on_groups_chains_and_clouds_in_small_tiles(spark, many
     # Twelve shingles within sixteen are exactly at the threshold; eleven are below it.
     edge, other = words(20, "edge"), words(20, "other")
     texts += [" ".join(edge), " ".join(edge[:16]), " ".join(other), " ".join(other[:15])]
-    texts += [None, None, "", " \t", "Two words", "two\nWORDS", "two words more", "É", "é", "a " * 9]
-    texts += ["a " * 5, prose(60_000, "long"), prose(59_000, "long")]
+    texts += [None, None, "", " \t", "Two words", "two\nWORDS", "two words more", "É", "é"]
+    texts += ["a " * 9, "a " * 5, prose(60_000, "long"), prose(59_000, "long")]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts, -5))
     rows += [rows[0], (None, " ".join(base)), (900, "two words"), (900, " ".join(edge))]
@@ -59,7 +59,8 @@ def test_equals_all_pairs_on_groups_chains_and_clouds_in_small_tiles(spark, many
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(50, 1)
-    rows = [(2, text, "a"), (2, text, "a"), (3, f"{text} end", "b"), (4, None, "c"), (None, text, "d")]
+    rows = [(2, text, "a"), (2, text, "a"), (3, f"{text} end", "b"), (4, None, "c")]
+    rows += [(None, text, "d")]
     kept = drop_near_duplicates(documents(spark, rows, kept="string"))
     assert_same_rows(kept.collect(), [rows[0], rows[3], rows[4]])
 

@@ -44,13 +44,12 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_distribution_of_lengths():
 
 def test_sources_meet_their_targets_under_any_partitioning(spark, many_partitions):
     chance = random.Random(1)
-    rows = [(n, chance.choice(["a", "b", "", None]), chance.randint(1, 90), "x") for n in range(900)]
+    sources = ["a", "b", "", None]
+    rows = [(n, chance.choice(sources), chance.randint(1, 90), "x") for n in range(900)]
     rows += [(1000 + n, "hot", 7, "x") for n in range(3000)] + [(None, "hot", 1, "x")] * 50
     rows += [(5000, "a", None, "x"), (5001, "a", 0, "x"), (5002, "nothing", 0, "x"), *rows[:20]]
     docs = local_table(spark, rows, SIZED)
-    first, second = (
-        plan_mix(docs.repartition(n), (3, 1, 2), total_share=1.5) for n in (2, 7)
-    )
+    first, second = (plan_mix(docs.repartition(n), (3, 1, 2), total_share=1.5) for n in (2, 7))
     planned = first.collect()
     assert Counter(planned) == Counter(second.collect()) and len(planned) == len(rows)
 

@@ -35,7 +35,8 @@ def test_recall_scores_and_ties_when_a_third_of_the_rows_are_one_vector(spark):
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(0, [1.0, 0.0]), (2, [1e200, 1e200]), (1, [3.0, 3.0]), (3, [-1.0, 0.0]), (3, [0.0, 1.0])]
+    usable = [(0, [1.0, 0.0]), (2, [1e200, 1e200]), (1, [3.0, 3.0])]
+    usable += [(3, [-1.0, 0.0]), (3, [0.0, 1.0])]
     unusable = [(4, None), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [float("nan"), 1.0]), (8, [])]
     unusable += [(9, [float("-inf"), 1.0]), (10, [1.0, 1.0, 1.0]), (None, [1.0, 0.0])]
     vectors = table(spark, usable + unusable + usable[:1])

@@ -39,6 +39,7 @@ def test_equals_the_library_on_awkward_texts(spark, name):
 
 def test_empty_tables_texts_and_unknown_formats(spark):
     assert count_tokens(documents(spark, []), "byte_bpe_50k.json").collect() == []
-    assert count_tokens(documents(spark, [(1, "")]), "byte_bpe_50k.json").collect() == [(1, "", 0, 0)]
+    blank = documents(spark, [(1, "")])
+    assert count_tokens(blank, "byte_bpe_50k.json").collect() == [(1, "", 0, 0)]
     with pytest.raises(ValueError, match="neither"):
         count_tokens(documents(spark, []), "vocabulary.txt")
