@@ -1,11 +1,13 @@
 """From raw documents to a training mix: drop what is toxic, repeated or leaked, then weigh sources.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared
-folder and read back as the next stage's ``docs``, so a lost executor costs one stage at most. All
-stages but the last return the columns that they were given. ``sf_dir`` holds the tables
-``documents``, ``labels`` and ``benchmark``.
+Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the
+shared folder and read back as the next stage's ``docs``, so a lost executor costs one stage at
+most. All stages but the last return the columns that they were given, extra ones included. An empty
+table passes through every stage. ``sf_dir`` holds ``documents``, ``labels`` and ``benchmark``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,14 @@ from heliofeed.llm.mixing import plan_mix, repeat_copies, word_count
 from heliofeed.llm.queries import MIX_SHARE, MIX_WEIGHTS, toxicity_model
 from heliofeed.llm.tables import corpus_table
 from heliofeed.llm.toxicity import score_toxicity
+from heliofeed.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier does not reject. Null and empty texts score as clean."""
+    """The documents that the classifier does not reject, repeated rows as often as they came.
+
+    Null and empty texts get the model's base rate, and stay unless most examples were toxic.
+    """
     model = toxicity_model(spark, sf_dir)
     return on_own_columns(
         docs, ["text"], lambda rows: score_toxicity(rows, model).where("predicted = 0")
@@ -31,6 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """The documents without later copies of repeated runs of lines, with ``n_chars`` updated.
 
     A document goes if deleting leaves it no visible character. One that came null or empty stays.
+    The lowest id keeps a run, null ids come last, and repeated rows share one result.
     """
 
     def clean(rows: DataFrame) -> DataFrame:
@@ -44,20 +51,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the least id. Null ids and texts without words all stay."""
+    """Of each group of near duplicates, the document with the least id, once even if repeated.
+
+    Rows with a null id and texts without words are in no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no window of a benchmark item, null and empty texts among them."""
+    """The documents that hold no window of a benchmark item, null and empty texts among them.
+
+    Each row is judged by its own whole text, so repeated rows stay or go together.
+    """
     benchmark = corpus_table(spark, sf_dir, "benchmark")
-    return on_own_columns(
-        docs, ["text"], lambda rows: find_contamination(rows, benchmark).where("size(hit_words) = 0")
-    )
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return find_contamination(rows, benchmark).where("size(hit_words) = 0")
+
+    return on_own_columns(docs, ["text"], clean)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix: a row per ``copy`` that is taken, with its ``size``. Texts without words go."""
+    """The mix: a row per ``copy`` that is taken, with its ``size`` and its source's ``target``.
+
+    Texts without words go, null is a source of its own, and each repeated row is drawn on its own.
+    The added columns replace any of the same names.
+    """
     sized = docs.withColumn("size", word_count(F.col("text")))
     return repeat_copies(plan_mix(sized, MIX_WEIGHTS, total_share=MIX_SHARE))
 
@@ -77,3 +96,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the input tables")
+    parser.add_argument("output", help="a Parquet folder that does not exist yet")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
