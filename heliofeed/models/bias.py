@@ -53,7 +53,7 @@ def _connected(cells: DataFrame, anchor: str) -> DataFrame:
 
 
 def _deviations(cells: DataFrame, value: str) -> DataFrame:
-    """Per catalog, the ``deviation`` of its analyses' values from their ejections' means, summed."""
+    """Per catalog, the summed ``deviation`` of its analyses' values from their ejections' mean."""
     mean = F.expr(f"sum(analyses * {value}) / sum(analyses) AS mean")
     return (
         with_group_totals(cells, EJECTION, "catalog", mean)

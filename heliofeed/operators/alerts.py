@@ -53,7 +53,7 @@ def raise_alerts(counted: DataFrame, keys: Sequence[str], rules: Sequence[Rule])
 
 
 def alert_notices(broken: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``threshold``, ``subject`` and ``body`` to rows that name a ``rule`` and a count ``n``."""
+    """Add ``threshold``, ``subject`` and ``body`` to rows with a ``rule`` and a count ``n``."""
     label, limit, subject = (of_rule(rules, name) for name in ("label", "limit", "subject"))
     return broken.selectExpr(
         "*",

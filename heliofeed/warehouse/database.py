@@ -136,7 +136,7 @@ class DatabaseTable:
                 _execute(connection, f"DELETE FROM {self.name} WHERE {condition}", *values)
 
     def _load(self, staged: Staged, cleared: set[str], layout: Layout = _LOADED) -> None:
-        """Fill a transfer table in parallel, then swap its rows in, a group of whole dates at a time.
+        """Fill a transfer table in parallel, then swap its rows in by groups of whole dates.
 
         Spark commits each task on its own, and again if the task is repeated, so writing to the
         table directly could leave half a batch or a doubled one. Row numbers tell such repeats from

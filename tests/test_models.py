@@ -123,7 +123,7 @@ def test_the_bias_solver_raises_when_it_cannot_get_further(spark):
         bias.speed_factors(rows.analyses(spark, *fits), anchor="A", tolerance=-1)
 
 
-def test_an_ejection_in_thousands_of_catalogs_is_spread_over_tasks(spark, many_partitions, settings):
+def test_an_ejection_in_thousands_of_catalogs_is_spread_out(spark, many_partitions, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     fits = (rows.analysis(n, catalog=f"c{n}", speed=100.0 + n) for n in range(2000))
     analyses = rows.analyses(spark, *fits)
@@ -231,7 +231,8 @@ def test_extreme_outliers_leave_all_four_families_in_use(spark, tmp_path):
     usual = [(chance.uniform(600, 601), chance.uniform(40, 40.01)) for _ in range(400)]
     points = [*usual, (1e38, 90.0), (1e-38, 1e-6)]
     analyses = [rows.analysis(n, speed=s, halfAngle=h) for n, (s, h) in enumerate(points)]
-    found = queries.ejection_clusters(spark, rows.write_tables(tmp_path, ejection_analyses=analyses))
+    data_dir = rows.write_tables(tmp_path, ejection_analyses=analyses)
+    found = queries.ejection_clusters(spark, data_dir)
     families = [family for _, family in rows.values(found, "analysis_id", "family")]
     assert set(families[:400]) == {2, 3} and families[400:] == [4, 1]
 

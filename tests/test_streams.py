@@ -166,7 +166,7 @@ def test_a_late_bad_page_brings_back_the_run_before(
     assert rows.values(journal.statuses.read(), "cause") == ["bad_body", "bad_record", "bad_status"]
 
 
-def test_a_late_page_reads_only_its_own_dates_history(spark, stream, inbox, warehouse, table, journal):
+def test_a_late_page_reads_only_its_own_history(spark, stream, inbox, warehouse, table, journal):
     requests = rows.requests(spark, rows.request(1), rows.request(2, "2024-03-10"))
     rows.add_file(inbox, "feed_responses", [rows.response(n, n, [rows.RECORD]) for n in (1, 2)])
     ingest(stream("feed_responses"), requests, warehouse, table, journal)
