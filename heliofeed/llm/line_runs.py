@@ -2,7 +2,7 @@
 
 Every line is replaced by an ID. A line that occurs once can be part of no repeat, so it only cuts
 its document into segments. The segments' suffixes are sorted by prefix doubling (Manber and Myers,
-1993): each round ranks a suffix by its own rank and that of the suffix ``h`` lines on. Neighbours
+1993): each step ranks a suffix by its own rank and that of the suffix ``h`` lines on. Neighbours
 in that order give the longest-common-prefix array, whose intervals are the repeated runs. All
 members of an interval but the earliest are copies, and overlapping copies merge into maximal runs.
 

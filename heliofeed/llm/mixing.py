@@ -57,7 +57,7 @@ def plan_mix(
 
     Null is a source of its own. Rows of null, zero or negative size count as 0 and get no copies.
     Each repeated row, and each row with a null id, is a document of its own. More than
-    ``max_sources`` sources are an error, which bounds what the driver holds.
+    ``max_sources`` sources are an error, which bounds the totals that are collected.
     """
     stratum, draw, fitted = (private_name(stem) for stem in ("stratum", "draw", "fitted"))
     source = F.col(source_column).cast("string").alias("source")

@@ -30,7 +30,8 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sort_array(collect_set(IF(confirmed, family, NULL))) AS licences"),
         F.sort_array(F.collect_list(F.struct(*findings.columns[1:]))).alias("findings"),
     )
-    return docs.join(per_document, F.expr("doc_id <=> found_in"), "left").select(
+    ids = docs.select("doc_id")
+    return ids.join(per_document, F.expr("doc_id <=> found_in"), "left").select(
         "doc_id",
         F.coalesce("best.family", F.lit(UNKNOWN)).alias("licence"),
         "best.probability",

@@ -35,7 +35,7 @@ def count_tokens(
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, without a shuffle.
 
     ``tokenizer`` names a ``.json`` file of the tokenizers library or a ``.model`` file of
-    sentencepiece in ``folder``, which defaults to ``$TOKENIZER_DIR``. Only the driver reads it. No
+    sentencepiece in ``folder``, which defaults to ``$TOKENIZER_DIR``. Executors need not have it. No
     special token is added and nothing is truncated or padded. Null counts as empty, and repeated
     rows stay repeated. Texts are cut only for byte-level tokenizers, whose boundaries are known;
     other tokenizers are given whole texts.

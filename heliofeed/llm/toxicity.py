@@ -21,8 +21,8 @@ from heliofeed.session import pin
 
 ORDERS = (4, 5, 6)
 HASH_BITS = 22
-# The value that a chi-squared variable with one degree of freedom exceeds once in 10,000 times.
-MIN_EVIDENCE = 15.1
+# The value that a chi-squared variable with one degree of freedom exceeds once in 1000 times.
+MIN_EVIDENCE = 10.8
 
 
 @dataclass(frozen=True)
@@ -43,14 +43,14 @@ def train_toxicity(
     label_column: str = "toxic",
     max_examples: int = 20_000,
     max_features: int = 1024,
-    penalty: float = 10.0,
+    penalty: float = 2.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled documents.
 
     The sample is chosen by a hash of the id. Labels other than 0 and 1 and null ids are ignored.
     An id with both labels is toxic, an id with several texts has the least, a null text is empty,
-    and copies of a text count once. Without examples every text scores 0.5. The driver holds one
-    number per example and feature.
+    and copies of a text count once. Without examples every text scores 0.5. The fit collects one
+    bit per example and feature.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
