@@ -98,9 +98,7 @@ class BatchTable:
         self.spark = warehouse.spark
         self.name = name
         self._warehouse = warehouse
-        self._added = [column for _, column in self._marks("columns")]
-        layout = {**layout, **dict.fromkeys(self._added, "string")}
-        self._table = Table(warehouse, name, layout, partitioned_by=["process_date"])
+        self._open(layout)
         self._key = tuple(key)
         self._constraints = constraints
 
@@ -132,9 +130,8 @@ class BatchTable:
         taken = map(str.lower, self._table.layout)
         if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", column) or column.lower() in taken:
             raise ValueError(f"{column!r} cannot name a new column")
-        self._table.add_column(column, "string")
         self._mark("columns", len(self._added), column)
-        self._added.append(column)
+        self._open(self._table.layout)
 
     def restore(self, rows: DataFrame) -> None:
         """Take in exported rows as they are, in place of the batches with their dates.
@@ -180,6 +177,11 @@ class BatchTable:
         if labels:
             self._table.clear(sorted(labels.intersection(self._table.partitions())))
 
+    def _open(self, layout: Layout) -> None:
+        self._added = [column for _, column in self._marks("columns")]
+        layout = {**layout, **dict.fromkeys(self._added, "string")}
+        self._table = Table(self._warehouse, self.name, layout, ["process_date"], self._added)
+
     def _write_staged(self, staged: Staged, overwrite: bool) -> None:
         if not staged.batch_sizes:
             return

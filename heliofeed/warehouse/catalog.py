@@ -74,11 +74,17 @@ class Warehouse:
 class Table:
     """One Parquet table. Opening it creates it if it is absent and keeps an existing one's rows.
 
-    The catalog manages the table's files, so dropping a partition or the table removes them.
+    The catalog manages the table's files, so dropping a partition or the table removes them. An
+    existing table that lacks the layout's ``added`` columns gains them, null in all its rows.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, layout: Layout, partitioned_by: Sequence[str] = ()
+        self,
+        warehouse: Warehouse,
+        name: str,
+        layout: Layout,
+        partitioned_by: Sequence[str] = (),
+        added: Sequence[str] = (),
     ) -> None:
         self.spark = warehouse.spark
         self._warehouse = warehouse
@@ -90,7 +96,7 @@ class Table:
         self._payload = without(layout, *partitioned_by)
 
         if self.spark.catalog.tableExists(self.qualified_name):
-            self._check_definition()
+            self._check_definition(added)
         else:
             self._create()
         if partitioned_by and self._has_moved_on():
@@ -118,11 +124,6 @@ class Table:
         if dropped:
             self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {dropped}")
 
-    def add_column(self, name: str, kind: str) -> None:
-        """Add a column that is null in the rows stored so far. No file is rewritten."""
-        self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD COLUMN {ddl({name: kind})}")
-        self.layout, self._payload = {**self.layout, name: kind}, {**self._payload, name: kind}
-
     def maximum(self, column: str) -> int | None:
         """The highest value of an integer column, from the files' footers instead of their rows."""
         if not self._warehouse.holds(self.name):
@@ -154,11 +155,13 @@ class Table:
         # A table that is created with a location would leave the files of dropped partitions.
         self.spark.sql(f"ALTER TABLE {self.qualified_name} SET LOCATION {sql_text(self._location)}")
 
-    def _check_definition(self) -> None:
+    def _check_definition(self, added: Sequence[str]) -> None:
         """Refuse another table of this name, above all one that an overwrite would empty."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified_name} AS JSON")
         found = json.loads(described.collect()[0][0])
-        if [column["name"] for column in found["columns"]] != [*self._payload, *self._partitions]:
+        columns = [column["name"] for column in found["columns"]]
+        missing = {name: self.layout[name] for name in added if name not in columns}
+        if columns != [*without(self._payload, *missing), *self._partitions]:
             raise ValueError(f"{self.qualified_name} exists with other columns")
         if self._location not in (found.get("location"), unquote(found.get("location", ""))):
             raise ValueError(f"{self.qualified_name} exists in another folder")
@@ -166,3 +169,5 @@ class Table:
             raise ValueError(f"{self.qualified_name} lacks partitionOverwriteMode=dynamic")
         if found.get("type") != "MANAGED":
             raise ValueError(f"{self.qualified_name} is external: drop it, which keeps its files")
+        if missing:
+            self.spark.sql(f"ALTER TABLE {self.qualified_name} ADD COLUMNS ({ddl(missing)})")

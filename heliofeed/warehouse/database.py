@@ -140,7 +140,7 @@ class DatabaseTable:
 
         Spark commits each task on its own, and again if the task is repeated, so writing to the
         table directly could leave half a batch or a doubled one. Row numbers tell such repeats from
-        rows that are merely equal. A null text travels as a flag, since not every JDBC driver takes
+        rows that are merely equal. A null text travels as a flag, since not every database takes
         the nulls that Spark binds.
         """
         transfer = f"{self.name}_{uuid.uuid4().hex[:12]}"

@@ -110,3 +110,5 @@ def test_a_new_column_takes_the_last_string_of_a_valid_record(spark, warehouse,
     assert filled == ["new", "b", None, None, "", 'é"x', None, None]
     with pytest.raises(ValueError, match="cannot name"):
         again.add_text_column("NOTE")
+    again.add_text_column("one_more")
+    assert BatchTable(warehouse).read().columns[-2:] == ["fit_method", "one_more"]
