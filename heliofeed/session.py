@@ -16,6 +16,7 @@ from heliofeed.schemas import Layout, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,7 +30,12 @@ _SESSION_SETTINGS = {
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Every job also runs in a session that the caller made."""
     options = {**_SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    if spark.conf.get(LISTING_SETTING, None) is None:
+        # By default every batch's folder is listed by a task of its own, which costs far more to
+        # start than to run.
+        spark.conf.set(LISTING_SETTING, shuffle_width(spark))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

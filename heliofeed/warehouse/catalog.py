@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliofeed.functions.text import sql_text
 from heliofeed.schemas import Layout, casts, ddl, without
-from heliofeed.session import session_defaults
+from heliofeed.session import LISTING_SETTING, session_defaults
 
 ROWS_PER_FILE = 5_000_000
 
@@ -25,7 +25,6 @@ _FOOTER_SETTINGS = {
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.sources.useV1SourceList": "",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Warehouse:
@@ -130,7 +129,7 @@ class Table:
             return None
         listing_tasks = str(self.spark.sparkContext.defaultParallelism)
         literal_path = re.sub(r"[][{}*?]", r"\\\g<0>", self._location)
-        with session_defaults(self.spark, {**_FOOTER_SETTINGS, _LISTING_TASKS: listing_tasks}):
+        with session_defaults(self.spark, {**_FOOTER_SETTINGS, LISTING_SETTING: listing_tasks}):
             files = self.spark.read.schema(ddl(self.layout)).parquet(literal_path)
             return files.selectExpr(f"max({column})").collect()[0][0]
 
