@@ -21,8 +21,8 @@ from heliofeed.session import pin
 
 ORDERS = (4, 5, 6)
 HASH_BITS = 22
-# The value that a chi-squared variable with one degree of freedom exceeds once in 1000 times.
-MIN_EVIDENCE = 10.8
+# The value that a chi-squared variable with one degree of freedom exceeds once in 10,000 times.
+MIN_EVIDENCE = 15.1
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ def train_toxicity(
     label_column: str = "toxic",
     max_examples: int = 20_000,
     max_features: int = 1024,
-    penalty: float = 2.0,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled documents.
 
