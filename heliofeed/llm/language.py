@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm.frames import as_bytes, byte_slices, with_computed
-from heliofeed.llm.text import NO_GRAM, character_grams
+from heliofeed.llm.text import NO_GRAM, gram_counts, gram_stretches
 
 UNDETERMINED = "und"
 ORDERS = (2, 3)
@@ -63,9 +63,10 @@ def train_languages(
         first_cell = {name: at << HASH_BITS for at, name in enumerate(names)}
         for batch in batches:
             for part in byte_slices(batch["text"]):
-                grams, bounds = character_grams(batch["text"][part], ORDERS, HASH_BITS)
                 cells = [first_cell[name] for name in batch["language"][part].to_pylist()]
-                np.add.at(counts, (grams + np.repeat(cells, np.diff(bounds))).ravel(), 1)
+                for first, grams, bounds in gram_stretches(batch["text"][part], ORDERS, HASH_BITS):
+                    offsets = np.repeat(cells[first : first + len(bounds) - 1], np.diff(bounds))
+                    np.add.at(counts, (grams + offsets).ravel(), 1)
         seen = np.flatnonzero(counts)
         yield pa.record_batch([seen, counts[seen]], ["cell", "n"])
 
@@ -92,13 +93,11 @@ def identify_languages(
     def identify(texts: pa.Array) -> list:
         likelihoods = shared.value
         known = likelihoods.any(axis=1)
-        grams, bounds = character_grams(texts, ORDERS, HASH_BITS)
         mixtures = []
-        for text, start, stop in zip(texts.to_pylist(), bounds, bounds[1:]):
+        for text, (held, counts) in zip(texts.to_pylist(), gram_counts(texts, ORDERS, HASH_BITS)):
             if not names or not any(map(str.isalpha, text.decode(errors="replace"))):
                 mixtures.append([])
                 continue
-            held, counts = np.unique(grams[:, start:stop], return_counts=True)
             useful = known[held]
             mixture = infer_mixture(likelihoods[held[useful]], counts[useful], penalty)
             mixtures.append([(names[at], share) for at, share in mixture])

@@ -1,13 +1,17 @@
 """Words and character n-grams of many texts at once, for use inside tasks."""
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 
 SPACE = 32
 NO_GRAM = 0
+STRETCH_CHARS = 1 << 18
 
 
 def folding(separators: bytes) -> bytes:
@@ -59,30 +63,61 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def character_grams(
-    texts: pa.Array, orders: Sequence[int], bits: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed character n-grams, one row per order, and the columns that bound each text's.
+def gram_stretches(
+    texts: pa.Array, orders: Sequence[int], bits: int, stretch: int = STRETCH_CHARS
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The hashed character n-grams of all texts, for ``stretch`` starting positions at a time.
+
+    A stretch gives the index of its first text, one row of hashes per order, and the columns that
+    bound its texts. A text may go on in the next stretch, so its length does not size the arrays.
 
     Texts are lower-cased and padded with a space. Anything but letters and their marks counts as a
     space. Hashes lie below ``2 ** bits``; where no n-gram starts, the entry is ``NO_GRAM``.
     """
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.to_pylist()]
     bounds = np.cumsum([0, *map(len, padded)])
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    joined, total = "".join([*padded, " " * max(orders)]), bounds[-1]
+    for start in range(0, total, stretch):
+        size = min(stretch, total - start)
+        points = _letters(joined[start : start + size + max(orders)])
+        first = np.searchsorted(bounds, start, "right") - 1
+        edges = bounds[first : np.searchsorted(bounds, start + size) + 1] - start
+        grams, hashes = np.empty((len(orders), size), np.uint32), np.zeros(size, np.uint32)
+        for order in range(1, max(orders) + 1):
+            hashes += points[order - 1 : order - 1 + size]
+            hashes *= np.uint32(0x9E3779B1)
+            if order in orders:
+                row = np.right_shift(hashes, 32 - bits, out=grams[orders.index(order)])
+                too_late = (edges[1:, None] - np.arange(1, order)).ravel()
+                row[too_late[(too_late >= 0) & (too_late < size)]] = NO_GRAM
+        yield int(first), grams, edges.clip(0, size)
+
+
+def gram_counts(
+    texts: pa.Array, orders: Sequence[int], bits: int, stretch: int = STRETCH_CHARS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text in turn, the sorted hashes of its distinct n-grams and how often each occurs."""
+    parts = (
+        (first + at, np.unique(grams[:, start:stop], return_counts=True))
+        for first, grams, bounds in gram_stretches(texts, orders, bits, stretch)
+        for at, (start, stop) in enumerate(pairwise(bounds))
+    )
+    for _, of_text in groupby(parts, itemgetter(0)):
+        grams, counts = reduce(_added, map(itemgetter(1), of_text))
+        yield grams[grams != NO_GRAM], counts[grams != NO_GRAM]
+
+
+def _added(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    grams, counts = map(np.concatenate, zip(*tallies))
+    distinct, which = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(which, counts).astype(np.int64)
+
+
+def _letters(text: str) -> np.ndarray:
+    """The code points, with a space for each that is neither a letter nor a mark."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     seen = np.bincount(points)
     letters = [at for at in np.flatnonzero(seen) if unicodedata.category(chr(at))[0] in "LM"]
     table = np.full(len(seen), SPACE, np.uint32)
     table[letters] = letters
-    points = np.concatenate([table.take(points), np.zeros(max(orders), np.uint32)])
-
-    grams = np.empty((len(orders), bounds[-1]), np.uint32)
-    hashes = np.zeros(bounds[-1], np.uint32)
-    for order in range(1, max(orders) + 1):
-        hashes += points[order - 1 : order - 1 + len(hashes)]
-        hashes *= np.uint32(0x9E3779B1)
-        if order in orders:
-            row = np.right_shift(hashes, 32 - bits, out=grams[orders.index(order)])
-            for overhang in range(1, order):
-                row[np.maximum(bounds[1:] - overhang, bounds[:-1])] = NO_GRAM
-    return grams, bounds
+    return table.take(points)

@@ -1,9 +1,10 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
-See Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of an n-gram, times
-the log of how much more often toxic texts hold it than clean ones. Logistic regression weighs the
-features. N-grams that say nothing about the label are left out, so that the length of a clean text
-does not add up to a verdict.
+See Wang and Manning, "Baselines and Bigrams" (2012). A feature is the damped count of an n-gram,
+times the log of how much more frequent it is in toxic texts than in clean ones. Logistic regression
+weighs the features. N-grams that say nothing about the label are left out, so that the length of a
+clean text does not add up to a verdict. Counts are not divided by length, so that a long text does
+not dilute an insult.
 """
 
 from collections.abc import Iterator
@@ -16,18 +17,26 @@ from pyspark.sql import functions as F
 
 from heliofeed.llm.frames import as_bytes, byte_slices, with_computed
 from heliofeed.llm.logistic import fit_logistic
-from heliofeed.llm.text import NO_GRAM, character_grams
-from heliofeed.session import pin
+from heliofeed.llm.text import gram_counts, gram_stretches
+from heliofeed.session import cached, pin
 
 ORDERS = (4, 5, 6)
-HASH_BITS = 22
+# With fewer bits, the millions of n-grams in a long text would collide with the telling ones.
+HASH_BITS = 32
 # The value that a chi-squared variable with one degree of freedom exceeds once in 10,000 times.
 MIN_EVIDENCE = 15.1
+MIN_HOLDERS = 3
+# What a count is worth: 1 for one occurrence, 2 for three, and at most 8. Multiples of 1/256 add up
+# without rounding, so the model does not depend on how the examples are partitioned.
+DAMPED = np.round(np.log2(1 + np.arange(256, dtype=np.float32)) * 256) / 256
+
+_FILTER_MASK = np.uint32((1 << 22) - 1)
+_TALLY_ROWS = 1 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the telling n-grams, and what the presence of each adds to the log-odds."""
+    """The hashes of the telling n-grams, and what one occurrence of each adds to the log-odds."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -43,14 +52,14 @@ def train_toxicity(
     label_column: str = "toxic",
     max_examples: int = 20_000,
     max_features: int = 1024,
-    penalty: float = 3.0,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled documents.
 
     The sample is chosen by a hash of the id. Labels other than 0 and 1 and null ids are ignored.
     An id with both labels is toxic, an id with several texts has the least, a null text is empty,
     and copies of a text count once. Without examples every text scores 0.5. The fit collects one
-    bit per example and feature.
+    byte per example and feature.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -71,14 +80,15 @@ def train_toxicity(
     grams, ratios = _telling_grams(examples, max_features)
 
     def pack(texts: pa.Array) -> list:
-        return [[row.tobytes() for row in np.packbits(_presence(texts, grams), axis=1)]]
+        return [[row.tobytes() for row in _occurrences(texts, grams)]]
 
-    packed = with_computed(examples, F.col("text"), pack, "present binary")
-    rows = sorted(packed.select("label", "present").collect())
-    bits = np.frombuffer(b"".join(row.present for row in rows), np.uint8)
-    present = np.unpackbits(bits.reshape(len(rows), -(-len(grams) // 8)), axis=1, count=len(grams))
+    packed = with_computed(examples, F.col("text"), pack, "counts binary")
+    rows = sorted(packed.select("label", "counts").collect())
+    counts = np.frombuffer(b"".join(row.counts for row in rows), np.uint8)
+    features = DAMPED[counts].reshape(len(rows), len(grams))
+    features *= ratios.astype(np.float32)
     outcomes = np.array([row.label for row in rows], int)
-    weights, biases = fit_logistic(present * ratios.astype(np.float32), outcomes, 2, penalty)
+    weights, biases = fit_logistic(features, outcomes, 2, penalty)
     return ToxicityModel(grams, (weights[:, 1] - weights[:, 0]) * ratios, biases[1] - biases[0])
 
 
@@ -93,57 +103,78 @@ def score_toxicity(
     grams, weights, bias = model.grams, model.weights, model.bias
 
     def score(texts: pa.Array) -> list:
-        odds = np.einsum("tf,f->t", _presence(texts, grams), weights) + bias
+        odds = np.einsum("tf,f->t", DAMPED[_occurrences(texts, grams)], weights) + bias
         chances = (1 + np.tanh(odds / 2)) / 2
         return [chances, (chances >= threshold).astype(np.int32)]
 
     return with_computed(docs, F.col(text_column), score, "score double, predicted int")
 
 
-def _presence(texts: pa.Array, grams: np.ndarray) -> np.ndarray:
-    """Whether each text holds each of the sorted n-grams."""
-    wanted = np.zeros(1 << HASH_BITS, bool)
-    wanted[grams] = True
-    found, bounds = character_grams(texts, ORDERS, HASH_BITS)
-    present = np.zeros((len(texts), len(grams)), bool)
-    for row in found:
-        at = np.flatnonzero(wanted.take(row))
-        present[np.searchsorted(bounds, at, "right") - 1, np.searchsorted(grams, row[at])] = True
-    return present
+def _occurrences(texts: pa.Array, grams: np.ndarray) -> np.ndarray:
+    """How often each text holds each of the sorted n-grams, as an index into ``DAMPED``."""
+    possible = np.zeros(_FILTER_MASK + 1, bool)
+    possible[grams & _FILTER_MASK] = True
+    counts = np.zeros((len(texts), len(grams)), np.int32)
+    for first, found, bounds in gram_stretches(texts, ORDERS, HASH_BITS):
+        for row in found:
+            at = np.flatnonzero(possible.take(row & _FILTER_MASK))
+            at = at[grams.take(np.searchsorted(grams, row[at]), mode="clip") == row[at]]
+            owners = first + np.searchsorted(bounds, at, "right") - 1
+            np.add.at(counts, (owners, np.searchsorted(grams, row[at])), 1)
+    return counts.clip(max=len(DAMPED) - 1).astype(np.uint8)
 
 
 def _telling_grams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams most tied to the label by a G-test, sorted, and their log-count ratios."""
-    sizes = dict(examples.groupBy("label").count().collect())
-    totals = {"clean": sizes.get(0, 0), "toxic": sizes.get(1, 0)}
-    everyone = max(sum(totals.values()), 1)
-    holders = F.col("clean") + F.col("toxic")
-    evidence = 2 * sum(
-        F.when(seen > 0, seen * F.log(seen * everyone / (margin * total))).otherwise(0)
-        for name, total in totals.items()
-        for seen, margin in ((F.col(name), holders), (total - F.col(name), everyone - holders))
-    )
-    chosen = (
-        examples.mapInArrow(_count_holders, "gram long, clean long, toxic long")
+    counts = (
+        examples.mapInArrow(_damped_counts, "gram long, holders long, clean double, toxic double")
         .groupBy("gram")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(evidence >= MIN_EVIDENCE)
-        .orderBy(evidence.desc(), "gram")
-        .limit(limit)
+        .agg(*(F.sum(name).alias(name) for name in ("holders", "clean", "toxic")))
     )
-    grams, clean, toxic = np.array(sorted(chosen.collect()), np.int64).reshape(-1, 3).T
-    return grams, np.log((toxic + 1) / (totals["toxic"] + 2) * (totals["clean"] + 2) / (clean + 1))
-
-
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per n-gram, how many of this task's clean and toxic examples hold it."""
-    counts = np.zeros((2, 1 << HASH_BITS), np.int32)
+    with cached(counts):
+        totals = counts.agg(*(F.sum(name).alias(name) for name in ("clean", "toxic"))).first()
+        if not all(totals):
+            return np.zeros(0, np.int64), np.zeros(0)
+        everything, both = sum(totals), F.col("clean") + F.col("toxic")
+        evidence = 2 * sum(
+            F.when(seen > 0, seen * F.log(seen * everything / (margin * total))).otherwise(0)
+            for name, total in totals.asDict().items()
+            for seen, margin in ((F.col(name), both), (total - F.col(name), everything - both))
+        )
+        # Two occurrences, shared between the classes by their sizes, smooth the ratio.
+        clean, toxic = (F.col(name) / totals[name] + 2 / everything for name in ("clean", "toxic"))
+        chosen = (
+            counts.where((F.col("holders") >= MIN_HOLDERS) & (evidence >= MIN_EVIDENCE))
+            .orderBy(evidence.desc(), "gram")
+            .limit(limit)
+            .select("gram", F.log(toxic / clean))
+            .collect()
+        )
+    grams, ratios = np.array(sorted(chosen), float).reshape(-1, 2).T
+    return grams.astype(np.int64), ratios
+
+
+def _damped_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per n-gram, how many examples hold it and its damped counts in each class.
+
+    Sums are carried from slice to slice, and handed on whenever they cover many n-grams.
+    """
+    carried = []
     for batch in batches:
         for part in byte_slices(batch["text"]):
-            grams, bounds = character_grams(batch["text"][part], ORDERS, HASH_BITS)
-            for label, start, stop in zip(batch["label"][part].to_pylist(), bounds, bounds[1:]):
-                # An index that repeats is raised only once.
-                counts[label][grams[:, start:stop]] += 1
-    counts[:, NO_GRAM] = 0
-    seen = np.flatnonzero(counts[0] | counts[1])
-    yield pa.record_batch([seen, *counts[:, seen].astype(np.int64)], ["gram", "clean", "toxic"])
+            grams, counts = zip(*gram_counts(batch["text"][part], ORDERS, HASH_BITS))
+            toxic = np.repeat(batch["label"][part].to_numpy(), list(map(len, grams)))
+            damped = DAMPED.take(np.concatenate(counts), mode="clip").astype(float)
+            columns = {
+                "holders": np.ones(len(toxic), np.int64),
+                "clean": damped * (1 - toxic),
+                "toxic": damped * toxic,
+            }
+            added = pa.table({"gram": np.concatenate(grams).astype(np.int64), **columns})
+            grouped = pa.concat_tables([*carried, added]).group_by("gram", use_threads=False)
+            sums = grouped.aggregate([(name, "sum") for name in columns])
+            carried = [sums.rename_columns({f"{name}_sum": name for name in columns})]
+            if len(sums) >= _TALLY_ROWS:
+                yield from carried.pop().to_batches()
+    for sums in carried:
+        yield from sums.to_batches()

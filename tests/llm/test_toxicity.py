@@ -6,6 +6,7 @@ import pytest
 from heliofeed.llm.logistic import fit_logistic, softmax
 from heliofeed.llm.queries import toxicity_scores
 from heliofeed.llm.tables import corpus_table
+from heliofeed.llm.text import STRETCH_CHARS
 from heliofeed.llm.toxicity import score_toxicity, train_toxicity
 from heliofeed.session import local_table
 from tests.llm.corpus import documents, prose
@@ -34,6 +35,23 @@ def test_an_insult_is_caught_anywhere_and_length_alone_is_no_offence(spark, mode
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
 
 
+def test_a_repeated_insult_weighs_more_wherever_the_text_is_cut(spark, model):
+    # The filler moves the insult across the border between two stretches of n-grams.
+    rows = [(n, f"{' ' * (STRETCH_CHARS - n)}numpty") for n in range(8)]
+    rows += [(8, "numpty"), (9, "numpty " * 3), (10, "numpty " * 1000)]
+    scores = [score_toxicity(documents(spark, [row]), model).first().score for row in rows]
+    assert len(set(scores[:9])) == 1 and scores[8] < scores[9] <= scores[10] <= 1
+
+
+def test_the_model_is_the_same_under_any_partitioning_and_needs_both_labels(spark):
+    docs = documents(spark, [(n, f"{prose(20, n)} {'numpty ' * (n % 3)}") for n in range(90)])
+    labels = local_table(spark, [(n, int(n % 3 > 0)) for n in range(90)], LABELS)
+    one, other = (train_toxicity(docs.repartition(parts), labels) for parts in (1, 7))
+    assert len(one.grams) and one.weights.tolist() == other.weights.tolist()
+    harmless = train_toxicity(docs, labels.where("toxic = 0"))
+    assert score_toxicity(docs, harmless).where("predicted = 1").isEmpty()
+
+
 def test_without_examples_every_text_scores_a_half_which_meets_a_threshold_of_a_half(spark):
     blank = train_toxicity(documents(spark, []), local_table(spark, [], LABELS))
     (row,) = score_toxicity(documents(spark, [(1, "text")]), blank, threshold=0.5).collect()
