@@ -24,9 +24,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert a folder of ARC files to WARC files, and count the stretches that were damaged."""
-    captures = pin(parse_arc(archive_files(spark, args.arc)))
-    write_warc(captures, args.output)
-    captures.groupBy("problem").count().show(truncate=False)
+    files = archive_files(spark, args.arc)
+    index = pin(parse_arc(files, payloads=False))
+    write_warc(parse_arc(files), args.output, index=index)
+    index.groupBy("problem").count().show(truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -19,6 +19,11 @@ ARC_FIELDS = {
         *("location", "offset", "filename", "length"),
     ),
 }
+# The fields of a capture from which its WARC record is made.
+RECORD_SOURCES = (
+    *("record_id", "url", "ip", "date", "content_type"),
+    *("payload_digest", "http_headers", "payload", "original"),
+)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
@@ -104,6 +109,8 @@ def warc_records(archive: str, content: bytes) -> Iterator[dict]:
                 "date": fields.get("warc-date"),
                 "refers_to": fields.get("warc-refers-to"),
                 "payload_digest": fields.get("warc-payload-digest"),
+                "payload_bytes": len(payload),
+                "payload_sha1": hashlib.sha1(payload).hexdigest(),
                 "http_headers": headers,
                 "payload": payload,
                 "problem": "block digest differs" if is_altered else None,
@@ -171,6 +178,7 @@ def _capture(archive: str, offset: int, version: int, header: dict, block: bytes
         "date": header["date"],
         "content_type": None if header["content_type"] == "no-type" else header["content_type"],
         "payload_digest": payload_digest,
+        "payload_bytes": len(payload),
         "http_headers": headers,
         "payload": payload,
     }

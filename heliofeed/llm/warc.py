@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from heliofeed.llm.archive_formats import arc_captures, warc_record, warc_records
+from heliofeed.llm.archive_formats import RECORD_SOURCES, arc_captures, warc_record, warc_records
 from heliofeed.llm.frames import broadcast_if_small
 from heliofeed.session import pin
 
 CAPTURES = (
     "archive string, offset long, version int, record_id string, url string, ip string, "
-    "date string, content_type string, payload_digest string, http_headers binary, "
-    "payload binary, problem string"
+    "date string, content_type string, payload_digest string, payload_bytes long, "
+    "http_headers binary, payload binary, problem string"
 )
 RECORDS = (
     "archive string, record_id string, record_type string, url string, date string, "
-    "refers_to string, payload_digest string, http_headers binary, payload binary, problem string"
+    "refers_to string, payload_digest string, payload_bytes long, payload_sha1 string, "
+    "http_headers binary, payload binary, problem string"
 )
 _BATCH_BYTES = 4 << 20
 
@@ -34,24 +35,30 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select("path", "content")
 
 
-def parse_arc(files: DataFrame) -> DataFrame:
+def parse_arc(files: DataFrame, *, payloads: bool = True) -> DataFrame:
     """One row per capture in ARC files of version 1 or 2, with a WARC identifier, date and digest.
 
     A damaged header, a record cut short and a null, empty or foreign file each give one row that
     has only the ``archive``, ``offset`` and ``problem``. A repeated file gives its rows again.
+    Without ``payloads`` the rows are an index of the files, and the payloads never leave the parser.
     """
-    return _parsed(files, arc_captures, CAPTURES)
+    return _parsed(files, arc_captures, CAPTURES, payloads)
 
 
-def parse_warc(files: DataFrame) -> DataFrame:
-    """One row per WARC record; ``problem`` reports damage. Null and empty files give no row."""
-    return _parsed(files, warc_records, RECORDS)
+def parse_warc(files: DataFrame, *, payloads: bool = True) -> DataFrame:
+    """One row per WARC record; ``problem`` reports damage. Null and empty files give no row.
+
+    ``payload_digest`` is what the record declares. ``payload_bytes`` and the hexadecimal
+    ``payload_sha1`` are measured on what it holds, even if the ``payloads`` are not asked for.
+    """
+    return _parsed(files, warc_records, RECORDS, payloads)
 
 
 def write_warc(
     captures: DataFrame,
     folder: str,
     *,
+    index: DataFrame | None = None,
     min_revisit_bytes: int = 1000,
     precedence: Column | None = None,
     records_per_file: int = 5000,
@@ -62,17 +69,18 @@ def write_warc(
     least ``min_revisit_bytes``, only the one with the greatest ``precedence`` keeps its payload;
     the others become revisits of it. By default that is the earliest. Null precedence is least, and
     ties go to the greater identifier. Each record is a gzip member of its own, whatever its size.
-    Without captures the folder holds no record.
+    Without captures the folder holds no record. Given an ``index``, the same captures without their
+    payloads, revisits are decided on it and ``captures`` is read only once.
     """
     if precedence is None:
         precedence = -F.regexp_replace("date", "[^0-9]", "").cast("long")
-    sound = captures.where("problem IS NULL").select(
-        *StructType.fromDDL(CAPTURES).names, precedence.alias("precedence")
-    )
-    can_revisit = (F.length("http_headers") > 0) & (F.length("payload") >= min_revisit_bytes)
+    sound = captures.where("problem IS NULL").select(*StructType.fromDDL(CAPTURES).names)
+    can_revisit = (F.length("http_headers") > 0) & (F.col("payload_bytes") >= min_revisit_bytes)
     n_copies = F.count("*").alias("n_copies")
     originals = pin(
-        sound.where(can_revisit)
+        (captures if index is None else index)
+        .where(F.isnull("problem") & can_revisit)
+        .select("payload_digest", precedence.alias("precedence"), "record_id", "url", "date")
         .groupBy(F.col("payload_digest").alias("shared_digest"))
         .agg(F.expr("max(struct(precedence, record_id, url, date)) AS original"), n_copies)
         .where("n_copies > 1")
@@ -83,7 +91,7 @@ def write_warc(
     )
     members = (
         sound.join(broadcast_if_small(originals), is_revisit, "left")
-        .drop("precedence")
+        .select(*RECORD_SOURCES)
         .mapInArrow(_gzip_members, "member binary")
     )
     # The text sink writes bytes unchanged and commits each task once. Its row separator supplies
@@ -94,8 +102,11 @@ def write_warc(
     _name_as_archives(captures.sparkSession, folder)
 
 
-def _parsed(files: DataFrame, parse: Callable[[str, bytes], Iterable[dict]], ddl: str) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
+def _parsed(
+    files: DataFrame, parse: Callable[[str, bytes], Iterable[dict]], ddl: str, payloads: bool
+) -> DataFrame:
+    wanted = StructType([f for f in StructType.fromDDL(ddl) if payloads or f.name != "payload"])
+    schema = to_arrow_schema(wanted)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -109,7 +120,7 @@ def _parsed(files: DataFrame, parse: Callable[[str, bytes], Iterable[dict]], ddl
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path", "content").mapInArrow(read, ddl)
+    return files.select("path", "content").mapInArrow(read, wanted)
 
 
 def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,4 +144,6 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
     for status in files.listStatus(path(folder)):
         name = status.getPath().getName()
         if name.endswith(".txt"):
-            files.rename(status.getPath(), path(folder, f"{name.removesuffix('.txt')}.warc.gz"))
+            renamed = path(folder, f"{name.removesuffix('.txt')}.warc.gz")
+            if not files.rename(status.getPath(), renamed):
+                raise OSError(f"cannot give {name} in {folder} the suffix of an archive")
