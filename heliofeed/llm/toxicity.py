@@ -31,7 +31,6 @@ MIN_HOLDERS = 3
 DAMPED = np.round(np.log2(1 + np.arange(256, dtype=np.float32)) * 256) / 256
 
 _FILTER_MASK = np.uint32((1 << 22) - 1)
-_TALLY_ROWS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -155,26 +154,14 @@ def _telling_grams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
 
 
 def _damped_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per n-gram, how many examples hold it and its damped counts in each class.
-
-    Sums are carried from slice to slice, and handed on whenever they cover many n-grams.
-    """
-    carried = []
+    """Per slice of examples and n-gram, how many hold it, and its damped counts in each class."""
     for batch in batches:
         for part in byte_slices(batch["text"]):
             grams, counts = zip(*gram_counts(batch["text"][part], ORDERS, HASH_BITS))
-            toxic = np.repeat(batch["label"][part].to_numpy(), list(map(len, grams)))
-            damped = DAMPED.take(np.concatenate(counts), mode="clip").astype(float)
-            columns = {
-                "holders": np.ones(len(toxic), np.int64),
-                "clean": damped * (1 - toxic),
-                "toxic": damped * toxic,
-            }
-            added = pa.table({"gram": np.concatenate(grams).astype(np.int64), **columns})
-            grouped = pa.concat_tables([*carried, added]).group_by("gram", use_threads=False)
-            sums = grouped.aggregate([(name, "sum") for name in columns])
-            carried = [sums.rename_columns({f"{name}_sum": name for name in columns})]
-            if len(sums) >= _TALLY_ROWS:
-                yield from carried.pop().to_batches()
-    for sums in carried:
-        yield from sums.to_batches()
+            labels = np.repeat(batch["label"][part].to_numpy(), list(map(len, grams)))
+            damped = DAMPED.take(np.concatenate(counts), mode="clip")
+            distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
+            sums = (np.bincount(which, damped * (labels == label)) for label in (0, 1))
+            columns = [distinct.astype(np.int64), np.bincount(which), *sums]
+            if len(distinct):
+                yield pa.record_batch(columns, ["gram", "holders", "clean", "toxic"])
