@@ -96,7 +96,7 @@ def gram_stretches(
 def gram_counts(
     texts: pa.Array, orders: Sequence[int], bits: int, stretch: int = STRETCH_CHARS
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text in turn, the sorted hashes of its distinct n-grams and how often each occurs."""
+    """Text by text, the sorted hashes of its distinct n-grams and how often each occurs."""
     parts = (
         (first + at, np.unique(grams[:, start:stop], return_counts=True))
         for first, grams, bounds in gram_stretches(texts, orders, bits, stretch)

@@ -40,7 +40,7 @@ def parse_arc(files: DataFrame, *, payloads: bool = True) -> DataFrame:
 
     A damaged header, a record cut short and a null, empty or foreign file each give one row that
     has only the ``archive``, ``offset`` and ``problem``. A repeated file gives its rows again.
-    Without ``payloads`` the rows are an index of the files, and the payloads never leave the parser.
+    Without ``payloads`` the rows are an index of the files, and no payload leaves the parser.
     """
     return _parsed(files, arc_captures, CAPTURES, payloads)
 
