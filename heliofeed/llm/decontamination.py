@@ -6,21 +6,24 @@ rarest shingle alone (Chaudhuri, Ganti and Kaushik, 2006). Only those prefixes a
 documents' shingles. A candidate survives if the window, laid over the shared shingle, fits inside
 the document; it is then compared word for word.
 
-The benchmark is joined in blocks of bounded size, which are broadcast. Documents are never
-shuffled. They are read twice per block: once to count shingles, once to match.
+The benchmark is joined in blocks of bounded size, which are broadcast. Documents are read twice per
+block: once to count shingles, once to match. They are never stored. Of every block but the first
+only the hits are kept, and joined back by the digest of their text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm.frames import (
     as_bytes,
+    broadcast_if_small,
     byte_slices,
     private_name,
     ranges,
@@ -33,6 +36,7 @@ from heliofeed.session import pin
 SHINGLE_WORDS = 3
 _CANDIDATES_AT_ONCE = 200_000
 _UNKNOWN_WORD = 0
+_FINDINGS = ("hit_words", "item_ids")
 
 
 def find_contamination(
@@ -63,31 +67,45 @@ def find_contamination(
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(ceil(size / block_bytes), 1)
     texts = docs.select(as_bytes(F.col(text_column)).alias("text"))
-    words, hits, ids = (private_name(stem) for stem in ("words", "hits", "ids"))
-    schema = f"{words} long, {hits} array<int>, {ids} array<string>"
-    marked = docs.withColumns(
-        {"hit_words": F.array().cast("array<int>"), "item_ids": F.array().cast("array<string>")}
-    )
-    for block in range(blocks):
+
+    def matched(rows: DataFrame, column: str, block: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
         index = _window_index(part, window)
         shared = docs.sparkSession.sparkContext.broadcast(
             index | _prefixes(index, _shingle_counts(texts, index))
         )
-        marked = with_computed(
-            pin(marked) if block else marked,
-            F.col(text_column),
-            lambda batch, shared=shared: _match(batch, shared.value),
-            schema,
+        schema = "n_words long, hit_words array<int>, item_ids array<string>"
+        return with_computed(rows, F.col(column), lambda batch: _match(batch, shared.value), schema)
+
+    further = [
+        pin(
+            matched(texts, "text", block)
+            .where("size(hit_words) > 0")
+            .select(_digest("text").alias("digest"), *_FINDINGS)
+            .distinct()
         )
-        marked = marked.withColumns(
-            {
-                "n_words": F.col(words),
-                "hit_words": F.sort_array(F.array_union("hit_words", hits)),
-                "item_ids": F.sort_array(F.array_union("item_ids", ids)),
-            }
-        ).drop(words, hits, ids)
-    return marked
+        for block in range(1, blocks)
+    ]
+    marked = matched(docs, text_column, 0)
+    return _with_further_hits(marked, _digest(text_column), further) if further else marked
+
+
+def _digest(text_column: str) -> Column:
+    return F.unhex(F.sha2(as_bytes(F.col(text_column)), 256))
+
+
+def _with_further_hits(marked: DataFrame, digest: Column, blocks: Sequence[DataFrame]) -> DataFrame:
+    """Add what other blocks found in the same text. Each has at most one row per digest."""
+    key, found = private_name("digest"), private_name("found")
+    merged = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _FINDINGS)
+    hits = reduce(lambda some, more: some.union(more), blocks)
+    by_text = pin(hits.groupBy("digest").agg(F.struct(*merged)).toDF(key, found))
+    joined = marked.withColumn(key, digest).join(broadcast_if_small(by_text), key, "left")
+    united = {
+        name: F.coalesce(F.sort_array(F.array_union(name, F.col(found)[name])), name)
+        for name in _FINDINGS
+    }
+    return joined.withColumns(united).drop(key, found)
 
 
 def _window_index(items: pa.Table, window: int) -> dict:
@@ -218,4 +236,4 @@ def _match(texts: pa.Array, index: dict) -> list:
     hit_bounds = np.searchsorted(hits, bounds)
     positions = hits - np.repeat(bounds[:-1], np.diff(hit_bounds))
     hit_words = pa.ListArray.from_arrays(hit_bounds.astype(np.int32), positions.astype(np.int32))
-    return [np.diff(bounds), hit_words, [list(found - {None}) for found in ids]]
+    return [np.diff(bounds), hit_words, [sorted(found - {None}) for found in ids]]

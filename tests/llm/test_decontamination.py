@@ -5,10 +5,11 @@ import re
 
 import pytest
 
+from heliofeed.llm import decontamination
 from heliofeed.llm.decontamination import find_contamination
 from heliofeed.llm.expected import BENCHMARK_OVERLAP_SQL
 from heliofeed.llm.queries import benchmark_overlap
-from heliofeed.session import local_table
+from heliofeed.session import local_table, pin
 from tests.compare import assert_same_rows, assert_same_table
 from tests.llm.corpus import by_sql, documents, plan_of, prose
 
@@ -64,6 +65,28 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found_but_nine_words_are_no
     ]
 
 
+def test_further_blocks_store_their_hits_and_no_text(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(pin(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "pin", recording)
+    items = [(n, prose(12, f"item {n}")) for n in range(12)]
+    leaky = " ".join(text for _, text in items)
+    rows = [(n, leaky if n % 3 == 0 else prose(50, n), "mine") for n in range(90)]
+    docs = documents(spark, rows, digest="string")
+    found = find_contamination(docs, local_table(spark, items, ITEMS), block_bytes=len(leaky) // 3)
+    assert found.columns == [*docs.columns, "n_words", "hit_words", "item_ids"]
+    assert_same_rows(
+        found.drop("text").collect(),
+        [(n, mine, *brute_force(text, items, 10)) for n, text, mine in rows],
+    )
+    assert len(stored) > 2
+    assert all("text" not in part.columns and part.count() <= 1 for part in stored)
+
+
 def test_either_table_may_be_empty(spark):
     items = local_table(spark, [(1, "a b")], ITEMS)
     assert find_contamination(documents(spark, []), items).count() == 0
