@@ -8,6 +8,7 @@ size in bytes, and a text's count is the sum over its pieces.
 import json
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +22,22 @@ from heliofeed.llm.frames import byte_slices, with_computed
 from heliofeed.llm.text import SPACE, binary_array, flat_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+# The sign that sentencepiece writes for a space.
+_WORD_START = "\u2581"
+
+Encoder = Callable[[list[str]], list[int]]
+
+
+@dataclass(frozen=True)
+class Boundaries:
+    """The white space before which a tokenizer's texts may be cut; none if that is not known.
+
+    A tokenizer that marks the start of a text has a ``lead``: a word that is put before a later
+    piece to keep the mark away from it, and whose own tokens are taken off again.
+    """
+
+    separators: bytes = b""
+    lead: str = ""
 
 
 def count_tokens(
@@ -35,66 +52,95 @@ def count_tokens(
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, without a shuffle.
 
     ``tokenizer`` names a ``.json`` file of the tokenizers library or a ``.model`` file of
-    sentencepiece in ``folder``, which defaults to ``$TOKENIZER_DIR``. Executors need not have it. No
-    special token is added and nothing is truncated or padded. Null counts as empty, and repeated
-    rows stay repeated. Texts are cut only for byte-level tokenizers, whose boundaries are known;
-    other tokenizers are given whole texts.
+    sentencepiece in ``folder``, which defaults to ``$TOKENIZER_DIR``. Executors need not have it.
+    No special token is added and nothing is truncated or padded. Null counts as empty, and repeated
+    rows stay repeated. Texts are cut for byte-level tokenizers and for sentencepiece models whose
+    pieces stay within a word; other tokenizers are given whole texts.
     """
     path = Path(folder or os.environ[FOLDER_VARIABLE], tokenizer)
-    if path.suffix not in (".json", ".model"):
-        raise ValueError(f"{tokenizer} is neither a .json nor a .model file")
-    content, is_json = path.read_bytes(), path.suffix == ".json"
-    can_cut = is_json and _splits_at_spaces(json.loads(content))
-    shared = docs.sparkSession.sparkContext.broadcast(content)
+    boundaries, is_json = boundaries_of(path), path.suffix == ".json"
+    shared = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
     loaded = []
 
     def count(texts: pa.Array) -> list:
         if not loaded:
             loaded.append(_json_lengths(shared.value) if is_json else _model_lengths(shared.value))
         data, bounds = flat_bytes(texts)
-        cuts = safe_cuts(data, bounds) if can_cut else bounds
-        pieces = binary_array(data, cuts).dictionary_encode()
-        lengths = np.zeros(len(pieces.dictionary), np.int64)
-        for batch in byte_slices(pieces.dictionary, batch_bytes):
-            strings = [raw.decode(errors="replace") for raw in pieces.dictionary[batch].to_pylist()]
-            lengths[batch] = loaded[0](strings)
-        before = np.concatenate([[0], np.cumsum(lengths[pieces.indices.to_numpy()])])
-        return [np.diff(bounds), np.diff(before[np.searchsorted(cuts, bounds)])]
+        cuts = safe_cuts(data, bounds, boundaries.separators)
+        pieces, firsts = binary_array(data, cuts), np.searchsorted(cuts, bounds)
+        lengths = _piece_lengths(pieces, loaded[0], boundaries.lead, batch_bytes)
+        if boundaries.lead:
+            opening = np.unique(firsts)[:-1]
+            lengths[opening] = _piece_lengths(pieces.take(opening), loaded[0], "", batch_bytes)
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        return [np.diff(bounds), np.diff(before[firsts])]
 
     schema = "n_bytes long, n_tokens long"
     return with_computed(docs, F.col(text_column), count, schema, slice_bytes)
 
 
-def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' bounds, and the offset of every space that must start a byte-level token.
+def boundaries_of(tokenizer: Path) -> Boundaries:
+    """Where texts may be cut, as far as the tokenizer's file shows it."""
+    readers = {".json": _json_boundaries, ".model": _model_boundaries}
+    if tokenizer.suffix not in readers:
+        raise ValueError(f"{tokenizer.name} is neither a .json nor a .model file")
+    return readers[tokenizer.suffix](tokenizer.read_bytes())
+
+
+def safe_cuts(data: np.ndarray, bounds: np.ndarray, separators: bytes) -> np.ndarray:
+    """The texts' bounds, and the offset of every separator that must start a token.
 
-    The pre-tokenizer's pattern never joins a space to a preceding character that is not white
-    space. In UTF-8, all white space outside ASCII starts with the byte C2, E1, E2 or E3.
+    A separator is never joined to a preceding character that is not blank. In UTF-8, whatever may
+    count as blank outside ASCII starts with the byte C2, E1, E2, E3 or EF.
     """
     may_be_blank = (data <= SPACE) | (data == 127)
     may_be_blank[1:] |= data[:-1] == 0xC2
-    may_be_blank[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
+    may_be_blank[2:] |= ((data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)) | (data[:-2] == 0xEF)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == SPACE) & ~may_be_blank[:-1]
+    for separator in separators:
+        is_cut[1:-1] |= data[1:] == separator
+    is_cut[1:-1] &= ~may_be_blank[:-1]
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
 
-def _splits_at_spaces(config: dict) -> bool:
-    """Whether the text reaches the byte-level pattern unchanged, so that cuts change no token."""
-    splitter = config.get("pre_tokenizer") or {}
-    return (
-        config.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in config.get("added_tokens", [])
-        )
-    )
-
-
-def _json_lengths(content: bytes) -> Callable[[list[str]], list[int]]:
+def _piece_lengths(pieces: pa.Array, encode: Encoder, lead: str, batch_bytes: int) -> np.ndarray:
+    """The tokens that each piece adds to ``lead``. Equal pieces are encoded once."""
+    encoded = pieces.dictionary_encode()
+    lengths = np.zeros(len(encoded.dictionary), np.int64)
+    for batch in byte_slices(encoded.dictionary, batch_bytes):
+        distinct = encoded.dictionary[batch].to_pylist()
+        lengths[batch] = encode([lead + raw.decode(errors="replace") for raw in distinct])
+    return (lengths - encode([lead])[0])[encoded.indices.to_numpy()]
+
+
+def _json_boundaries(content: bytes) -> Boundaries:
+    """Cuts change no token if the text reaches the byte-level pattern unchanged."""
+    config = json.loads(content)
+    splitter, added = config.get("pre_tokenizer") or {}, config.get("added_tokens", [])
+    if (
+        config.get("normalizer") is not None
+        or splitter.get("type") != "ByteLevel"
+        or not splitter.get("use_regex", True)
+        or any(token["lstrip"] or token["rstrip"] for token in added)
+    ):
+        return Boundaries()
+    # With a prefix space, a piece that starts with any other white space would gain one.
+    blanks = " " if splitter.get("add_prefix_space", True) else " \t\n\r"
+    inside_tokens = "".join(token["content"] for token in added)
+    return Boundaries("".join(blank for blank in blanks if blank not in inside_tokens).encode())
+
+
+def _model_boundaries(content: bytes) -> Boundaries:
+    """Cuts change no token if spaces only ever open pieces, and a text starts like any word."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
+    pieces = map(model.id_to_piece, range(model.get_piece_size()))
+    spans_words = any(_WORD_START in piece.lstrip(_WORD_START) for piece in pieces)
+    marks_start = model.encode("a", out_type=str)[0].startswith(_WORD_START)
+    return Boundaries(b" ", "a") if marks_start and not spans_words else Boundaries()
+
+
+def _json_lengths(content: bytes) -> Encoder:
     # Spark gives a task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = tokenizers.Tokenizer.from_buffer(content)
@@ -103,6 +149,6 @@ def _json_lengths(content: bytes) -> Callable[[list[str]], list[int]]:
     return lambda texts: list(map(len, encoder.encode_batch_fast(texts, add_special_tokens=False)))
 
 
-def _model_lengths(content: bytes) -> Callable[[list[str]], list[int]]:
+def _model_lengths(content: bytes) -> Encoder:
     encoder = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda texts: list(map(len, encoder.encode(texts, num_threads=1)))

@@ -4,16 +4,19 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from heliofeed.llm.tokens import FOLDER_VARIABLE, count_tokens
+from heliofeed.llm.text import flat_bytes
+from heliofeed.llm.tokens import FOLDER_VARIABLE, boundaries_of, count_tokens, safe_cuts
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, prose
 
 PARTS = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "\x00", "'s", "'"]
 PARTS += ["word", "é", "語", "あ", "🙂", "12", ".", "<|endoftext|>", "<|endof", "text|>"]
+PARTS += ["\r\n", "\u2581", "\ufeff", "\u0301", "<s>"]
 
 
 def whole_count(name):
@@ -37,9 +40,23 @@ def test_equals_the_library_on_awkward_texts(spark, name):
     assert_same_rows(counted.collect(), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "blank"),
+    [("byte_bpe_50k.json", " "), ("byte_bpe_50k.json", "\n"), ("piece_bpe_32k.model", " ")],
+)
+def test_a_long_text_is_cut_before_every_word(spark, name, blank):
+    words = prose(30_000, 0).split()
+    text = blank.join(words)
+    separators = boundaries_of(Path(os.environ[FOLDER_VARIABLE], name)).separators
+    assert len(safe_cuts(*flat_bytes(pa.array([text])), separators)) == len(words) + 1
+    (row,) = count_tokens(documents(spark, [(1, text)]), name).collect()
+    assert row.n_tokens == whole_count(name)(text)
+
+
 def test_empty_tables_texts_and_unknown_formats(spark):
     assert count_tokens(documents(spark, []), "byte_bpe_50k.json").collect() == []
     blank = documents(spark, [(1, "")])
-    assert count_tokens(blank, "byte_bpe_50k.json").collect() == [(1, "", 0, 0)]
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        assert count_tokens(blank, name).collect() == [(1, "", 0, 0)]
     with pytest.raises(ValueError, match="neither"):
         count_tokens(documents(spark, []), "vocabulary.txt")
