@@ -7,7 +7,8 @@ in that order give the longest-common-prefix array, whose intervals are the repe
 members of an interval but the earliest are copies, and overlapping copies merge into maximal runs.
 
 Doubling goes on until suffixes that still tie have more than enough in common to be deleted, or are
-equal to their ends. Their further order could not change the result, however long the run.
+equal to their ends. Their further order could not change the result, however long the run. Runs too
+short to be deleted for their length are boilerplate if their interval spans many documents.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,11 +19,24 @@ from heliofeed.operators.grouping import with_group_totals
 from heliofeed.operators.numbering import in_order, number_rows
 from heliofeed.session import pin
 
+# A word holds a letter or digit and ends at white space. Each ideograph is a word of its own.
+_WORD = r"\p{IsIdeographic}|[\p{L}\p{N}][^\s\p{Z}\p{IsIdeographic}]*"
+
 
 def remove_repeated_runs(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 50
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_chars: int = 50,
+    min_docs: int = 5,
+    min_words: int = 3,
 ) -> DataFrame:
-    """Delete every run of whole lines that occurred earlier and is at least ``min_chars`` long.
+    """Delete every run of whole lines that occurred earlier and is long or widespread.
+
+    A long run has at least ``min_chars`` characters. A widespread one, however short, stands in at
+    least ``min_docs`` documents and has a line of at least ``min_words`` words. So blank lines and
+    lines such as "Thank you", which unrelated texts share by chance, go only as part of such runs.
 
     Lines end at line feeds and compare exactly; each counts one character for its end. Earlier
     means a lower id, or higher up in the same text, so the first occurrence of every line stays.
@@ -39,8 +53,10 @@ def remove_repeated_runs(
         F.col(id_column).alias("id"),
         F.xxhash64(text).alias("text_hash"),
     )
-    suffixes = _suffixes(docs.select(doc.alias("doc"), text.alias("text")), min_chars)
-    runs = _maximal_runs(_copied_lines(_sorted_by_doubling(suffixes)))
+    texts = docs.select(doc.alias("doc"), text.alias("text"))
+    suffixes = _sorted_by_doubling(_suffixes(texts, min_chars, min_words))
+    copies = _copied_lines(suffixes.where("is_long"))
+    runs = _maximal_runs(copies.unionByName(_widespread_lines(suffixes, min_docs)))
 
     key, found = private_name("doc"), private_name("runs")
     joined = docs.withColumn(key, doc).join(runs.toDF(key, found), key, "left")
@@ -57,22 +73,29 @@ def _in_segment() -> Window:
     return Window.partitionBy("doc", "segment").orderBy("at")
 
 
-def _suffixes(texts: DataFrame, min_chars: int) -> DataFrame:
+def _suffixes(texts: DataFrame, min_chars: int, min_words: int) -> DataFrame:
     """One row per repeated line, with the line's ID as its first ``rank``.
 
     ``span`` counts the lines that start within ``min_chars`` of this one, in its segment, and
-    ``is_long`` tells whether the segment goes on for that many characters.
+    ``is_long`` tells whether the segment goes on for that many characters. ``to_phrase`` counts
+    those lines up to and including the first short one of ``min_words`` words, if there is one.
     """
     split = texts.selectExpr("doc", r"posexplode(split(text, '\n')) AS (at, line)")
     hashes = "xxhash64(line) AS a", "xxhash64(1, line) AS b"
-    lines = store(split.selectExpr("doc", "at", "length(line) + 1 AS chars", *hashes))
+    is_phrase = (F.col("chars") < min_chars) & (F.regexp_count("line", F.lit(_WORD)) >= min_words)
+    lines = store(
+        split.withColumn("chars", F.length("line") + 1)
+        .withColumn("is_phrase", is_phrase)
+        .selectExpr("doc", "at", "chars", "is_phrase", *hashes)
+    )
     repeated = lines.groupBy("a", "b").count().where("count > 1")
     alphabet = pin(repeated.selectExpr("a", "b", "monotonically_increasing_id() + 1 AS line"))
     in_doc = Window.partitionBy("doc").orderBy("at")
     ahead = Window.partitionBy("doc", "segment").orderBy("offset").rangeBetween(0, min_chars - 1)
+    next_phrase = F.min(F.when(F.col("is_phrase"), F.col("at"))).over(ahead)
     return pin(
         lines.join(alphabet, ["a", "b"])
-        .select("doc", "at", "chars", "line")
+        .select("doc", "at", "chars", "is_phrase", "line")
         .distinct()
         .withColumn("segment", F.col("at") - F.row_number().over(in_doc))
         .withColumn("offset", F.sum("chars").over(in_doc) - F.col("chars"))
@@ -80,12 +103,13 @@ def _suffixes(texts: DataFrame, min_chars: int) -> DataFrame:
             *("doc", "segment", "at", "line", F.col("line").alias("rank")),
             F.count("*").over(ahead).cast("int").alias("span"),
             (F.sum("chars").over(ahead) >= min_chars).alias("is_long"),
+            (next_phrase - F.col("at") + 1).alias("to_phrase"),
         )
     )
 
 
 def _sorted_by_doubling(suffixes: DataFrame) -> DataFrame:
-    """The long suffixes with their ``rank`` in sorted order and the lines compared, as ``head``."""
+    """The suffixes that may start a copy, with their sorted ``rank`` and compared ``head``."""
     longest_span = suffixes.agg(F.max("span")).first()[0] or 0
     depth = 1
     while depth <= longest_span:
@@ -98,8 +122,8 @@ def _sorted_by_doubling(suffixes: DataFrame) -> DataFrame:
     head = F.collect_list("line").over(_in_segment().rowsBetween(0, depth - 1))
     return pin(
         suffixes.withColumn("head", head)
-        .where("is_long")
-        .selectExpr("struct(doc, at) AS place", "rank", "head", "span")
+        .where("is_long OR to_phrase IS NOT NULL")
+        .selectExpr("struct(doc, at) AS place", "rank", "head", "span", "is_long", "to_phrase")
     )
 
 
@@ -136,6 +160,22 @@ def _copied_lines(suffixes: DataFrame) -> DataFrame:
     )
 
 
+def _widespread_lines(suffixes: DataFrame, min_docs: int) -> DataFrame:
+    """The later copies of short runs that hold a phrase and whose interval spans ``min_docs``."""
+    members = (
+        suffixes.withColumn("short_span", F.expr("IF(is_long, span - 1, span)"))
+        .where("to_phrase <= short_span")
+        .withColumn("depth", F.explode(F.sequence("to_phrase", "short_span")))
+        .selectExpr("place", "slice(head, 1, depth) AS prefix")
+    )
+    totals = F.min("place").alias("earliest"), F.count_distinct("place.doc").alias("holders")
+    return (
+        with_group_totals(members, "prefix", "place", *totals)
+        .where((F.col("holders") >= min_docs) & (F.col("place") > F.col("earliest")))
+        .selectExpr("place.*", "size(prefix) AS n_lines")
+    )
+
+
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     """Per document, the sorted ``runs`` that its overlapping or touching copies form."""
     in_doc = Window.partitionBy("doc").orderBy("at")

@@ -1,6 +1,8 @@
 """Repeated runs of lines go exactly where a search of all runs finds them."""
 
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -34,6 +36,41 @@ def test_equals_a_search_of_all_runs(spark, many_partitions, min_chars):
     assert_same_rows(cleaned.select("doc_id", "text").collect(), brute_force(rows, min_chars))
 
 
+def test_a_short_footer_of_a_third_of_the_documents_stays_only_in_the_first(spark):
+    bodies = [f"{prose(12, n)}\n\nThank you.\nYes\n* * *\nend {n}" for n in range(60)]
+    # Neither repeats within a text nor repeated rows make a line widespread.
+    bodies[:4] = [f"See you soon\n{body}\nSee you soon" for body in bodies[:4]]
+    footers = ["\nSent from my desk\nExample Press", "", ""]
+    rows = [(n, body + footers[n % 3]) for n, body in enumerate(bodies)]
+    cleaned = remove_repeated_runs(documents(spark, [*rows, rows[0]]))
+    expected = [rows[0], rows[0], *list(enumerate(bodies))[1:]]
+    assert_same_rows(cleaned.select("doc_id", "text").collect(), expected)
+
+
+def test_widespread_runs_equal_a_search_of_all_runs(spark, many_partitions):
+    chance = random.Random(0)
+    phrases = ["a b c", "to be, or not", "版权所有"]
+    stock = ["", "a", "b c", "- - -", "g" * 30, "h" * 60, *phrases]
+    texts = [chance.choices(stock, k=chance.randint(1, 20)) for _ in range(150)]
+    places = defaultdict(list)
+    for n, lines in enumerate(texts):
+        for start, stop in combinations(range(len(lines) + 1), 2):
+            places[tuple(lines[start:stop])].append((n, start))
+    gone = set()
+    for run, found in places.items():
+        is_widespread = len({n for n, _ in found}) >= 5 and set(run) & set(phrases)
+        if is_widespread or sum(len(line) + 1 for line in run) >= 50:
+            gone.update((n, start + at) for n, start in found[1:] for at in range(len(run)))
+    docs = documents(spark, [(n, "\n".join(lines)) for n, lines in enumerate(texts)])
+    assert_same_rows(
+        remove_repeated_runs(docs).select("doc_id", "text").collect(),
+        [
+            (n, "\n".join(line for at, line in enumerate(lines) if (n, at) not in gone))
+            for n, lines in enumerate(texts)
+        ],
+    )
+
+
 def test_odd_rows_and_a_very_long_copy(spark):
     passage = f"{prose(20, 1)}\nshort"
     book = "\n".join(prose(12, n) for n in range(20_000))
