@@ -3,7 +3,8 @@
 Logistic regression on the presence of word unigrams and bigrams gives every paragraph a chance for
 each licence family and for ``unknown``. A temperature and a shift of the unknown class, fitted on
 held-out examples, calibrate those chances. A prediction is confirmed if the paragraph holds most of
-the n-grams of one of that family's templates.
+the n-grams of one of that family's templates. Lines that break off within a sentence are judged
+both alone and joined, so a notice is found at whatever width it was wrapped.
 """
 
 import json
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliofeed.llm.licence_templates import LOOKALIKES, UNKNOWN, standard_templates
@@ -26,6 +27,8 @@ STOP_WORDS = ("a", "and", "are", "as", "be", "by", "for", "in", "is", "it", "of"
 STOP_WORDS += ("the", "this", "to", "with")
 _VARIANTS = 12
 _HELD_OUT_EVERY = 4
+# A line that ends a sentence, or has no words, does not go on in the next one.
+_CLOSED_LINE = r"(?:^|[.!?])[^\p{L}\p{N}.!?]*+\z"
 
 
 @dataclass(frozen=True)
@@ -106,20 +109,27 @@ def scan_licences(
     ``probability``, the nearest ``template``, the share of that template's n-grams found as
     ``similarity``, and ``confirmed``. Ties go to ``unknown``, then to the first family by name.
 
+    Paragraphs that break off within a sentence are also joined with those that continue them. If
+    that confirms a family better than any of the pieces, it is reported under the first piece's
+    number, and of the pieces' own findings only confirmed ones of other families remain.
+
     Null and empty texts give no row, and neither does a paragraph without any of the model's
     n-grams. Repeated rows give their findings once. A null id is reported as null. Other columns
     are ignored. Only the numbers of matched n-grams are shuffled.
     """
     layout = {"feature": "int", "gram": "string"}
     vocabulary = local_table(docs.sparkSession, list(enumerate(model.vocabulary)), layout)
-    paragraphs = docs.select(
-        F.col(id_column).alias("id"),
-        F.posexplode(F.split(text_column, separator)).alias("paragraph", "words"),
-    ).withColumn("fingerprint", F.xxhash64("words"))
+    passages = docs.select(
+        F.col(id_column).alias("id"), F.inline(_passages(F.split(text_column, separator)))
+    ).selectExpr("*", "size(lines) AS n_lines", "xxhash64(first, lines) AS passage")
+    readings = F.expr("IF(n_lines > 1, array_append(lines, array_join(lines, ' ')), lines)")
+    paragraphs = passages.select("*", F.posexplode(readings).alias("at", "words")).selectExpr(
+        "id", "passage", "at = n_lines AS is_joined", "first + at % n_lines AS paragraph", "words"
+    )
     matched = (
         paragraphs.withColumn("gram", F.explode(word_grams(F.col("words"))))
         .join(F.broadcast(vocabulary), "gram")
-        .groupBy("id", "paragraph", "fingerprint")
+        .groupBy("id", "passage", "paragraph", "is_joined")
         .agg(F.sort_array(F.collect_set("feature")).alias("features"))
     )
     weights = _constant(model.weights.round(4).tolist(), "array<array<double>>")
@@ -135,24 +145,60 @@ def scan_licences(
         share = F.try_divide(found, F.size(template.grams)).alias("similarity")
         return F.struct(share, found.alias("found"), template.text.alias("template"))
 
-    return (
+    findings = (
         matched.withColumn("scores", F.explode(F.array(scores)))
         .withColumn("top", F.array_max("scores"))
         .withColumn("class", F.expr("CAST(array_position(scores, top) - 1 AS int)"))
         .where("class > 0")
         .withColumn("nearest", F.array_max(F.transform(templates[F.col("class")], compare)))
         .select(
-            F.col("id").alias(id_column),
-            "paragraph",
+            *("id", "passage", "paragraph", "is_joined", "nearest"),
             F.lit(model.families)[F.col("class")].alias("family"),
             F.expr("1 / aggregate(scores, 0D, (sum, x) -> sum + exp(x - top)) AS probability"),
-            "nearest.template",
-            "nearest.similarity",
             F.coalesce(F.col("nearest.similarity") >= min_similarity, F.lit(False)).alias(
                 "confirmed"
             ),
         )
     )
+    return _best_readings(findings).select(
+        F.col("id").alias(id_column),
+        *("paragraph", "family", "probability", "nearest.template", "nearest.similarity"),
+        "confirmed",
+    )
+
+
+def _passages(lines: Column) -> Column:
+    """The ``lines`` in groups that continue one another, each with the number of its ``first``."""
+
+    def grouped(lines: Column) -> Column:
+        def stop(line: Column, at: Column) -> Column:
+            return F.when(line.rlike(_CLOSED_LINE) | (at == F.size(lines) - 1), at + 1)
+
+        def group(start: Column, stop: Column) -> Column:
+            held = F.slice(lines, start + 1, stop - start)
+            return F.struct(start.alias("first"), held.alias("lines"))
+
+        def cut(stops: Column) -> Column:
+            return F.zip_with(F.slice(F.array_prepend(stops, 0), 1, F.size(stops)), stops, group)
+
+        stops = F.filter(F.transform(lines, stop), lambda at: at.isNotNull())
+        return F.transform(F.array(stops), cut)[0]
+
+    # As lambdas' arguments the lines and their stops are computed once per text.
+    return F.transform(F.array(lines), grouped)[0]
+
+
+def _best_readings(findings: DataFrame) -> DataFrame:
+    """A joined passage's finding where it beats those of its lines, which it then stands for."""
+    in_passage = Window.partitionBy("id", "passage")
+    in_family = Window.partitionBy("id", "passage", "family")
+    gains = "is_joined AND confirmed AND (best_line IS NULL OR fit > best_line)"
+    return (
+        findings.withColumn("fit", F.struct("nearest.similarity", "nearest.found"))
+        .withColumn("best_line", F.max(F.expr("IF(is_joined, NULL, fit)")).over(in_family))
+        .withColumn("whole", F.max(F.when(F.expr(gains), F.col("family"))).over(in_passage))
+        .where("IF(is_joined, whole IS NOT NULL, whole IS NULL OR confirmed AND family != whole)")
+    )
 
 
 def _constant(value: list, kind: str) -> Column:

@@ -1,5 +1,7 @@
 """Licence statements in wording that the classifier was not trained on."""
 
+import textwrap
+
 import pytest
 
 from heliofeed.llm.licences import scan_licences, train_licences
@@ -24,6 +26,19 @@ STATEMENTS = {
     "An Apache helicopter landed in public view.": None,
 }
 
+NOTICES = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), to deal in the Software without '
+    "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+    "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
+    "Software is furnished to do so, subject to the following conditions:",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met:",
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the "
+    "terms of the GNU General Public License as published by the Free Software Foundation, either "
+    "version 3 of the License, or (at your option) any later version.",
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -54,6 +69,29 @@ def test_odd_rows_and_a_statement_that_ends_a_very_long_paragraph(spark, model):
     assert scan_licences(documents(spark, []), model).collect() == []
 
 
+def test_wrapped_notices_are_found_once_at_any_width(spark, tmp_path):
+    rows, expected = [], {}
+    for family, notice in NOTICES.items():
+        for width, margin, end in [(80, "", "\n"), (72, " * ", "\r\n"), (20, "# ", "\n")]:
+            # The copyright holder is made up for the test.
+            lines = ["Copyright (c) Example", "All rights reserved.", *textwrap.wrap(notice, width)]
+            expected[len(rows)] = family, [(1, "proprietary"), (2, family)]
+            rows.append((len(rows), end.join(margin + line for line in lines)))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert {
+        row.doc_id: (row.licence, [(found.paragraph, found.family) for found in row.findings])
+        for row in document_licences(spark, str(tmp_path)).collect()
+    } == expected
+
+
+def test_joining_lines_neither_hides_statements_nor_confirms_lookalikes(spark, model):
+    rows = [(1, "Released under the MIT License\nLicensed under CC BY-NC 4.0")]
+    rows += [(2, textwrap.fill(text, 20)) for text, family in STATEMENTS.items() if not family]
+    findings = scan_licences(documents(spark, rows), model).where("confirmed")
+    found = findings.select("doc_id", "paragraph", "family").collect()
+    assert sorted(found) == [(1, 0, "MIT"), (1, 1, "CC-BY-NC")]
+
+
 def test_own_templates_make_own_families(spark):
     own = train_licences(spark, [("house", "Shared under the house rules"), ("gift", "Given away")])
     docs = documents(spark, [(1, "It is shared under the House Rules.")])
