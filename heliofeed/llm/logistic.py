@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -10,6 +11,27 @@ _MEMORY = 10
 _TOLERANCE = 1e-6
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix given by its entries other than zero, which can be transposed and multiplied."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    @property
+    def dtype(self) -> np.dtype:
+        return self.values.dtype
+
+    def transpose(self) -> "SparseMatrix":
+        return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        terms = (self.values * factors.take(self.columns) for factors in dense.T)
+        return np.column_stack([np.bincount(self.rows, term, self.shape[0]) for term in terms])
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Each row of scores as probabilities."""
     raised = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -17,7 +39,7 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, labels: np.ndarray, classes: int, penalty: float
+    features: np.ndarray | SparseMatrix, labels: np.ndarray, classes: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights by feature and class, and biases, that minimise log loss plus an L2 ``penalty``."""
     truth = np.eye(classes)[labels]
@@ -28,7 +50,8 @@ def fit_logistic(
         chances = softmax(features @ point[:-1].astype(features.dtype) + point[-1])
         errors = chances - truth
         loss = -np.log(chances[truth > 0] + 1e-300).sum() + (strength * point**2).sum() / 2
-        slope = np.vstack([features.T @ errors.astype(features.dtype), errors.sum(axis=0)])
+        by_feature = features.transpose() @ errors.astype(features.dtype)
+        slope = np.vstack([by_feature, errors.sum(axis=0)])
         return loss, slope + strength * point
 
     best = minimise(loss_and_slope, np.zeros((features.shape[1] + 1, classes)))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm.frames import as_bytes, byte_slices, with_computed
-from heliofeed.llm.logistic import fit_logistic
+from heliofeed.llm.logistic import SparseMatrix, fit_logistic
 from heliofeed.llm.text import gram_counts, gram_stretches
 from heliofeed.session import cached, pin
 
@@ -31,6 +31,7 @@ MIN_HOLDERS = 3
 DAMPED = np.round(np.log2(1 + np.arange(256, dtype=np.float32)) * 256) / 256
 
 _FILTER_MASK = np.uint32((1 << 22) - 1)
+_ENTRY = np.dtype([("feature", "<u4"), ("count", "u1")])
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,14 @@ def train_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_examples: int = 20_000,
-    max_features: int = 1024,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled documents.
 
     The sample is chosen by a hash of the id. Labels other than 0 and 1 and null ids are ignored.
     An id with both labels is toxic, an id with several texts has the least, a null text is empty,
-    and copies of a text count once. Without examples every text scores 0.5. The fit collects one
-    byte per example and feature.
+    and copies of a text count once. Without examples every text scores 0.5. Every n-gram that passes
+    the evidence test is a feature. The fit collects five bytes per feature that an example holds.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -76,16 +76,20 @@ def train_toxicity(
         .select("label", "text")
         .distinct()
     )
-    grams, ratios = _telling_grams(examples, max_features)
+    grams, ratios = _telling_grams(examples)
 
     def pack(texts: pa.Array) -> list:
-        return [[row.tobytes() for row in _occurrences(texts, grams)]]
+        owners, entries = _occurrences(texts, grams)
+        starts = np.searchsorted(owners, np.arange(1, len(texts)))
+        return [[row.tobytes() for row in np.split(entries, starts)]]
 
     packed = with_computed(examples, F.col("text"), pack, "counts binary")
     rows = sorted(packed.select("label", "counts").collect())
-    counts = np.frombuffer(b"".join(row.counts for row in rows), np.uint8)
-    features = DAMPED[counts].reshape(len(rows), len(grams))
-    features *= ratios.astype(np.float32)
+    entries = np.frombuffer(b"".join(row.counts for row in rows), _ENTRY)
+    held = np.array([len(row.counts) // _ENTRY.itemsize for row in rows], int)
+    owners, columns = np.repeat(np.arange(len(rows)), held), entries["feature"].astype(np.intp)
+    values = DAMPED[entries["count"]] * ratios[columns]
+    features = SparseMatrix(owners, columns, values, (len(rows), len(grams)))
     outcomes = np.array([row.label for row in rows], int)
     weights, biases = fit_logistic(features, outcomes, 2, penalty)
     return ToxicityModel(grams, (weights[:, 1] - weights[:, 0]) * ratios, biases[1] - biases[0])
@@ -102,29 +106,40 @@ def score_toxicity(
     grams, weights, bias = model.grams, model.weights, model.bias
 
     def score(texts: pa.Array) -> list:
-        odds = np.einsum("tf,f->t", DAMPED[_occurrences(texts, grams)], weights) + bias
+        owners, entries = _occurrences(texts, grams)
+        terms = DAMPED[entries["count"]] * weights[entries["feature"]]
+        odds = np.bincount(owners, terms, len(texts)) + bias
         chances = (1 + np.tanh(odds / 2)) / 2
         return [chances, (chances >= threshold).astype(np.int32)]
 
     return with_computed(docs, F.col(text_column), score, "score double, predicted int")
 
 
-def _occurrences(texts: pa.Array, grams: np.ndarray) -> np.ndarray:
-    """How often each text holds each of the sorted n-grams, as an index into ``DAMPED``."""
+def _occurrences(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a text and one of the sorted n-grams that it holds, in order.
+
+    Returns the texts' positions, and entries of the n-gram's position and an index into ``DAMPED``.
+    """
     possible = np.zeros(_FILTER_MASK + 1, bool)
     possible[grams & _FILTER_MASK] = True
-    counts = np.zeros((len(texts), len(grams)), np.int32)
+    tallies = [np.zeros((2, 0), np.int64)]
     for first, found, bounds in gram_stretches(texts, ORDERS, HASH_BITS):
         for row in found:
             at = np.flatnonzero(possible.take(row & _FILTER_MASK))
             at = at[grams.take(np.searchsorted(grams, row[at]), mode="clip") == row[at]]
             owners = first + np.searchsorted(bounds, at, "right") - 1
-            np.add.at(counts, (owners, np.searchsorted(grams, row[at])), 1)
-    return counts.clip(max=len(DAMPED) - 1).astype(np.uint8)
-
-
-def _telling_grams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams most tied to the label by a G-test, sorted, and their log-count ratios."""
+            pairs = owners * len(grams) + np.searchsorted(grams, row[at])
+            tallies.append(np.unique(pairs, return_counts=True))
+    pairs, counts = np.hstack(tallies)
+    pairs, which = np.unique(pairs, return_inverse=True)
+    entries = np.empty(len(pairs), _ENTRY)
+    owners, entries["feature"] = np.divmod(pairs, len(grams))
+    entries["count"] = np.bincount(which, counts).clip(max=len(DAMPED) - 1)
+    return owners, entries
+
+
+def _telling_grams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that a G-test ties to the label, sorted, and their log-count ratios."""
     counts = (
         examples.mapInArrow(_damped_counts, "gram long, holders long, clean double, toxic double")
         .groupBy("gram")
@@ -144,8 +159,6 @@ def _telling_grams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
         clean, toxic = (F.col(name) / totals[name] + 2 / everything for name in ("clean", "toxic"))
         chosen = (
             counts.where((F.col("holders") >= MIN_HOLDERS) & (evidence >= MIN_EVIDENCE))
-            .orderBy(evidence.desc(), "gram")
-            .limit(limit)
             .select("gram", F.log(toxic / clean))
             .collect()
         )

@@ -1,5 +1,8 @@
 """The toxicity classifier on held-out texts. The insults are made up for the tests."""
 
+import random
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 
@@ -43,6 +46,17 @@ def test_a_repeated_insult_weighs_more_wherever_the_text_is_cut(spark, model):
     assert len(set(scores[:9])) == 1 and scores[8] < scores[9] <= scores[10] <= 1
 
 
+def test_rare_insults_keep_their_weight_in_a_large_vocabulary(spark):
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(ascii_lowercase, k=12)) for _ in range(70)]
+    used = insults[:60] * 16 + insults[60:] * 8 + [""] * 4000
+    docs = documents(spark, [(n, f"{prose(10, n)} {word}") for n, word in enumerate(used)])
+    labels = local_table(spark, [(n, int(bool(word))) for n, word in enumerate(used)], LABELS)
+    unseen = [(n, f"{prose(10, f'new {n}')} {word}") for n, word in enumerate([*insults, ""])]
+    scored = score_toxicity(documents(spark, unseen), train_toxicity(docs, labels))
+    assert sorted(row.doc_id for row in scored.collect() if row.predicted) == list(range(70))
+
+
 def test_the_model_is_the_same_under_any_partitioning_and_needs_both_labels(spark):
     docs = documents(spark, [(n, f"{prose(20, n)} {'numpty ' * (n % 3)}") for n in range(90)])
     labels = local_table(spark, [(n, int(n % 3 > 0)) for n in range(90)], LABELS)
