@@ -122,6 +122,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
 
     Most of a large budget is filled in proportion, which keeps the distribution of lengths. The
     knapsack fills a reserve of a few long documents, so its table does not grow with the source.
+    If it misses the budget, ever more documents are handed back to it, until no choice is nearer.
     """
     order = np.random.default_rng(seed).permutation(len(lengths)).tolist()
     taken = np.zeros(len(lengths), np.int64)
@@ -133,7 +134,21 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
         owed += share * lengths[at] * counts[at]
         taken[at] = min(max(round(owed / lengths[at]), 0), counts[at])
         owed -= taken[at] * lengths[at]
-    return taken + _subset_sum(lengths, counts - taken, budget - int(lengths @ taken), order)
+
+    def filled(kept: np.ndarray) -> np.ndarray:
+        rest = max(budget - int(lengths @ kept), 0)
+        return kept + _subset_sum(lengths, counts - kept, rest, order)
+
+    best = filled(taken)
+    # Among more exchanged documents than twice the greatest length, some cancel out in total.
+    for power in range((2 * int(lengths.max())).bit_length() + 1):
+        miss = abs(int(lengths @ best) - budget)
+        if miss <= np.gcd.reduce(lengths) // 2 or not taken.any():
+            break
+        most_left_out = (int(lengths @ counts) - budget + miss) // lengths
+        taken = np.maximum(best - (1 << power), counts - most_left_out).clip(0)
+        best = filled(taken)
+    return best
 
 
 def _subset_sum(

@@ -42,6 +42,16 @@ def test_a_huge_budget_is_met_exactly_and_keeps_the_distribution_of_lengths():
     assert lengths @ taken == budget and np.abs(taken / counts - 1 / 3).max() < 0.01
 
 
+@pytest.mark.parametrize("budget", [10_005_500, 3_000_700, 19_900_300, 20_009_997])
+def test_a_large_budget_of_similar_lengths_comes_as_near_as_any_choice(budget):
+    lengths, counts = np.array([1000, 1001]), np.array([10_000, 10_000])
+    taken = fit_budget(lengths, counts, budget, seed=0)
+    rests = budget - 1001 * np.arange(10_001)
+    least_miss = np.abs(rests - 1000 * np.round(rests / 1000).clip(0, 10_000)).min()
+    assert (0 <= taken).all() and (taken <= counts).all()
+    assert abs(lengths @ taken - budget) == least_miss
+
+
 def test_sources_meet_their_targets_under_any_partitioning(spark, many_partitions):
     chance = random.Random(1)
     sources = ["a", "b", "", None]
