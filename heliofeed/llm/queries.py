@@ -11,6 +11,9 @@ from heliofeed.llm.line_runs import remove_repeated_runs
 from heliofeed.llm.minhash import near_duplicate_groups
 from heliofeed.llm.mixing import plan_mix, word_count
 from heliofeed.llm.neighbours import build_index, nearest_neighbours
+from heliofeed.llm.prefix_trie import build_trie
+from heliofeed.llm.secret_scan import EXAMPLE, KINDS, LIVE, scan_secrets
+from heliofeed.llm.spelling import group_variants, word_occurrences
 from heliofeed.llm.tables import corpus_table, in_fold
 from heliofeed.llm.tokens import count_tokens
 from heliofeed.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -19,6 +22,7 @@ TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
+MIN_WORD_LENGTH = 6
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +110,51 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = count_tokens(corpus_table(spark, data_dir, "documents"), TOKENIZER)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct opening of conversations, its members, branches and the words it saves."""
+    return build_trie(corpus_table(spark, data_dir, "conversations")).nodes
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of the documents, the far more frequent spelling that it is a variant of."""
+    docs = corpus_table(spark, data_dir, "documents")
+    occurrences = word_occurrences(docs, min_length=MIN_WORD_LENGTH)
+    return group_variants(occurrences, min_length=MIN_WORD_LENGTH)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the spans of its secrets, and how many are live or copied examples.
+
+    Each document counts as a repository of its source. Spans read ``kind:start:end`` and are
+    ordered by start, then kind. ``base_sha256`` covers those that a pattern alone establishes.
+    """
+    docs = corpus_table(spark, data_dir, "documents")
+    findings = scan_secrets(docs, repo_column="doc_id", owner_column="source")
+    base = [kind.name for kind in KINDS if not kind.tentative]
+    place = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
+    span = F.struct("start", place, F.concat_ws(":", "kind", "start", "end").alias("text"))
+    counts = {
+        **{f"n_{name}": F.col("kind") == name for name in base},
+        **{f"n_{verdict}": F.col("verdict") == verdict for verdict in (LIVE, EXAMPLE)},
+    }
+    lists = {"base": F.when(F.col("kind").isin(base), span), "spans": span}
+    per_document = findings.groupBy(F.col("doc_id").alias("found_in")).agg(
+        *(F.count_if(test).alias(name) for name, test in counts.items()),
+        *(
+            F.array_join(F.sort_array(F.collect_list(listed))["text"], ",").alias(name)
+            for name, listed in lists.items()
+        ),
+    )
+    return (
+        docs.select("doc_id")
+        .join(per_document, F.expr("doc_id <=> found_in"), "left")
+        .fillna({**dict.fromkeys(counts, 0), **dict.fromkeys(lists, "")})
+        .select(
+            "doc_id",
+            *(f"n_{name}" for name in base),
+            F.sha2("base", 256).alias("base_sha256"),
+            *("spans", f"n_{LIVE}", f"n_{EXAMPLE}"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
+    """A table such as ``documents``, ``labels``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
