@@ -6,13 +6,14 @@ bigrams, and its *pivots* are two of those that do not overlap. One edit spoils
 So of two near words, the one whose prefix ends on the rarer bigram has a pivot in the other's
 prefix, at the same position or moved by the difference of their lengths.
 
-Bigrams are few, so their lists would grow with the vocabulary. One edit also leaves the first or
-the last half of a word alone, and lists are split by that half. Those that are still long are
-dealt over several tasks.
+Bigrams are few, so their lists would grow with the vocabulary. One edit also leaves two of a word's
+thirds alone, and lists are split by those. Lists that are still long are dealt over several tasks.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from heapq import nsmallest
+from operator import xor
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm.frames import private_name, store, with_computed
-from heliofeed.operators.grouping import join_lookup, join_sharded
+from heliofeed.operators.grouping import join_lookup
 
 # ASCII letters, and the upper quarter of Latin-1.
 LATIN = r"[A-Za-zÀ-ÿ]"
@@ -84,12 +85,11 @@ def group_variants(
     """
     if min_length < PREFIX + GRAM - 1 or ratio <= 1:
         raise ValueError(f"min_length must be {PREFIX + GRAM - 1} or more, and ratio above 1")
+    # A test of the length alone would be pushed down, and have every word derived once more.
     vocabulary = store(
-        occurrences.select(F.col(word_column).alias("word"))
-        .where(F.length("word") >= min_length)
-        .groupBy("word")
+        occurrences.groupBy(F.col(word_column).alias("word"))
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= min_count)
+        .where(f"IF(n >= {min_count}, length(word), 0) >= {min_length}")
     )
     both_ways = near_words(vocabulary, list_size).selectExpr(
         "stack(2, word, other, other_n, other, word, n) AS (word, other, other_n)"
@@ -123,7 +123,7 @@ def near_words(vocabulary: DataFrame, list_size: int = 256) -> DataFrame:
     words = store(_with_grams(vocabulary))
     pivots = _keyed(
         words.selectExpr("*", "explode(pivots) AS gram").selectExpr(
-            "*", "length(word) AS size", "gram.position"
+            "*", "length(word) AS size", "gram.position", "0 AS longer", "0 AS later"
         )
     )
     # A probe asks for each length and pivot position that a near word can have.
@@ -133,7 +133,7 @@ def near_words(vocabulary: DataFrame, list_size: int = 256) -> DataFrame:
         .selectExpr("*", shifts)
         .selectExpr("*", "length(word) + longer AS size", "gram.position + later AS position")
         .where(f"position BETWEEN 0 AND size - {GRAM}")
-    ).toDF("list", "other", "other_n", "other_last")
+    ).toDF("list", "other", "other_n", "other_last", "other_parities")
 
     parts = F.expr(f"CAST(ceil(count(*) / {list_size}) AS int) AS parts")
     long_lists = store(pivots.groupBy("list").agg(parts).where("parts > 1"))
@@ -146,7 +146,8 @@ def near_words(vocabulary: DataFrame, list_size: int = 256) -> DataFrame:
     sides = "struct(word, n), struct(other AS word, other_n AS n)"
     return (
         pivots.join(probes.hint("merge"), ["list", "part"])
-        .where(f"last <= other_last AND word != other AND {_WITHIN_ONE_EDIT}")
+        .where("last <= other_last AND bit_count(parities ^ other_parities) <= 2")
+        .where(f"word != other AND {_WITHIN_ONE_EDIT}")
         .selectExpr(f"least({sides}) AS low", f"greatest({sides}) AS high")
         .selectExpr("low.*", "high.word AS other", "high.n AS other_n")
         .distinct()
@@ -177,25 +178,43 @@ def choose_pivots(prefix: Sequence[Gram], count: int = PIVOTS) -> tuple[Gram, ..
 
 
 def _with_grams(vocabulary: DataFrame) -> DataFrame:
-    """Add each word's ``prefix`` and ``pivots``, and the weight of the prefix's ``last`` gram."""
+    """Add each word's ``prefix`` and ``pivots``, and the weight of the prefix's ``last`` gram.
+
+    ``parities`` tells which letters occur an odd number of times. An edit flips two bits at most.
+    """
     grams = F.regexp_extract_all("word", F.lit(f"(?s)(?=(.{{{GRAM}}}))"), 1)
     counts = vocabulary.select(F.explode(grams).alias("gram")).groupBy("gram").count()
     weights = dict(counts.orderBy(F.desc("count"), "gram").limit(WEIGHED_GRAMS).collect())
 
-    def describe(words: pa.Array) -> list:
-        prefixes = [gram_prefix(w.decode(errors="replace"), weights) for w in words.to_pylist()]
-        return [prefixes, list(map(choose_pivots, prefixes)), [p[-1].weight for p in prefixes]]
+    def describe(batch: pa.Array) -> list:
+        words = [word.decode(errors="replace") for word in batch.to_pylist()]
+        prefixes = [gram_prefix(word, weights) for word in words]
+        return [
+            prefixes,
+            [choose_pivots(prefix) for prefix in prefixes],
+            [prefix[-1].weight for prefix in prefixes],
+            [reduce(xor, (1 << ord(letter) % 63 for letter in word)) for word in words],
+        ]
 
     listed = "array<struct<weight: long, text: string, position: int>>"
-    schema = f"prefix {listed}, pivots {listed}, last long"
+    schema = f"prefix {listed}, pivots {listed}, last long, parities long"
     return with_computed(vocabulary.select("word", "n"), F.col("word"), describe, schema)
 
 
 def _keyed(grams: DataFrame) -> DataFrame:
-    """Post each gram in two lists, by the pivot word's ``size`` and ``position`` and by a half."""
-    halves = "posexplode(array(left(word, size DIV 2), right(word, size - size DIV 2)))"
-    return grams.selectExpr("*", f"{halves} AS (side, half)").selectExpr(
-        "xxhash64(gram.text, position, size, side, half) AS list", "word", "n", "last"
+    """Post each gram once per third of the pivot's word that the edit may lie in.
+
+    A pivot before that third keeps its position, and one behind it moves with the word's end.
+    """
+    thirds = ", ".join(f"size * {n} DIV 3, size * {n + 1} DIV 3" for n in range(3))
+    rest = "left(word, start), right(word, size - stop)"
+    return (
+        grams.selectExpr("*", f"stack(3, {thirds}) AS (start, stop)")
+        .where(f"IF(position + {GRAM} <= start, later = 0, position < stop OR later = longer)")
+        .selectExpr(
+            f"xxhash64(gram.text, position, size, start, {rest}) AS list",
+            *("word", "n", "last", "parities"),
+        )
     )
 
 
@@ -207,7 +226,7 @@ def _roots(words: DataFrame) -> DataFrame:
     reached = words.where("form IS NOT NULL").selectExpr("word", "form AS root")
     while True:
         onward = reached.toDF("root", "further")
-        jumped = store(join_sharded(reached, onward, "root", spread_by="word", how="left"))
+        jumped = store(join_lookup(reached, onward, "root", spread_by="word", how="left"))
         if jumped.where("further IS NOT NULL").isEmpty():
             return reached
         reached = jumped.selectExpr("word", "coalesce(further, root) AS root")
