@@ -2,14 +2,16 @@
 
 import argparse
 import os
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliofeed.functions.times import parse_date, sundays, today
 from heliofeed.operators.batching import EVENT_TIME
-from heliofeed.plans import archive_loads, maintenance, response_loads, retention
+from heliofeed.plans import archive_loads, maintenance, mirror, response_loads, retention
 from heliofeed.queries import all_queries, streams
 from heliofeed.reports import batches
 from heliofeed.session import build_session
@@ -21,9 +23,10 @@ from heliofeed.streaming.ingest import ingest
 from heliofeed.warehouse.batches import BatchTable, Target
 from heliofeed.warehouse.catalog import Warehouse
 from heliofeed.warehouse.database import Database, DatabaseTable
+from heliofeed.warehouse.day_archive import DayArchive
 from heliofeed.warehouse.journal import Journal
 from heliofeed.warehouse.outbox import Outbox
-from heliofeed.warehouse.undo import UndoableTable
+from heliofeed.warehouse.recorded import RecordedTable
 
 API_KEY_VARIABLE = "HELIOFEED_API_KEY"
 
@@ -49,15 +52,17 @@ class Commands:
         run_date = self.args.date or today()
         target, journal = self._destination()
         with journal.attempting("extract", [(None, run_date.isoformat())]):
-            analyses = self._analyses()
+            analyses = self._analyses_for([run_date])
         _report(archive_loads.weekly_load(analyses, target, journal, run_date, self._selection()))
 
     def backfill(self) -> None:
         """Replace the batch of every Sunday in a range from the archive."""
         dates = sundays(self.args.first, self.args.last)
+        if self.args.by_day and self.args.window_on != EVENT_TIME:
+            raise ValueError("the archive by day serves windows of event times only")
         _report(
             archive_loads.load_dates(
-                self._analyses(),
+                self._analyses_for(dates),
                 *self._destination(),
                 dates,
                 self._selection(),
@@ -82,6 +87,53 @@ class Commands:
             )
         )
 
+    def prepare(self) -> None:
+        """Compute a named load of a range's Sundays and reserve its ids, unseen by readers."""
+        dates, table = sundays(self.args.first, self.args.last), RecordedTable(self.warehouse)
+        load = archive_loads.prepare_load(
+            self._analyses_for(dates), table, self.args.name, dates, self._selection()
+        )
+        print(f"{load.name} is {load.state}, with the ids {load.first_id} to {load.last_id}")
+
+    def prepare_reload(self) -> None:
+        """Compute a named load of every date that a run request names, unseen by readers."""
+        dates, table = archive_loads.requested_dates(self._requests()), RecordedTable(self.warehouse)
+        archive_loads.prepare_load(self._analyses(), table, self.args.name, dates, self._selection())
+
+    def commit(self) -> None:
+        """Show a prepared load, except for the dates that a later one has committed."""
+        load = RecordedTable(self.warehouse).commit(self.args.name)
+        print(f"{load.name} replaced {len(load.taken)} of {len(load.dates)} date(s)")
+
+    def undo(self) -> None:
+        """Bring back all that a recorded load replaced, or discard a pending load."""
+        RecordedTable(self.warehouse).undo(self.args.name)
+
+    def loads(self) -> None:
+        """Show the latest recorded loads, with their states and ids."""
+        ledger = RecordedTable(self.warehouse).ledger.read().orderBy("number", ascending=False)
+        sizes = (f"size({name}) AS {name}" for name in ("dates", "taken", "returned"))
+        ledger.selectExpr("name", "state", "first_id", "last_id", *sizes).show(truncate=False)
+
+    def expire_loads(self) -> None:
+        """Forget older recorded loads and drop the batches that were kept to undo them."""
+        print(f"forgot {RecordedTable(self.warehouse).expire(self.args.keep)} load(s)")
+
+    def file_analyses(self) -> None:
+        """Add the analyses that it lacks to the warehouse's archive by event day."""
+        DayArchive(self.warehouse).deliver(self._analyses())
+
+    def compact(self) -> None:
+        """Merge the small files of the table's batches, or of the archive's days."""
+        table = DayArchive(self.warehouse) if self.args.by_day else self._files()
+        print(f"rewrote {len(table.compact(self.args.rows_per_file))} partition(s)")
+
+    def sync_mirror(self) -> None:
+        """Make the warehouse's table ejections_mirror equal to the database's table."""
+        source = DatabaseTable(self.spark, Database.from_session(self.spark))
+        actions = mirror.sync_mirror(source, BatchTable(self.warehouse, "ejections_mirror"))
+        print(", ".join(f"{n} {action}" for action, n in sorted(Counter(actions.values()).items())))
+
     def catch_up(self) -> None:
         """Add to the stored batches the records that have reached the archive since."""
         added = archive_loads.catch_up(self._analyses(), self._target(), self._selection())
@@ -105,7 +157,7 @@ class Commands:
 
     def restore(self) -> None:
         """Fill the table from the export among the input tables."""
-        BatchTable(self.warehouse).restore(tables.stored(self.spark, self.args.data))
+        self._files().restore(tables.stored(self.spark, self.args.data))
 
     def export(self) -> None:
         """Write the whole table to a new folder, as input for the ready-made queries."""
@@ -120,8 +172,8 @@ class Commands:
         self._target().delete([self.args.date.isoformat()])
 
     def roll_back(self) -> None:
-        """Undo a date's latest load, if it was made with --undoable."""
-        UndoableTable(self.warehouse).roll_back(self.args.date.isoformat())
+        """Undo a date's latest recorded load, for that date alone."""
+        RecordedTable(self.warehouse).roll_back(self.args.date.isoformat())
 
     def retire(self) -> None:
         """Move the database's batches from before a date to the warehouse's archive table."""
@@ -132,12 +184,12 @@ class Commands:
     def add_column(self) -> None:
         """Add a text column to the table and fill it from the landed responses."""
         landed = landing.read_landed(self.spark, self.args.landing)
-        table = BatchTable(self.warehouse)
-        maintenance.backfill_column(landed, table, self.args.key, self.args.column)
+        maintenance.backfill_column(landed, self._files(), self.args.key, self.args.column)
 
     def offer(self) -> None:
         """Write the messages that are not yet acknowledged to a new folder, for a mailer."""
-        self._outbox().offer().write.parquet(self.args.output)
+        lease = self.args.lease_minutes and timedelta(minutes=self.args.lease_minutes)
+        self._outbox().offer(lease or None, self.args.limit).write.parquet(self.args.output)
 
     def acknowledge(self) -> None:
         """Record that the messages in a folder have been sent, so that none is offered again."""
@@ -186,6 +238,11 @@ class Commands:
     def _analyses(self) -> DataFrame:
         return tables.analyses(self.spark, self.args.data)
 
+    def _analyses_for(self, dates: Sequence[date]) -> DataFrame:
+        if self.args.by_day:
+            return DayArchive(self.warehouse).windows(dates, self.args.lookback_days)
+        return self._analyses()
+
     def _requests(self) -> DataFrame:
         return tables.run_requests(self.spark, self.args.data)
 
@@ -202,7 +259,12 @@ class Commands:
     def _target(self) -> Target:
         if self.args.jdbc:
             return DatabaseTable(self.spark, Database.from_session(self.spark))
-        return UndoableTable(self.warehouse) if self.args.undoable else BatchTable(self.warehouse)
+        return RecordedTable(self.warehouse) if self.args.undoable else self._files()
+
+    def _files(self) -> BatchTable:
+        """Once a table has a ledger, every writer has to go through it."""
+        has_ledger = self.warehouse.holds("ejections_loads")
+        return (RecordedTable if has_ledger else BatchTable)(self.warehouse)
 
     def _outbox(self) -> Outbox:
         return Outbox(self.warehouse, "ejections_outbox")
@@ -220,7 +282,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     jdbc = _options(
         jdbc=dict(action="store_true", help="use the spark.heliofeed.jdbc.* database"),
-        undoable=dict(action="store_true", help="keep replaced batches of files for roll-back"),
+        undoable=dict(action="store_true", help="from now on, record loads for undoing"),
     )
     monitoring = _options(
         max_speed=dict(required=True, help="alert on speeds above this, in km/s"),
@@ -248,6 +310,11 @@ def build_parser() -> argparse.ArgumentParser:
     span = _options(
         first=dict(type=parse_date, required=True), last=dict(type=parse_date, required=True)
     )
+    archive = _options()
+    either = archive.add_mutually_exclusive_group(required=True)
+    either.add_argument("--data", help="folder of the input tables")
+    either.add_argument("--by-day", action="store_true", help="read the archive by event day")
+    load_name = _options(name=dict(required=True, help="name of the load"))
     loading = [warehouse, jdbc, monitoring]
 
     parser = argparse.ArgumentParser(prog="heliofeed", description=__doc__)
@@ -263,12 +330,25 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(Commands.weekly, feed, folder, day, selection, *loading)
-    add(Commands.load, data, day, selection, *loading)
-    add(Commands.backfill, data, span, selection, *loading).add_argument(
+    add(Commands.load, archive, day, selection, *loading)
+    add(Commands.backfill, archive, span, selection, *loading).add_argument(
         "--window-on", choices=[EVENT_TIME, "uploaded_at"], default=EVENT_TIME
     )
     add(Commands.resume, data, span, selection, *loading)
     add(Commands.reload, data, selection, *loading)
+    add(Commands.prepare, load_name, archive, span, selection, warehouse)
+    add(Commands.prepare_reload, load_name, data, selection, warehouse)
+    add(Commands.commit, load_name, warehouse)
+    add(Commands.undo, load_name, warehouse)
+    add(Commands.loads, warehouse)
+    add(Commands.expire_loads, warehouse).add_argument("--keep", type=int, required=True)
+    add(Commands.file_analyses, data, warehouse)
+    file_size = _options(
+        rows_per_file=dict(type=int, required=True, help="rows of a full file"),
+        by_day=dict(action="store_true", help="compact the archive by event day"),
+    )
+    add(Commands.compact, warehouse, file_size)
+    add(Commands.sync_mirror, warehouse)
     add(Commands.catch_up, data, selection, warehouse, jdbc)
     add(Commands.fetch, data, feed, folder, selection).add_argument(
         "--from-run", type=int, default=0, help="skip requests with a lower run_id"
@@ -290,7 +370,11 @@ def build_parser() -> argparse.ArgumentParser:
         column=dict(required=True, help="the name of its column"),
     )
     add(Commands.add_column, folder, warehouse, new_field)
-    add(Commands.offer, warehouse).add_argument(
+    sharing = _options(
+        lease_minutes=dict(type=float, help="offer these messages to no one else for so long"),
+        limit=dict(type=int, help="take at most this many messages"),
+    )
+    add(Commands.offer, warehouse, sharing).add_argument(
         "--output", required=True, help="a Parquet folder that does not exist yet"
     )
     add(Commands.acknowledge, warehouse).add_argument(

@@ -1,5 +1,7 @@
 """Cutting text to a warehouse's limits, and quoting it for SQL."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,12 @@ def cut_to_bytes(column: str, max_chars: int, max_bytes: int) -> Column:
 def sql_text(value: str) -> str:
     """A Python string as a Spark SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_among(column: str, labels: Iterable[str | None]) -> str:
+    """SQL that tests for exactly these texts, of which one may be null. It is never null itself."""
+    labels = set(labels)
+    listed = ", ".join(map(sql_text, sorted(labels - {None})))
+    is_listed = f"{column} IN ({listed})" if listed else "false"
+    guard = "IS NULL OR" if None in labels else "IS NOT NULL AND"
+    return f"({column} {guard} {is_listed})"

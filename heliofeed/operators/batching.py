@@ -13,7 +13,7 @@ from heliofeed.functions.times import (
     parse_date,
     sunday_on_or_after,
 )
-from heliofeed.operators.curation import curate, widen_measures
+from heliofeed.operators.curation import condense, loadable, widen_measures
 from heliofeed.operators.grouping import join_lookup
 from heliofeed.operators.selection import near_days, wanted, with_event_day
 from heliofeed.schemas import FEED_FIELDS
@@ -100,7 +100,12 @@ def requested_analyses(
 
 def clean_batches(records: DataFrame) -> DataFrame:
     """The transform stage for records that are labelled with their ``process_date``."""
-    return widen_measures(curate(records, within=["process_date"]))
+    return distinct_batches(loadable(records))
+
+
+def distinct_batches(records: DataFrame) -> DataFrame:
+    """Of valid and complete records, the best per batch and time text, in stored form."""
+    return widen_measures(condense(records, within=["process_date"]))
 
 
 def known_to_runs(analyses: DataFrame, requests: DataFrame, lookback_days: int) -> DataFrame:

@@ -55,16 +55,17 @@ def count_violations(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
 
 def enforce(
-    rows: DataFrame, constraints: Constraints, *groups: Column, total: str = "count(*)"
+    rows: DataFrame, constraints: Constraints, *groups: Column, total: Column | None = None
 ) -> list[tuple]:
     """Raise :class:`ConstraintError` if any row breaks a constraint.
 
     The same scan aggregates a few ``groups``: the result holds each group's values followed by its
-    ``total``. A primary key is checked within each group.
+    ``total``, by default its size. A primary key is checked within each group.
     """
     counters = constraints.counters()
     violations = f"array({', '.join(aggregate for _, _, aggregate in counters)})"
-    counted = rows.groupBy(*groups).agg(F.expr(total), F.expr(violations)).collect()
+    total = F.count("*") if total is None else total
+    counted = rows.groupBy(*groups).agg(total, F.expr(violations)).collect()
     totals = map(sum, zip(*(row[-1] for row in counted)))
     broken = [
         f"{n} row(s) break {rule}({name})" for (rule, name, _), n in zip(counters, totals) if n

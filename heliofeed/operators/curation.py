@@ -79,9 +79,14 @@ def stored_form(records: DataFrame) -> DataFrame:
 
 
 def curate(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The whole transform: validate, drop incomplete records, deduplicate and reshape.
+    """The whole transform: validate, drop incomplete records, deduplicate and reshape."""
+    return condense(loadable(records), within)
+
+
+def condense(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Deduplicate and reshape records that are valid and complete.
 
     Notes are cut before deduplicating so that their tails are never sorted or shuffled.
     """
-    candidates = truncate_note(loadable(records).select(*within, *FEED_FIELDS))
+    candidates = truncate_note(records.select(*within, *FEED_FIELDS))
     return split_event_time(rename_fields(best_per_time(candidates, within)))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from heliofeed.session import pin
 
 # monotonically_increasing_id keeps the position within the partition in its lower 33 bits.
-_POSITION_MASK = (1 << 33) - 1
+POSITION_BITS = 33
+_POSITION_MASK = (1 << POSITION_BITS) - 1
 
 
 def in_order(rows: DataFrame, *order: str | Column) -> DataFrame:

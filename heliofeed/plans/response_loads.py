@@ -99,4 +99,5 @@ def _load(
     counted = outcomes if failure_clears else outcomes.where("cause IS NULL")
     with journal.loading(outcomes):
         publish_runs(digest, last_run_per_date(counted), target)
+    target.confirm()
     return outcomes

@@ -2,11 +2,15 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliofeed.functions.text import sql_text
+from heliofeed.functions.times import sundays
 from heliofeed.plans import activity_feed, archive_loads, response_loads
+from heliofeed.plans.stages import EXTRACTED
 from heliofeed.queries.standard import (
     FIRST_SUNDAY,
     LAST_SUNDAY,
@@ -22,8 +26,9 @@ from heliofeed.session import pin
 from heliofeed.sources import landing, tables
 from heliofeed.streaming.ingest import ingest
 from heliofeed.warehouse.batches import BatchTable
+from heliofeed.warehouse.day_archive import DayArchive
 from heliofeed.warehouse.journal import Journal
-from heliofeed.warehouse.undo import UndoableTable
+from heliofeed.warehouse.recorded import RecordedTable
 
 MAX_VALUE = "150"
 LATER_RUN_DATE = date(2026, 6, 21)
@@ -59,7 +64,8 @@ def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload every date that operators asked for, and compare each batch before and after."""
     warehouse = new_warehouse(spark)
-    table, journal = restored_table(warehouse, data_dir), Journal(warehouse, MONITORING)
+    table, journal = RecordedTable(warehouse), Journal(warehouse, MONITORING)
+    table.restore(tables.stored(spark, data_dir))
     analyses, requests = tables.analyses(spark, data_dir), tables.run_requests(spark, data_dir)
     replaced = archive_loads.reload_requested(analyses, requests, table, journal)
     return batches.replacement_effect(tables.stored(spark, data_dir), table.read(), replaced)
@@ -68,7 +74,7 @@ def batch_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload a date, undo that, load a later date, and describe every batch after each step."""
     warehouse = new_warehouse(spark)
-    table, journal = UndoableTable(warehouse), Journal(warehouse, MONITORING)
+    table, journal = RecordedTable(warehouse), Journal(warehouse, MONITORING)
     table.restore(tables.stored(spark, data_dir))
     analyses = tables.analyses(spark, data_dir)
 
@@ -79,10 +85,75 @@ def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded = described("reloaded")
     table.roll_back(RUN_DATE.isoformat())
     rolled_back = described("rolled_back")
-    archive_loads.weekly_load(analyses, UndoableTable(warehouse), journal, LATER_RUN_DATE)
+    archive_loads.weekly_load(analyses, RecordedTable(warehouse), journal, LATER_RUN_DATE)
     return reloaded.union(rolled_back).union(described("continued"))
 
 
+def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare a backfill and then the reruns, commit them the other way round, and tell after each
+    step which load every visible batch stems from.
+    """
+    warehouse = new_warehouse(spark)
+    table, analyses = RecordedTable(warehouse), tables.analyses(spark, data_dir)
+    table.restore(tables.stored(spark, data_dir))
+    covered = {
+        "backfill": sundays(FIRST_SUNDAY, LAST_SUNDAY),
+        "rerun": archive_loads.requested_dates(tables.run_requests(spark, data_dir)),
+    }
+    loads = [archive_loads.prepare_load(analyses, table, *load) for load in covered.items()]
+    owners = " ".join(
+        f"WHEN min(id) BETWEEN {load.first_id} AND {load.last_id} THEN {sql_text(load.name)}"
+        for load in loads
+    )
+
+    def described(stage: str) -> DataFrame:
+        seen = table.read().groupBy("process_date")
+        totals = seen.agg(
+            F.expr(f"CASE {owners} ELSE 'stored' END AS origin"),
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT id) AS distinct_ids"),
+            F.expr("min(id) AS min_id"),
+            F.expr("max(id) AS max_id"),
+        )
+        return pin(totals).select(F.lit(stage).alias("stage"), "*")
+
+    stages = [described("prepared")]
+    for name in reversed(covered):
+        RecordedTable(warehouse).commit(name)
+        stages.append(described(f"{name}_committed"))
+    return reduce(DataFrame.union, stages)
+
+
+def load_undo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commit a backfill and a rerun of one date, undo the whole backfill, and describe the table."""
+    table, analyses = RecordedTable(new_warehouse(spark)), tables.analyses(spark, data_dir)
+    table.restore(tables.stored(spark, data_dir))
+    for name, dates in (("backfill", sundays(FIRST_SUNDAY, LAST_SUNDAY)), ("rerun", [RUN_DATE])):
+        archive_loads.prepare_load(analyses, table, name, dates)
+        table.commit(name)
+    table.undo("backfill")
+    return batches.id_ranges(table.read())
+
+
+def load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a new table, and read from each date's status how many rows every stage left."""
+    warehouse = new_warehouse(spark)
+    table, journal = BatchTable(warehouse), Journal(warehouse, MONITORING)
+    analyses = tables.analyses(spark, data_dir)
+    archive_loads.backfill(analyses, table, journal, FIRST_SUNDAY, LAST_SUNDAY)
+    counts = (f"stage_rows.{name}" for name in (EXTRACTED, *archive_loads.STEPS))
+    return journal.statuses.read().select("process_date", "status", *counts, "rows_loaded")
+
+
+def event_day_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File the analyses by event day in two deliveries, and read back one week and everything."""
+    archive, analyses = DayArchive(new_warehouse(spark)), tables.analyses(spark, data_dir)
+    archive.deliver(analyses.where(f"uploaded_at < TIMESTAMP_NTZ '{RUN_DATE}'"))
+    archive.deliver(analyses)
+    week = archive.windows([RUN_DATE]).select(F.lit("week").alias("scope"), "*")
+    return week.union(archive.read().select(F.lit("all"), "*"))
+
+
 def late_record_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to the exported batches the records that they lack, and return those."""
     table = restored_table(new_warehouse(spark), data_dir)

@@ -1,5 +1,6 @@
 """Alerts, statuses and other things that the person on duty looks at."""
 
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ HANDOVERS = (
     ("true", "true"),
     ("true", "true"),
 )
+LEASE, MESSAGES_PER_LEASE = timedelta(minutes=10), 100
+# Per mailer, the minute at which it asks for messages and the notices that it manages to send.
+MAILERS = ((0, "notice IN ('ok', 'error')"), (5, "true"), (10, "true"))
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +60,18 @@ def notice_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, offers)
 
 
+def notice_leases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three mailers are offered under leases, if the first fails to send its alerts."""
+    requests, responses = tables.run_requests(spark, data_dir), tables.responses(spark, data_dir)
+    journal, start, offers = Journal(new_warehouse(spark), MONITORING), datetime(2024, 1, 14), []
+    journal.record(pin(runs.outcomes(requests, responses, journal.rules)))
+    for minute, sent in MAILERS:
+        offered = journal.outbox.offer(LEASE, MESSAGES_PER_LEASE, start + timedelta(minutes=minute))
+        journal.outbox.acknowledge(offered.where(sent))
+        offers.append(offered.selectExpr(f"{minute} AS minute", "run_id", "notice", "attempt"))
+    return reduce(DataFrame.union, offers)
+
+
 def failed_date_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates to rerun because their latest run failed, and the batch at stake for each."""
     return runs.retry_queue(tables.run_requests(spark, data_dir), tables.responses(spark, data_dir))

@@ -2,87 +2,102 @@
 
 The pages of a run may come in any order and over many micro-batches, and a late page can fail a
 run that had looked sound, which brings back the batch of the run before. So each micro-batch keeps
-its digest in the table ``<target>_digests``, and the dates that it touches are decided afresh.
+its digest in the table ``<target>_digests``, and the dates that have news are decided afresh.
 
-Digests are partitioned by the month of their run's date, and statuses are looked up by date, so the
-cost of a micro-batch follows what it delivers and not the length of the history.
+They are decided once all that has arrived is digested. A backlog of many micro-batches thus writes
+each batch once, and no run is reported on while more of its pages wait in the folder. The cost of a
+start follows what it delivers and not the length of the history: it reads the digests of its own
+months, whose files are kept few, and the statuses of its own dates.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from heliofeed.functions.text import is_among
 from heliofeed.operators.batching import resolve_runs
 from heliofeed.operators.grouping import join_lookup
-from heliofeed.operators.runs import DIGEST, digest_responses, merge_digests, run_outcomes
+from heliofeed.operators.runs import digest_responses, merge_digests, run_outcomes
 from heliofeed.plans.response_loads import publish_runs
 from heliofeed.session import pin
 from heliofeed.streaming.runner import drain
 from heliofeed.warehouse.batches import Target
 from heliofeed.warehouse.catalog import Warehouse
-from heliofeed.warehouse.deliveries import DeliveryLog
+from heliofeed.warehouse.digests import MAX_PARTS, DigestLog
 from heliofeed.warehouse.journal import LOAD_FAILED, Journal
 
-# The month of pages whose request was not known when they came, or names no date.
-UNDATED = "undated"
-
 
 def ingest(
-    stream: DataFrame, requests: DataFrame, warehouse: Warehouse, target: Target, journal: Journal
-) -> None:
+    stream: DataFrame,
+    requests: DataFrame,
+    warehouse: Warehouse,
+    target: Target,
+    journal: Journal,
+    max_parts: int = MAX_PARTS,
+) -> DigestLog:
     """Drain the responses, leaving each date with the batch of its latest successful run.
 
-    At the end the requests without a status are judged too: those whose pages came before the
-    request was known, and those without a page, which count as failed until one comes. A write
-    that fails is recorded as a failure of its runs and is made again at the next start.
+    Returns the log of digests, in which months with more than ``max_parts`` parts are compacted.
     """
-    log = DeliveryLog(warehouse, f"{target.name}_digests", {**DIGEST, "month": "string"}, ["month"])
-    months = resolve_runs(requests).selectExpr("run_id", "left(process_date, 7) AS month")
+    log = DigestLog(warehouse, f"{target.name}_digests", requests, max_parts)
 
     def deliver(responses: DataFrame, delivery: int) -> None:
-        digest = join_lookup(digest_responses(responses), months, "run_id", "time21_5", "left")
-        log.write(digest.fillna({"month": UNDATED}), delivery)
-        arrived = log.read().where(f"delivery = {delivery}").select("run_id").distinct()
-        _settle(requests.join(arrived, "run_id", "left_semi"), log, target, journal)
+        log.write(digest_responses(responses), delivery)
 
     drain(stream, warehouse, f"{target.name}_ingest", deliver)
+    settle(requests, log, target, journal)
+    return log
+
+
+def settle(requests: DataFrame, log: DigestLog, target: Target, journal: Journal) -> None:
+    """Judge and load the runs that have new pages in the log, then compact it.
+
+    Requests without a status are judged too: those whose pages came before the request was known,
+    and those without a page, which count as failed until one comes. A write that fails is recorded
+    as a failure of its runs. Deliveries are marked last, so the next start makes up for any stop.
+    """
+    deliveries = log.unsettled()
     judged = journal.statuses.read().where(f"NOT cause <=> '{LOAD_FAILED}'")
-    _settle(requests.join(judged, "run_id", "left_anti"), log, target, journal)
+    known = judged.selectExpr("run_id", "false AS has_news").union(
+        log.runs_in(deliveries).selectExpr("run_id", "true")
+    )
+    at_rest = known.groupBy("run_id").agg(F.bool_or("has_news").alias("has_news"))
+    due = resolve_runs(requests.join(at_rest.where("NOT has_news"), "run_id", "left_anti"))
+    seen = Observation()
+    runs = pin(due.observe(seen, F.expr("count(*) AS n"), F.expr("collect_set(process_date) AS on")))
+    if seen.get["n"]:
+        _reload(runs, seen.get["on"], log, target, journal)
+    log.mark_settled(deliveries)
+    log.compact()
 
 
 def history_of(
-    dates: Sequence[str], log: DeliveryLog, journal: Journal
+    dates: Sequence[str], log: DigestLog, journal: Journal
 ) -> tuple[DataFrame, DataFrame]:
     """The digests that can hold pages for the dates, and the statuses of those dates' runs."""
-    digests = log.read().where(F.col("month").isin(UNDATED, *{day[:7] for day in dates}))
-    return digests, journal.statuses.read().where(F.col("process_date").isin(*dates))
+    return log.read(dates), journal.statuses.read().where(is_among("process_date", dates))
 
 
-def _settle(runs: DataFrame, log: DeliveryLog, target: Target, journal: Journal) -> None:
+def _reload(
+    runs: DataFrame, dates: Sequence[str], log: DigestLog, target: Target, journal: Journal
+) -> None:
     """Judge runs by all their pages so far, and reload the dates for which that changes anything.
 
     Statuses are recorded last, so a repeat after a stop finds the same changes still to be made.
     """
-    runs = pin(runs)
-    runs_per_date = dict(resolve_runs(runs).groupBy("process_date").count().collect())
-    if not runs_per_date:
-        return
-    digests, statuses = history_of([day for day in runs_per_date if day], log, journal)
-    count = sum(runs_per_date.values())
-    pages = join_lookup(digests, runs.select("run_id"), "run_id", "time21_5", lookup_rows=count)
+    digest, statuses = history_of(dates, log, journal)
+    if not log.is_merged(dates):
+        rivals = runs.select("run_id").union(statuses.select("run_id")).distinct()
+        digest = pin(merge_digests(join_lookup(digest, rivals, "run_id", "time21_5")))
     before = statuses.where("run_id IS NOT NULL").selectExpr(
         "run_id",
         "process_date",
         "cause IS NULL AS was_sound",
         f"cause <=> '{LOAD_FAILED}' AS was_cut_short",
     )
-    now = run_outcomes(runs, merge_digests(pages), journal.rules)
-    compared = pin(
-        now.withColumn("is_sound", F.isnull("cause")).join(
-            before, ["run_id", "process_date"], "full"
-        )
-    )
+    now = run_outcomes(runs, digest, journal.rules).withColumn("is_sound", F.isnull("cause"))
+    compared = pin(now.join(before, ["run_id", "process_date"], "full"))
     deciding = (
         compared.where("process_date IS NOT NULL")
         .groupBy("process_date")
@@ -96,4 +111,5 @@ def _settle(runs: DataFrame, log: DeliveryLog, target: Target, journal: Journal)
     )
     outcomes = compared.where("is_sound IS NOT NULL")
     with journal.loading(outcomes, at_stake="is_sound OR was_sound OR was_cut_short"):
-        publish_runs(merge_digests(digests), deciding, target)
+        publish_runs(digest, deciding, target)
+    target.confirm()

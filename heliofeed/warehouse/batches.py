@@ -1,19 +1,21 @@
 """A table of batches, each of which can be read, replaced or deleted on its own."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.operators.constraints import STORED_CONSTRAINTS, Constraints, enforce
 from heliofeed.operators.numbering import consecutive_numbers
 from heliofeed.schemas import STORED, Layout, casts, without
 from heliofeed.session import pin, shuffle_width
-from heliofeed.warehouse.catalog import Table, Warehouse
+from heliofeed.warehouse.catalog import NULL_PARTITION, Table, Warehouse
+from heliofeed.warehouse.compaction import Compactor, Extent
+from heliofeed.warehouse.counters import Reservations
 
 # Partition folders turn empty text, and their own name for null, into null. Such labels, and all
 # others that start with an underscore, are stored behind one more underscore.
@@ -28,29 +30,38 @@ class Staged:
     rows: DataFrame
     batch_sizes: Mapping[str, int]
     partition_sizes: Mapping[int, int]
-    last_number: int = 0
+    counts: Mapping[str, Mapping[str, int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], constraints: Constraints) -> "Staged":
+    def of(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        constraints: Constraints,
+        counts: Mapping[str, Column] | None = None,
+    ) -> "Staged":
         """Sort and pin rows that have no ids yet, then check and count them in one scan.
 
-        Sorting splits a large batch over many partitions and keeps small ones together.
+        The same scan takes the named ``counts``, aggregates that add up, for each batch. Sorting
+        splits a large batch over many partitions and keeps small ones together.
         """
-        order = ["process_date", *key]
+        order, counts = ["process_date", *key], counts or {}
         ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
         pinned = pin(ranges.sortWithinPartitions(*order))
         groups = (F.spark_partition_id(), F.col("process_date"))
-        counted = enforce(pinned, replace(constraints, primary_key=()), *groups)
-        batch_sizes, partition_sizes = Counter(), Counter()
-        for partition, label, size in counted:
+        totals = F.struct(F.count("*"), *counts.values())
+        counted = enforce(pinned, replace(constraints, primary_key=()), *groups, total=totals)
+        batch_sizes, partition_sizes, sums = Counter(), Counter(), defaultdict(Counter)
+        for partition, label, (size, *values) in counted:
             batch_sizes[label] += size
             partition_sizes[partition] += size
-        return cls(pinned, dict(batch_sizes), dict(partition_sizes))
+            sums[label].update(dict(zip(counts, map(int, values))))
+        return cls(pinned, dict(batch_sizes), dict(partition_sizes), dict(sums))
 
     def numbered(self, column: str, after: int) -> "Staged":
         """The same batches with consecutive numbers, which a repeated task gives again."""
-        rows = self.rows.withColumn(column, consecutive_numbers(self.partition_sizes, after))
-        return replace(self, rows=rows, last_number=after + sum(self.batch_sizes.values()))
+        numbers = consecutive_numbers(self.partition_sizes, after)
+        return replace(self, rows=self.rows.withColumn(column, numbers))
 
 
 class Target(Protocol):
@@ -67,12 +78,15 @@ class Target(Protocol):
     def highest_id(self) -> int:
         """A number that no id in the table exceeds and that all future ids will; 0 at first."""
 
-    def stage(self, batches: DataFrame) -> Staged:
-        """Compute the batches and check them against the table's constraints."""
+    def stage(self, batches: DataFrame, counts: Mapping[str, Column] | None = None) -> Staged:
+        """Compute the batches, check them against the table's constraints, and take ``counts``."""
 
     def publish(self, staged: Staged, dates: Iterable[str] = ()) -> None:
         """Replace the batches that ``staged`` has rows for, and clear those of other ``dates``."""
 
+    def confirm(self) -> None:
+        """Note that the job has reported on what it published, so a repeat is no retry."""
+
     def append(self, batches: DataFrame) -> None:
         """Add rows to their batches without touching any row that is there."""
 
@@ -84,7 +98,7 @@ class BatchTable:
     """A Parquet table with one partition per ``process_date``, sorted by ``key`` inside.
 
     If the layout has an ``id``, new rows are numbered on from the highest one that the table has
-    ever held. That number and any added columns are marked in the folder ``<name>_marks``.
+    ever held or reserved. Reservations and added columns are marked in the folder ``<name>_marks``.
     """
 
     def __init__(
@@ -98,9 +112,10 @@ class BatchTable:
         self.spark = warehouse.spark
         self.name = name
         self._warehouse = warehouse
-        self._open(layout)
         self._key = tuple(key)
         self._constraints = constraints
+        self._ids = Reservations(warehouse, f"{name}_marks/ids")
+        self._open(layout)
 
     def read(self) -> DataFrame:
         """All rows. A filter on ``process_date`` spares the other batches from being read."""
@@ -116,12 +131,12 @@ class BatchTable:
         return sorted(row.process_date for row in labels.collect())
 
     def highest_id(self) -> int:
-        """The highest id that the table has ever held, or 0.
+        """The highest id that the table has ever held or reserved, or 0.
 
         Only for files that were put into the folder from outside is it looked up in their footers.
         """
-        marks = self._marks("ids")
-        return marks[-1][0] if marks else self._table.maximum("id") or 0
+        highest = self._ids.highest()
+        return (self._table.maximum("id") or 0) if highest is None else highest
 
     def add_text_column(self, column: str) -> None:
         """Add a nullable text column unless it was added before. Loads leave it null."""
@@ -130,7 +145,8 @@ class BatchTable:
         taken = map(str.lower, self._table.layout)
         if not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", column) or column.lower() in taken:
             raise ValueError(f"{column!r} cannot name a new column")
-        self._mark("columns", len(self._added), column)
+        self._recover()
+        self._warehouse.mark(f"{self.name}_marks/columns", f"{len(self._added)}_{column}")
         self._open(self._table.layout)
 
     def restore(self, rows: DataFrame) -> None:
@@ -138,69 +154,116 @@ class BatchTable:
 
         They bring their own ids, so the primary key is checked; texts of any length are accepted.
         """
-        constraints = replace(self._constraints, max_chars=(), max_bytes=())
-        if "id" in rows.columns:
-            ((highest,),) = enforce(rows, constraints, total="max(id)")
-            self._mark("ids", max(highest or 0, self.highest_id()))
-        elif constraints.counters():
-            enforce(rows, constraints)
+        self._admit(rows)
         order = ["process_date", *self._key, *({"id"} & set(rows.columns))]
-        self._write(rows.repartitionByRange(shuffle_width(self.spark), *order), overwrite=True)
+        self._insert(rows.repartitionByRange(shuffle_width(self.spark), *order), overwrite=True)
 
-    def stage(self, batches: DataFrame) -> Staged:
+    def take_in(self, rows: DataFrame) -> None:
+        """Add a part of an export, with ids that the table does not hold yet, to its batches.
+
+        Nothing is shuffled: each partition of ``rows`` adds a file to the batches that it holds.
+        """
+        self._admit(rows)
+        self._insert(rows, overwrite=False)
+
+    def stage(self, batches: DataFrame, counts: Mapping[str, Column] | None = None) -> Staged:
         """Compute the batches, check them against the table's constraints, and give them ids.
 
-        The ids are consecutive and start above all that the table has held, so none is used twice.
+        The ids are consecutive and are reserved here, so loads that are staged side by side share
+        none, and a load that is never published only wastes its own.
         """
-        rows = self._completed(batches).selectExpr(*casts(without(self._table.layout, "id")))
-        staged = Staged.of(rows, self._key, self._constraints)
+        staged = self._checked(batches, counts)
         if "id" not in self._table.layout:
             return staged
-        return staged.numbered("id", after=self.highest_id())
+        return staged.numbered("id", after=self._reserve(staged).start - 1)
 
     def publish(self, staged: Staged, dates: Iterable[str] = ()) -> None:
         """Replace the batches that ``staged`` has rows for, and clear those of other ``dates``."""
-        self._write_staged(staged, overwrite=True)
-        self.delete(set(dates) - set(staged.batch_sizes))
+        self._recover()
+        if staged.batch_sizes:
+            self._insert(staged.rows, overwrite=True)
+        self._clear(set(dates) - set(staged.batch_sizes))
+
+    def confirm(self) -> None:
+        """Nothing to note: without a record of loads, a retry is the same as a rerun."""
 
     def replace(self, batches: DataFrame, dates: Iterable[str] = ()) -> None:
         """Stage and publish. A rerun replaces its own batches, even by nothing, and no others."""
         self.publish(self.stage(batches), dates)
+        self.confirm()
 
     def append(self, batches: DataFrame) -> None:
         """Add rows to their batches without touching any row that is there."""
-        self._write_staged(self.stage(batches), overwrite=False)
+        staged = BatchTable.stage(self, batches)
+        if staged.batch_sizes:
+            self._recover()
+            self._insert(staged.rows, overwrite=False)
 
-    def delete(self, dates: Iterable[str]) -> None:
+    def delete(self, dates: Iterable[str | None]) -> None:
         """Remove the batches with exactly these labels. One that does not exist is no error."""
-        labels = {("_" + label if label[:1] in ("", "_") else label,) for label in dates}
-        if labels:
-            self._table.clear(sorted(labels.intersection(self._table.partitions())))
+        self._recover()
+        self._clear(dates)
+
+    def extents(self) -> dict[str | None, Extent]:
+        """The numbers of rows and of data files of each batch."""
+        return {_unescaped(label): extent for label, extent in self._compactor.extents().items()}
+
+    def compact(self, rows_per_file: int) -> dict[str | None, Extent]:
+        """Merge the small files of batches, and return the extents that the rewritten ones had.
+
+        A batch with more files than its rows need is rewritten into exactly that many, in the
+        order of its key, with every row and id as it was. No other batch is touched.
+        """
+        self._recover()
+        rewritten = self._compactor.compact(rows_per_file)
+        return {_unescaped(label): extent for label, extent in rewritten.items()}
 
     def _open(self, layout: Layout) -> None:
-        self._added = [column for _, column in self._marks("columns")]
+        marks = [mark.split("_", 1) for mark in self._warehouse.entries(f"{self.name}_marks/columns")]
+        self._added = [column for _, column in sorted(marks, key=lambda mark: int(mark[0]))]
         layout = {**layout, **dict.fromkeys(self._added, "string")}
         self._table = Table(self._warehouse, self.name, layout, ["process_date"], self._added)
+        order = [*self._key, *({"id"} & set(layout))]
+        self._compactor = Compactor(self._warehouse, self._table, "process_date", order)
 
-    def _write_staged(self, staged: Staged, overwrite: bool) -> None:
-        if not staged.batch_sizes:
-            return
-        # Marking first means that a write which dies can waste ids, but never lets them be reused.
-        if staged.last_number:
-            self._mark("ids", staged.last_number)
-        self._write(staged.rows, overwrite)
+    def _recover(self) -> None:
+        """Complete what a stopped writer has left, before anything else changes the files."""
+        self._compactor.finish()
+
+    def _admit(self, rows: DataFrame) -> None:
+        """Check exported rows, keep their ids from being handed out, and get ready to write."""
+        constraints = replace(self._constraints, max_chars=(), max_bytes=())
+        if "id" in rows.columns:
+            ((highest,),) = enforce(rows, constraints, total=F.max("id"))
+            self._ids.advance(max(highest or 0, self.highest_id()))
+        elif constraints.counters():
+            enforce(rows, constraints)
+        self._recover()
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+    def _checked(self, batches: DataFrame, counts: Mapping[str, Column] | None) -> Staged:
+        rows = self._completed(batches).selectExpr(*casts(without(self._table.layout, "id")))
+        return Staged.of(rows, self._key, self._constraints, counts)
+
+    def _reserve(self, staged: Staged) -> range:
+        return self._ids.reserve(sum(staged.batch_sizes.values()), above=self.highest_id())
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         escaped = self._completed(rows).withColumn("process_date", F.expr(_ESCAPED))
         self._table.insert(escaped.sortWithinPartitions("process_date", *self._key), overwrite)
 
+    def _clear(self, dates: Iterable[str | None]) -> None:
+        labels = {(NULL_PARTITION if label is None else _escaped(label),) for label in dates}
+        if labels:
+            self._table.clear(sorted(labels.intersection(self._table.partitions())))
+
     def _completed(self, rows: DataFrame) -> DataFrame:
         missing = [column for column in self._added if column not in rows.columns]
         return rows.withColumns({column: F.lit(None).cast("string") for column in missing})
 
-    def _mark(self, kind: str, number: int, text: str = "") -> None:
-        self._warehouse.mark(f"{self.name}_marks/{kind}", f"{number}_{text}")
 
-    def _marks(self, kind: str) -> list[tuple[int, str]]:
-        entries = self._warehouse.entries(f"{self.name}_marks/{kind}")
-        return sorted((int(n), text) for n, _, text in (entry.partition("_") for entry in entries))
+def _escaped(label: str) -> str:
+    return "_" + label if label[:1] in ("", "_") else label
+
+
+def _unescaped(label: str | None) -> str | None:
+    return label and label.removeprefix("_")

@@ -9,6 +9,7 @@ Each table expects one writer at a time.
 import hashlib
 import json
 import re
+import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -19,6 +20,8 @@ from heliofeed.schemas import Layout, casts, ddl, without
 from heliofeed.session import LISTING_SETTING, session_defaults
 
 ROWS_PER_FILE = 5_000_000
+# The value by which Spark names the partition of nulls.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Only the newer of Spark's two Parquet readers can answer an aggregate from statistics.
 _FOOTER_SETTINGS = {
@@ -75,6 +78,9 @@ class Table:
 
     The catalog manages the table's files, so dropping a partition or the table removes them. An
     existing table that lacks the layout's ``added`` columns gains them, null in all its rows.
+
+    Folders nest in the order of ``partitioned_by``, or as the table has begun to nest them. Dropping
+    a partition leaves its parent folder, so a column whose values come and go belongs last.
     """
 
     def __init__(
@@ -91,15 +97,24 @@ class Table:
         self.name = name
         self.layout = layout
         self.qualified_name = warehouse.qualified(name)
-        self._partitions = {column: layout[column] for column in partitioned_by}
+        self.added = added
+        self._partitioned_by = partitioned_by
+        outer = warehouse.entries(name) if len(partitioned_by) > 1 else ()
+        begun = {entry.partition("=")[0] for entry in outer}
+        nesting = sorted(partitioned_by, key=lambda column: column not in begun)
+        self._partitions = {column: layout[column] for column in nesting}
         self._payload = without(layout, *partitioned_by)
 
         if self.spark.catalog.tableExists(self.qualified_name):
             self._check_definition(added)
         else:
             self._create()
-        if partitioned_by and self._has_moved_on():
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified_name} SYNC PARTITIONS")
+        self._sync_partitions()
+
+    def refresh(self) -> None:
+        """Take note of what other sessions, or writes that were cut short, have done to the files."""
+        self.spark.catalog.refreshTable(self.qualified_name)
+        self._sync_partitions()
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -108,17 +123,22 @@ class Table:
     def insert(self, rows: DataFrame, overwrite: bool) -> None:
         """Add rows. With ``overwrite`` they replace the partitions that they fall into."""
         ordered = rows.selectExpr(*casts(self._payload), *casts(self._partitions))
-        ordered.write.insertInto(self.qualified_name, overwrite=overwrite)
+        # An append publishes all finished task files of its attempt, which by default is always
+        # attempt 0. It would thereby adopt the files that a killed append has left.
+        attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int >> 97)}
+        with session_defaults(rows.sparkSession, {} if overwrite else attempt):
+            ordered.write.insertInto(self.qualified_name, overwrite=overwrite)
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.qualified_name)
 
     def partitions(self) -> list[tuple[str, ...]]:
         """The values of the partition columns, as text, for each partition."""
-        return [tuple(map(unquote, re.findall("=([^/]*)", spec))) for spec in self._specs()]
+        specs = (dict(re.findall("([^/=]*)=([^/]*)", spec)) for spec in self._specs())
+        return [tuple(unquote(spec[name]) for name in self._partitioned_by) for spec in specs]
 
     def clear(self, partitions: Sequence[tuple[str, ...]]) -> None:
         """Remove these partitions with their rows, in one statement that runs no job."""
-        template = "PARTITION (" + ", ".join(f"{name} = {{}}" for name in self._partitions) + ")"
+        template = "PARTITION (" + ", ".join(f"{c} = {{}}" for c in self._partitioned_by) + ")"
         dropped = ", ".join(template.format(*map(sql_text, values)) for values in partitions)
         if dropped:
             self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {dropped}")
@@ -137,12 +157,19 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified_name}")
         return [spec for (spec,) in listed.collect()]
 
+    def _sync_partitions(self) -> None:
+        if self._partitions and self._has_moved_on():
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified_name} SYNC PARTITIONS")
+
     def _has_moved_on(self) -> bool:
         """The folder has other partitions than the catalog, as after another session's write."""
         if not self._warehouse.holds(self.name):
             return False
-        folders = {entry for entry in self._warehouse.entries(self.name) if "=" in entry}
-        return folders != {spec.partition("/")[0] for spec in self._specs()}
+        folders = [self.name]
+        for _ in self._partitions:
+            listed = ((above, self._warehouse.entries(above)) for above in folders)
+            folders = [f"{above}/{name}" for above, names in listed for name in names if "=" in name]
+        return set(folders) != {f"{self.name}/{spec}" for spec in self._specs()}
 
     def _create(self) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(self._partitions)})" if self._partitions else ""

@@ -1,21 +1,25 @@
 """The warehouse table in a relational database, reached over JDBC.
 
 Rows travel between executors and the database in parallel. Statements that the DataFrame writer
-cannot express go through one plain connection, so the database's JDBC jar has to be on the
-application's class path.
+cannot express go through one plain connection. The database's JDBC jar has to be on the
+application's class path, or among its jars with the ``driver`` class named.
 """
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, fields
+from functools import reduce
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliofeed.functions.text import is_among
 from heliofeed.operators.constraints import STORED_CONSTRAINTS, Constraints, enforce
 from heliofeed.schemas import STORED, TEXT_LIMIT, Layout, casts, without
+from heliofeed.session import local_table
 from heliofeed.warehouse.batches import Staged
 
 SETTING_PREFIX = "spark.heliofeed.jdbc."
@@ -41,6 +45,7 @@ class Database:
     table: str = "ejections"
     user: str | None = None
     password: str | None = field(default=None, repr=False)
+    driver: str | None = None
     identity: str = "BIGINT GENERATED BY DEFAULT AS IDENTITY"
     connections: int = 8
     batch_size: int = 10_000
@@ -64,6 +69,11 @@ class Database:
         login = {"user": self.user, "password": self.password}
         return {key: value for key, value in login.items() if value is not None}
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The login and the driver class, as options of Spark's reader and writer."""
+        return {**self.credentials, **({"driver": self.driver} if self.driver else {})}
+
 
 class DatabaseTable:
     """The table of batches, indexed by date, with ids assigned by the database.
@@ -75,26 +85,28 @@ class DatabaseTable:
         self.spark = spark
         self.name = database.table
         self._database = database
+        if database.driver:
+            jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+            jdbc.DriverRegistry.register(database.driver)
         with self._transaction() as connection:
             if not self._exists(connection):
                 columns = f'"id" {database.identity} PRIMARY KEY, {_definitions(_LOADED)}'
                 _create(connection, self.name, columns, "process_date")
 
     def read(self) -> DataFrame:
-        """All rows, read over several connections by ranges of ``id``."""
-        reader = self._reader(self.name).options(
-            partitionColumn="id",
-            lowerBound=self._id("MIN"),
-            upperBound=self.highest_id() + 1,
-            numPartitions=self._database.connections,
-            fetchsize=self._database.batch_size,
-        )
-        return reader.load().selectExpr(*casts(STORED))
+        """All rows, read over several connections in shares of equal rows."""
+        (rows,) = self._in_shares([("1 = 1", [])])
+        return rows
 
-    def read_batches(self, dates: Sequence[str]) -> DataFrame:
+    def read_batches(self, dates: Sequence[str | None]) -> DataFrame:
         """The rows of the batches with exactly these labels, which the database finds by index."""
-        is_exact = F.concat("process_date", F.lit(".")).isin([f"{label}." for label in dates])
-        return self.read().where(F.col("process_date").isin(*dates) & is_exact)
+        conditions = list(_date_conditions(dates))
+        parts = [local_table(self.spark, [], STORED)]
+        for (_, values), rows in zip(conditions, self._in_shares(conditions)):
+            labels = values[: len(values) // 2] or [None]
+            exact = is_among("(process_date || '.')", values[len(values) // 2 :] or [None])
+            parts.append(rows.where(is_among("process_date", labels)).where(exact))
+        return reduce(DataFrame.union, parts).coalesce(self._database.connections)
 
     def dates(self) -> list[str]:
         """The labels of the batches that have rows."""
@@ -103,12 +115,12 @@ class DatabaseTable:
 
     def highest_id(self) -> int:
         """The highest id in the table, or 0 if it is empty."""
-        return self._id("MAX")
+        return self._answer(f'SELECT MAX("id") AS "id" FROM {self.name}')[0] or 0
 
-    def stage(self, batches: DataFrame) -> Staged:
-        """Compute the batches and check them against the table's constraints."""
+    def stage(self, batches: DataFrame, counts: Mapping[str, Column] | None = None) -> Staged:
+        """Compute the batches, check them against the table's constraints, and take ``counts``."""
         rows = batches.selectExpr(*casts(_LOADED))
-        staged = Staged.of(rows, ["datetime_event"], STORED_CONSTRAINTS)
+        staged = Staged.of(rows, ["datetime_event"], STORED_CONSTRAINTS, counts)
         return staged.numbered("row_number", after=0)
 
     def restore(self, rows: DataFrame) -> None:
@@ -125,6 +137,9 @@ class DatabaseTable:
         """Delete the rows of the staged batches and of ``dates``, and insert the staged rows."""
         self._load(staged, cleared={*dates, *staged.batch_sizes})
 
+    def confirm(self) -> None:
+        """Nothing to note: without a record of loads, a retry is the same as a rerun."""
+
     def append(self, batches: DataFrame) -> None:
         """Insert rows without deleting any."""
         self._load(self.stage(batches), cleared=set())
@@ -179,12 +194,43 @@ class DatabaseTable:
             with self._transaction() as connection:
                 _execute(connection, f"DROP TABLE {transfer}")
 
-    def _id(self, aggregate: str) -> int:
-        return self._answer(f'SELECT {aggregate}("id") AS "id" FROM {self.name}')[0] or 0
+    def _in_shares(self, conditions: Sequence[tuple[str, list[str]]]) -> list[DataFrame]:
+        """Per condition, the table in ranges of ``id`` that hold equally many rows which meet it.
+
+        Reloads leave gaps in the ids, so ranges of equal width would be lopsided. The database
+        steps from one border to the next through its index of ids. The outer ranges are open, so
+        rows that arrive meanwhile fall into exactly one.
+        """
+        with self._transaction() as connection:
+            count = f"SELECT COUNT(*) FROM {self.name} WHERE "
+            sizes = [_number(connection, count + test, *values) for test, values in conditions]
+            share = max(-(-sum(sizes) // self._database.connections), 1)
+            borders = [
+                list(self._borders(connection, share, *condition)) if size > share else []
+                for condition, size in zip(conditions, sizes)
+            ]
+        options = {**self._database.options, "fetchsize": str(self._database.batch_size)}
+        return [
+            self.spark.read.jdbc(
+                self._database.url, self.name, predicates=_id_ranges(ids), properties=options
+            ).selectExpr(*casts(STORED))
+            for ids in borders
+        ]
+
+    def _borders(
+        self, connection: JavaObject, share: int, test: str, values: Sequence[str]
+    ) -> Iterator[int]:
+        """The first id of every share but the first."""
+        step, start = f'ORDER BY "id" OFFSET {share} ROWS FETCH NEXT 1 ROWS ONLY', "1 = 1"
+        ids = f'SELECT "id" FROM {self.name} WHERE {test}'
+        while (border := _number(connection, f"{ids} AND {start} {step}", *values)) is not None:
+            yield border
+            start = f'"id" >= {border}'
 
     def _answer(self, query: str) -> list:
         """The values of a one-column query that the database works out by itself."""
-        return [value for (value,) in self._reader(f"({query}) answer").load().collect()]
+        reader = self.spark.read.format("jdbc").options(**self._options(f"({query}) answer"))
+        return [value for (value,) in reader.load().collect()]
 
     def _exists(self, connection: JavaObject) -> bool:
         """Ask the database's metadata, so that a refused login is not taken for a missing table."""
@@ -203,10 +249,7 @@ class DatabaseTable:
             found.close()
 
     def _options(self, table: str) -> dict[str, str]:
-        return {"url": self._database.url, "dbtable": table, **self._database.credentials}
-
-    def _reader(self, table: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self._options(table))
+        return {"url": self._database.url, "dbtable": table, **self._database.options}
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
@@ -253,6 +296,13 @@ def _date_conditions(
         yield condition, [*chunk, *(f"{label}." for label in chunk)]
 
 
+def _id_ranges(borders: Sequence[int]) -> list[str]:
+    if not borders:
+        return ["1 = 1"]
+    inner = (f'"id" >= {low} AND "id" < {high}' for low, high in pairwise(borders))
+    return [f'"id" < {borders[0]}', *inner, f'"id" >= {borders[-1]}']
+
+
 def _definitions(layout: Layout) -> str:
     required = STORED_CONSTRAINTS.not_null
     return ", ".join(
@@ -268,10 +318,22 @@ def _create(connection: JavaObject, table: str, columns: str, indexed: str) -> N
 
 
 def _execute(connection: JavaObject, sql: str, *parameters: str) -> None:
+    with _statement(connection, sql, parameters) as statement:
+        statement.execute()
+
+
+def _number(connection: JavaObject, sql: str, *parameters: str) -> int | None:
+    with _statement(connection, sql, parameters) as statement:
+        found = statement.executeQuery()
+        return found.getLong(1) if found.next() else None
+
+
+@contextmanager
+def _statement(connection: JavaObject, sql: str, parameters: Sequence[str]) -> Iterator[JavaObject]:
     statement = connection.prepareStatement(sql)
     try:
         for position, value in enumerate(parameters, start=1):
             statement.setString(position, value)
-        statement.execute()
+        yield statement
     finally:
         statement.close()

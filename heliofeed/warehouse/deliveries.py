@@ -16,19 +16,18 @@ COMPACT_AFTER = 32
 
 
 class DeliveryLog:
-    """Rows that are only ever added. Readers can skip files by the ``partitioned_by`` columns."""
+    """Rows that are added by deliveries. Readers can skip files by ``partitioned_by`` columns."""
 
     def __init__(
-        self, warehouse: Warehouse, name: str, layout: Layout, partitioned_by: Sequence[str] = ()
+        self,
+        warehouse: Warehouse,
+        name: str,
+        layout: Layout,
+        partitioned_by: Sequence[str] = (),
+        added: Sequence[str] = (),
     ) -> None:
-        partitions = ["delivery", *partitioned_by]
-        self._table = Table(warehouse, name, {**layout, "delivery": "bigint"}, partitions)
-
-    def append(self, rows: DataFrame) -> int:
-        """Record the rows as the next delivery, and return its number."""
-        delivery = max((int(labels[0]) + 1 for labels in self._table.partitions()), default=0)
-        self.write(rows, delivery)
-        return delivery
+        partitions = [*partitioned_by, "delivery"]
+        self._table = Table(warehouse, name, {**layout, "delivery": "bigint"}, partitions, added)
 
     def write(self, rows: DataFrame, delivery: int) -> None:
         """Record the rows of one delivery."""
@@ -38,13 +37,31 @@ class DeliveryLog:
         """All rows, each with the number of its ``delivery``."""
         return self._table.read()
 
+    def refresh(self) -> None:
+        """Take note of the deliveries that other sessions have written or dropped."""
+        self._table.refresh()
+
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The ``partitioned_by`` values and the delivery of each partition, as text."""
+        return self._table.partitions()
+
+    def clear(self, partitions: Sequence[tuple[str, ...]]) -> None:
+        """Remove these :meth:`partitions` in the given order."""
+        self._table.clear(partitions)
+
+    def drop(self, *deliveries: int) -> None:
+        """Remove these deliveries, lowest first. One that does not exist is no error."""
+        held = [labels for labels in self.partitions() if int(labels[-1]) in deliveries]
+        self.clear(sorted(held, key=lambda labels: int(labels[-1])))
+
 
 class KeyedTable:
     """A table that takes upserts, at a cost that follows the size of the change.
 
     An upsert is stored as a delivery, and a reader sees for each key the rows of the latest
     delivery that has it. After ``compact_after`` deliveries the whole content is written once more
-    as a snapshot, and readers start from there. Earlier partitions stay as history.
+    as a snapshot, and readers start from there. Earlier partitions stay as history; without
+    ``keep_history`` they stay until the next snapshot, for the readers that are under way.
 
     A row that fails the condition ``visible`` replaces its key's rows like any other, but is not
     shown, which deletes the key.
@@ -60,9 +77,13 @@ class KeyedTable:
         key: Sequence[str],
         compact_after: int = COMPACT_AFTER,
         visible: str = "true",
+        keep_history: bool = True,
+        added: Sequence[str] = (),
     ) -> None:
-        labels = {"delivery": "bigint", "snapshot": "boolean"}
-        self._table = Table(warehouse, f"{name}_deliveries", {**layout, **labels}, list(labels))
+        labels = {"snapshot": "boolean", "delivery": "bigint"}
+        stored_layout = {**layout, **labels}
+        self._table = Table(warehouse, f"{name}_deliveries", stored_layout, list(labels), added)
+        self._keep_history = keep_history
         self._columns = ", ".join(layout)
         self._key = ", ".join(key)
         self._compact_after = compact_after
@@ -83,6 +104,8 @@ class KeyedTable:
         self._write(rows, delivery, snapshot=False)
         if len(live) >= self._compact_after:
             self._write(self.read(), delivery, snapshot=True)
+            if not self._keep_history:
+                self._table.clear([p for p in self._table.partitions() if int(p[1]) < live[0][0]])
 
     def read(self) -> DataFrame:
         """The current rows. Unlike the view, this needs no shuffle right after a snapshot."""
@@ -107,6 +130,6 @@ class KeyedTable:
 
     def _live_partitions(self) -> list[tuple[int, bool]]:
         """The latest snapshot, if there is one, and the deliveries after it."""
-        partitions = sorted((int(n), whole == "true") for n, whole in self._table.partitions())
+        partitions = sorted((int(n), whole == "true") for whole, n in self._table.partitions())
         start = max((at for at, (_, snapshot) in enumerate(partitions) if snapshot), default=0)
         return partitions[start:]

@@ -16,28 +16,33 @@ from heliofeed.warehouse.outbox import RUN, Outbox
 
 LOAD_FAILED = "load_failed"
 
-OUTCOME: Layout = {**RUN, "cause": "string", "rows_loaded": "bigint", "breaches": BREACHES}
-_STATUS: Layout = {**RUN, "status": "string", "cause": "string", "rows_loaded": "bigint"}
+_RESULT: Layout = {"cause": "string", "rows_loaded": "bigint"}
+# The rows that each stage of a load left. Only loads that run in stages know them.
+_STAGE_ROWS: Layout = {"stage_rows": "map<string, bigint>"}
+OUTCOME: Layout = {**RUN, **_RESULT, "breaches": BREACHES, **_STAGE_ROWS}
+_STATUS: Layout = {**RUN, "status": "string", **_RESULT, **_STAGE_ROWS}
 
 
 class Journal:
     """The tables ``<target>_status`` and ``<target>_outbox`` of the loads into one target table.
 
     Both are keyed by run: processing a run again replaces its status and all of its messages.
-    ``outcomes`` have one row per run, in the layout ``OUTCOME``.
+    ``outcomes`` have one row per run, in the layout ``OUTCOME``; ``stage_rows`` is optional.
     """
 
     def __init__(self, warehouse: Warehouse, monitoring: Monitoring, target: str = "ejections"):
         self.spark = warehouse.spark
         self.rules = monitoring.rules
         self._monitoring = monitoring
-        self.statuses = KeyedTable(warehouse, f"{target}_status", _STATUS, key=RUN)
+        self.statuses = KeyedTable(
+            warehouse, f"{target}_status", _STATUS, RUN, keep_history=False, added=[*_STAGE_ROWS]
+        )
         self.outbox = Outbox(warehouse, f"{target}_outbox")
 
     def record(self, outcomes: DataFrame) -> None:
         """Put the runs' alerts and status notices into the outbox, then record the statuses."""
         self._send(self._alerts(outcomes).union(_status_notices(outcomes)))
-        self.statuses.upsert(with_status_notice(outcomes))
+        self._record_statuses(outcomes)
 
     @contextmanager
     def attempting(self, stage: str, runs: Sequence[tuple]) -> Iterator[None]:
@@ -45,7 +50,7 @@ class Journal:
         try:
             yield
         except Exception:
-            failures = [(*run, f"{stage}_failed", 0, None) for run in runs]
+            failures = [(*run, f"{stage}_failed", 0, None, None) for run in runs]
             self.record(local_table(self.spark, failures, OUTCOME))
             raise
 
@@ -67,7 +72,11 @@ class Journal:
     def conclude(self, outcomes: DataFrame) -> None:
         """Put the runs' status notices beside their alerts, then record the statuses."""
         self._send(_status_notices(outcomes))
-        self.statuses.upsert(with_status_notice(outcomes))
+        self._record_statuses(outcomes)
+
+    def _record_statuses(self, outcomes: DataFrame) -> None:
+        unknown = {name: F.lit(None) for name in _STAGE_ROWS if name not in outcomes.columns}
+        self.statuses.upsert(with_status_notice(outcomes.withColumns(unknown)))
 
     def _alerts(self, outcomes: DataFrame) -> DataFrame:
         """A run without alerts gives a row without a notice, which withdraws its earlier ones."""

@@ -1,5 +1,9 @@
 """The messages that wait for a mailer, and what the mailer has done with them."""
 
+import random
+import time
+import uuid
+from datetime import datetime, timedelta, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,20 +23,25 @@ MESSAGE: Layout = {
     **dict.fromkeys(("sender", "recipient", "subject", "message"), "string"),
 }
 
+_PAUSE_SECONDS = 2
+
 
 class Outbox:
     """The table ``<name>`` of ready messages, and the log ``<name>_handovers``.
 
     Processing a run again replaces its messages but not their handovers, so a notice that has been
     acknowledged is never offered again. A mailer that stops before it acknowledges is offered the
-    same messages once more.
+    same messages once more. Mailers that work side by side ask for a lease, and are then never
+    given the same message while it lasts. All times are in UTC, without a zone.
     """
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self._warehouse = warehouse
         self._name = name
         layout, key = {**MESSAGE, "is_alert": "boolean"}, [*RUN, "is_alert"]
-        self._messages = KeyedTable(warehouse, name, layout, key, visible="notice IS NOT NULL")
+        self._messages = KeyedTable(
+            warehouse, name, layout, key, visible="notice IS NOT NULL", keep_history=False
+        )
 
     def put(self, messages: DataFrame) -> None:
         """Replace the runs' alerts or their status notices, as ``is_alert`` says.
@@ -46,39 +55,74 @@ class Outbox:
         return self._messages.read().select(*MESSAGE)
 
     def handovers(self) -> DataFrame:
-        """Per notice that has been handled, its ``offers`` and whether it is ``acknowledged``."""
+        """Per notice that has been handled: ``offers``, ``acknowledged`` and ``leased_until``."""
+        self._log.refresh()
+        withdrawn = map(int, self._warehouse.entries(f"{self._name}_withdrawn"))
         return (
             self._log.read()
+            .where(~F.col("delivery").isin(*withdrawn))
             .groupBy(*NOTICE)
             .agg(
                 F.expr("count_if(NOT is_acknowledgement) AS offers"),
                 F.expr("bool_or(is_acknowledgement) AS acknowledged"),
+                F.expr("max(leased_until) AS leased_until"),
             )
         )
 
     def with_handovers(self, notices: DataFrame) -> DataFrame:
-        """Add ``offers`` and ``acknowledged`` to rows that name a notice."""
+        """Add ``offers``, ``acknowledged`` and ``leased_until`` to rows that name a notice."""
         key = F.struct(*NOTICE).alias("key")
-        handled = self.handovers().select(key, "offers", "acknowledged")
+        handled = self.handovers().select(key, "offers", "acknowledged", "leased_until")
         joined = notices.select("*", key).join(handled, "key", "left").drop("key")
         return joined.fillna({"offers": 0, "acknowledged": False})
 
-    def pending(self) -> DataFrame:
-        """The messages that are not acknowledged, each with the number of its next ``attempt``."""
+    def pending(self, free_at: datetime | None = None) -> DataFrame:
+        """The messages that are not acknowledged, each with the number of its next ``attempt``.
+
+        With ``free_at``, those whose lease lasts beyond that time are left out.
+        """
         waiting = self.with_handovers(self.read()).where("NOT acknowledged")
+        if free_at:
+            waiting = waiting.where(f"leased_until IS NULL OR leased_until <= {_moment(free_at)}")
         return waiting.selectExpr(*MESSAGE, "CAST(offers + 1 AS int) AS attempt")
 
-    def offer(self) -> DataFrame:
-        """Hand over the pending messages, and count the attempt."""
-        offered = pin(self.pending())
-        self._log.append(offered.withColumn("is_acknowledgement", F.lit(False)))
-        return offered
+    def offer(
+        self, lease: timedelta | None = None, limit: int | None = None, now: datetime | None = None
+    ) -> DataFrame:
+        """Hand over the pending messages that no lease holds, and count the attempt.
+
+        With a ``limit``, those that were offered least often go first. With a ``lease``, they are
+        not offered again until it has run out. A mailer enters its lease first and looks for a
+        rival second, so of two that want a message at least one withdraws, and tries anew.
+        """
+        while True:
+            start = now or datetime.now(timezone.utc).replace(tzinfo=None)
+            free = self.pending(free_at=start)
+            offered = pin(free if limit is None else free.orderBy("attempt", *NOTICE).limit(limit))
+            entry = self._enter(offered, False, None if lease is None else start + lease)
+            contested = "offers != attempt OR acknowledged"
+            if lease is None or self.with_handovers(offered).where(contested).isEmpty():
+                return offered
+            self._warehouse.mark(f"{self._name}_withdrawn", str(entry))
+            time.sleep(random.uniform(0, _PAUSE_SECONDS))
 
     def acknowledge(self, notices: DataFrame) -> None:
         """Record that the notices, named by run, date and ``notice``, have been sent."""
-        self._log.append(pin(notices.select(*NOTICE)).withColumn("is_acknowledgement", F.lit(True)))
+        self._enter(pin(notices.select(*NOTICE)), True)
+
+    def _enter(self, notices: DataFrame, is_sent: bool, until: datetime | None = None) -> int:
+        """Log a handover under a random number, which no other mailer can overwrite."""
+        entry = uuid.uuid4().int >> 65
+        facts = (f"{is_sent} AS is_acknowledgement", f"{_moment(until)} AS leased_until")
+        self._log.write(notices.selectExpr(*NOTICE, *facts), entry)
+        return entry
 
     @cached_property
     def _log(self) -> DeliveryLog:
-        layout = {**NOTICE, "is_acknowledgement": "boolean"}
-        return DeliveryLog(self._warehouse, f"{self._name}_handovers", layout)
+        layout = {**NOTICE, "is_acknowledgement": "boolean", "leased_until": "timestamp_ntz"}
+        name = f"{self._name}_handovers"
+        return DeliveryLog(self._warehouse, name, layout, added=["leased_until"])
+
+
+def _moment(moment: datetime | None) -> str:
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "NULL"

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from heliofeed.operators.runs import DIGEST
 from heliofeed.queries import expected_sql
 from heliofeed.queries.standard import MONITORING
 from heliofeed.sources.tables import stream_table
@@ -14,10 +13,11 @@ from heliofeed.streaming.ingest import history_of, ingest
 from heliofeed.streaming.runner import first_arrivals
 from heliofeed.warehouse.batches import BatchTable
 from heliofeed.warehouse.catalog import Table
-from heliofeed.warehouse.deliveries import DeliveryLog
+from heliofeed.warehouse.digests import DigestLog
 from heliofeed.warehouse.journal import Journal
 from tests import awkward, rows
 from tests.compare import assert_same_table, run_sql
+from tests.test_loads import Stop, stop
 
 ARRIVING = ("ejection_analyses", "feed_responses", "run_requests")
 
@@ -170,7 +170,7 @@ def test_a_late_page_reads_only_its_own_history(spark, stream, inbox, warehouse,
     requests = rows.requests(spark, rows.request(1), rows.request(2, "2024-03-10"))
     rows.add_file(inbox, "feed_responses", [rows.response(n, n, [rows.RECORD]) for n in (1, 2)])
     ingest(stream("feed_responses"), requests, warehouse, table, journal)
-    log = DeliveryLog(warehouse, "ejections_digests", {**DIGEST, "month": "string"}, ["month"])
+    log = DigestLog(warehouse, "ejections_digests", requests)
     digests, statuses = history_of(["2024-01-14"], log, journal)
     assert rows.values(digests, "run_id") == rows.values(statuses, "run_id") == [1]
 
@@ -188,8 +188,8 @@ def test_a_failed_write_is_reported_and_made_again(
     def deliver_twice(page: dict) -> None:
         rows.add_file(inbox, "feed_responses", [page])
         requests = rows.requests(spark, rows.request(1))
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(table, "publish", None)
+        with monkeypatch.context() as patch, pytest.raises(Stop):
+            patch.setattr(table, "publish", stop)
             ingest(stream("feed_responses"), requests, warehouse, table, journal)
         assert rows.values(journal.statuses.read(), "cause") == ["load_failed"]
         assert rows.values(journal.outbox.read(), "notice") == ["error"]

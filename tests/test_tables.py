@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from heliofeed.operators.constraints import ConstraintError
 from heliofeed.schemas import STORED, ddl
 from heliofeed.warehouse.batches import BatchTable
-from heliofeed.warehouse.catalog import Warehouse
+from heliofeed.warehouse.catalog import Table, Warehouse
 from heliofeed.warehouse.database import SETTING_PREFIX, Database, DatabaseTable, date_groups
 from heliofeed.warehouse.deliveries import DeliveryLog, KeyedTable
 from tests import rows
@@ -181,6 +181,15 @@ def test_writing_a_delivery_again_replaces_it(spark, warehouse):
     assert rows.values(log.read(), "delivery", "id") == [(0, 0), (0, 1), (1, 0)]
 
 
+def test_a_table_keeps_the_nesting_that_it_has_begun(spark, warehouse):
+    layout = {"id": "bigint", "a": "int", "b": "int"}
+    for place, nesting, a in [(warehouse, ["b", "a"], 1), (reopened(warehouse), ["a", "b"], 2)]:
+        nested = Table(place, "nested", layout, nesting)
+        nested.insert(spark.range(1).selectExpr("id", f"{a} AS a", "7 AS b"), overwrite=True)
+    assert nested.partitions() == [("1", "7"), ("2", "7")] and files(warehouse, "nested/b=7/a=2")
+    assert Table(warehouse, "nested", layout, ["a", "b"]).read().count() == 2
+
+
 def test_upserts_survive_compaction_and_repeats(spark, warehouse):
     layout, expected = {"key": "bigint", "value": "int"}, {}
     keyed = KeyedTable(warehouse, "keyed", layout, ["key"], compact_after=3)
@@ -195,7 +204,7 @@ def test_upserts_survive_compaction_and_repeats(spark, warehouse):
         assert_same_rows(spark.table(warehouse.qualified("keyed")).collect(), expected.items())
     again = KeyedTable(reopened(warehouse), "keyed", layout, ["key"])
     assert again.read().count() == len(expected)
-    assert len(files(warehouse, "keyed_deliveries/delivery=3/snapshot=true")) > 0
+    assert len(files(warehouse, "keyed_deliveries/snapshot=true/delivery=3")) > 0
 
 
 def test_the_database_assigns_ids_and_replaces_by_date(spark, database_table):

@@ -11,7 +11,7 @@ from heliofeed.queries.standard import MONITORING
 from heliofeed.warehouse.batches import BatchTable
 from heliofeed.warehouse.database import Database, DatabaseTable
 from heliofeed.warehouse.journal import Journal
-from heliofeed.warehouse.undo import UndoableTable
+from heliofeed.warehouse.recorded import RecordedTable
 from tests import rows
 from tests.test_loads import Stop, stop
 from tests.test_tables import A, B, C, batch, files, reopened
@@ -36,15 +36,15 @@ def test_an_acknowledged_notice_is_not_offered_after_a_rerun_or_a_restart(spark,
 
 
 def test_a_rollback_restores_ids_writes_one_batch_and_can_be_repeated(spark, warehouse):
-    table = UndoableTable(warehouse)
+    table = RecordedTable(warehouse)
     table.restore(rows.stored(spark, rows.stored_row(5, A), rows.stored_row(9, B)))
     untouched = files(warehouse, f"ejections/process_date={A}")
     table.replace(batch(spark, B, C))
     with pytest.raises(LookupError):
         table.roll_back(A)
     for label in (B, C, B, C):
-        UndoableTable(reopened(warehouse)).roll_back(label)
-    again = UndoableTable(reopened(warehouse))
+        RecordedTable(reopened(warehouse)).roll_back(label)
+    again = RecordedTable(reopened(warehouse))
     assert rows.values(again.read(), "id", "process_date") == [(5, A), (9, B)]
     assert files(warehouse, f"ejections/process_date={A}") == untouched
 
