@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofeed.llm.frames import broadcast_if_small, private_name
+from heliofeed.llm.knapsack import nearest_exchange
 from heliofeed.session import local_table, pin
 
 Source = str | None
@@ -22,7 +23,6 @@ Weights = Mapping[Source, float] | Sequence[float]
 
 # Documents of one source and length are ranked within this many ranges of their draws.
 _BUCKET_BITS = 10
-_MIN_RESERVE = 1 << 15
 _BUDGET = {
     "source": "string",
     "source_size": "bigint",
@@ -120,65 +120,20 @@ def source_targets(
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
     """How many documents of each distinct, positive length to take for a total nearest ``budget``.
 
-    Most of a large budget is filled in proportion, which keeps the distribution of lengths. The
-    knapsack fills a reserve of a few long documents, so its table does not grow with the source.
-    If it misses the budget, ever more documents are handed back to it, until no choice is nearer.
+    Whatever the source's size, the counts start in proportion, which keeps the distribution of
+    lengths. The knapsack then exchanges documents until no choice of counts is nearer.
     """
-    order = np.random.default_rng(seed).permutation(len(lengths)).tolist()
     taken = np.zeros(len(lengths), np.int64)
     if budget <= 0:
         return taken
-    reserve = max(4 * int(lengths.max()), _MIN_RESERVE)
-    share, owed = max(budget - reserve, 0) / int(lengths @ counts), 0.0
+    order = np.random.default_rng(seed).permutation(len(lengths))
+    share, owed = budget / int(lengths @ counts), 0.0
     for at in order:
         owed += share * lengths[at] * counts[at]
         taken[at] = min(max(round(owed / lengths[at]), 0), counts[at])
         owed -= taken[at] * lengths[at]
-
-    def filled(kept: np.ndarray) -> np.ndarray:
-        rest = max(budget - int(lengths @ kept), 0)
-        return kept + _subset_sum(lengths, counts - kept, rest, order)
-
-    best = filled(taken)
-    # Among more exchanged documents than twice the greatest length, some cancel out in total.
-    for power in range((2 * int(lengths.max())).bit_length() + 1):
-        miss = abs(int(lengths @ best) - budget)
-        if miss <= np.gcd.reduce(lengths) // 2 or not taken.any():
-            break
-        most_left_out = (int(lengths @ counts) - budget + miss) // lengths
-        taken = np.maximum(best - (1 << power), counts - most_left_out).clip(0)
-        best = filled(taken)
-    return best
-
-
-def _subset_sum(
-    lengths: np.ndarray, counts: np.ndarray, budget: int, order: list[int]
-) -> np.ndarray:
-    """Bounded knapsack over bundles of 1, 2, 4, ... documents, which can add up to any count."""
-    bundles = [
-        (at, min(1 << power, counts[at] - (1 << power) + 1))
-        for power in range(int(counts.max()).bit_length())
-        for at in order
-        if counts[at] >= 1 << power
-    ]
-    step = int(np.gcd.reduce(lengths))
-    best_possible = (budget + step // 2) // step * step
-    reachable = np.zeros(budget + int(lengths.max()) + 1, bool)
-    reachable[0] = True
-    last_bundle = np.zeros(len(reachable), np.int32)
-    for number, (at, documents) in enumerate(bundles):
-        if reachable[best_possible]:
-            break
-        size = lengths[at] * documents
-        new = np.flatnonzero(reachable[:-size] & ~reachable[size:]) + size
-        reachable[new], last_bundle[new] = True, number
-    totals = np.flatnonzero(reachable)
-    total = totals[np.abs(totals - budget).argmin()]
-    taken = np.zeros(len(lengths), np.int64)
-    while total:
-        at, documents = bundles[last_bundle[total]]
-        taken[at] += documents
-        total -= lengths[at] * documents
+    excess = int(lengths @ taken) - min(budget, int(lengths @ counts))
+    taken[order] += nearest_exchange(lengths[order], taken[order], (counts - taken)[order], excess)
     return taken
 
 

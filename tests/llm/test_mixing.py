@@ -1,6 +1,7 @@
 """Targets, the knapsack, and the plan that they give."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 
 from heliofeed.llm.mixing import fit_budget, plan_mix, repeat_copies, source_targets, word_count
+from heliofeed.llm.queries import source_mix
 from heliofeed.session import local_table
 from tests.llm.corpus import documents
 
@@ -52,6 +54,27 @@ def test_a_large_budget_of_similar_lengths_comes_as_near_as_any_choice(budget):
     assert abs(lengths @ taken - budget) == least_miss
 
 
+def test_chunks_that_cannot_meet_their_budget_need_little_memory():
+    lengths, counts = np.array([7, 2048, 4096, 8192]), np.array([1, *[10**6] * 3])
+    tracemalloc.start()
+    taken = fit_budget(lengths, counts, 2048 * 3_000_000 + 1000, seed=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lengths @ taken == 2048 * 3_000_000 + 7 and peak < 10 << 20
+
+
+def test_no_choice_of_the_sample_documents_is_nearer_to_a_target(spark, sample_dir):
+    mixed = source_mix(spark, sample_dir).collect()
+    for source in {row.source for row in mixed}:
+        docs, totals = [row for row in mixed if row.source == source], 1
+        for row in docs:
+            totals |= totals << row.size
+        passes, rest = divmod(docs[0].target, docs[0].source_size)
+        possible = [total for total, bit in enumerate(reversed(bin(totals))) if bit == "1"]
+        beyond_passes = sum(row.taken for row in docs) - passes * docs[0].source_size
+        assert abs(beyond_passes - round(rest)) == min(abs(t - round(rest)) for t in possible)
+
+
 def test_sources_meet_their_targets_under_any_partitioning(spark, many_partitions):
     chance = random.Random(1)
     sources = ["a", "b", "", None]
