@@ -6,8 +6,9 @@ rows of the picked leaves are ranked by their exact cosine. Shards are dealt by
 that a third of the rows share is spread like any other.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -22,10 +23,10 @@ from heliofeed.session import pin
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The forest, and the pinned ``rows`` with their ``id``, ``vector`` and ``leaves``."""
+    """Per length of vector, a forest and the pinned ``rows``: ``id``, ``vector`` and ``leaves``."""
 
-    forest: Forest
-    rows: DataFrame
+    forests: Mapping[int, Forest]
+    rows: Mapping[int, DataFrame]
 
 
 def build_index(
@@ -39,21 +40,27 @@ def build_index(
     k: int = 5,
     recall: float = 0.97,
     seed: int = 0,
+    max_lengths: int = 32,
 ) -> VectorIndex:
     """Index every usable row under a forest that is grown on at most ``sample_rows`` of them.
 
     The number of leaves to visit is the least that finds the share ``recall`` of the ``k`` true
     neighbours within the sample. A row is not usable if its integer id is null, or if its vector is
-    null, zero, holds a null or non-finite value, or is not of the most frequent length.
+    null, zero, or holds a null or non-finite value. Only vectors of equal length have a cosine, so
+    each length gets a forest of its own. More than ``max_lengths`` of them are an error.
     """
-    usable = _usable(vectors, id_column, vector_column)
-    dimensions = usable.agg(F.mode(F.size("vector"), True)).first()[0] or 1
-    usable = usable.where(F.size("vector") == dimensions)
-    drawn = usable.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-    sample = usable.join(F.broadcast(drawn), "id").groupBy("id").agg(F.min("vector"))
-    matrix = _matrix(sample.drop("id").toArrow()[0], dimensions)
-    forest = grow_forest(unit(matrix), trees, leaf_size, k, recall, seed)
-    return VectorIndex(forest, pin(_with_leaves(usable, forest, Forest.leaves)))
+    usable, forests, rows = _usable(vectors, id_column, vector_column), {}, {}
+    lengths = usable.select(F.size("vector")).distinct().limit(max_lengths + 1).collect()
+    if len(lengths) > max_lengths:
+        raise ValueError(f"{vector_column} has vectors of more than {max_lengths} lengths")
+    for (dimensions,) in lengths or [(1,)]:
+        alike = usable.where(F.size("vector") == dimensions)
+        drawn = alike.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+        sample = alike.join(F.broadcast(drawn), "id").groupBy("id").agg(F.min("vector"))
+        matrix = _matrix(sample.drop("id").toArrow()[0], dimensions)
+        forests[dimensions] = grow_forest(unit(matrix), trees, leaf_size, k, recall, seed)
+        rows[dimensions] = pin(_with_leaves(alike, forests[dimensions], Forest.leaves))
+    return VectorIndex(forests, rows)
 
 
 def nearest_neighbours(
@@ -69,21 +76,47 @@ def nearest_neighbours(
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     The score is the exact cosine in double precision, and ties go to the smaller id. A query never
-    finds its own id, and gets all other rows if there are fewer than ``k``. Queries that are not
-    usable, and all queries of an empty index, give no rows. An id that is repeated, on either side,
-    appears once, with its best score. ``exhaustive`` ranks all rows, as a yardstick for recall.
+    finds its own id, and gets all other rows of its length if there are fewer than ``k``. Queries
+    that are not usable, and all queries of an empty index, give no rows. An id that is repeated, on
+    either side, appears once, with its best score. ``exhaustive`` ranks all rows, as a yardstick
+    for recall.
     """
-    forest = index.forest
+    asked = _usable(queries, id_column, vector_column)
+    found = (
+        _search(forest, index.rows[length], asked, k, exhaustive, tile_bytes)
+        for length, forest in index.forests.items()
+    )
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        reduce(DataFrame.union, found)
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+        .where(F.col("rank") <= k)
+    )
+
+
+def measure_recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the exhaustive search's neighbours that were found; 1 if there are none."""
+    hits = found.selectExpr("query_id", "vec_id", "1 AS hit")
+    marked = exact.join(hits, ["query_id", "vec_id"], "left")
+    return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
+
+
+def _search(
+    forest: Forest, indexed: DataFrame, asked: DataFrame, k: int, exhaustive: bool, tile_bytes: int
+) -> DataFrame:
+    """For the queries of the forest's length, the best ``k`` rows of each shard."""
     dimensions = forest.normals.shape[2]
-    asked = _usable(queries, id_column, vector_column).where(F.size("vector") == dimensions)
+    asked = asked.where(F.size("vector") == dimensions)
 
     def probe(forest: Forest, vectors: np.ndarray) -> list:
         return [[] if exhaustive else forest.probed_leaves(vector, k) for vector in vectors]
 
     asked = pin(_with_leaves(asked, forest, probe))
     shards = max(
-        ceil(index.rows.count() * (8 * dimensions + 4 * len(forest.normals)) / tile_bytes),
-        queries.sparkSession.sparkContext.defaultParallelism,
+        ceil(indexed.count() * (8 * dimensions + 4 * len(forest.normals)) / tile_bytes),
+        asked.sparkSession.sparkContext.defaultParallelism,
     )
     blocks = max(ceil(asked.count() * (8 * dimensions + 4 * forest.probes) / tile_bytes), 1)
 
@@ -97,24 +130,10 @@ def nearest_neighbours(
     def rerank(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _rerank(shard, block, dimensions, k, exhaustive)
 
-    found = tiled(index.rows, "shard", shards, "block", blocks).cogroup(
+    found = tiled(indexed, "shard", shards, "block", blocks).cogroup(
         tiled(asked, "block", blocks, "shard", shards)
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.applyInArrow(rerank, "query_id long, vec_id long, score double")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
-
-
-def measure_recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the exhaustive search's neighbours that were found; 1 if there are none."""
-    hits = found.selectExpr("query_id", "vec_id", "1 AS hit")
-    marked = exact.join(hits, ["query_id", "vec_id"], "left")
-    return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
+    return found.applyInArrow(rerank, "query_id long, vec_id long, score double")
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:

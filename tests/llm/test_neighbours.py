@@ -19,7 +19,7 @@ def test_recall_scores_and_ties_when_a_third_of_the_rows_are_one_vector(spark):
     vectors = table(spark, list(enumerate(matrix.tolist())))
     queries = vectors.where("vec_id % 50 = 0")
     index = build_index(vectors, sample_rows=2000)
-    assert index.forest.probes < len(index.forest.leaf_sizes) / 4
+    assert index.forests[24].probes < len(index.forests[24].leaf_sizes) / 4
     found = nearest_neighbours(index, queries, tile_bytes=30_000).cache()
     exact = nearest_neighbours(index, queries, exhaustive=True).cache()
 
@@ -48,6 +48,15 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     ]
 
 
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    rows = [(n, [1.0, float(n)]) for n in range(3)] + [(n, [1.0, 2.0, float(n)]) for n in (3, 4)]
+    vectors = table(spark, rows)
+    found = nearest_neighbours(build_index(vectors), vectors, k=1)
+    assert dict(found.select("query_id", "vec_id").collect()) == {0: 1, 1: 2, 2: 1, 3: 4, 4: 3}
+    with pytest.raises(ValueError, match="more than 1 lengths"):
+        build_index(vectors, max_lengths=1)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     nothing = table(spark, [])
     assert nearest_neighbours(build_index(nothing), nothing).collect() == []
