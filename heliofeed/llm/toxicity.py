@@ -3,8 +3,10 @@
 See Wang and Manning, "Baselines and Bigrams" (2012). A feature is the damped count of an n-gram,
 times the log of how much more frequent it is in toxic texts than in clean ones. Logistic regression
 weighs the features. N-grams that say nothing about the label are left out, so that the length of a
-clean text does not add up to a verdict. Counts are not divided by length, so that a long text does
-not dilute an insult.
+clean text does not add up to a verdict.
+
+N-grams that speak for a clean text do add up, and could outweigh an insult. So a text is scored as
+a whole and in overlapping windows of several sizes, which cover all of it, and the worst counts.
 """
 
 from collections.abc import Iterator
@@ -26,12 +28,11 @@ HASH_BITS = 32
 # The value that a chi-squared variable with one degree of freedom exceeds once in 10,000 times.
 MIN_EVIDENCE = 15.1
 MIN_HOLDERS = 3
-# What a count is worth: 1 for one occurrence, 2 for three, and at most 8. Multiples of 1/256 add up
-# without rounding, so the model does not depend on how the examples are partitioned.
-DAMPED = np.round(np.log2(1 + np.arange(256, dtype=np.float32)) * 256) / 256
+# A window is two neighbouring blocks. Blocks grow fourfold until one window holds the whole text.
+BLOCK_CHARS = 512
 
 _FILTER_MASK = np.uint32((1 << 22) - 1)
-_ENTRY = np.dtype([("feature", "<u4"), ("count", "u1")])
+_ENTRY = np.dtype([("feature", "<u4"), ("count", "<u4")])
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def train_toxicity(
     The sample is chosen by a hash of the id. Labels other than 0 and 1 and null ids are ignored.
     An id with both labels is toxic, an id with several texts has the least, a null text is empty,
     and copies of a text count once. Without examples every text scores 0.5. Every n-gram that passes
-    the evidence test is a feature. The fit collects five bytes per feature that an example holds.
+    the evidence test is a feature. The fit collects eight bytes per feature that an example holds.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -79,7 +80,9 @@ def train_toxicity(
     grams, ratios = _telling_grams(examples)
 
     def pack(texts: pa.Array) -> list:
-        owners, entries = _occurrences(texts, grams)
+        owners, _, features, counts = _occurrences(texts, grams)
+        owners, *fields = _summed(owners, features, counts)
+        entries = np.rec.fromarrays(fields, _ENTRY)
         starts = np.searchsorted(owners, np.arange(1, len(texts)))
         return [[row.tobytes() for row in np.split(entries, starts)]]
 
@@ -88,7 +91,7 @@ def train_toxicity(
     entries = np.frombuffer(b"".join(row.counts for row in rows), _ENTRY)
     held = np.array([len(row.counts) // _ENTRY.itemsize for row in rows], int)
     owners, columns = np.repeat(np.arange(len(rows)), held), entries["feature"].astype(np.intp)
-    values = DAMPED[entries["count"]] * ratios[columns]
+    values = damped(entries["count"]) * ratios[columns]
     features = SparseMatrix(owners, columns, values, (len(rows), len(grams)))
     outcomes = np.array([row.label for row in rows], int)
     weights, biases = fit_logistic(features, outcomes, 2, penalty)
@@ -98,7 +101,7 @@ def train_toxicity(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, *, text_column: str = "text", threshold: float = 0.7
 ) -> DataFrame:
-    """Add ``score``, the chance that the whole text is toxic, and ``predicted``, 1 or 0.
+    """Add ``score``, the chance that the text or any window is toxic, and ``predicted``, 1 or 0.
 
     A score equal to the threshold is toxic. Null and empty texts score the model's base rate. Rows
     are scored one by one where they lie, so repeated rows stay repeated.
@@ -106,36 +109,70 @@ def score_toxicity(
     grams, weights, bias = model.grams, model.weights, model.bias
 
     def score(texts: pa.Array) -> list:
-        owners, entries = _occurrences(texts, grams)
-        terms = DAMPED[entries["count"]] * weights[entries["feature"]]
-        odds = np.bincount(owners, terms, len(texts)) + bias
+        odds = _worst_odds(*_occurrences(texts, grams), weights, len(texts)) + bias
         chances = (1 + np.tanh(odds / 2)) / 2
         return [chances, (chances >= threshold).astype(np.int32)]
 
     return with_computed(docs, F.col(text_column), score, "score double, predicted int")
 
 
-def _occurrences(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and one of the sorted n-grams that it holds, in order.
+def damped(counts: np.ndarray) -> np.ndarray:
+    """What counts are worth: 1 for one occurrence, 2 for three, and so on.
 
-    Returns the texts' positions, and entries of the n-gram's position and an index into ``DAMPED``.
+    Multiples of 1/256 add up without rounding, so the model does not depend on the partitioning.
     """
+    return np.round(np.log2(1.0 + counts) * 256) / 256
+
+
+def _worst_odds(
+    owners: np.ndarray,
+    blocks: np.ndarray,
+    features: np.ndarray,
+    counts: np.ndarray,
+    weights: np.ndarray,
+    size: int,
+) -> np.ndarray:
+    """Per text, the greatest sum of weights in any window that holds a feature; 0 if none does."""
+    worst = np.full(size, -np.inf)
+    while len(owners):
+        last = np.zeros(size, np.int64)
+        np.maximum.at(last, owners, blocks)
+        n_windows = np.maximum(last, 1)
+        own = (np.cumsum(n_windows) - n_windows)[owners] + blocks
+        opens, closes = np.flatnonzero(blocks < n_windows[owners]), np.flatnonzero(blocks > 0)
+        held = np.concatenate([opens, closes])
+        windows = np.concatenate([own[opens], own[closes] - 1])
+        windows, found, totals = _summed(windows, features[held], counts[held])
+        odds = np.bincount(windows, damped(totals) * weights[found])
+        np.maximum.at(worst, np.repeat(np.arange(size), n_windows)[windows], odds[windows])
+        longer = last[owners] > 1
+        owners, blocks, features, counts = (v[longer] for v in (owners, blocks >> 2, features, counts))
+    return np.where(np.isinf(worst), 0, worst)
+
+
+def _occurrences(texts: pa.Array, grams: np.ndarray) -> np.ndarray:
+    """Rows of a text's position, a block of it, one of the sorted n-grams, and a count there."""
     possible = np.zeros(_FILTER_MASK + 1, bool)
     possible[grams & _FILTER_MASK] = True
-    tallies = [np.zeros((2, 0), np.int64)]
+    tallies, read = [np.zeros((4, 0), np.int64)], np.zeros(len(texts), np.int64)
     for first, found, bounds in gram_stretches(texts, ORDERS, HASH_BITS):
+        before = read[first : first + len(bounds) - 1]
         for row in found:
             at = np.flatnonzero(possible.take(row & _FILTER_MASK))
             at = at[grams.take(np.searchsorted(grams, row[at]), mode="clip") == row[at]]
-            owners = first + np.searchsorted(bounds, at, "right") - 1
-            pairs = owners * len(grams) + np.searchsorted(grams, row[at])
-            tallies.append(np.unique(pairs, return_counts=True))
-    pairs, counts = np.hstack(tallies)
-    pairs, which = np.unique(pairs, return_inverse=True)
-    entries = np.empty(len(pairs), _ENTRY)
-    owners, entries["feature"] = np.divmod(pairs, len(grams))
-    entries["count"] = np.bincount(which, counts).clip(max=len(DAMPED) - 1)
-    return owners, entries
+            owners = np.searchsorted(bounds, at, "right") - 1
+            blocks = (at - bounds[owners] + before[owners]) // BLOCK_CHARS
+            places = blocks * len(texts) + first + owners
+            places, *tally = _summed(places, np.searchsorted(grams, row[at]), np.ones(len(at)))
+            tallies.append([places % len(texts), places // len(texts), *tally])
+        before += np.diff(bounds)
+    return np.hstack(tallies)
+
+
+def _summed(places: np.ndarray, features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a place and a feature, in order, with the sums of their counts."""
+    pairs, which = np.unique(places << HASH_BITS | features, return_inverse=True)
+    return *np.divmod(pairs, 1 << HASH_BITS), np.bincount(which, counts).astype(np.int64)
 
 
 def _telling_grams(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -172,9 +209,9 @@ def _damped_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part in byte_slices(batch["text"]):
             grams, counts = zip(*gram_counts(batch["text"][part], ORDERS, HASH_BITS))
             labels = np.repeat(batch["label"][part].to_numpy(), list(map(len, grams)))
-            damped = DAMPED.take(np.concatenate(counts), mode="clip")
+            worth = damped(np.concatenate(counts))
             distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
-            sums = (np.bincount(which, damped * (labels == label)) for label in (0, 1))
+            sums = (np.bincount(which, worth * (labels == label)) for label in (0, 1))
             columns = [distinct.astype(np.int64), np.bincount(which), *sums]
             if len(distinct):
                 yield pa.record_batch(columns, ["gram", "holders", "clean", "toxic"])

@@ -1,16 +1,18 @@
 """The toxicity classifier on held-out texts. The insults are made up for the tests."""
 
 import random
+from collections import Counter
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from heliofeed.llm.logistic import fit_logistic, softmax
 from heliofeed.llm.queries import toxicity_scores
 from heliofeed.llm.tables import corpus_table
-from heliofeed.llm.text import STRETCH_CHARS
-from heliofeed.llm.toxicity import score_toxicity, train_toxicity
+from heliofeed.llm.text import STRETCH_CHARS, gram_stretches
+from heliofeed.llm.toxicity import BLOCK_CHARS, ToxicityModel, score_toxicity, train_toxicity
 from heliofeed.session import local_table
 from tests.llm.corpus import documents, prose
 
@@ -46,6 +48,33 @@ def test_a_repeated_insult_weighs_more_wherever_the_text_is_cut(spark, model):
     assert len(set(scores[:9])) == 1 and scores[8] < scores[9] <= scores[10] <= 1
 
 
+def test_scores_equal_plain_python_and_clean_text_hides_no_insult(spark):
+    weights = {"zork": 3.0, "kind": -0.5, "gentle": -0.25, "mehx": 0.125}
+
+    def hashed(gram: str) -> int:
+        return next(gram_stretches(pa.array([gram.encode()]), (len(gram),), 32))[1][0, 1]
+
+    def plain(text: str) -> float:
+        padded, block, odds = f" {text} ", BLOCK_CHARS, []
+        found = [(at, g) for g in weights for at in range(len(padded)) if padded.startswith(g, at)]
+        while block < 4 * max(len(padded), BLOCK_CHARS):
+            for start in range(max(max(found, default=[0])[0] // block, 1)):
+                held = Counter(gram for at, gram in found if 0 <= at // block - start < 2)
+                odds += [sum(weights[g] * np.log2(1 + n) for g, n in held.items())] * bool(held)
+            block *= 4
+        return 1 / (1 + np.exp(1 - max(odds, default=0)))
+
+    chance, filler = random.Random(0), "kind gentle " + "o" * 4000
+    words = [*weights, "o" * 300]
+    texts = [f"{filler * 70} zork zork zork", filler * 70, "mehx " * 3000, ""]
+    texts += [" ".join(chance.choices(words, [1, 4, 4, 4, 9], k=3 * n)) for n in range(60)]
+    grams, values = zip(*sorted((hashed(gram), weight) for gram, weight in weights.items()))
+    made = ToxicityModel(np.array(grams, np.int64), np.array(values), -1.0)
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), made)
+    scores = [score for _, score in sorted(scored.select("doc_id", "score").collect())]
+    assert scores == pytest.approx(list(map(plain, texts)), abs=2e-3) and scores[0] > 0.9 > scores[1]
+
+
 def test_rare_insults_keep_their_weight_in_a_large_vocabulary(spark):
     chance = random.Random(0)
     insults = ["".join(chance.choices(ascii_lowercase, k=12)) for _ in range(70)]
