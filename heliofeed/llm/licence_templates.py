@@ -40,22 +40,55 @@ DECLARATIONS = (
     "Available under the {}",
 )
 
+# The short identifiers by which source files name their licence.
+SPDX_TAG = "SPDX-License-Identifier: {}"
+SPDX_IDS = {
+    "MIT": ("MIT",),
+    "Apache": ("Apache-2.0",),
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
+    "ISC": ("ISC",),
+    "MPL": ("MPL-2.0",),
+    "GPL": ("GPL-2.0", "GPL-3.0"),
+    "LGPL": ("LGPL-2.1", "LGPL-3.0"),
+    "AGPL": ("AGPL-3.0",),
+    "GFDL": ("GFDL-1.3",),
+    "CC-BY": ("CC-BY-4.0",),
+    "CC-BY-SA": ("CC-BY-SA-4.0",),
+    "CC-BY-ND": ("CC-BY-ND-4.0",),
+    "CC-BY-NC": ("CC-BY-NC-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0"),
+    "public-domain": ("CC0-1.0", "Unlicense"),
+}
+
+# Capitalised words that do not tell one licence from another.
+GENERIC_WORDS = ("license", "licence", "version", "international", "universal", "identifier")
+GENERIC_WORDS += ("free", "software", "foundation", "source", "code", "form")
+
+# The words that turn a declaration into its opposite.
+DENIALS = ("not", "never", "no longer", "isn't", "aren't", "cannot be")
+
+# Licences of no known family, which teach the unknown class.
+OTHER_NAMES = (
+    "Academic Free License 3.0",
+    "Boost Software License, Version 1.0",
+    "Common Public License 1.0",
+    "Open Software License 3.0",
+    "Server Side Public License, version 1",
+    "SIL Open Font License",
+)
+
 # The opening words of the licences' own standard notices.
 NOTICES = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files, to deal in the Software without restriction",
-        "SPDX-License-Identifier: MIT",
     ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0; you may not use this file except in "
         "compliance with the License",
-        "SPDX-License-Identifier: Apache-2.0",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
-        "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -63,12 +96,10 @@ NOTICES = {
     ),
     "MPL": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "SPDX-License-Identifier: MPL-2.0",
     ),
     "GPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: GPL-3.0",
     ),
     "LGPL": (
         "This library is free software; you can redistribute it and/or modify it under the terms "
@@ -110,11 +141,12 @@ LOOKALIKES = (
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Every standard notice and every declaration of every name, as ``(family, text)``."""
+    """Every standard notice, tag and declaration of a name, as ``(family, text)``."""
     declared = [
         (family, declaration.format(name))
         for family, names in NAMES.items()
         for name in names
         for declaration in DECLARATIONS
     ]
+    declared += [(family, SPDX_TAG.format(n)) for family, ids in SPDX_IDS.items() for n in ids]
     return declared + [(family, text) for family, texts in NOTICES.items() for text in texts]

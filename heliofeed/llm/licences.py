@@ -3,12 +3,17 @@
 Logistic regression on the presence of word unigrams and bigrams gives every paragraph a chance for
 each licence family and for ``unknown``. A temperature and a shift of the unknown class, fitted on
 held-out examples, calibrate those chances. A prediction is confirmed if the paragraph holds most of
-the n-grams of one of that family's templates. Lines that break off within a sentence are judged
-both alone and joined, so a notice is found at whatever width it was wrapped.
+the n-grams of one of that family's templates, and all the proper names in it. The unknown class is
+taught by lookalikes, by denials, and by declarations of other licences.
+
+Each sentence of a paragraph is judged too, so a paragraph can declare several families. Lines that
+break off within a sentence are judged both alone and joined, so a notice is found at whatever width
+it was wrapped.
 """
 
 import json
 import random
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +21,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heliofeed.llm.licence_templates import LOOKALIKES, UNKNOWN, standard_templates
+from heliofeed.llm.licence_templates import (
+    DECLARATIONS,
+    DENIALS,
+    GENERIC_WORDS,
+    LOOKALIKES,
+    OTHER_NAMES,
+    UNKNOWN,
+    standard_templates,
+)
 from heliofeed.llm.logistic import fit_logistic, minimise, softmax
 from heliofeed.session import local_table
 
@@ -29,6 +42,8 @@ _VARIANTS = 12
 _HELD_OUT_EVERY = 4
 # A line that ends a sentence, or has no words, does not go on in the next one.
 _CLOSED_LINE = r"(?:^|[.!?])[^\p{L}\p{N}.!?]*+\z"
+_SENTENCE_END = r"[.!?]\s+(?=\p{Lu})"
+_CAPITALISED = re.compile(r"(?!^)\b[A-Z][A-Za-z0-9]*")
 
 
 @dataclass(frozen=True)
@@ -67,13 +82,16 @@ def train_licences(
     """Learn from damaged variants of the templates, from lookalikes and from ``labelled`` rows.
 
     Both are lists of ``(family, paragraph)``; a labelled paragraph's family may be ``unknown``. The
-    features are the n-grams of the templates. Every fourth example is held out for calibration.
+    features are the n-grams of the templates, of denials and of the names of other licences. Every
+    fourth example is held out for calibration.
     """
     templates = list(templates or standard_templates())
-    examples = templates + _variants(templates, random.Random(seed)) + list(labelled)
+    denials = [f"{denial} {phrase.format('')}" for denial in DENIALS for phrase in DECLARATIONS]
+    seeds = templates + [(UNKNOWN, text) for text in (*denials, *OTHER_NAMES)]
+    examples = seeds + _variants(templates, random.Random(seed)) + list(labelled)
     texts = local_table(spark, [(text,) for _, text in examples], {"text": "string"})
     grams = [set(row[0] or ()) for row in texts.select(word_grams(F.col("text"))).collect()]
-    vocabulary = sorted(set().union(*grams[: len(templates)]))
+    vocabulary = sorted(set().union(*grams[: len(seeds)]))
     numbers = {gram: at for at, gram in enumerate(vocabulary)}
     held = [sorted(numbers[gram] for gram in found if gram in numbers) for found in grams]
     features = np.zeros((len(examples), len(vocabulary)), np.float32)
@@ -83,13 +101,13 @@ def train_licences(
     families = [UNKNOWN, *sorted({family for family, _ in examples} - {UNKNOWN})]
     labels = np.array([families.index(family) for family, _ in examples])
     held_out = np.arange(len(examples)) % _HELD_OUT_EVERY == 0
-    held_out[: len(templates)] = False
+    held_out[: len(seeds)] = False
     weights, biases = fit_logistic(features[~held_out], labels[~held_out], len(families), penalty)
     scale, shift = _calibration(features[held_out] @ weights + biases, labels[held_out])
-    by_family = [
-        [{"text": text, "grams": ids} for (of, text), ids in zip(templates, held) if of == family]
-        for family in families
-    ]
+    by_family = [[] for _ in families]
+    for (family, text), ids in zip(templates, held):
+        names = sorted(numbers[name] for name in _proper_names(text) & numbers.keys())
+        by_family[families.index(family)].append({"text": text, "grams": ids, "names": names})
     biases = scale * biases + shift * (np.arange(len(families)) == 0)
     return LicenceModel(families, vocabulary, scale * weights, biases, by_family)
 
@@ -103,7 +121,7 @@ def scan_licences(
     separator: str = "\n",
     min_similarity: float = 0.7,
 ) -> DataFrame:
-    """One row per paragraph whose likeliest class is a licence family.
+    """One row per paragraph and family that is likeliest for it or for one of its sentences.
 
     Columns: the id, ``paragraph`` (from 0, split at the pattern ``separator``), ``family``, its
     ``probability``, the nearest ``template``, the share of that template's n-grams found as
@@ -127,10 +145,15 @@ def scan_licences(
         "id", "passage", "at = n_lines AS is_joined", "first + at % n_lines AS paragraph", "words"
     )
     matched = (
-        paragraphs.withColumn("gram", F.explode(word_grams(F.col("words"))))
+        paragraphs.select("*", F.posexplode(F.split("words", _SENTENCE_END)).alias("at", "sentence"))
+        .withColumn("gram", F.explode(word_grams(F.col("sentence"))))
         .join(F.broadcast(vocabulary), "gram")
-        .groupBy("id", "passage", "paragraph", "is_joined")
+        .groupBy("id", "passage", "paragraph", "is_joined", "at")
         .agg(F.sort_array(F.collect_set("feature")).alias("features"))
+        .groupBy("id", "passage", "paragraph", "is_joined")
+        .agg(F.collect_set("features").alias("sets"))
+        .withColumn("whole", F.expr("sort_array(array_distinct(flatten(sets)))"))
+        .withColumn("features", F.expr("explode(array_union(sets, array(whole)))"))
     )
     weights = _constant(model.weights.round(4).tolist(), "array<array<double>>")
     scores = F.aggregate(
@@ -138,12 +161,18 @@ def scan_licences(
         _constant(model.biases.tolist(), "array<double>"),
         lambda sums, feature: F.zip_with(sums, weights[feature], lambda x, y: x + y),
     )
-    templates = _constant(model.templates, "array<array<struct<text: string, grams: array<int>>>>")
+    listed = "array<struct<text: string, grams: array<int>, names: array<int>>>"
+    templates = _constant(model.templates, f"array<{listed}>")
 
     def compare(template: Column) -> Column:
         found = F.size(F.array_intersect(template.grams, "features"))
         share = F.try_divide(found, F.size(template.grams)).alias("similarity")
-        return F.struct(share, found.alias("found"), template.text.alias("template"))
+        is_named = F.size(F.array_except(template.names, "features")) == 0
+        # A template of one sentence cannot be pieced together from several.
+        is_intact = F.expr("array_contains(sets, features)") | template.text.rlike(_SENTENCE_END)
+        confirmed = (is_named & is_intact & (share >= min_similarity)).eqNullSafe(True)
+        fit = (confirmed.alias("confirmed"), share, found.alias("found"))
+        return F.struct(*fit, template.text.alias("template"))
 
     findings = (
         matched.withColumn("scores", F.explode(F.array(scores)))
@@ -155,9 +184,7 @@ def scan_licences(
             *("id", "passage", "paragraph", "is_joined", "nearest"),
             F.lit(model.families)[F.col("class")].alias("family"),
             F.expr("1 / aggregate(scores, 0D, (sum, x) -> sum + exp(x - top)) AS probability"),
-            F.coalesce(F.col("nearest.similarity") >= min_similarity, F.lit(False)).alias(
-                "confirmed"
-            ),
+            "nearest.confirmed",
         )
     )
     return _best_readings(findings).select(
@@ -189,25 +216,35 @@ def _passages(lines: Column) -> Column:
 
 
 def _best_readings(findings: DataFrame) -> DataFrame:
-    """A joined passage's finding where it beats those of its lines, which it then stands for."""
+    """Per paragraph and family the best finding, that of a joined passage if it beats its lines."""
     in_passage = Window.partitionBy("id", "passage")
     in_family = Window.partitionBy("id", "passage", "family")
     gains = "is_joined AND confirmed AND (best_line IS NULL OR fit > best_line)"
     return (
-        findings.withColumn("fit", F.struct("nearest.similarity", "nearest.found"))
+        findings.repartition("id", "passage")
+        .groupBy("id", "passage", "paragraph", "is_joined", "family")
+        .agg(F.expr("max(struct(nearest, probability, confirmed)) AS best"))
+        .select("*", "best.*")
+        .withColumn("fit", F.struct("confirmed", "nearest.similarity", "nearest.found"))
         .withColumn("best_line", F.max(F.expr("IF(is_joined, NULL, fit)")).over(in_family))
-        .withColumn("whole", F.max(F.when(F.expr(gains), F.col("family"))).over(in_passage))
-        .where("IF(is_joined, whole IS NOT NULL, whole IS NULL OR confirmed AND family != whole)")
+        .withColumn("whole", F.collect_set(F.when(F.expr(gains), F.col("family"))).over(in_passage))
+        .withColumn("is_whole", F.expr("array_contains(whole, family)"))
+        .where("IF(is_joined, is_whole, size(whole) = 0 OR confirmed AND NOT is_whole)")
     )
 
 
+def _proper_names(template: str) -> set[str]:
+    """The words that say which licence a template means, in lower case."""
+    return set(map(str.lower, _CAPITALISED.findall(template))) - {*GENERIC_WORDS, *STOP_WORDS}
+
+
 def _constant(value: list, kind: str) -> Column:
     """A nested literal, which the optimiser parses once."""
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
 def _variants(templates: list[Example], chance: random.Random) -> list[Example]:
-    """Templates with a word lost or other sentences around, and paragraphs of stray words."""
+    """Templates with a word lost or other sentences around, and paragraphs that declare none."""
     stock = sorted({word for _, text in templates for word in text.split()})
 
     def stray(most: int) -> str:
@@ -215,14 +252,22 @@ def _variants(templates: list[Example], chance: random.Random) -> list[Example]:
 
     def damaged(text: str) -> str:
         words = text.split()
-        if len(words) > 7:
-            del words[chance.randrange(len(words))]
+        lost = chance.randrange(max(len(words), 1))
+        if len(words) > 7 and not _proper_names(f" {words[lost]}"):
+            del words[lost]
         context = chance.choice(LOOKALIKES) if chance.random() < 0.2 else stray(2)
         return f"{context}. {' '.join(words)}."
 
     examples = [(family, damaged(text)) for family, text in templates for _ in range(_VARIANTS)]
     examples += [(UNKNOWN, stray(4)) for _ in range(len(examples) // 2)]
     examples += [(UNKNOWN, f"{stray(1)}. {text}") for text in LOOKALIKES * _VARIANTS]
+    for _, text in templates:
+        if names := _proper_names(text):
+            nameless = re.sub(rf"(?i)\b({'|'.join(sorted(names))})\b", "x", text)
+            examples += [(UNKNOWN, damaged(nameless)) for _ in range(2)]
+        if text.startswith(tuple(phrase.format("") for phrase in DECLARATIONS)):
+            examples += [(UNKNOWN, f"{stray(1)} {denial} {text}") for denial in DENIALS]
+    examples += [(UNKNOWN, phrase.format(name)) for name in OTHER_NAMES for phrase in DECLARATIONS]
     chance.shuffle(examples)
     return examples
 

@@ -1,10 +1,13 @@
 """Licence statements in wording that the classifier was not trained on."""
 
+import re
 import textwrap
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
-from heliofeed.llm.licences import scan_licences, train_licences
+from heliofeed.llm.licences import STOP_WORDS, scan_licences, train_licences
 from heliofeed.llm.queries import document_licences
 from heliofeed.llm.tables import corpus_table
 from tests.llm.corpus import documents, plan_of, prose
@@ -20,12 +23,35 @@ STATEMENTS = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
     "(c) Example Press. ALL RIGHTS RESERVED.": "proprietary",
     "// SPDX-License-Identifier: MPL-2.0": "MPL",
+    "# SPDX-License-Identifier: AGPL-3.0-only": "AGPL",
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL",
+    "# SPDX-License-Identifier: ISC": "ISC",
+    "# SPDX-License-Identifier: CC-BY-NC-4.0": "CC-BY-NC",
     "She studied at MIT and holds a pilot's license.": None,
     "Wir kommen mit dem Zug und bleiben mit Freunden.": None,
     "All tables were reserved, and the rights were sold.": None,
     "An Apache helicopter landed in public view.": None,
 }
 
+# Licences that the classifier has never seen, not even as unknown ones.
+UNSEEN = (
+    "Eclipse Public License 2.0",
+    "Educational Community License, Version 2.0",
+    "European Union Public License, version 2",
+    "Artistic License 2.0",
+    "Microsoft Public License",
+    "Zope Public License 2.0",
+    "Open Database License",
+    "zlib License",
+    "Nethack General Public License, version 3",
+    "Elastic License 2.0",
+)
+DENIED = (
+    "This file is not licensed under the MIT License.",
+    "The data are no longer available under CC BY 4.0.",
+    "It was never released under the GNU GPL.",
+)
+
 NOTICES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
     'software and associated documentation files (the "Software"), to deal in the Software without '
@@ -55,6 +81,36 @@ def test_statements_are_confirmed_and_lookalikes_are_not(spark, model):
     assert all(row.paragraph == 1 and 0.5 < row.probability <= 1 for row in confirmed)
 
 
+def test_other_licences_and_denials_confirm_nothing_and_hide_nothing(spark, model):
+    both = "Code is released under the MIT License. Images are licensed under CC BY-NC 4.0."
+    texts = [both, f"{DENIED[0]} It is available under the ISC License.", *DENIED]
+    texts += [f"{verb} under the {name}." for name in UNSEEN for verb in ("Licensed", "Released")]
+    texts += ["SPDX-License-Identifier: EPL-2.0"]
+    findings = scan_licences(documents(spark, list(enumerate(texts))), model).collect()
+    confirmed = sorted((row.doc_id, row.family) for row in findings if row.confirmed)
+    assert confirmed == [(0, "CC-BY-NC"), (0, "MIT"), (1, "ISC")]
+    assert sum(row.doc_id > 1 for row in findings) <= len(texts) // 4
+
+
+def test_the_scan_equals_a_plain_scorer(spark, model):
+    texts = [text.replace(". ", " ") for text in (*STATEMENTS, *NOTICES.values(), *UNSEEN, *DENIED)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        words = [word for word in re.findall(r"[^\W_]+", text.lower()) if word not in STOP_WORDS]
+        grams = {*words, *map(" ".join, pairwise(words))}
+        held = {at for at, gram in enumerate(model.vocabulary) if gram in grams}
+        odds = np.exp(model.biases + model.weights[sorted(held)].sum(axis=0))
+        confirmed = any(
+            held >= set(known["names"]) and np.isin(known["grams"], list(held)).mean() >= 0.7
+            for known in model.templates[odds.argmax()]
+        )
+        if odds.argmax():
+            chance = pytest.approx(odds.max() / odds.sum(), abs=1e-3)
+            expected.append((doc_id, model.families[odds.argmax()], chance, confirmed))
+    found = scan_licences(documents(spark, list(enumerate(texts))), model)
+    assert sorted(found.select("doc_id", "family", "probability", "confirmed").collect()) == expected
+
+
 def test_odd_rows_and_a_statement_that_ends_a_very_long_paragraph(spark, model):
     notice = "All rights reserved."
     rows = [(1, None, "x"), (2, "", "x"), (None, notice, "x"), (3, notice, "x"), (3, notice, None)]
