@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeed.llm.decontamination import find_contamination
-from heliofeed.llm.frames import on_own_columns, store
+from heliofeed.llm.frames import broadcast_if_small, on_own_columns, store
 from heliofeed.llm.line_runs import remove_repeated_runs
-from heliofeed.llm.minhash import drop_near_duplicates
+from heliofeed.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from heliofeed.llm.mixing import plan_mix, repeat_copies, word_count
 from heliofeed.llm.queries import MIX_SHARE, MIX_WEIGHTS, toxicity_model
 from heliofeed.llm.tables import corpus_table
@@ -53,9 +53,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the least id, once even if repeated.
 
-    Rows with a null id and texts without words are in no group and stay.
+    A near copy that has lost the lines which it shares no longer resembles its original. So the
+    documents are grouped twice: by the texts that they have in the table ``documents``, and then
+    by what is left of them. Rows with a null id and texts without words are in no group and stay.
     """
-    return drop_near_duplicates(docs)
+    groups = near_duplicate_groups(_uncut(corpus_table(spark, sf_dir, "documents"), docs))
+    remnants = broadcast_if_small(store(groups.where("NOT kept").select("doc_id")))
+    return drop_near_duplicates(docs.join(remnants, docs.doc_id == remnants.doc_id, "anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,6 +85,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return repeat_copies(plan_mix(sized, MIX_WEIGHTS, total_share=MIX_SHARE))
 
 
+def _uncut(originals: DataFrame, docs: DataFrame) -> DataFrame:
+    """The originals that the documents were cut from: they share the id and the first line left."""
+    first_line = F.hash(F.substring_index("text", "\n", 1)).alias("line")
+    left = broadcast_if_small(store(docs.select(F.col("doc_id").alias("id"), first_line)))
+    is_source = r"doc_id = id AND exists(split(text, '\n'), own -> hash(own) = line)"
+    return originals.select("doc_id", "text").join(left, F.expr(is_source), "semi")
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("line_dedup", drop_repeated_lines),

@@ -10,6 +10,7 @@ from tests.llm.corpus import documents, prose
 
 COLUMNS = {"lang": "string", "source": "string", "n_chars": "bigint", "score": "string"}
 ITEM, PASSAGE = prose(15, "item"), prose(60, "passage")
+LINES = [prose(40, f"line {n}") for n in range(12)]
 PLANTED = {
     1001: f"{prose(40, 'a')} zorkwit",
     1002: f"{prose(30, 'b')}\n{PASSAGE}",
@@ -21,6 +22,10 @@ PLANTED = {
     1008: None,
     1009: "",
     1010: prose(100_000, "f"),
+    1011: "\n".join(LINES),
+    1012: "\n".join(f"{line} edited" if n % 4 == 0 else line for n, line in enumerate(LINES)),
+    1013: f"{prose(200, 'h')} zorkwit",
+    1014: prose(200, "h"),
     None: prose(30, "g"),
 }
 
@@ -44,7 +49,7 @@ def data_dir(spark, tmp_path_factory):
 def test_each_stage_removes_its_own_case_and_nothing_else(spark, data_dir):
     docs = corpus_table(spark, data_dir, "documents")
     columns, left = docs.dtypes, {row.doc_id for row in docs.collect()}
-    removed = [{*range(0, 200, 4), 1001}, {1004}, {1006}, {1007}]
+    removed = [{*range(0, 200, 4), 1001, 1013}, {1004}, {1006, 1012}, {1007}]
     for (_, stage), gone in zip(corpus_pipeline.STAGES, removed):
         docs, left = store(stage(spark, docs, data_dir)), left - gone
         rows = {row.doc_id: row for row in docs.collect()}
