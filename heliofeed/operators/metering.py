@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from heliofeed.session import session_defaults
 
 # An observation cannot group. A sketch of frequent items can, and is exact up to this many items.
 MAX_BATCHES = 100_000
+PATIENCE_SECONDS = 60
 
 # Adaptive execution would cut away all that precedes an empty result, and its counts with it.
 _KEEP_OBSERVERS = {
@@ -36,8 +38,21 @@ class Meter:
         return rows.observe(self._points[point], F.expr(tally))
 
     def readings(self) -> dict[str, dict[str, int]]:
-        """Per point, the rows of each batch that has any. Waits for the action to end."""
-        return {point: dict(seen.get["tally"] or ()) for point, seen in self._points.items()}
+        """After the action: per point that has reported, the rows of each batch that has any."""
+        reports = {point: observed(seen) for point, seen in self._points.items()}
+        return {point: dict(report["tally"] or ()) for point, report in reports.items() if report}
+
+
+def observed(observation: Observation) -> dict | None:
+    """The values of an observation whose action is over, or None if they do not arrive.
+
+    They travel as an event, which a busy driver may drop. Spark would then wait for ever.
+    """
+    values = {}
+    waiting = Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(PATIENCE_SECONDS)
+    return values or None
 
 
 @contextmanager

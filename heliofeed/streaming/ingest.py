@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from heliofeed.functions.text import is_among
 from heliofeed.operators.batching import resolve_runs
 from heliofeed.operators.grouping import join_lookup
+from heliofeed.operators.metering import observed
 from heliofeed.operators.runs import digest_responses, merge_digests, run_outcomes
 from heliofeed.plans.response_loads import publish_runs
 from heliofeed.session import pin
@@ -64,10 +65,11 @@ def settle(requests: DataFrame, log: DigestLog, target: Target, journal: Journal
     )
     at_rest = known.groupBy("run_id").agg(F.bool_or("has_news").alias("has_news"))
     due = resolve_runs(requests.join(at_rest.where("NOT has_news"), "run_id", "left_anti"))
-    seen = Observation()
-    runs = pin(due.observe(seen, F.expr("count(*) AS n"), F.expr("collect_set(process_date) AS on")))
-    if seen.get["n"]:
-        _reload(runs, seen.get["on"], log, target, journal)
+    seen, facts = Observation(), ("count(*) AS n", "collect_set(process_date) AS dates")
+    runs = pin(due.observe(seen, *map(F.expr, facts)))
+    found = observed(seen) or runs.selectExpr(*facts).first()
+    if found["n"]:
+        _reload(runs, found["dates"], log, target, journal)
     log.mark_settled(deliveries)
     log.compact()
 

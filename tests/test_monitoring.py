@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from heliofeed.operators import metering
 from heliofeed.plans import archive_loads
 from heliofeed.queries.feed import response_status_gate
 from heliofeed.session import local_table
@@ -66,6 +67,16 @@ def test_rows_are_counted_even_if_cleaning_leaves_none(spark, table, journal, ex
     assert stage_rows(journal) == {B: (extracted, 0, 0)}
 
 
+def test_counts_that_never_arrive_do_not_hold_up_a_load(spark, monkeypatch):
+    monkeypatch.setattr(metering, "PATIENCE_SECONDS", 0.1)
+    meter = metering.Meter()
+    counted = meter.count(rows.stored(spark, rows.stored_row(1, B)), "read")
+    assert meter.readings() == {}
+    monkeypatch.undo()
+    counted.collect()
+    assert meter.readings() == {"read": {B: 1}}
+
+
 @pytest.fixture
 def outbox(spark, journal) -> Outbox:
     journal.record(local_table(spark, [(n, B, None, 0, None, None) for n in (1, 2, 3)], OUTCOME))
