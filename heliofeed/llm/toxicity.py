@@ -32,7 +32,9 @@ MIN_HOLDERS = 3
 BLOCK_CHARS = 512
 
 _FILTER_MASK = np.uint32((1 << 22) - 1)
-_ENTRY = np.dtype([("feature", "<u4"), ("count", "<u4")])
+# A damped count in 256ths fits two bytes, however large the count.
+_STEPS = 256
+_ENTRY = np.dtype([("feature", "<u4"), ("steps", "<u2")])
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def train_toxicity(
     The sample is chosen by a hash of the id. Labels other than 0 and 1 and null ids are ignored.
     An id with both labels is toxic, an id with several texts has the least, a null text is empty,
     and copies of a text count once. Without examples every text scores 0.5. Every n-gram that passes
-    the evidence test is a feature. The fit collects eight bytes per feature that an example holds.
+    the evidence test is a feature. The fit collects six bytes per feature that an example holds.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -81,19 +83,13 @@ def train_toxicity(
 
     def pack(texts: pa.Array) -> list:
         owners, _, features, counts = _occurrences(texts, grams)
-        owners, *fields = _summed(owners, features, counts)
-        entries = np.rec.fromarrays(fields, _ENTRY)
+        owners, features, counts = _summed(owners, features, counts)
+        entries = np.rec.fromarrays([features, damped(counts) * _STEPS], _ENTRY)
         starts = np.searchsorted(owners, np.arange(1, len(texts)))
         return [[row.tobytes() for row in np.split(entries, starts)]]
 
     packed = with_computed(examples, F.col("text"), pack, "counts binary")
-    rows = sorted(packed.select("label", "counts").collect())
-    entries = np.frombuffer(b"".join(row.counts for row in rows), _ENTRY)
-    held = np.array([len(row.counts) // _ENTRY.itemsize for row in rows], int)
-    owners, columns = np.repeat(np.arange(len(rows)), held), entries["feature"].astype(np.intp)
-    values = damped(entries["count"]) * ratios[columns]
-    features = SparseMatrix(owners, columns, values, (len(rows), len(grams)))
-    outcomes = np.array([row.label for row in rows], int)
+    features, outcomes = _training_set(packed.select("label", "counts"), ratios)
     weights, biases = fit_logistic(features, outcomes, 2, penalty)
     return ToxicityModel(grams, (weights[:, 1] - weights[:, 0]) * ratios, biases[1] - biases[0])
 
@@ -121,7 +117,19 @@ def damped(counts: np.ndarray) -> np.ndarray:
 
     Multiples of 1/256 add up without rounding, so the model does not depend on the partitioning.
     """
-    return np.round(np.log2(1.0 + counts) * 256) / 256
+    return np.round(np.log2(1.0 + counts) * _STEPS) / _STEPS
+
+
+def _training_set(packed: DataFrame, ratios: np.ndarray) -> tuple[SparseMatrix, np.ndarray]:
+    """The examples' scaled features and their labels, in an order that no partitioning changes."""
+    rows = sorted(packed.collect())
+    entries = np.frombuffer(b"".join(row.counts for row in rows), _ENTRY)
+    held = np.array([len(row.counts) // _ENTRY.itemsize for row in rows], int)
+    owners, columns = np.repeat(np.arange(len(rows)), held), entries["feature"].astype(np.intp)
+    values = (ratios / _STEPS)[columns]
+    values *= entries["steps"]
+    labels = np.array([row.label for row in rows], int)
+    return SparseMatrix(owners, columns, values, (len(rows), len(ratios))), labels
 
 
 def _worst_odds(
