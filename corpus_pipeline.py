@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeed.llm.decontamination import find_contamination
-from heliofeed.llm.frames import broadcast_if_small, on_own_columns, store
+from heliofeed.llm.frames import broadcast_if_small, on_own_columns, release_unused, store
 from heliofeed.llm.line_runs import remove_repeated_runs
 from heliofeed.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from heliofeed.llm.mixing import plan_mix, repeat_copies, word_count
@@ -57,8 +57,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     documents are grouped twice: by the texts that they have in the table ``documents``, and then
     by what is left of them. Rows with a null id and texts without words are in no group and stay.
     """
-    groups = near_duplicate_groups(_uncut(corpus_table(spark, sf_dir, "documents"), docs))
-    remnants = broadcast_if_small(store(groups.where("NOT kept").select("doc_id")))
+    remnants = broadcast_if_small(_remnants(corpus_table(spark, sf_dir, "documents"), docs))
+    release_unused(spark)
     return drop_near_duplicates(docs.join(remnants, docs.doc_id == remnants.doc_id, "anti"))
 
 
@@ -85,6 +85,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return repeat_copies(plan_mix(sized, MIX_WEIGHTS, total_share=MIX_SHARE))
 
 
+def _remnants(originals: DataFrame, docs: DataFrame) -> DataFrame:
+    """The stored ids of the documents whose uncut text is a near copy of an earlier one's."""
+    groups = near_duplicate_groups(_uncut(originals, docs))
+    return store(groups.where("NOT kept").select("doc_id"))
+
+
 def _uncut(originals: DataFrame, docs: DataFrame) -> DataFrame:
     """The originals that the documents were cut from: they share the id and the first line left."""
     first_line = F.hash(F.substring_index("text", "\n", 1)).alias("line")

@@ -1,12 +1,13 @@
 """Adding columns to a table of documents, by SQL or by a function of Arrow arrays."""
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -96,6 +97,15 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark free the shuffles and checkpoints that nothing refers to any more.
+
+    It notices them only at a garbage collection, which a quiet driver may put off for half an hour.
+    """
+    gc.collect()
+    spark._jvm.java.lang.System.gc()
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Pinned rows, marked for broadcast if a measurement shows them to be few and small.
 
