@@ -9,6 +9,9 @@ Algorithms for Approximate String Searches", 2008). Retained pairs are confirmed
 No group is expanded into pairs. Equal sets are posted once. The others are first compared with the
 most central document of their lists, which settles a group of near copies in linear work. Lists
 that still hold unconnected documents are then merged exhaustively, in tiles of bounded size.
+
+Each step is written as a table. The next ones read only the columns that they need, in as many
+tasks as its size calls for. Long lists and large groups are counted first, and split in every join.
 """
 
 from dataclasses import dataclass
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm.frames import as_bytes, broadcast_if_small, store, with_computed
+from heliofeed.llm.joins import join_counted
 from heliofeed.llm.shingles import overlaps, shingle_sets, signature
 from heliofeed.operators.components import component_roots
 from heliofeed.session import pin
@@ -78,7 +82,7 @@ def near_duplicate_groups(
     visits = members.where("resembles_leader").selectExpr("leader AS node", "block")
     stars = _confirm(visits, residents, members, similarity)
     labelled = members.join(stars.selectExpr("host AS node", "guest AS label"), "node", "left")
-    labelled = pin(labelled.withColumn("label", F.coalesce("label", "node")))
+    labelled = store(labelled.withColumn("label", F.coalesce("label", "node")))
     rest = _confirm(_contested_visits(labelled, similarity), residents, members, similarity)
 
     roots = component_roots(_copies(linkable).union(stars).union(rest), "guest", "host")
@@ -104,7 +108,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, similarity, id_column=id_column, text_column=text_column)
     verdicts = groups.groupBy(id_column).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    affected = broadcast_if_small(pin(verdicts.where("NOT kept OR n > 1")))
+    affected = broadcast_if_small(store(verdicts.where("NOT kept OR n > 1")))
     same_id = docs[id_column] == affected[id_column]
     repeated = docs.join(affected, same_id & affected["kept"], "semi")
     return docs.join(affected, same_id, "anti").union(
@@ -132,7 +136,8 @@ def _with_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _copies(linkable: DataFrame) -> DataFrame:
     """A link from every document to the first one that has the same set."""
     firsts = linkable.groupBy("digest").agg(F.min("node").alias("guest"), F.count("*").alias("n"))
-    return linkable.join(pin(firsts.where("n > 1")), "digest").selectExpr("guest", "node AS host")
+    copies = join_counted(linkable, store(firsts.where("n > 1")), "digest", "n", "node")
+    return copies.selectExpr("guest", "node AS host")
 
 
 def _members(linkable: DataFrame, similarity: Similarity) -> DataFrame:
@@ -145,9 +150,9 @@ def _members(linkable: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("node").alias("node"), *(F.first(c).alias(c) for c in ("n_shingles", "tokens"))
     )
     by_rarity = F.sort_array(F.collect_set(F.struct("count", "token")))
-    return pin(
-        sets.selectExpr("node", "n_shingles", "explode(tokens) AS token")
-        .join(store(lengths.where("count > 1")), "token")
+    postings = sets.selectExpr("node", "n_shingles", "explode(tokens) AS token")
+    return store(
+        join_counted(postings, store(lengths.where("count > 1")), "token", "count", "node")
         .groupBy("node")
         .agg(F.max("n_shingles").alias("n_shingles"), by_rarity.alias("lists"))
         .where(F.size("lists") >= similarity.matches)
@@ -167,14 +172,15 @@ def _with_leaders(members: DataFrame, similarity: Similarity) -> DataFrame:
     A block is a bounded share of one leader's followers, so it holds documents that are alike.
     """
     postings = members.selectExpr("node", "centrality", "explode(prefix) AS token")
-    heads = postings.groupBy("token").agg(F.expr("max(struct(centrality, -node)).col2 AS head"))
-    votes = postings.join(pin(heads), "token").groupBy("node")
-    followers = pin(members.join(votes.agg(F.mode(-F.col("head"), True).alias("leader")), "node"))
-    parts = followers.groupBy("leader").agg(_pieces(F.sum("weight"), similarity.tile_shingles))
-    leaders = pin(parts.join(members.selectExpr("node AS leader", "sketch AS theirs"), "leader"))
+    n = F.count("*").alias("n")
+    heads = postings.groupBy("token").agg(F.expr("max(struct(centrality, -node)).col2 AS head"), n)
+    votes = join_counted(postings, store(heads), "token", "n", "node").groupBy("node")
+    followers = store(members.join(votes.agg(F.mode(-F.col("head"), True).alias("leader")), "node"))
+    parts = followers.groupBy("leader").agg(_pieces(F.sum("weight"), similarity.tile_shingles), n)
+    leaders = store(parts.join(members.selectExpr("node AS leader", "sketch AS theirs"), "leader"))
     collisions = F.size(F.array_intersect("sketch", "theirs"))
-    return pin(
-        followers.join(leaders, "leader").select(
+    return store(
+        join_counted(followers, leaders, "leader", "n", "node").select(
             *("node", "weight", "prefix", "sketch", "leader"),
             F.expr("xxhash64(leader, pmod(xxhash64(node), pieces)) AS block"),
             ((collisions >= similarity.matches) & F.expr("node != leader")).alias(
@@ -194,20 +200,20 @@ def _contested_visits(labelled: DataFrame, similarity: Similarity) -> DataFrame:
     postings = labelled.selectExpr(
         "node", "label", "block", "sketch", "posexplode(prefix) AS (position, token)"
     )
-    lists = pin(
+    lists = store(
         postings.groupBy("token", "label")
         .count()
         .groupBy("token")
         .agg(F.sum("count").alias("n"), F.expr("max(struct(count, label)) AS main"))
         .where("n > main.count")
         .select(
-            "token",
+            *("token", "n"),
             F.col("main.label").alias("main"),
             _pieces(F.expr("n - main.count"), similarity.tile_rows).alias("rows"),
             _pieces(F.col("n"), similarity.tile_rows).alias("columns"),
         )
     )
-    tiled = postings.join(lists, "token").selectExpr(
+    tiled = join_counted(postings, lists, "token", "n", "node").selectExpr(
         *("token", "node", "label", "block", "sketch", "position", "label = main AS is_main"),
         """inline(concat(
             transform(sequence(0, rows - 1), i ->
@@ -248,9 +254,12 @@ def _confirm(
 
     Each tile returns only as many links as are needed to connect what all its links connect.
     """
-    visits = pin(visits.distinct().join(members.select("node", "weight"), "node"))
-    crowds = pin(visits.groupBy("block").agg(_pieces(F.sum("weight"), similarity.tile_shingles)))
-    guests = visits.join(crowds, "block").join(residents.select("node", "text"), "node")
+    visits = store(visits.distinct().join(members.select("node", "weight"), "node"))
+    pieces = _pieces(F.sum("weight"), similarity.tile_shingles)
+    crowds = store(visits.groupBy("block").agg(pieces, F.count("*").alias("n")))
+    guests = join_counted(visits, crowds, "block", "n", "node").join(
+        residents.select("node", "text"), "node"
+    )
     tiles = guests.selectExpr(
         "block", "pmod(xxhash64(node), pieces) AS piece", "true AS is_guest", "node", "text"
     ).union(
@@ -272,7 +281,7 @@ def _confirm(
             links = _spanning(node[guests], node[hosts], 100 * shared >= percent * union.clip(1))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["guest", "host"])
 
-    return pin(tiles.groupBy("block", "piece").applyInArrow(link, "guest long, host long"))
+    return store(tiles.groupBy("block", "piece").applyInArrow(link, "guest long, host long"))
 
 
 def _spanning(guests: np.ndarray, hosts: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
