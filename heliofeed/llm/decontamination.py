@@ -6,34 +6,31 @@ rarest shingle alone (Chaudhuri, Ganti and Kaushik, 2006). Only those prefixes a
 documents' shingles. A candidate survives if the window, laid over the shared shingle, fits inside
 the document; it is then compared word for word.
 
-The benchmark is joined in blocks of bounded size, which are broadcast. Documents are read twice per
-block: once to count shingles, once to match. They are never stored. Of every block but the first
-only the hits are kept, and joined back by the digest of their text.
+A benchmark that is measured to be small is broadcast as one block, and the documents are read twice:
+once to count shingles, once to match. A larger one is joined as a table, and its hits are joined
+back by the digest of their text in a third reading. Both ways give the same rows.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from math import ceil
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.llm.frames import (
     as_bytes,
-    broadcast_if_small,
     byte_slices,
     private_name,
     ranges,
     weight_slices,
     with_computed,
 )
+from heliofeed.llm.joins import look_up
 from heliofeed.llm.text import AT_PUNCTUATION, split_words, window_hashes
-from heliofeed.session import pin
+from heliofeed.llm.window_join import SHINGLE_WORDS, window_hits
 
-SHINGLE_WORDS = 3
 _CANDIDATES_AT_ONCE = 200_000
 _UNKNOWN_WORD = 0
 _FINDINGS = ("hit_words", "item_ids")
@@ -48,6 +45,7 @@ def find_contamination(
     item_text_column: str = "text",
     window: int = 10,
     block_bytes: int = 4 << 20,
+    filter_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``hit_words`` and ``item_ids`` to every document.
 
@@ -58,54 +56,40 @@ def find_contamination(
 
     A null or empty text has no words and matches nothing, on either side. An item with a null id
     hits words but is not listed. Repeated items change nothing and repeated documents stay
-    repeated. A benchmark of more than ``block_bytes`` is dealt evenly into several blocks.
+    repeated. A benchmark of more than ``block_bytes`` is joined as a table, behind Bloom filters
+    of at most ``filter_bytes``. Neither size changes the result.
     """
     items = benchmark.select(
         F.col(item_id_column).cast("string").alias("id"),
         as_bytes(F.col(item_text_column)).alias("text"),
     ).distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(ceil(size / block_bytes), 1)
-    texts = docs.select(as_bytes(F.col(text_column)).alias("text"))
-
-    def matched(rows: DataFrame, column: str, block: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
-        index = _window_index(part, window)
-        shared = docs.sparkSession.sparkContext.broadcast(
-            index | _prefixes(index, _shingle_counts(texts, index))
-        )
-        schema = "n_words long, hit_words array<int>, item_ids array<string>"
-        return with_computed(rows, F.col(column), lambda batch: _match(batch, shared.value), schema)
-
-    further = [
-        pin(
-            matched(texts, "text", block)
-            .where("size(hit_words) > 0")
-            .select(_digest("text").alias("digest"), *_FINDINGS)
-            .distinct()
-        )
-        for block in range(1, blocks)
-    ]
-    marked = matched(docs, text_column, 0)
-    return _with_further_hits(marked, _digest(text_column), further) if further else marked
-
-
-def _digest(text_column: str) -> Column:
-    return F.unhex(F.sha2(as_bytes(F.col(text_column)), 256))
-
-
-def _with_further_hits(marked: DataFrame, digest: Column, blocks: Sequence[DataFrame]) -> DataFrame:
-    """Add what other blocks found in the same text. Each has at most one row per digest."""
-    key, found = private_name("digest"), private_name("found")
-    merged = (F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _FINDINGS)
-    hits = reduce(lambda some, more: some.union(more), blocks)
-    by_text = pin(hits.groupBy("digest").agg(F.struct(*merged)).toDF(key, found))
-    joined = marked.withColumn(key, digest).join(broadcast_if_small(by_text), key, "left")
-    united = {
-        name: F.coalesce(F.sort_array(F.array_union(name, F.col(found)[name])), name)
-        for name in _FINDINGS
-    }
-    return joined.withColumns(united).drop(key, found)
+    if (items.agg(F.sum(F.length("text"))).first()[0] or 0) > block_bytes:
+        return _joined_as_table(docs, text_column, items, window, filter_bytes)
+
+    index = _window_index(items.toArrow(), window)
+    counts = _shingle_counts(docs.select(as_bytes(F.col(text_column)).alias("text")), index)
+    shared = docs.sparkSession.sparkContext.broadcast(index | _prefixes(index, counts))
+    schema = "n_words long, hit_words array<int>, item_ids array<string>"
+    return with_computed(docs, F.col(text_column), lambda part: _match(part, shared.value), schema)
+
+
+def _joined_as_table(
+    docs: DataFrame, text_column: str, items: DataFrame, window: int, filter_bytes: int
+) -> DataFrame:
+    text = as_bytes(F.col(text_column))
+    digest = F.unhex(F.sha2(text, 256))
+    texts = docs.select(text.alias("text"), digest.alias("digest"))
+    hits = window_hits(texts, items, window, filter_bytes)
+
+    def count_words(part: pa.Array) -> list:
+        return [np.diff(split_words(part, AT_PUNCTUATION)[1])]
+
+    key, copies, found = map(private_name, ("digest", "copies", "found"))
+    counted = with_computed(docs.withColumn(key, digest), text, count_words, "n_words long")
+    by_text = hits.select("digest", "copies", F.struct(*_FINDINGS)).toDF(key, copies, found)
+    joined = look_up(counted.drop(*_FINDINGS), by_text, key, copies, F.spark_partition_id())
+    findings = {name: F.coalesce(F.col(found)[name], F.array()) for name in _FINDINGS}
+    return joined.withColumns(findings).drop(key, found)
 
 
 def _window_index(items: pa.Table, window: int) -> dict:
@@ -158,6 +142,7 @@ def _shingle_counts(texts: DataFrame, index: dict) -> np.ndarray:
         yield pa.record_batch([seen, counts[seen]], ["shingle", "n"])
 
     totals = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").sum("n").toArrow()
+    shared.unpersist()
     counts = np.zeros(len(index["shingles"]), np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return counts

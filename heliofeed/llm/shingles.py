@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from heliofeed.llm.text import AT_WHITE_SPACE, split_words, window_hashes
+from heliofeed.llm.text import AT_WHITE_SPACE, split_words, window_hashes, word_hashes
 
 _COLUMNS_AT_ONCE = 2048
 
@@ -17,9 +16,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text of fewer words is one shingle, and a text without words has none.
     """
     words, bounds = split_words(texts, AT_WHITE_SPACE)
-    words = words.dictionary_encode()
-    distinct = map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False))
-    hashes = np.fromiter(distinct, np.uint64, len(words.dictionary))[words.indices.to_numpy()]
+    hashes = word_hashes(words)
     shingles = window_hashes(hashes, width)
     sets = []
     for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):

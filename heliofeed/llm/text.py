@@ -8,6 +8,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SPACE = 32
 NO_GRAM = 0
@@ -52,6 +53,13 @@ def split_words(texts: pa.Array, table: bytes) -> tuple[pa.Array, np.ndarray]:
     return binary_array(folded.translate(None, b" "), offsets), np.searchsorted(starts, bounds)
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word. Each distinct one is hashed once."""
+    words = words.dictionary_encode()
+    distinct = map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False))
+    return np.fromiter(distinct, np.uint64, len(words.dictionary))[words.indices.to_numpy()]
+
+
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive unsigned values, by the first one's index."""
     count = max(len(values) - width + 1, 0)

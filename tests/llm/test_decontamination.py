@@ -5,11 +5,13 @@ import re
 
 import pytest
 
-from heliofeed.llm import decontamination
+from heliofeed.llm import window_join
 from heliofeed.llm.decontamination import find_contamination
 from heliofeed.llm.expected import BENCHMARK_OVERLAP_SQL
+from heliofeed.llm.frames import store
 from heliofeed.llm.queries import benchmark_overlap
-from heliofeed.session import local_table, pin
+from heliofeed.operators import grouping
+from heliofeed.session import local_table
 from tests.compare import assert_same_rows, assert_same_table
 from tests.llm.corpus import by_sql, documents, plan_of, prose
 
@@ -33,8 +35,8 @@ def brute_force(text, items, window):
     return len(held), sorted(hits), sorted(str(item_id) for item_id in ids - {None})
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
-def test_equals_a_brute_force_search_in_one_block_or_several(spark, block_bytes):
+@pytest.mark.parametrize("sizes", [{}, {"block_bytes": 300}, {"block_bytes": 0, "filter_bytes": 8}])
+def test_equals_a_brute_force_search_as_a_block_or_as_a_table(spark, sizes):
     chance = random.Random(1)
 
     def text(most):
@@ -46,7 +48,7 @@ def test_equals_a_brute_force_search_in_one_block_or_several(spark, block_bytes)
     rows = [(n, text(40)) for n in range(150)]
     rows += [(None, "Q; r z"), (200, None), (201, ""), (202, "q"), (203, "r"), *rows[:2]]
     found = find_contamination(
-        documents(spark, rows), local_table(spark, items, ITEMS), window=4, block_bytes=block_bytes
+        documents(spark, rows), local_table(spark, items, ITEMS), window=4, **sizes
     )
     assert_same_rows(
         found.select("doc_id", "n_words", "hit_words", "item_ids").collect(),
@@ -54,42 +56,57 @@ def test_equals_a_brute_force_search_in_one_block_or_several(spark, block_bytes)
     )
 
 
-def test_a_passage_at_the_end_of_a_very_long_text_is_found_but_nine_words_are_not(spark):
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_a_passage_at_the_end_of_a_very_long_text_is_found_but_nine_words_are_not(spark, limit):
     item = prose(12, "item")
     rows = [(1, f"{prose(300_000, 1)} {item}", "x"), (2, " ".join(item.split()[:9]), "x")]
     docs = documents(spark, rows, n_words="string")
-    found = find_contamination(docs, local_table(spark, [(7, item)], ITEMS))
+    found = find_contamination(docs, local_table(spark, [(7, item)], ITEMS), block_bytes=limit)
     assert sorted(found.select("doc_id", "n_words", "hit_words", "item_ids").collect()) == [
         (1, 300_012, list(range(300_000, 300_012)), ["7"]),
         (2, 9, [], []),
     ]
 
 
-def test_further_blocks_store_their_hits_and_no_text(spark, monkeypatch):
-    stored = []
+@pytest.mark.parametrize(("blocks", "broadcast_rows"), [(2, 1000), (100, 0)])
+def test_any_large_benchmark_takes_three_readings_and_stores_no_text(
+    spark, monkeypatch, blocks, broadcast_rows
+):
+    stored, rows_read = [], spark.sparkContext.accumulator(0)
 
     def recording(rows):
-        stored.append(pin(rows))
+        stored.append(store(rows))
         return stored[-1]
 
-    monkeypatch.setattr(decontamination, "pin", recording)
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(window_join, "store", recording)
+    monkeypatch.setattr(grouping, "BROADCAST_ROWS", broadcast_rows)
     items = [(n, prose(12, f"item {n}")) for n in range(12)]
     leaky = " ".join(text for _, text in items)
     rows = [(n, leaky if n % 3 == 0 else prose(50, n), "mine") for n in range(90)]
     docs = documents(spark, rows, digest="string")
-    found = find_contamination(docs, local_table(spark, items, ITEMS), block_bytes=len(leaky) // 3)
+    found = find_contamination(
+        docs.mapInArrow(counting, docs.schema),
+        local_table(spark, items, ITEMS),
+        block_bytes=len(leaky) // blocks,
+    )
     assert found.columns == [*docs.columns, "n_words", "hit_words", "item_ids"]
     assert_same_rows(
         found.drop("text").collect(),
         [(n, mine, *brute_force(text, items, 10)) for n, text, mine in rows],
     )
-    assert len(stored) > 2
-    assert all("text" not in part.columns and part.count() <= 1 for part in stored)
+    assert rows_read.value == 3 * len(rows)
+    assert all("text" not in table.columns for table in stored) and stored[-1].count() == 1
 
 
 def test_either_table_may_be_empty(spark):
     items = local_table(spark, [(1, "a b")], ITEMS)
     assert find_contamination(documents(spark, []), items).count() == 0
+    assert find_contamination(documents(spark, []), items, block_bytes=0).count() == 0
     (row,) = find_contamination(documents(spark, [(1, "a b")]), items.limit(0)).collect()
     assert (row.n_words, row.hit_words, row.item_ids) == (2, [], [])
 
