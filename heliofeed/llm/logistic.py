@@ -9,6 +9,7 @@ import numpy as np
 _MAX_STEPS = 200
 _MEMORY = 10
 _TOLERANCE = 1e-6
+_ENTRIES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,14 @@ class SparseMatrix:
         return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        terms = (self.values * factors.take(self.columns) for factors in dense.T)
-        return np.column_stack([np.bincount(self.rows, term, self.shape[0]) for term in terms])
+        product = np.zeros((self.shape[0], dense.shape[1]))
+        by_class = np.ascontiguousarray(dense.T)
+        for start in range(0, len(self.values), _ENTRIES_AT_ONCE):
+            part = slice(start, start + _ENTRIES_AT_ONCE)
+            rows, columns = self.rows[part].astype(np.intp), self.columns[part].astype(np.intp)
+            for sums, factors in zip(product.T, by_class):
+                sums += np.bincount(rows, self.values[part] * factors.take(columns), len(sums))
+        return product
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:

@@ -54,14 +54,17 @@ def train_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_examples: int = 20_000,
+    max_example_bytes: int = 64 << 20,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled documents.
 
-    The sample is chosen by a hash of the id. Labels other than 0 and 1 and null ids are ignored.
-    An id with both labels is toxic, an id with several texts has the least, a null text is empty,
-    and copies of a text count once. Without examples every text scores 0.5. Every n-gram that passes
-    the evidence test is a feature. The fit collects six bytes per feature that an example holds.
+    The sample is chosen by a hash of the id. If its texts exceed ``max_example_bytes``, a hash of
+    the text thins it until they fit, which bounds the model and what the fit collects.
+
+    Labels other than 0 and 1 and null ids are ignored. An id with both labels is toxic, an id with
+    several texts has the least, a null text is empty, and copies of a text count once. Without
+    examples every text scores 0.5. Every n-gram that passes the evidence test is a feature.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
@@ -79,10 +82,12 @@ def train_toxicity(
         .select("label", "text")
         .distinct()
     )
+    examples = _within(examples, max_example_bytes)
     grams, ratios = _telling_grams(examples)
+    shared = docs.sparkSession.sparkContext.broadcast(grams)
 
     def pack(texts: pa.Array) -> list:
-        owners, _, features, counts = _occurrences(texts, grams)
+        owners, _, features, counts = _occurrences(texts, shared.value)
         owners, features, counts = _summed(owners, features, counts)
         entries = np.rec.fromarrays([features, damped(counts) * _STEPS], _ENTRY)
         starts = np.searchsorted(owners, np.arange(1, len(texts)))
@@ -90,6 +95,7 @@ def train_toxicity(
 
     packed = with_computed(examples, F.col("text"), pack, "counts binary")
     features, outcomes = _training_set(packed.select("label", "counts"), ratios)
+    shared.unpersist()
     weights, biases = fit_logistic(features, outcomes, 2, penalty)
     return ToxicityModel(grams, (weights[:, 1] - weights[:, 0]) * ratios, biases[1] - biases[0])
 
@@ -102,9 +108,10 @@ def score_toxicity(
     A score equal to the threshold is toxic. Null and empty texts score the model's base rate. Rows
     are scored one by one where they lie, so repeated rows stay repeated.
     """
-    grams, weights, bias = model.grams, model.weights, model.bias
+    shared = docs.sparkSession.sparkContext.broadcast((model.grams, model.weights, model.bias))
 
     def score(texts: pa.Array) -> list:
+        grams, weights, bias = shared.value
         odds = _worst_odds(*_occurrences(texts, grams), weights, len(texts)) + bias
         chances = (1 + np.tanh(odds / 2)) / 2
         return [chances, (chances >= threshold).astype(np.int32)]
@@ -120,14 +127,26 @@ def damped(counts: np.ndarray) -> np.ndarray:
     return np.round(np.log2(1.0 + counts) * _STEPS) / _STEPS
 
 
+def _within(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """The examples that come first in the order of a hash and fit into ``max_bytes`` together."""
+    size, draw = F.length("text"), F.xxhash64("text", "label")
+    fitting = examples.where(size <= max_bytes)
+    draws, sizes = np.array(sorted(fitting.select(draw, size).collect()), np.int64).reshape(-1, 2).T
+    beyond = draws[np.cumsum(sizes) > max_bytes]
+    return fitting.where(draw < int(beyond[0])) if len(beyond) else fitting
+
+
 def _training_set(packed: DataFrame, ratios: np.ndarray) -> tuple[SparseMatrix, np.ndarray]:
     """The examples' scaled features and their labels, in an order that no partitioning changes."""
     rows = sorted(packed.collect())
-    entries = np.frombuffer(b"".join(row.counts for row in rows), _ENTRY)
     held = np.array([len(row.counts) // _ENTRY.itemsize for row in rows], int)
-    owners, columns = np.repeat(np.arange(len(rows)), held), entries["feature"].astype(np.intp)
-    values = (ratios / _STEPS)[columns]
-    values *= entries["steps"]
+    columns, values = np.empty(held.sum(), np.uint32), np.empty(held.sum())
+    for row, stop in zip(rows, np.cumsum(held)):
+        entries = np.frombuffer(row.counts, _ENTRY)
+        own = slice(stop - len(entries), stop)
+        columns[own] = entries["feature"]
+        values[own] = ratios[entries["feature"]] / _STEPS * entries["steps"]
+    owners = np.repeat(np.arange(len(rows), dtype=np.min_scalar_type(len(rows))), held)
     labels = np.array([row.label for row in rows], int)
     return SparseMatrix(owners, columns, values, (len(rows), len(ratios))), labels
 
