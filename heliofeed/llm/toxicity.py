@@ -60,7 +60,7 @@ def train_toxicity(
     """Learn from the whole texts of at most ``max_examples`` labelled documents.
 
     The sample is chosen by a hash of the id. If its texts exceed ``max_example_bytes``, a hash of
-    the text thins it until they fit, which bounds the model and what the fit collects.
+    the text thins it until they fit, which bounds the model and the task that fits it.
 
     Labels other than 0 and 1 and null ids are ignored. An id with both labels is toxic, an id with
     several texts has the least, a null text is empty, and copies of a text count once. Without
@@ -94,10 +94,9 @@ def train_toxicity(
         return [[row.tobytes() for row in np.split(entries, starts)]]
 
     packed = with_computed(examples, F.col("text"), pack, "counts binary")
-    features, outcomes = _training_set(packed.select("label", "counts"), ratios)
+    weights, bias = _fit(packed.select("label", "counts"), ratios, penalty)
     shared.unpersist()
-    weights, biases = fit_logistic(features, outcomes, 2, penalty)
-    return ToxicityModel(grams, (weights[:, 1] - weights[:, 0]) * ratios, biases[1] - biases[0])
+    return ToxicityModel(grams, weights * ratios, bias)
 
 
 def score_toxicity(
@@ -136,18 +135,36 @@ def _within(examples: DataFrame, max_bytes: int) -> DataFrame:
     return fitting.where(draw < int(beyond[0])) if len(beyond) else fitting
 
 
-def _training_set(packed: DataFrame, ratios: np.ndarray) -> tuple[SparseMatrix, np.ndarray]:
+def _fit(packed: DataFrame, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """The features' weights and the bias, fitted on the bounded sample by a task.
+
+    Only the weights reach Spark's driver, and a task that is lost is simply run again.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*batch.to_pydict().values())]
+        weights, biases = fit_logistic(*_training_set(rows, ratios), 2, penalty)
+        yield pa.record_batch({"weights": [np.diff(weights).ravel()], "bias": np.diff(biases)})
+
+    fitted = packed.repartition(1).mapInArrow(fit, "weights array<double>, bias double").collect()
+    weights, bias = fitted[0] if fitted else ([], 0.0)
+    return np.array(weights), bias
+
+
+def _training_set(
+    rows: list[tuple[int, bytes]], ratios: np.ndarray
+) -> tuple[SparseMatrix, np.ndarray]:
     """The examples' scaled features and their labels, in an order that no partitioning changes."""
-    rows = sorted(packed.collect())
-    held = np.array([len(row.counts) // _ENTRY.itemsize for row in rows], int)
+    rows = sorted(rows)
+    held = np.array([len(counts) // _ENTRY.itemsize for _, counts in rows], int)
     columns, values = np.empty(held.sum(), np.uint32), np.empty(held.sum())
-    for row, stop in zip(rows, np.cumsum(held)):
-        entries = np.frombuffer(row.counts, _ENTRY)
+    for (_, counts), stop in zip(rows, np.cumsum(held)):
+        entries = np.frombuffer(counts, _ENTRY)
         own = slice(stop - len(entries), stop)
         columns[own] = entries["feature"]
         values[own] = ratios[entries["feature"]] / _STEPS * entries["steps"]
     owners = np.repeat(np.arange(len(rows), dtype=np.min_scalar_type(len(rows))), held)
-    labels = np.array([row.label for row in rows], int)
+    labels = np.array([label for label, _ in rows], int)
     return SparseMatrix(owners, columns, values, (len(rows), len(ratios))), labels
 
 

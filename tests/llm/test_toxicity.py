@@ -115,3 +115,13 @@ def test_the_regression_recovers_known_chances():
     labels = np.repeat([0, 1, 0, 1], [900, 100, 300, 700])
     weights, biases = fit_logistic(features, labels, 2, penalty=1e-3)
     assert softmax(np.array([[0], [1]]) @ weights + biases)[:, 1] == pytest.approx([0.1, 0.7], 0.01)
+
+
+def test_a_sample_beyond_its_bytes_is_thinned_and_still_teaches(spark):
+    rows = [(n, f"{prose(30, n)} {'zorkwit' * (n % 4 == 0)}") for n in range(400)]
+    rows += [(n, f"{prose(9000, n)} {'numpty ' * 2000}") for n in range(400, 440, 4)]
+    labels = local_table(spark, [(n, int(n % 4 == 0)) for n, _ in rows], LABELS)
+    thinned = train_toxicity(documents(spark, rows), labels, max_example_bytes=40_000)
+    scored = score_toxicity(documents(spark, [(1, "zorkwit"), (2, "numpty"), (3, "")]), thinned)
+    learnt, too_long, empty = (row.score for row in sorted(scored.collect()))
+    assert learnt > 0.7 and too_long == empty
