@@ -1,9 +1,11 @@
 """Language mixtures, in three made-up languages that share some of their letters."""
 
+from itertools import combinations, product
+
 import numpy as np
 import pytest
 
-from heliofeed.llm.language import identify_languages, train_languages
+from heliofeed.llm.language import identify_languages, infer_mixture, train_languages
 from heliofeed.llm.queries import language_mixtures
 from heliofeed.llm.tables import corpus_table
 from tests.llm.corpus import documents, prose
@@ -33,6 +35,37 @@ def test_proportions_are_recovered_and_stray_words_add_no_language(spark, model)
     assert [name for name, _ in late.languages] == ["xx", "zz"]
 
 
+def brute_force(likelihoods, counts, penalty):
+    """The best penalised likelihood over every set of languages and all shares in hundredths."""
+    candidates = []
+    for size in (1, 2, 3):
+        firsts = [first for first in product(range(1, 100), repeat=size - 1) if sum(first) < 100]
+        grid = np.array([(*first, 100 - sum(first)) for first in firsts]) / 100
+        for chosen in combinations(range(3), size):
+            fits = counts @ np.log(likelihoods[:, chosen] @ grid.T)
+            worth = fits.max() - size * penalty * np.log1p(counts.sum())
+            candidates.append((worth, dict(zip(chosen, grid[fits.argmax()]))))
+    return max(candidates, key=lambda candidate: candidate[0])[1]
+
+
+@pytest.mark.parametrize(
+    "shares", [(1, 0, 0), (0, 0.6, 0.4), (0.1, 0, 0.9), (0.5, 0.3, 0.2), (0.001, 0.999, 0)]
+)
+def test_the_mixture_equals_a_search_of_all_language_sets_and_shares(shares):
+    random = np.random.default_rng(0)
+    distributions = random.dirichlet(np.full(200, 0.3), 3).T
+    likelihoods = 0.99 * distributions / distributions.mean(axis=1, keepdims=True) + 0.01
+    counts = random.multinomial(2000, distributions @ shares)
+    found = dict(infer_mixture(likelihoods.astype(np.float32), counts, 4.0))
+    assert found == pytest.approx(brute_force(likelihoods, counts, 4.0), abs=0.015)
+
+
+def test_equally_likely_languages_go_to_the_one_with_more_text(spark):
+    rows = [(1, "abc", "aa"), (2, "abc", "bb"), (3, "abc", "bb")]
+    twins = train_languages(documents(spark, rows, lang="string"))
+    assert identified(spark, twins, ["abc"])[0].languages == [("bb", 1.0)]
+
+
 def test_texts_without_letters_or_without_known_ones(spark, model):
     found = identified(spark, model, [None, "", "12 + 3 = 15!", "ABC", "ABC", "語"])
     assert [(row.lang_pred, row.score) for row in found] == [
