@@ -2,36 +2,51 @@
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import islice
 from math import ceil, log2
 
 import numpy as np
 
-_TRIAL_QUERIES = 200
-
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete binary trees stored as heaps: node 1 is the root, node ``n`` has ``2n, 2n + 1``.
+    """Complete binary trees numbered as heaps: node 1 is the root, node ``n`` has ``2n, 2n + 1``.
+
+    In a tree's crown, which a sample can fill, every node has a plane of its own. Below it all
+    nodes of a level share one of the ``deep_normals``, and ``deep_offsets`` place that plane in each
+    cell of the crown. So doubling the leaves adds one level of planes, and not twice as many.
 
-    Leaves are numbered across all trees. ``leaf_sizes`` counts the sample's vectors in each, and
-    ``probes`` is the number of leaves that a query visits.
+    Leaves are numbered across all trees, and ``probes`` is the number that a query visits.
     """
 
     normals: np.ndarray
     offsets: np.ndarray
-    leaf_sizes: np.ndarray
+    deep_normals: np.ndarray
+    deep_offsets: np.ndarray
     probes: int
 
+    @property
+    def dimensions(self) -> int:
+        return self.normals.shape[2]
+
+    @property
+    def n_leaves(self) -> int:
+        return self.offsets.size << self.deep_normals.shape[1]
+
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's leaf in every tree."""
-        trees, width = self.offsets.shape
-        found = np.empty((len(vectors), trees), np.int32)
+        trees, crown = self.offsets.shape
+        width = self.n_leaves // trees
+        found = np.empty((len(vectors), trees), np.int64)
         for tree, (normals, offsets) in enumerate(zip(self.normals, self.offsets)):
             nodes = np.ones(len(vectors), np.int64)
-            for _ in range(width.bit_length() - 1):
+            for _ in range(crown.bit_length() - 1):
                 above = np.einsum("nd,nd->n", vectors, normals[nodes]) > offsets[nodes]
                 nodes = 2 * nodes + above
+            projected = np.einsum("nd,ld->nl", vectors, self.deep_normals[tree])
+            for above in (projected > self.deep_offsets[tree, nodes - crown]).T:
+                nodes = 2 * nodes + above
             found[:, tree] = tree * width + nodes - width
         return found
 
@@ -40,28 +55,37 @@ class Forest:
 
         A branch costs the squares of the distances to the planes that were crossed to reach it.
         """
-        trees, width = self.offsets.shape
-        margins = self.normals @ vector - self.offsets
+        trees, crown = self.offsets.shape
+        width, crown_bits = self.n_leaves // trees, crown.bit_length()
+        margins, projected = self.normals @ vector - self.offsets, self.deep_normals @ vector
         queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < width:
-                margin = margins.item(tree, node)
+                if node < crown:
+                    margin = margins.item(tree, node)
+                else:
+                    level = node.bit_length() - crown_bits
+                    cell = (node >> level) - crown
+                    margin = projected.item(tree, level) - self.deep_offsets.item(tree, cell, level)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield tree * width + node - width
 
-    def probed_leaves(self, vector: np.ndarray, k: int) -> list[int]:
-        """The first ``probes`` leaves, and more until they must hold ``k`` other vectors."""
-        trees, width = self.offsets.shape
-        leaves, held, enough = [], [0] * trees, False
-        for leaf in self.search_order(vector):
-            leaves.append(leaf)
-            held[leaf // width] += self.leaf_sizes.item(leaf)
-            enough = enough or held[leaf // width] > k
-            if enough and len(leaves) >= self.probes:
+    def probed_leaves(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The first ``probes`` leaves of each vector's search order."""
+        orders = (islice(self.search_order(vector), self.probes) for vector in vectors)
+        return [np.fromiter(order, np.int64) for order in orders]
+
+    def probes_to_find(self, vector: np.ndarray, wanted: list[list[int]]) -> list[int]:
+        """After how many leaves a vector's search reaches each row, given by the row's leaves."""
+        missing, found = [set(leaves) for leaves in wanted], []
+        for visited, leaf in enumerate(self.search_order(vector), 1):
+            if not missing:
                 break
-        return leaves
+            found += [visited for homes in missing if leaf in homes]
+            missing = [homes for homes in missing if leaf not in homes]
+        return found
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -70,16 +94,20 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt(np.einsum("nd,nd->n", scaled, scaled))[:, None]
 
 
-def grow_forest(
-    sample: np.ndarray, trees: int, leaf_size: int, k: int, recall: float, seed: int
-) -> Forest:
-    """Split a sample of unit vectors at the medians of random projections, and set ``probes``.
+def grow_forest(sample: np.ndarray, n_rows: int, trees: int, leaf_size: int, seed: int) -> Forest:
+    """Trees with about ``leaf_size`` of ``n_rows`` vectors a leaf, from a sample of unit vectors.
 
-    A node projects onto the line through two of its vectors, which adapts it to the data's shape.
+    A node projects onto the line through two of its vectors, which adapts it to the data's shape,
+    and splits at the median. The forest starts with one probe a tree.
     """
     random = np.random.default_rng(seed)
     sample = np.unique(sample, axis=0)
-    width = 1 << ceil(log2(max(len(sample) / leaf_size, 1)))
+    depth = ceil(log2(max(len(sample) / leaf_size, 1)))
+    levels = max(ceil(log2(max(n_rows / leaf_size, 1))) - depth, 0)
+    width = 1 << depth
+    deep_normals = unit(random.normal(size=(trees * levels, sample.shape[1])))
+    deep_normals = deep_normals.reshape(trees, levels, sample.shape[1])
+    deep_offsets = np.zeros((trees, width, levels))
     normals, offsets = np.zeros((trees, width, sample.shape[1])), np.zeros((trees, width))
     for tree in range(trees):
         members = {1: np.arange(len(sample))}
@@ -94,23 +122,7 @@ def grow_forest(
                 offsets[tree, node] = middle.mean()
                 above = projected > offsets[tree, node]
             members[2 * node], members[2 * node + 1] = held[~above], held[above]
-    forest = Forest(normals, offsets, np.zeros(0), trees)
-    leaves = forest.leaves(sample)
-    forest = replace(forest, leaf_sizes=np.bincount(leaves.ravel(), minlength=trees * width))
-    trials = random.permutation(len(sample))[:_TRIAL_QUERIES]
-    needed = [n for at in trials for n in _probes_to_find(forest, sample, leaves, at, k)]
-    return replace(forest, probes=max(ceil(np.quantile(needed or [0], recall)), trees))
-
-
-def _probes_to_find(
-    forest: Forest, sample: np.ndarray, leaves: np.ndarray, query: int, k: int
-) -> list[int]:
-    """After how many leaves the search for one of the sample reaches each true neighbour."""
-    nearest = [at for at in np.argsort(-(sample @ sample[query]))[: k + 1] if at != query]
-    missing, found = [set(leaves[at].tolist()) for at in nearest], []
-    for visited, leaf in enumerate(forest.search_order(sample[query]), 1):
-        if not missing:
-            break
-        found += [visited for homes in missing if leaf in homes]
-        missing = [homes for homes in missing if leaf not in homes]
-    return found
+        for node, held in members.items():
+            if levels and len(held):
+                deep_offsets[tree, node - width] = np.median(sample[held] @ deep_normals[tree].T, 0)
+    return Forest(normals, offsets, deep_normals, deep_offsets, trees)

@@ -1,13 +1,13 @@
 """Approximate nearest neighbours by cosine, from a forest of random-projection trees.
 
-The forest is grown on a bounded sample and broadcast. Every row is filed under one leaf per tree,
-and every query picks its leaves once. Blocks of queries then meet shards of the index, where the
-rows of the picked leaves are ranked by their exact cosine. Shards are dealt by hash, so a vector
-that a third of the rows share is spread like any other.
+The forest's planes come from a bounded sample and are broadcast; its depth follows the table, so
+leaves stay small. Equal vectors are filed once, under one leaf per tree, in shards that follow the
+first tree's leaves. A query picks its leaves, a directory tells which shards hold them, and only
+those get the query and rank the rows of its leaves by their exact cosine.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import ceil
 
@@ -17,16 +17,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofeed.llm.forest import Forest, grow_forest, unit
-from heliofeed.llm.frames import ranges
-from heliofeed.session import pin
+from heliofeed.llm.frames import ranges, store
+from heliofeed.llm.joins import join_counted, look_up
+from heliofeed.session import pin, shuffle_width
+
+_TRIAL_QUERIES = 200
+_SLICE_ROWS = 1024
+
+
+@dataclass(frozen=True)
+class Filing:
+    """The tables of the vectors of one length.
+
+    ``rows`` has every ``id`` with its ``vector``, ``points`` each distinct ``vector`` with its
+    ``leaves`` and ``shard``, and ``directory`` each ``leaf`` with the ``shards`` that hold it.
+    """
+
+    rows: DataFrame
+    points: DataFrame
+    directory: DataFrame
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Per length of vector, a forest and the pinned ``rows``: ``id``, ``vector`` and ``leaves``."""
+    """Per length of vector, a forest and what is filed under it."""
 
     forests: Mapping[int, Forest]
-    rows: Mapping[int, DataFrame]
+    filings: Mapping[int, Filing]
 
 
 def build_index(
@@ -41,26 +58,31 @@ def build_index(
     recall: float = 0.97,
     seed: int = 0,
     max_lengths: int = 32,
+    shard_bytes: int = 16 << 20,
 ) -> VectorIndex:
     """Index every usable row under a forest that is grown on at most ``sample_rows`` of them.
 
     The number of leaves to visit is the least that finds the share ``recall`` of the ``k`` true
-    neighbours within the sample. A row is not usable if its integer id is null, or if its vector is
-    null, zero, or holds a null or non-finite value. Only vectors of equal length have a cosine, so
-    each length gets a forest of its own. More than ``max_lengths`` of them are an error.
+    neighbours, in the whole table, of 200 sampled vectors. A row is not usable if its integer id is
+    null, or if its vector is null, zero, or holds a null or non-finite value. Only vectors of equal
+    length have a cosine, so each length gets a forest of its own. More than ``max_lengths`` of them
+    are an error.
     """
-    usable, forests, rows = _usable(vectors, id_column, vector_column), {}, {}
+    usable, forests, filings = _usable(vectors, id_column, vector_column), {}, {}
     lengths = usable.select(F.size("vector")).distinct().limit(max_lengths + 1).collect()
     if len(lengths) > max_lengths:
         raise ValueError(f"{vector_column} has vectors of more than {max_lengths} lengths")
     for (dimensions,) in lengths or [(1,)]:
-        alike = usable.where(F.size("vector") == dimensions)
-        drawn = alike.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
-        sample = alike.join(F.broadcast(drawn), "id").groupBy("id").agg(F.min("vector"))
-        matrix = _matrix(sample.drop("id").toArrow()[0], dimensions)
-        forests[dimensions] = grow_forest(unit(matrix), trees, leaf_size, k, recall, seed)
-        rows[dimensions] = pin(_with_leaves(alike, forests[dimensions], Forest.leaves))
-    return VectorIndex(forests, rows)
+        rows = store(usable.where(F.size("vector") == dimensions))
+        distinct = store(rows.select("vector").distinct())
+        n_points = distinct.count()
+        sample = unit(_sample(distinct, sample_rows, dimensions))
+        forest = grow_forest(sample, n_points, trees, leaf_size, seed)
+        shards = ceil(n_points * 8 * (dimensions + trees) / shard_bytes)
+        filing = filings[dimensions] = _file(rows, distinct, forest, shards)
+        probes = _probes_for(forest, filing.points, sample[:_TRIAL_QUERIES], k, recall)
+        forests[dimensions] = replace(forest, probes=max(probes, trees))
+    return VectorIndex(forests, filings)
 
 
 def nearest_neighbours(
@@ -79,13 +101,19 @@ def nearest_neighbours(
     finds its own id, and gets all other rows of its length if there are fewer than ``k``. Queries
     that are not usable, and all queries of an empty index, give no rows. An id that is repeated, on
     either side, appears once, with its best score. ``exhaustive`` ranks all rows, as a yardstick
-    for recall.
+    for recall; so does any query whose leaves hold fewer than ``k`` other rows.
     """
-    asked = _usable(queries, id_column, vector_column)
-    found = (
-        _search(forest, index.rows[length], asked, k, exhaustive, tile_bytes)
-        for length, forest in index.forests.items()
-    )
+    usable, found = _usable(queries, id_column, vector_column), []
+    for length, forest in index.forests.items():
+        filing, asked = index.filings[length], _numbered(usable, length)
+        rivals = _rivals(filing, k)
+        if not exhaustive:
+            visits = _routed(forest, filing, asked)
+            found.append(store(_search(rivals, visits, length, k, tile_bytes)))
+            counts = found[-1].groupBy("query").agg(F.count_distinct("vec_id").alias("n"))
+            asked = store(asked.join(counts.where(F.col("n") >= k), "query", "anti"))
+        if exhaustive or not asked.isEmpty():
+            found.append(_search(rivals, _to_all_shards(filing, asked), length, k, tile_bytes))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         reduce(DataFrame.union, found)
@@ -96,6 +124,31 @@ def nearest_neighbours(
     )
 
 
+def search_cost(
+    index: VectorIndex,
+    queries: DataFrame,
+    *,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> DataFrame:
+    """Per ``query_id`` with candidates, the ``n_shards`` it visits and the ``n_vectors`` it ranks.
+
+    This lists every candidate, so it is meant for a few queries, to tune the trees and leaves.
+    """
+    usable, met = _usable(queries, id_column, vector_column), []
+    for length, forest in index.forests.items():
+        filing = index.filings[length]
+        visits = _routed(forest, filing, _numbered(usable, length))
+        probes = visits.select("id", "shard", F.explode("leaves").alias("leaf"))
+        filed = filing.points.selectExpr("xxhash64(vector) point", "shard", "explode(leaves) leaf")
+        met.append(probes.join(filed, ["shard", "leaf"]))
+    return (
+        reduce(DataFrame.union, met)
+        .groupBy(F.col("id").alias("query_id"))
+        .agg(F.expr("count(DISTINCT shard) n_shards"), F.expr("count(DISTINCT point) n_vectors"))
+    )
+
+
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exhaustive search's neighbours that were found; 1 if there are none."""
     hits = found.selectExpr("query_id", "vec_id", "1 AS hit")
@@ -103,37 +156,109 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
-def _search(
-    forest: Forest, indexed: DataFrame, asked: DataFrame, k: int, exhaustive: bool, tile_bytes: int
-) -> DataFrame:
-    """For the queries of the forest's length, the best ``k`` rows of each shard."""
-    dimensions = forest.normals.shape[2]
-    asked = asked.where(F.size("vector") == dimensions)
+def _sample(distinct: DataFrame, size: int, dimensions: int) -> np.ndarray:
+    """The vectors with the least hashes, in that order. Only hashes are ranked."""
+    hashed = distinct.withColumn("draw", F.xxhash64("vector"))
+    last = hashed.select("draw").orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
+    drawn = hashed.where(F.col("draw") <= F.lit(last)).toArrow().sort_by("draw")
+    return _matrix(drawn["vector"], dimensions)
+
+
+def _file(rows: DataFrame, distinct: DataFrame, forest: Forest, shards: int) -> Filing:
+    """Deal the vectors into even shards. A crowded leaf spans several, by its vectors' hashes."""
+    shards = max(shards, rows.sparkSession.sparkContext.defaultParallelism)
+    filed = store(_with_leaves(distinct, forest, Forest.leaves))
+    dealt = filed.repartitionByRange(shards, F.col("leaves")[0], F.xxhash64("vector"))
+    points = store(dealt.withColumn("shard", F.spark_partition_id()))
+    homes = points.select("shard", F.explode("leaves").alias("leaf")).distinct()
+    directory = homes.groupBy("leaf").agg(F.collect_list("shard").alias("shards"))
+    return Filing(rows, points, store(directory))
+
 
-    def probe(forest: Forest, vectors: np.ndarray) -> list:
-        return [[] if exhaustive else forest.probed_leaves(vector, k) for vector in vectors]
+def _probes_for(
+    forest: Forest, points: DataFrame, trials: np.ndarray, k: int, recall: float
+) -> int:
+    """How many leaves it takes to find that share of the trials' neighbours among all points."""
 
-    asked = pin(_with_leaves(asked, forest, probe))
-    shards = max(
-        ceil(indexed.count() * (8 * dimensions + 4 * len(forest.normals)) / tile_bytes),
-        asked.sparkSession.sparkContext.defaultParallelism,
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = trials @ unit(_matrix(batch["vector"], trials.shape[1])).T
+            rows = np.argsort(-scores)[:, : k + 1]
+            trial, rows = np.indices(rows.shape)[0].ravel(), rows.ravel()
+            columns = [trial, scores[trial, rows], batch["leaves"].take(rows)]
+            yield pa.record_batch(columns, ["trial", "score", "leaves"])
+
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "leaves"))
+    # The first rank is the trial's own vector.
+    truth = (
+        points.select("vector", "leaves")
+        .mapInArrow(nearest, "trial long, score double, leaves array<long>")
+        .withColumn("rank", rank)
+        .where(F.col("rank").between(2, k + 1))
+        .groupBy("trial")
+        .agg(F.collect_list("leaves"))
     )
-    blocks = max(ceil(asked.count() * (8 * dimensions + 4 * forest.probes) / tile_bytes), 1)
+    needed = [n for at, homes in truth.collect() for n in forest.probes_to_find(trials[at], homes)]
+    return ceil(np.quantile(needed or [0], recall))
 
-    def tiled(rows: DataFrame, dealt: str, pieces: int, copied: str, copies: int):
-        return (
-            rows.withColumn(dealt, F.expr(f"CAST(pmod(xxhash64(id, vector), {pieces}) AS int)"))
-            .withColumn(copied, F.expr(f"explode(sequence(0, {copies - 1}))"))
-            .groupBy("shard", "block")
-        )
 
-    def rerank(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _rerank(shard, block, dimensions, k, exhaustive)
+def _numbered(queries: DataFrame, dimensions: int) -> DataFrame:
+    """The queries of one length, spread over the tasks, each with a number in ``query``."""
+    alike = queries.where(F.size("vector") == dimensions).distinct()
+    spread = alike.repartition(shuffle_width(queries.sparkSession), "id", "vector")
+    return pin(spread.withColumn("query", F.monotonically_increasing_id()))
+
+
+def _rivals(filing: Filing, k: int) -> DataFrame:
+    """The filed rows that can be among a query's best ``k``.
+
+    Equal vectors tie, so only their ``k + 1`` least ids can win, one of which may be the query's.
+    """
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    least = filing.rows.distinct().withColumn("place", place).where(F.col("place") <= k + 1)
+    return least.drop("place").join(filing.points, "vector")
+
+
+def _routed(forest: Forest, filing: Filing, asked: DataFrame) -> DataFrame:
+    """A row for each query and ``shard`` that holds some of its probed ``leaves``."""
+    probed = store(_with_leaves(asked, forest, Forest.probed_leaves).select("query", "leaves"))
+    probes = probed.select("query", F.explode("leaves").alias("leaf"))
+    wanted = store(filing.directory.join(probes.groupBy("leaf").count(), "leaf"))
+    return store(
+        join_counted(probes, wanted, "leaf", "count", "query")
+        .repartition("query")
+        .select("query", "leaf", F.explode("shards").alias("shard"))
+        .groupBy("query", "shard")
+        .agg(F.collect_list("leaf").alias("leaves"))
+        .join(asked, "query")
+    )
+
+
+def _to_all_shards(filing: Filing, asked: DataFrame) -> DataFrame:
+    """A row for each query and ``shard``. Null ``leaves`` stand for all of them."""
+    last = filing.points.agg(F.max("shard")).first()[0] or 0
+    shard = F.explode(F.sequence(F.lit(0), F.lit(last))).alias("shard")
+    return asked.select("*", shard, F.lit(None).cast("array<long>").alias("leaves"))
+
 
-    found = tiled(indexed, "shard", shards, "block", blocks).cogroup(
-        tiled(asked, "block", blocks, "shard", shards)
+def _search(
+    rivals: DataFrame, visits: DataFrame, dimensions: int, k: int, tile_bytes: int
+) -> DataFrame:
+    """The best ``k`` rows of each visit. A shard's visits are cut into blocks of bounded bytes."""
+    weight = 8 * (dimensions + F.coalesce(F.array_size("leaves"), F.lit(0)).cast("long"))
+    n_blocks = F.ceil(F.sum(weight) / tile_bytes).alias("n_blocks")
+    loads = store(visits.groupBy("shard").agg(n_blocks, F.count("*").alias("n_visits")))
+    blocks = look_up(visits, loads, "shard", "n_visits", "query").selectExpr(
+        "shard", "pmod(xxhash64(query), n_blocks) AS block", "query", "id", "vector", "leaves"
     )
-    return found.applyInArrow(rerank, "query_id long, vec_id long, score double")
+    tiles = loads.selectExpr("shard AS visited", "explode(sequence(0L, n_blocks - 1)) AS block")
+    shards = rivals.join(tiles, F.expr("shard = visited")).drop("visited")
+
+    def rerank(shard: pa.Table, block: pa.Table) -> pa.Table:
+        return _rerank(shard, block, dimensions, k)
+
+    met = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
+    return met.applyInArrow(rerank, "query long, query_id long, vec_id long, score double")
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -152,22 +277,22 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _with_leaves(
-    rows: DataFrame, forest: Forest, choose: Callable[[Forest, np.ndarray], list]
+    rows: DataFrame, forest: Forest, choose: Callable[[Forest, np.ndarray], Sequence]
 ) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(vars(forest))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest = Forest(**shared.value)
         for batch in batches:
-            leaves = choose(forest, unit(_matrix(batch["vector"], forest.normals.shape[2])))
-            yield batch.append_column("leaves", pa.array(list(leaves), pa.list_(pa.int32())))
+            for start in range(0, len(batch), _SLICE_ROWS):
+                part = batch.slice(start, _SLICE_ROWS)
+                leaves = choose(forest, unit(_matrix(part["vector"], forest.dimensions)))
+                yield part.append_column("leaves", pa.array(list(leaves), pa.list_(pa.int64())))
 
-    return rows.mapInArrow(add, "id long, vector array<double>, leaves array<int>")
+    return rows.mapInArrow(add, rows.withColumn("leaves", F.lit(None).cast("array<long>")).schema)
 
 
-def _rerank(
-    shard: pa.Table, block: pa.Table, dimensions: int, k: int, exhaustive: bool
-) -> pa.Table:
+def _rerank(shard: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Table:
     """For each query of the block, the best ``k`` ids among the shard's rows in its leaves."""
     results = []
     if len(shard) and len(block):
@@ -177,13 +302,16 @@ def _rerank(
         filed, postings = leaves.ravel()[by_leaf], by_leaf // leaves.shape[1]
         repeats = len(ids) - len(np.unique(ids))
         queries = unit(_matrix(block["vector"], dimensions))
-        for query, vector, probed in zip(block["id"].to_pylist(), queries, block["leaves"]):
-            probed = probed.values.to_numpy()
-            starts = np.searchsorted(filed, probed)
-            is_candidate = np.full(len(ids), exhaustive)
-            sizes = np.searchsorted(filed, probed, "right") - starts
-            is_candidate[postings[ranges(starts, sizes)]] = True
-            rows = np.flatnonzero(is_candidate & (ids != query))
+        names = zip(block["query"].to_pylist(), block["id"].to_pylist())
+        for (query, own_id), vector, probed in zip(names, queries, block["leaves"]):
+            if probed.is_valid:
+                probed = probed.values.to_numpy()
+                starts = np.searchsorted(filed, probed)
+                sizes = np.searchsorted(filed, probed, "right") - starts
+                rows = np.unique(postings[ranges(starts, sizes)])
+            else:
+                rows = np.arange(len(ids))
+            rows = rows[ids[rows] != own_id]
             # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
             scores = np.einsum("nd,d->n", vectors[rows], vector)
             best = {}
@@ -191,8 +319,9 @@ def _rerank(
                 best.setdefault(ids[rows[at]], scores[at])
                 if len(best) == k:
                     break
-            results += [(query, *neighbour) for neighbour in best.items()]
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+            results += [(query, own_id, *neighbour) for neighbour in best.items()]
+    numbers = dict.fromkeys(("query", "query_id", "vec_id"), pa.int64())
+    schema = pa.schema(numbers | {"score": pa.float64()})
     return pa.table(list(zip(*results)), schema=schema) if results else schema.empty_table()
 
 

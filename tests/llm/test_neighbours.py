@@ -1,9 +1,12 @@
 """The forest's neighbours against a brute-force search."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from heliofeed.llm.neighbours import build_index, measure_recall, nearest_neighbours
+from heliofeed.llm import forest as trees
+from heliofeed.llm.neighbours import build_index, measure_recall, nearest_neighbours, search_cost
 from heliofeed.session import local_table
 
 VECTORS = {"vec_id": "bigint", "embedding": "array<double>", "score": "string"}
@@ -19,7 +22,7 @@ def test_recall_scores_and_ties_when_a_third_of_the_rows_are_one_vector(spark):
     vectors = table(spark, list(enumerate(matrix.tolist())))
     queries = vectors.where("vec_id % 50 = 0")
     index = build_index(vectors, sample_rows=2000)
-    assert index.forests[24].probes < len(index.forests[24].leaf_sizes) / 4
+    assert index.forests[24].probes < index.forests[24].offsets.size / 4
     found = nearest_neighbours(index, queries, tile_bytes=30_000).cache()
     exact = nearest_neighbours(index, queries, exhaustive=True).cache()
 
@@ -34,6 +37,36 @@ def test_recall_scores_and_ties_when_a_third_of_the_rows_are_one_vector(spark):
     assert all(row.score == pytest.approx(unit[row.query_id] @ unit[row.vec_id]) for row in rows)
 
 
+def test_leaves_stay_small_in_a_table_of_many_times_the_sample():
+    matrix = trees.unit(np.random.default_rng(1).normal(size=(32_000, 32)))
+    forest = trees.grow_forest(matrix[:500], len(matrix), trees=4, leaf_size=32, seed=0)
+    leaves = forest.leaves(matrix)
+    assert np.median(np.bincount(leaves.ravel())[leaves]) < 3 * 32
+    order = list(forest.search_order(matrix[-1]))
+    assert order[:4] == leaves[-1].tolist() and sorted(order) == list(range(forest.n_leaves))
+
+
+def test_a_query_among_clusters_visits_few_shards_and_ranks_few_vectors(spark):
+    random = np.random.default_rng(2)
+    matrix = random.normal(size=(400, 16)).repeat(20, 0) + 0.05 * random.normal(size=(8000, 16))
+    vectors = table(spark, list(enumerate(matrix.tolist())))
+    queries = vectors.where("vec_id % 50 = 0")
+    index = build_index(vectors, trees=4, sample_rows=1000, shard_bytes=20_000)
+    cost = search_cost(index, queries).selectExpr("max(n_shards)", "max(n_vectors)").first()
+    assert cost[0] < index.filings[16].points.select("shard").distinct().count() / 2
+    assert cost[1] < len(matrix) / 10
+    exact = nearest_neighbours(index, queries, exhaustive=True)
+    assert measure_recall(nearest_neighbours(index, queries), exact) >= 0.9
+
+
+def test_a_query_whose_leaves_hold_too_few_rows_is_answered_exactly(spark):
+    vectors = table(spark, [(n, [1.0, n / 40]) for n in range(40)])
+    index = build_index(vectors, trees=1, leaf_size=2)
+    hasty = replace(index, forests={2: replace(index.forests[2], probes=1)})
+    found = nearest_neighbours(hasty, vectors.where("vec_id = 0"))
+    assert [row.vec_id for row in sorted(found.collect())] == [1, 2, 3, 4, 5]
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(0, [1.0, 0.0]), (2, [1e200, 1e200]), (1, [3.0, 3.0])]
     usable += [(3, [-1.0, 0.0]), (3, [0.0, 1.0])]
