@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from heliofeed.llm.archive_formats import RECORD_SOURCES, arc_captures, warc_record, warc_records
-from heliofeed.llm.frames import broadcast_if_small
+from heliofeed.llm.frames import private_name
+from heliofeed.llm.joins import look_up
 from heliofeed.session import pin
 
 CAPTURES = (
@@ -61,7 +62,7 @@ def write_warc(
     index: DataFrame | None = None,
     min_revisit_bytes: int = 1000,
     precedence: Column | None = None,
-    records_per_file: int = 5000,
+    file_bytes: int = 32 << 20,
 ) -> None:
     """Write the sound rows of :func:`parse_arc` as ``.warc.gz`` files in a folder that is new.
 
@@ -69,7 +70,8 @@ def write_warc(
     least ``min_revisit_bytes``, only the one with the greatest ``precedence`` keeps its payload;
     the others become revisits of it. By default that is the earliest. Null precedence is least, and
     ties go to the greater identifier. Each record is a gzip member of its own, whatever its size.
-    Without captures the folder holds no record. Given an ``index``, the same captures without their
+    A file holds at most ``file_bytes``, or one larger record. Repeated rows are written again, and
+    without captures the folder holds no record. Given an ``index``, the same captures without their
     payloads, revisits are decided on it and ``captures`` is read only once.
     """
     if precedence is None:
@@ -84,24 +86,44 @@ def write_warc(
         .groupBy(F.col("payload_digest").alias("shared_digest"))
         .agg(F.expr("max(struct(precedence, record_id, url, date)) AS original"), n_copies)
         .where("n_copies > 1")
-        .select("shared_digest", F.col("original").dropFields("precedence").alias("original"))
+        .withColumn("original", F.col("original").dropFields("precedence"))
     )
-    is_revisit = can_revisit & F.expr(
-        "payload_digest = shared_digest AND record_id != original.record_id"
-    )
-    members = (
-        sound.join(broadcast_if_small(originals), is_revisit, "left")
+    # A capture that cannot be a revisit gets a key of its own, so common small payloads spread too.
+    key = F.when(can_revisit, F.col("payload_digest")).otherwise(F.col("record_id"))
+    keyed = sound.withColumn("shared_digest", key)
+    files = (
+        look_up(keyed, originals, "shared_digest", "n_copies", "record_id")
+        .withColumn("original", F.expr("IF(record_id != original.record_id, original, NULL)"))
         .select(*RECORD_SOURCES)
-        .mapInArrow(_gzip_members, "member binary")
+        .mapInArrow(lambda batches: _files(_gzip_members(batches), file_bytes), "file binary")
     )
-    # The text sink writes bytes unchanged and commits each task once. Its row separator supplies
-    # the zero byte that ends every member.
-    members.selectExpr("CAST(member AS string)").write.options(
-        lineSep="\0", maxRecordsPerFile=records_per_file, compression="none"
+    # The text sink writes bytes unchanged, to any file system, and commits each task once. Its row
+    # separator supplies the zero byte that ends every file.
+    files.selectExpr("CAST(file AS string)").write.options(
+        lineSep="\0", maxRecordsPerFile=1, compression="none"
     ).text(folder)
     _name_as_archives(captures.sparkSession, folder)
 
 
+def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
+    """Add ``holder``: the named columns of the record that holds each record's payload.
+
+    ``records`` are rows of :func:`parse_warc`, best stored, since they are read several times. A
+    record that refers to none is its own holder. A revisit whose original is absent gets null, and
+    of several originals with one identifier the least counts, so every row comes back once.
+    """
+    n_revisits = private_name("n_revisits")
+    whole = records.where("refers_to IS NULL").withColumn("holder", F.struct(*columns))
+    revisits = records.where("refers_to IS NOT NULL").drop("holder")
+    holders = pin(
+        whole.select(F.col("record_id").alias("refers_to"), "holder")
+        .join(revisits.groupBy("refers_to").agg(F.count("*").alias(n_revisits)), "refers_to")
+        .groupBy("refers_to", n_revisits)
+        .agg(F.min("holder").alias("holder"))
+    )
+    return whole.unionByName(look_up(revisits, holders, "refers_to", n_revisits, "record_id"))
+
+
 def _parsed(
     files: DataFrame, parse: Callable[[str, bytes], Iterable[dict]], ddl: str, payloads: bool
 ) -> DataFrame:
@@ -123,18 +145,31 @@ def _parsed(
     return files.select("path", "content").mapInArrow(read, wanted)
 
 
-def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each record as a gzip member without its last byte, the zero that tops its stated size.
-
-    A record of 16 MiB or more is followed by an empty member, which does end in zero.
-    """
-    empty = gzip.compress(b"", mtime=0)
+def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
     for batch in batches:
         for start in range(0, len(batch), 256):
-            records = map(warc_record, batch.slice(start, 256).to_pylist())
-            members = (gzip.compress(record, compresslevel=4, mtime=0) for record in records)
-            cut = [member + empty[:-1] if member[-1] else member[:-1] for member in members]
-            yield pa.record_batch([pa.array(cut, pa.binary())], ["member"])
+            for capture in batch.slice(start, 256).to_pylist():
+                yield gzip.compress(warc_record(capture), compresslevel=4, mtime=0)
+
+
+def _files(members: Iterator[bytes], limit: int) -> Iterator[pa.RecordBatch]:
+    """A row for each file, without its last byte: the zero that tops a member's stated size.
+
+    A last record of 16 MiB or more is followed by an empty member, which does end in zero.
+    """
+    empty, content = gzip.compress(b"", mtime=0), bytearray()
+
+    def row() -> pa.RecordBatch:
+        ended = content + empty if content[-1] else content
+        return pa.record_batch([pa.array([ended[:-1]], pa.binary())], ["file"])
+
+    for member in members:
+        if content and len(content) + len(member) + len(empty) > limit:
+            yield row()
+            content.clear()
+        content += member
+    if content:
+        yield row()
 
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
