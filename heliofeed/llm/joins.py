@@ -1,7 +1,11 @@
 """Joins that split the keys which a count shows to be hot."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from heliofeed.llm.frames import private_name
 from heliofeed.operators.grouping import fits_broadcast
@@ -13,7 +17,7 @@ SHARES_PER_TASK = 4
 def join_counted(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     count: str,
     spread_by: str | Column,
     how: str = "inner",
@@ -25,22 +29,22 @@ def join_counted(
     part. There are fewer such keys than shares, which bounds the list of them that is broadcast.
     The counts only balance the work: the result is that of a plain join.
     """
-    spark = rows.sparkSession
+    spark, keys = rows.sparkSession, [key] if isinstance(key, str) else list(key)
     total, most = lookup.agg(F.sum(count), F.max(count)).first()
     share = (total or 0) // (SHARES_PER_TASK * shuffle_width(spark)) + 1
     if (most or 0) <= share:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, keys, how)
 
     n_parts, part = private_name("n_parts"), private_name("part")
     parts = F.greatest(F.ceil(F.col(count) / share), F.lit(1))
-    listed = lookup.where(F.col(count) > share).select(key, parts.alias(n_parts))
-    hot = spark.createDataFrame(
-        listed.toArrow().group_by(listed.columns).aggregate([]), listed.schema
-    )
+    listed = lookup.where(F.col(count) > share).select(*keys, parts.alias(n_parts))
+    records = [row.asDict(recursive=True) for row in set(listed.collect())]
+    table = pa.Table.from_pylist(records, to_arrow_schema(listed.schema))
+    hot = spark.createDataFrame(table, listed.schema)
     own_part = F.coalesce(F.pmod(F.xxhash64(spread_by), F.col(n_parts)), F.lit(0))
-    dealt = rows.join(F.broadcast(hot), key, "left").withColumn(part, own_part).drop(n_parts)
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn(part, own_part).drop(n_parts)
     copies = lookup.withColumn(part, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copies, [key, part], how).drop(part)
+    return dealt.join(copies, [*keys, part], how).drop(part)
 
 
 def look_up(

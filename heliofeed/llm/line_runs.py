@@ -9,12 +9,15 @@ members of an interval but the earliest are copies, and overlapping copies merge
 Doubling goes on until suffixes that still tie have more than enough in common to be deleted, or are
 equal to their ends. Their further order could not change the result, however long the run. Runs too
 short to be deleted for their length are boilerplate if their interval spans many documents.
+
+Lines and ranks are counted before they are joined, and one that many documents hold is split.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofeed.llm.frames import private_name, store
+from heliofeed.llm.joins import join_counted
 from heliofeed.operators.grouping import with_group_totals
 from heliofeed.operators.numbering import in_order, number_rows
 from heliofeed.session import pin
@@ -89,12 +92,12 @@ def _suffixes(texts: DataFrame, min_chars: int, min_words: int) -> DataFrame:
         .selectExpr("doc", "at", "chars", "is_phrase", *hashes)
     )
     repeated = lines.groupBy("a", "b").count().where("count > 1")
-    alphabet = pin(repeated.selectExpr("a", "b", "monotonically_increasing_id() + 1 AS line"))
+    alphabet = pin(repeated.selectExpr("*", "monotonically_increasing_id() + 1 AS line"))
     in_doc = Window.partitionBy("doc").orderBy("at")
     ahead = Window.partitionBy("doc", "segment").orderBy("offset").rangeBetween(0, min_chars - 1)
     next_phrase = F.min(F.when(F.col("is_phrase"), F.col("at"))).over(ahead)
     return pin(
-        lines.join(alphabet, ["a", "b"])
+        join_counted(lines, alphabet, ["a", "b"], "count", "doc")
         .select("doc", "at", "chars", "is_phrase", "line")
         .distinct()
         .withColumn("segment", F.col("at") - F.row_number().over(in_doc))
@@ -114,10 +117,10 @@ def _sorted_by_doubling(suffixes: DataFrame) -> DataFrame:
     depth = 1
     while depth <= longest_span:
         pairs = pin(suffixes.withColumn("next", F.lead("rank", depth, 0).over(_in_segment())))
-        order = in_order(pairs.select("rank", "next").distinct(), "rank", "next")
+        order = in_order(pairs.groupBy("rank", "next").count(), "rank", "next")
         ranks = pin(order.withColumn("doubled", F.monotonically_increasing_id() + 1))
-        suffixes = pairs.join(ranks, ["rank", "next"]).drop("rank", "next")
-        suffixes = suffixes.withColumnRenamed("doubled", "rank")
+        suffixes = join_counted(pairs, ranks, ["rank", "next"], "count", "doc")
+        suffixes = suffixes.drop("rank", "next", "count").withColumnRenamed("doubled", "rank")
         depth *= 2
     head = F.collect_list("line").over(_in_segment().rowsBetween(0, depth - 1))
     return pin(
@@ -130,7 +133,10 @@ def _sorted_by_doubling(suffixes: DataFrame) -> DataFrame:
 def _copied_lines(suffixes: DataFrame) -> DataFrame:
     """For each suffix that starts with a long enough copy, how many lines that copy has."""
     tied = suffixes.groupBy("rank").agg(
-        F.min("place").alias("first"), F.first("head").alias("head"), F.first("span").alias("span")
+        F.min("place").alias("first"),
+        F.first("head").alias("head"),
+        F.first("span").alias("span"),
+        F.count("*").alias("count"),
     )
     array = number_rows(in_order(tied, "rank"), "slot")
     previous = array.selectExpr("slot + 1 AS slot", "struct(rank, first, head) AS previous")
@@ -152,9 +158,9 @@ def _copied_lines(suffixes: DataFrame) -> DataFrame:
         .groupBy("rank")
         .agg(F.max(F.size("prefix")).alias("depth"))
     )
-    verdicts = pin(array.select("rank", "first").join(deepest, "rank", "left"))
+    verdicts = pin(array.select("rank", "first", "count").join(deepest, "rank", "left"))
     return (
-        suffixes.join(verdicts, "rank")
+        join_counted(suffixes, verdicts, "rank", "count", "place")
         .selectExpr("place.*", "IF(place > first, size(head), depth) AS n_lines")
         .where("n_lines IS NOT NULL")
     )

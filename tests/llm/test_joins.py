@@ -26,6 +26,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_and_no_row_changes(rows, how):
     assert max(Counter(row[-1] for row in found).values()) < len(found) / 4
 
 
+@pytest.mark.parametrize("keys", [["key", "odd"], ["pair"]])
+def test_keys_of_several_columns_and_structs_with_nulls_are_split_too(rows, keys):
+    keyed = rows.selectExpr("*", "key % 2 AS odd", "struct(nullif(key, 0) AS a, 1 AS b) AS pair")
+    lookup = store(keyed.groupBy(*keys).count())
+    joined = join_counted(keyed, lookup, keys, "count", "id")
+    found = joined.select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in found) == Counter(keyed.join(lookup, keys).collect())
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 3
+
+
 def test_an_empty_lookup_matches_nothing(rows):
     lookup = store(rows.groupBy("key").count().limit(0))
     assert join_counted(rows, lookup, "key", "count", "id").count() == 0
