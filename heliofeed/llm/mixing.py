@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliofeed.llm.frames import broadcast_if_small, private_name
+from heliofeed.llm.frames import private_name
+from heliofeed.llm.joins import look_up
 from heliofeed.llm.knapsack import nearest_exchange
 from heliofeed.session import local_table, pin
 
@@ -59,7 +60,7 @@ def plan_mix(
     Each repeated row, and each row with a null id, is a document of its own. More than
     ``max_sources`` sources are an error, which bounds the totals that are collected.
     """
-    stratum, draw, fitted = (private_name(stem) for stem in ("stratum", "draw", "fitted"))
+    stratum, draw, fitted, held = map(private_name, ("stratum", "draw", "fitted", "held"))
     source = F.col(source_column).cast("string").alias("source")
     size = F.greatest(F.col(size_column).cast("long"), F.lit(0)).alias("size")
     # Rows that the hash cannot tell apart are interchangeable, so any fixed order of them will do.
@@ -80,11 +81,12 @@ def plan_mix(
     plan = quotas.join(_last_draws(draws, quotas), "stratum", "left").select(
         F.col("stratum").alias(stratum),
         F.struct("source_size", "target", "passes", "last_draw").alias(fitted),
+        F.col("count").alias(held),
     )
     is_drawn = F.coalesce(F.col(draw) <= F.col(f"{fitted}.last_draw"), F.lit(False))
     copies = F.when(F.col(f"{stratum}.size") > 0, F.col(f"{fitted}.passes") + is_drawn.cast("int"))
     return (
-        rows.join(broadcast_if_small(pin(plan)), stratum)
+        look_up(rows, pin(plan), stratum, held, draw)
         .withColumns({name: F.col(fitted)[name] for name in ("source_size", "target")})
         .withColumn("copies", copies.otherwise(0))
         .drop(stratum, draw, fitted)
