@@ -65,6 +65,15 @@ def test_tangled_and_very_long_texts(spark, tmp_path):
     assert_query_equals_python(spark, str(tmp_path))
 
 
+def test_rows_that_share_an_id_each_get_their_own_spans(spark, tmp_path):
+    assigned, access, number = "token=ghijklmnopqrstuv", "é AKIA" + "Z7" * 8, "c0ffee" * 3
+    rows = [(1, assigned, "a"), (1, access, "a"), (1, None, "a"), (1, assigned, "a")]
+    rows += [(2, number, "a"), (2, number, "b"), (2, number, None)]
+    rows += [(None, assigned, None), (None, number, None), (None, "", None)]
+    documents(spark, rows, source="string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert_query_equals_python(spark, str(tmp_path))
+
+
 def test_verdicts_follow_owners_and_repositories_not_copies(spark):
     holders = {
         "tutorialKq83Zx": [("r", "ann"), ("r", "bob"), ("r", None)],
