@@ -6,11 +6,14 @@ later analysis can reach a model and unseen catalogs or words need no special ca
 
 from datetime import date
 
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliofeed.functions.records import is_finite
@@ -110,12 +113,23 @@ def score_accuracy_flags(analyses: DataFrame, cutoff: date) -> DataFrame:
     share = training.selectExpr("coalesce(avg(label), -1)").collect()[0][0]
     if 0 < share < 1:
         regression = LogisticRegression(maxIter=15, regParam=0.002, standardization=False)
-        scored = regression.fit(training).transform(later)
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
+        scored = later.withColumn("score", _probability(regression.fit(training)))
     else:
         scored = later.withColumn("score", F.lit(share if share >= 0 else 0.5))
     return scored.selectExpr("analysis_id", "isMostAccurate AS given_flag", "score")
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The chance of the label 1, given sparse ``features`` that are each 0 or 1.
+
+    The model's own ``transform`` sends its training summary to the tasks, and with it the session,
+    which cannot be serialised once any query in it has used an ``Observation``.
+    """
+    weights = F.lit(model.coefficients.toArray())
+    present = F.unwrap_udt("features")["indices"]
+    odds = F.aggregate(present, F.lit(0.0), lambda total, at: total + weights[at]) + model.intercept
+    return 1 / (1 + F.exp(-odds))
+
+
 def _is_later(cutoff: date) -> str:
     return f"uploaded_at >= TIMESTAMP_NTZ '{cutoff}' AS is_later"

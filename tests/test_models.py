@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from heliofeed.models import anomalies, baseline, bias, forecast, supervised
@@ -172,6 +173,12 @@ def test_flag_scores_rank_flagged_analyses_higher(spark, sample_dir):
     assert wins / (flagged.sum() * (~flagged).sum()) >= 0.72
 
 
+def test_flags_are_scored_in_a_session_that_has_observed_a_query(spark, sample_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scores = [row.score for row in queries.accuracy_flag_scoring(spark, sample_dir).collect()]
+    assert 0 < min(scores) < max(scores) < 1
+
+
 @pytest.mark.parametrize(
     "model, label, scrambled, result",
     [
