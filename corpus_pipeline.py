@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliofeed.llm.decontamination import find_contamination
-from heliofeed.llm.frames import broadcast_if_small, on_own_columns, release_unused, store
+from heliofeed.llm.frames import (
+    broadcast_if_small,
+    on_own_columns,
+    release_unused,
+    store,
+    use_small_batches,
+)
 from heliofeed.llm.line_runs import remove_repeated_runs
 from heliofeed.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from heliofeed.llm.mixing import plan_mix, repeat_copies, word_count
@@ -27,6 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts get the model's base rate, and stay unless most examples were toxic.
     """
+    use_small_batches(spark)
     model = toxicity_model(spark, sf_dir)
     return on_own_columns(
         docs, ["text"], lambda rows: score_toxicity(rows, model).where("predicted = 0")
@@ -57,6 +64,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     documents are grouped twice: by the texts that they have in the table ``documents``, and then
     by what is left of them. Rows with a null id and texts without words are in no group and stay.
     """
+    use_small_batches(spark)
     remnants = broadcast_if_small(_remnants(corpus_table(spark, sf_dir, "documents"), docs))
     release_unused(spark)
     return drop_near_duplicates(docs.join(remnants, docs.doc_id == remnants.doc_id, "anti"))
@@ -67,6 +75,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Each row is judged by its own whole text, so repeated rows stay or go together.
     """
+    use_small_batches(spark)
     benchmark = corpus_table(spark, sf_dir, "benchmark")
 
     def clean(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The toxicity classifier on held-out texts. The insults are made up for the tests."""
 
 import random
+import tracemalloc
 from collections import Counter
 from string import ascii_lowercase
 
@@ -8,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from heliofeed.llm import toxicity
 from heliofeed.llm.logistic import fit_logistic, softmax
 from heliofeed.llm.queries import toxicity_scores
 from heliofeed.llm.tables import corpus_table
-from heliofeed.llm.text import STRETCH_CHARS, gram_stretches
+from heliofeed.llm.text import STRETCH_CHARS, gram_counts, gram_stretches
 from heliofeed.llm.toxicity import BLOCK_CHARS, ToxicityModel, score_toxicity, train_toxicity
 from heliofeed.session import local_table
 from tests.llm.corpus import documents, prose
@@ -125,3 +127,17 @@ def test_a_sample_beyond_its_bytes_is_thinned_and_still_teaches(spark):
     scored = score_toxicity(documents(spark, [(1, "zorkwit"), (2, "numpty"), (3, "")]), thinned)
     learnt, too_long, empty = (row.score for row in sorted(scored.collect()))
     assert learnt > 0.7 and too_long == empty
+
+
+def test_counting_the_grams_of_a_large_batch_takes_little_memory():
+    texts = [prose(300, n).encode() for n in range(800)]
+    batch = pa.record_batch({"label": [n % 2 for n in range(800)], "text": texts})
+    tracemalloc.start()
+    try:
+        held = sum(np.sum(part["holders"].to_numpy()) for part in toxicity._damped_counts([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    counted = gram_counts(batch["text"], toxicity.ORDERS, toxicity.HASH_BITS)
+    assert held == sum(len(grams) for grams, _ in counted)
+    assert peak < 40e6
