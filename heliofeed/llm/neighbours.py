similar_vectors: file each id with its vector

Symptom: Every search spent much of its CPU finding the ids of the indexed vectors again.
Evidence: A distinct, a window and a join, all keyed by the whole vector, shuffled the table three more times (68 MB for 21 MB of input) and sorted it by arrays.
Fix: A vector keeps its least id from the start. The other ids of repeated vectors go once into a narrow table of numbers, which the search joins instead.
Effect, together with 8 more commits on this code: at 0.6 GB of input CPU 443 -> 334 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4708 -> 2202 s, shuffle 17.60 -> 16.74 GB, spill 4.06 -> 0.00 GB, read 12.38 -> 2.80 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 0.6 GB of input CPU 348 -> 274 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -29,12 +29,13 @@ _SLICE_ROWS = 1024
 class Filing:
     """The tables of the vectors of one length.
 
-    ``rows`` has every ``id`` with its ``vector``, ``points`` each distinct ``vector`` with its
-    ``leaves`` and ``shard``, and ``directory`` each ``leaf`` with the ``shards`` that hold it.
+    ``points`` has each distinct ``vector`` with its number in ``point``, its least ``id``, its
+    ``leaves`` and its ``shard``. ``copies`` has every other ``id`` of a ``point``, and
+    ``directory`` each ``leaf`` with the ``shards`` that hold it.
     """
 
-    rows: DataFrame
     points: DataFrame
+    copies: DataFrame
     directory: DataFrame
 
 
@@ -74,7 +75,7 @@ def build_index(
         raise ValueError(f"{vector_column} has vectors of more than {max_lengths} lengths")
     for (dimensions,) in lengths or [(1,)]:
         rows = store(usable.where(F.size("vector") == dimensions))
-        distinct = store(rows.select("vector").distinct())
+        distinct = store(_distinct_vectors(rows))
         n_points = distinct.count()
         sample = unit(_sample(distinct, sample_rows, dimensions))
         forest = grow_forest(sample, n_points, trees, leaf_size, seed)
@@ -140,7 +141,7 @@ def search_cost(
         filing = index.filings[length]
         visits = _routed(forest, filing, _numbered(usable, length))
         probes = visits.select("id", "shard", F.explode("leaves").alias("leaf"))
-        filed = filing.points.selectExpr("xxhash64(vector) point", "shard", "explode(leaves) leaf")
+        filed = filing.points.selectExpr("point", "shard", "explode(leaves) leaf")
         met.append(probes.join(filed, ["shard", "leaf"]))
     return (
         reduce(DataFrame.union, met)
@@ -156,11 +157,27 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """Each ``vector`` with its least ``id``, ``n_rows``, hash ``draw`` and number ``point``."""
+    return (
+        rows.groupBy("vector")
+        .agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
+        .withColumns({"draw": F.xxhash64("vector"), "point": F.monotonically_increasing_id()})
+    )
+
+
+def _copies(rows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Every ``id`` of a ``point`` but the least. Vectors are compared only where hashes agree."""
+    repeated = distinct.where("n_rows > 1").withColumnsRenamed({"id": "least", "vector": "filed"})
+    hashed = rows.withColumn("draw", F.xxhash64("vector"))
+    alike = join_counted(hashed, store(repeated), "draw", "n_rows", "id")
+    return alike.where("vector = filed AND id > least").select("point", "id").distinct()
+
+
 def _sample(distinct: DataFrame, size: int, dimensions: int) -> np.ndarray:
     """The vectors with the least hashes, in that order. Only hashes are ranked."""
-    hashed = distinct.withColumn("draw", F.xxhash64("vector"))
-    last = hashed.select("draw").orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
-    drawn = hashed.where(F.col("draw") <= F.lit(last)).toArrow().sort_by("draw")
+    last = distinct.select("draw").orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
+    drawn = distinct.where(F.col("draw") <= F.lit(last)).toArrow().sort_by("draw")
     return _matrix(drawn["vector"], dimensions)
 
 
@@ -168,11 +185,11 @@ def _file(rows: DataFrame, distinct: DataFrame, forest: Forest, shards: int) ->
     """Deal the vectors into even shards. A crowded leaf spans several, by its vectors' hashes."""
     shards = max(shards, rows.sparkSession.sparkContext.defaultParallelism)
     filed = store(_with_leaves(distinct, forest, Forest.leaves))
-    dealt = filed.repartitionByRange(shards, F.col("leaves")[0], F.xxhash64("vector"))
+    dealt = filed.repartitionByRange(shards, F.col("leaves")[0], "draw")
     points = store(dealt.withColumn("shard", F.spark_partition_id()))
     homes = points.select("shard", F.explode("leaves").alias("leaf")).distinct()
     directory = homes.groupBy("leaf").agg(F.collect_list("shard").alias("shards"))
-    return Filing(rows, points, store(directory))
+    return Filing(points, store(_copies(rows, distinct)), store(directory))
 
 
 def _probes_for(
@@ -214,9 +231,11 @@ def _rivals(filing: Filing, k: int) -> DataFrame:
 
     Equal vectors tie, so only their ``k + 1`` least ids can win, one of which may be the query's.
     """
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    least = filing.rows.distinct().withColumn("place", place).where(F.col("place") <= k + 1)
-    return least.drop("place").join(filing.points, "vector")
+    columns = ["shard", "id", "vector", "leaves"]
+    place = F.row_number().over(Window.partitionBy("point").orderBy("id"))
+    next_ids = filing.copies.withColumn("place", place).where(F.col("place") <= k)
+    copies = next_ids.join(filing.points.where("n_rows > 1").drop("id"), "point")
+    return filing.points.select(columns).union(copies.select(columns))
 
 
 def _routed(forest: Forest, filing: Filing, asked: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The forest's neighbours against a brute-force search."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from heliofeed.llm import forest as trees
+from heliofeed.llm import neighbours
 from heliofeed.llm.neighbours import build_index, measure_recall, nearest_neighbours, search_cost
 from heliofeed.session import local_table
 
@@ -81,6 +83,26 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     ]
 
 
+def test_equal_vectors_give_their_least_ids_for_any_k(spark):
+    rows = [(n, [1.0, -0.0 if n % 2 else 0.0]) for n in range(12)]
+    rows += [rows[0], rows[3], (0, [0.0, 1.0]), (20, [0.0, 1.0]), (None, [1.0, 0.0])]
+    index = build_index(table(spark, rows), k=1)
+    found = nearest_neighbours(index, table(spark, [(2, [2.0, 0.0]), (0, [0.0, 3.0])]), k=7)
+    assert [(row.query_id, row.vec_id, row.score) for row in sorted(found.collect())] == [
+        (0, 20, 1.0),
+        *((0, n, 0.0) for n in range(1, 7)),
+        *((2, n, 1.0) for n in (0, 1, 3, 4, 5, 6, 7)),
+    ]
+
+
+def test_a_search_sorts_and_joins_nothing_by_whole_vectors(spark, capsys):
+    vectors = table(spark, [(n, [1.0, float(n % 8)]) for n in range(10)])
+    filing = build_index(vectors).filings[2]
+    neighbours._rivals(filing, 5).explain()
+    assert not re.search(r"(Sort|Exchange|Join) .*vector", capsys.readouterr().out)
+    assert sorted(row.id for row in filing.copies.collect()) == [8, 9]
+
+
 def test_vectors_of_a_rarer_length_find_each_other(spark):
     rows = [(n, [1.0, float(n)]) for n in range(3)] + [(n, [1.0, 2.0, float(n)]) for n in (3, 4)]
     vectors = table(spark, rows)
