similar_vectors: route probes without a row per leaf and shard

Symptom: Sending queries to their shards was the dearest JVM stage of a search.
Evidence: The 779,760 probes were exploded into a row for every shard of their leaf and collected into lists again, which took 6 s of JVM CPU in one stage.
Fix: Arrow's group-by turns the probes of a few whole queries at a time into leaves per shard. A group has about 8,192 probes, or one query's.
Effect, together with 8 more commits on this code: at 0.6 GB of input CPU 443 -> 334 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4708 -> 2202 s, shuffle 17.60 -> 16.74 GB, spill 4.06 -> 0.00 GB, read 12.38 -> 2.80 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 0.6 GB of input CPU 348 -> 274 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -13,6 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from heliofeed.session import pin, shuffle_width
 
 _TRIAL_QUERIES = 200
 _SLICE_ROWS = 1024
+_GROUP_PROBES = 8192
 
 
 @dataclass(frozen=True)
@@ -239,20 +241,32 @@ def _rivals(filing: Filing, k: int) -> DataFrame:
 
 
 def _routed(forest: Forest, filing: Filing, asked: DataFrame) -> DataFrame:
-    """A row for each query and ``shard`` that holds some of its probed ``leaves``."""
+    """A row for each query and ``shard`` that holds some of its probed ``leaves``.
+
+    A leaf lies in many shards, so a row for each would multiply the probes. They are regrouped in
+    Arrow instead, a few whole queries at a time.
+    """
     probed = store(_with_leaves(asked, forest, Forest.probed_leaves).select("query", "leaves"))
     probes = probed.select("query", F.explode("leaves").alias("leaf"))
     wanted = store(filing.directory.join(probes.groupBy("leaf").count(), "leaf"))
+    group_size = ceil(_GROUP_PROBES / max(forest.probes, 1))
     return store(
         join_counted(probes, wanted, "leaf", "count", "query")
-        .repartition("query")
-        .select("query", "leaf", F.explode("shards").alias("shard"))
-        .groupBy("query", "shard")
-        .agg(F.collect_list("leaf").alias("leaves"))
+        .select("query", "leaf", "shards")
+        .groupBy(F.expr(f"query div {group_size}").alias("group"))
+        .applyInArrow(_leaves_by_shard, "query long, shard int, leaves array<long>")
         .join(asked, "query")
     )
 
 
+def _leaves_by_shard(probes: pa.Table) -> pa.Table:
+    """Turn the ``shards`` of each query and leaf into the ``leaves`` of each query and shard."""
+    pairs = probes.select(["query", "leaf"]).take(pc.list_parent_indices(probes["shards"]))
+    pairs = pairs.append_column("shard", pc.list_flatten(probes["shards"]))
+    visits = pairs.group_by(["query", "shard"], use_threads=False).aggregate([("leaf", "list")])
+    return visits.select(["query", "shard"]).append_column("leaves", visits["leaf_list"])
+
+
 def _to_all_shards(filing: Filing, asked: DataFrame) -> DataFrame:
     """A row for each query and ``shard``. Null ``leaves`` stand for all of them."""
     last = filing.points.agg(F.max("shard")).first()[0] or 0

@@ -1,6 +1,7 @@
 """The forest's neighbours against a brute-force search."""
 
 import re
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -103,6 +104,29 @@ def test_a_search_sorts_and_joins_nothing_by_whole_vectors(spark, capsys):
     assert sorted(row.id for row in filing.copies.collect()) == [8, 9]
 
 
+def test_a_query_visits_each_shard_once_with_the_leaves_that_lie_there(spark, monkeypatch, capsys):
+    matrix = np.random.default_rng(3).normal(size=(300, 4))
+    index = build_index(table(spark, list(enumerate(matrix.tolist()))), trees=3, leaf_size=8)
+    forest, filing = index.forests[4], index.filings[4]
+    held = {(leaf, row.shard) for row in filing.points.collect() for leaf in row.leaves}
+    expected = defaultdict(list)
+    for query, probed in enumerate(forest.probed_leaves(trees.unit(matrix[:40]))):
+        for leaf, shard in sorted(held):
+            if leaf in probed:
+                expected[query, shard].append(leaf)
+
+    queries = table(spark, [*enumerate(matrix[:40].tolist()), (0, matrix[0].tolist()), (1, None)])
+    asked = neighbours._numbered(neighbours._usable(queries, "vec_id", "embedding"), 4)
+    monkeypatch.setattr(neighbours, "_GROUP_PROBES", 3 * forest.probes)
+    for keep in ("store", "pin"):
+        monkeypatch.setattr(neighbours, keep, lambda rows: rows)
+    visits = neighbours._routed(forest, filing, asked)
+    visits.explain()
+    assert "explode(shards" not in capsys.readouterr().out
+    found = [((row.id, row.shard), sorted(row.leaves)) for row in visits.collect()]
+    assert sorted(found) == sorted(expected.items())
+
+
 def test_vectors_of_a_rarer_length_find_each_other(spark):
     rows = [(n, [1.0, float(n)]) for n in range(3)] + [(n, [1.0, 2.0, float(n)]) for n in (3, 4)]
     vectors = table(spark, rows)
