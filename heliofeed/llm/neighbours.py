similar_vectors: list a visit's candidates more cheaply

Symptom: The reranking tasks spent about half their Python time listing candidates, before any score.
Evidence: In a profile of one shard, the hashing of np.unique and two binary searches through all postings per visit cost more than the cosines.
Fix: A shard's distinct leaves are indexed once, a visit searches them once, and repeated rows are removed by sorting.
Effect, together with 8 more commits on this code: at 0.6 GB of input CPU 443 -> 334 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4708 -> 2202 s, shuffle 17.60 -> 16.74 GB, spill 4.06 -> 0.00 GB, read 12.38 -> 2.80 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 0.6 GB of input CPU 348 -> 274 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -330,20 +330,12 @@ def _rerank(shard: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Tab
     results = []
     if len(shard) and len(block):
         ids, vectors = shard["id"].to_numpy(), unit(_matrix(shard["vector"], dimensions))
-        leaves = _matrix(shard["leaves"], len(shard["leaves"][0]))
-        by_leaf = np.argsort(leaves.ravel())
-        filed, postings = leaves.ravel()[by_leaf], by_leaf // leaves.shape[1]
+        rows_in = _leaf_lookup(_matrix(shard["leaves"], len(shard["leaves"][0])))
         repeats = len(ids) - len(np.unique(ids))
         queries = unit(_matrix(block["vector"], dimensions))
         names = zip(block["query"].to_pylist(), block["id"].to_pylist())
         for (query, own_id), vector, probed in zip(names, queries, block["leaves"]):
-            if probed.is_valid:
-                probed = probed.values.to_numpy()
-                starts = np.searchsorted(filed, probed)
-                sizes = np.searchsorted(filed, probed, "right") - starts
-                rows = np.unique(postings[ranges(starts, sizes)])
-            else:
-                rows = np.arange(len(ids))
+            rows = rows_in(probed.values.to_numpy()) if probed.is_valid else np.arange(len(ids))
             rows = rows[ids[rows] != own_id]
             # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
             scores = np.einsum("nd,d->n", vectors[rows], vector)
@@ -358,6 +350,21 @@ def _rerank(shard: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Tab
     return pa.table(list(zip(*results)), schema=schema) if results else schema.empty_table()
 
 
+def _leaf_lookup(leaves: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """From each row's leaves, a function that lists the rows in any of some leaves, once each."""
+    filed, sizes = np.unique(leaves, return_counts=True)
+    postings, starts = np.argsort(leaves.ravel()) // leaves.shape[1], np.cumsum(sizes) - sizes
+
+    def rows_in(probed: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(filed, probed), len(filed) - 1)
+        at = at[filed[at] == probed]
+        # Sorting a few thousand rows is several times cheaper than the hashing of np.unique.
+        rows = np.sort(postings[ranges(starts[at], sizes[at])])
+        return rows[np.diff(rows, prepend=-1) > 0]
+
+    return rows_in
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     """The positions of at least the ``count`` highest scores, in order, ties by id."""
     floor = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf

@@ -127,6 +127,12 @@ def test_a_query_visits_each_shard_once_with_the_leaves_that_lie_there(spark, mo
     assert sorted(found) == sorted(expected.items())
 
 
+def test_rows_are_listed_once_and_absent_leaves_are_passed_over():
+    rows_in = neighbours._leaf_lookup(np.array([[1, 7], [1, 8], [3, 7], [4, 9]]))
+    assert rows_in(np.array([7, 0, 1, 5, 12])).tolist() == [0, 1, 2]
+    assert rows_in(np.array([], np.int64)).tolist() == []
+
+
 def test_vectors_of_a_rarer_length_find_each_other(spark):
     rows = [(n, [1.0, float(n)]) for n in range(3)] + [(n, [1.0, 2.0, float(n)]) for n in (3, 4)]
     vectors = table(spark, rows)
