similar_vectors: checkpoint array tables that are read whole

Symptom: Much of the remaining JVM CPU went into writing and reading intermediate tables.
Evidence: Five tables of vectors and leaf lists were encoded as Parquet element by element and decoded again, in stages of up to 2 s of JVM CPU each.
Fix: They are checkpointed in the shared folder, which keeps rows as they are. The usable rows are checkpointed once for all vector lengths, which saves a scan.
Effect, together with 8 more commits on this code: at 0.6 GB of input CPU 443 -> 334 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4708 -> 2202 s, shuffle 17.60 -> 16.74 GB, spill 4.06 -> 0.00 GB, read 12.38 -> 2.80 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 0.6 GB of input CPU 348 -> 274 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -4,6 +4,8 @@ The forest's planes come from a bounded sample and are broadcast; its depth foll
 leaves stay small. Equal vectors are filed once, under one leaf per tree, in shards that follow the
 first tree's leaves. A query picks its leaves, a directory tells which shards hold them, and only
 those get the query and rank the rows of its leaves by their exact cosine.
+
+Tables of arrays that are read whole are pinned, since Parquet would encode every element.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -71,12 +73,12 @@ def build_index(
     length have a cosine, so each length gets a forest of its own. More than ``max_lengths`` of them
     are an error.
     """
-    usable, forests, filings = _usable(vectors, id_column, vector_column), {}, {}
+    usable, forests, filings = pin(_usable(vectors, id_column, vector_column)), {}, {}
     lengths = usable.select(F.size("vector")).distinct().limit(max_lengths + 1).collect()
     if len(lengths) > max_lengths:
         raise ValueError(f"{vector_column} has vectors of more than {max_lengths} lengths")
     for (dimensions,) in lengths or [(1,)]:
-        rows = store(usable.where(F.size("vector") == dimensions))
+        rows = usable.where(F.size("vector") == dimensions)
         distinct = store(_distinct_vectors(rows))
         n_points = distinct.count()
         sample = unit(_sample(distinct, sample_rows, dimensions))
@@ -186,9 +188,9 @@ def _sample(distinct: DataFrame, size: int, dimensions: int) -> np.ndarray:
 def _file(rows: DataFrame, distinct: DataFrame, forest: Forest, shards: int) -> Filing:
     """Deal the vectors into even shards. A crowded leaf spans several, by its vectors' hashes."""
     shards = max(shards, rows.sparkSession.sparkContext.defaultParallelism)
-    filed = store(_with_leaves(distinct, forest, Forest.leaves))
+    filed = pin(_with_leaves(distinct, forest, Forest.leaves))
     dealt = filed.repartitionByRange(shards, F.col("leaves")[0], "draw")
-    points = store(dealt.withColumn("shard", F.spark_partition_id()))
+    points = pin(dealt.withColumn("shard", F.spark_partition_id()))
     homes = points.select("shard", F.explode("leaves").alias("leaf")).distinct()
     directory = homes.groupBy("leaf").agg(F.collect_list("shard").alias("shards"))
     return Filing(points, store(_copies(rows, distinct)), store(directory))
@@ -246,11 +248,11 @@ def _routed(forest: Forest, filing: Filing, asked: DataFrame) -> DataFrame:
     A leaf lies in many shards, so a row for each would multiply the probes. They are regrouped in
     Arrow instead, a few whole queries at a time.
     """
-    probed = store(_with_leaves(asked, forest, Forest.probed_leaves).select("query", "leaves"))
+    probed = pin(_with_leaves(asked, forest, Forest.probed_leaves).select("query", "leaves"))
     probes = probed.select("query", F.explode("leaves").alias("leaf"))
     wanted = store(filing.directory.join(probes.groupBy("leaf").count(), "leaf"))
     group_size = ceil(_GROUP_PROBES / max(forest.probes, 1))
-    return store(
+    return pin(
         join_counted(probes, wanted, "leaf", "count", "query")
         .select("query", "leaf", "shards")
         .groupBy(F.expr(f"query div {group_size}").alias("group"))

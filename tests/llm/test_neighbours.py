@@ -9,6 +9,7 @@ import pytest
 
 from heliofeed.llm import forest as trees
 from heliofeed.llm import neighbours
+from heliofeed.llm.frames import store
 from heliofeed.llm.neighbours import build_index, measure_recall, nearest_neighbours, search_cost
 from heliofeed.session import local_table
 
@@ -133,6 +134,20 @@ def test_rows_are_listed_once_and_absent_leaves_are_passed_over():
     assert rows_in(np.array([], np.int64)).tolist() == []
 
 
+def test_lists_of_leaves_are_never_encoded_as_parquet(spark, monkeypatch):
+    written = set()
+
+    def recorded(rows):
+        written.update(rows.columns)
+        return store(rows)
+
+    monkeypatch.setattr(neighbours, "store", recorded)
+    vectors = table(spark, [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, None)])
+    found = nearest_neighbours(build_index(vectors), vectors)
+    assert sorted(row[:3] for row in found.collect()) == [(0, 1, 1), (1, 1, 0)]
+    assert "leaves" not in written
+
+
 def test_vectors_of_a_rarer_length_find_each_other(spark):
     rows = [(n, [1.0, float(n)]) for n in range(3)] + [(n, [1.0, 2.0, float(n)]) for n in (3, 4)]
     vectors = table(spark, rows)
