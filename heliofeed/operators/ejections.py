catalog_agreement: shuffle ordinary ejections by their own key

Symptom: The report shuffled more than twice the size of its input.
Evidence: Every ejection took the route meant for hot ones: a shuffle to drop copies (20 MB), one for the means (23 MB) and five for the sharded join (63 MB).
Fix: A bounded sketch finds the hot ejections. Only they, and those in many catalogs, keep that route. The others are deduplicated and averaged in one sorted shuffle, and joined only if catalogs share them. Nothing is broadcast.
Effect: at 1 GB of input CPU 328 -> 288 s, shuffle 1.17 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.22 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 1049 -> 582 s, shuffle 7.08 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.33 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 805 -> 201 MB; with hot keys, at 1 GB of input CPU 334 -> 300 s, shuffle 1.01 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.23 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -1,11 +1,12 @@
 """From rows to ejections. Overlapping windows and reruns store most ejections more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofeed.functions.records import has_ejection
 from heliofeed.functions.times import event_time
 from heliofeed.operators.grouping import top_row_per_key
+from heliofeed.session import shuffle_width
 
 EJECTION = "associatedCMEID"
 
@@ -35,6 +36,20 @@ def current_view(stored: DataFrame) -> DataFrame:
     )
 
 
-def distinct_analyses(analyses: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each analysis, once however often it was delivered."""
-    return analyses.selectExpr("analysis_id", *columns).distinct()
+def distinct_analyses(analyses: DataFrame, *columns: str, gather: bool = False) -> DataFrame:
+    """The given columns of each analysis, once however often it was delivered.
+
+    With ``gather``, the rows are shuffled by the first of the columns and sorted by all of them, so
+    later steps on that key need no shuffle of their own. Its hot values must be split off first.
+    """
+    rows = analyses.selectExpr("analysis_id", *columns)
+    if not gather:
+        return rows.distinct()
+    # Adding zero turns -0.0 into 0.0, as distinct() does.
+    floats = [(name, kind) for name, kind in rows.dtypes if kind in ("float", "double")]
+    rows = rows.withColumns({name: F.expr(f"{name} + {kind}(0)") for name, kind in floats})
+    key, *values = *rows.columns[1:], "analysis_id"
+    previous = F.lag(F.struct(*values)).over(Window.partitionBy(key).orderBy(*values))
+    gathered = rows.repartition(shuffle_width(rows.sparkSession), key)
+    marked = gathered.withColumn("is_copy", previous.eqNullSafe(F.struct(*values)))
+    return marked.where("NOT is_copy").drop("is_copy")

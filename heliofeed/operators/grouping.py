@@ -1,14 +1,15 @@
 """Grouping and joining that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofeed.session import shuffle_width
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
+MAX_HOT_KEYS = 1000
 
 
 def top_row_per_key(
@@ -28,6 +29,37 @@ def top_row_per_key(
     )
 
 
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that can safely be shuffled by the key, and those of the few hot keys.
+
+    A key is hot above a quarter of a task's share of the rows, or above one in ``MAX_HOT_KEYS`` if
+    that is more. A bounded sketch of the column finds them. It only balances the work: each row is
+    in exactly one part, with all others of its key. Null keys are in the first.
+    """
+    shares = min(4 * shuffle_width(rows.sparkSession), MAX_HOT_KEYS)
+    sketch = f"approx_top_k({key}, {shares}, {10 * shares})"
+    total, commonest = rows.where(F.isnotnull(key)).selectExpr("count(*)", sketch).first()
+    is_hot = F.col(key).isin([value for value, count in commonest if count * shares > total])
+    return rows.where(~is_hot | F.isnull(key)), rows.where(is_hot)
+
+
+def totals_per_key(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], sorted_by: str | None = None
+) -> DataFrame:
+    """One row per key, with the named aggregates.
+
+    If the rows already lie in the order of the keys and then of ``sorted_by``, a window sums them
+    as they pass, without the two hash tables of a grouping. Such rows must have no hot key.
+    """
+    if sorted_by is None:
+        return rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    in_order = Window.partitionBy(*keys).orderBy(sorted_by)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = (total.over(group).alias(name) for name, total in totals.items())
+    place = F.row_number().over(in_order).alias("place")
+    return rows.select(*keys, *summed, place).where("place = 1").drop("place")
+
+
 def with_shard(rows: DataFrame, spread_by: str, shards: int | None = None) -> DataFrame:
     """Add ``shard``, which splits any key's rows evenly if ``spread_by`` varies among them."""
     shards = shards or shuffle_width(rows.sparkSession)

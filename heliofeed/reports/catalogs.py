@@ -1,12 +1,15 @@
 """How the catalogs, the teams and programs that fit analyses, compare."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofeed.functions.records import exceeds, has_ejection, is_finite
 from heliofeed.operators.ejections import EJECTION, distinct_analyses
-from heliofeed.operators.grouping import join_sharded
-from heliofeed.session import pin
+from heliofeed.operators.grouping import join_sharded, split_hot, totals_per_key
+from heliofeed.session import at_full_width, pin, shuffle_width
+
+# An ejection in at most this many catalogs has too few pairs to burden a task.
+FEW_CATALOGS = 32
 
 
 def speed_width_fit(analyses: DataFrame, max_speed: float, max_half_angle: float) -> DataFrame:
@@ -31,33 +34,58 @@ def speed_width_fit(analyses: DataFrame, max_speed: float, max_half_angle: float
     )
 
 
-def speeds_by_catalog(analyses: DataFrame) -> DataFrame:
-    """One row per ejection and catalog: its ``analyses``, their ``mean_speed`` and ``mean_log``."""
+def speeds_by_catalog(analyses: DataFrame, gather: bool = False) -> DataFrame:
+    """One row per ejection and catalog: its ``analyses``, their ``mean_speed`` and ``mean_log``.
+
+    ``gather`` does it in one shuffle by ejection, and is for analyses without hot ejections.
+    """
     usable = analyses.where(has_ejection() & is_finite("speed")).where(
         "catalog IS NOT NULL AND speed > 0"
     )
-    return (
-        distinct_analyses(usable, EJECTION, "catalog", "double(speed) AS speed")
-        .groupBy(EJECTION, "catalog")
-        .agg(
-            F.expr("count(*) AS analyses"),
-            F.expr("avg(speed) AS mean_speed"),
-            F.expr("avg(ln(speed)) AS mean_log"),
-        )
+    return totals_per_key(
+        distinct_analyses(usable, EJECTION, "catalog", "double(speed) AS speed", gather=gather),
+        [EJECTION, "catalog"],
+        {"analyses": F.count("*"), "mean_speed": F.avg("speed"), "mean_log": F.avg(F.ln("speed"))},
+        sorted_by="speed" if gather else None,
     )
 
 
 def catalog_pairs(analyses: DataFrame) -> DataFrame:
     """Per ejection and pair of its catalogs, their mean speeds ``a`` and ``b``.
 
-    The join is sharded by the first catalog, so an ejection in many catalogs is spread over tasks.
+    For an ejection in many catalogs the join is sharded by the first, to spread it over tasks.
     """
-    speeds = pin(speeds_by_catalog(analyses))
+    usual, hot = split_hot(analyses, EJECTION)
+    with at_full_width(analyses.sparkSession):
+        speeds = pin(
+            _shared(speeds_by_catalog(usual, gather=True)).union(_shared(speeds_by_catalog(hot)))
+        )
+    is_crowded, width = F.col("catalogs") > FEW_CATALOGS, shuffle_width(analyses.sparkSession)
+    # A task sorts both sides, so the join keeps all partitions, however narrow its rows are.
     first, second = (
-        speeds.selectExpr(EJECTION, f"catalog AS catalog_{side}", f"mean_speed AS {side}")
-        for side in "ab"
+        side.repartition(width, EJECTION) for side in _sides(speeds.where(~is_crowded))
     )
-    return join_sharded(first, second, EJECTION, "catalog_a").where("catalog_a < catalog_b")
+    crowded = join_sharded(*_sides(speeds.where(is_crowded)), EJECTION, "catalog_a")
+    return first.join(second, EJECTION).unionByName(crowded).where("catalog_a < catalog_b")
+
+
+def _shared(speeds: DataFrame) -> DataFrame:
+    """The speeds of the ejections in several ``catalogs``, and each one's ``place`` among these."""
+    in_order = Window.partitionBy(EJECTION).orderBy("catalog")
+    ejection = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"place": F.row_number().over(in_order), "catalogs": F.count("*").over(ejection)}
+    counted = speeds.select(EJECTION, "catalog", "mean_speed").withColumns(counts)
+    return counted.where("catalogs > 1")
+
+
+def _sides(shared: DataFrame) -> list[DataFrame]:
+    """The speeds that can come first in a pair, and those that can come second."""
+    return [
+        shared.where(test).selectExpr(
+            EJECTION, f"catalog AS catalog_{side}", f"mean_speed AS {side}"
+        )
+        for side, test in (("a", "place < catalogs"), ("b", "place > 1"))
+    ]
 
 
 def agreement(analyses: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from heliofeed.schemas import Layout, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+MERGE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _SESSION_SETTINGS = {
@@ -113,5 +114,13 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def at_full_width(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep adaptive execution from merging the shuffle partitions of what runs in the block.
+
+    It merges by compressed size, which gives a task too many rows if they all have the same key.
+    """
+    return session_defaults(spark, {MERGE_SETTING: "false"})
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

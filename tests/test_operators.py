@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ from heliofeed.operators import grouping
 from heliofeed.operators.batching import requested_analyses
 from heliofeed.operators.components import component_roots
 from heliofeed.operators.curation import curate
+from heliofeed.operators.ejections import distinct_analyses
 from heliofeed.operators.numbering import in_order, number_rows
 from heliofeed.operators.ranking import exact_percentiles
 from heliofeed.operators.selection import between_days
@@ -109,6 +110,29 @@ def test_group_totals_spread_a_hot_key_over_tasks(spark, settings):
     assert max(Counter(row.task for row in found).values()) < 1200
 
 
+def test_hot_keys_are_split_off_and_no_row_is_lost(spark):
+    key = "CASE id % 5 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id div 3) END AS key"
+    facts = spark.range(5000).selectExpr("id", key)
+    usual, hot = grouping.split_hot(facts, "key")
+    assert rows.values(hot, "id") == list(range(0, 5000, 5))
+    assert rows.values(usual, "id") == [n for n in range(5000) if n % 5]
+    for test, sizes in (("id % 5 > 0", [4000, 0]), ("key IS NULL", [1000, 0]), ("id < 0", [0, 0])):
+        assert [part.count() for part in grouping.split_hot(facts.where(test), "key")] == sizes
+
+
+def test_gathered_analyses_are_the_distinct_ones_even_with_nulls_and_odd_numbers(spark):
+    speeds = (None, float("nan"), -0.0, 0.0, 700.0)
+    fits = [
+        rows.analysis(number, associatedCMEID=name, catalog=catalog, speed=speed)
+        for number, name, catalog, speed in product((None, 1, 2), (None, "E"), (None, ""), speeds)
+    ]
+    analyses = rows.analyses(spark, *fits, *fits[::2], rows.analysis(3, speed=-0.0))
+    columns = "associatedCMEID", "catalog", "speed"
+    gathered = distinct_analyses(analyses, *columns, gather=True).collect()
+    distinct = distinct_analyses(analyses, *columns).collect()
+    assert sorted(map(repr, gathered)) == sorted(map(repr, distinct))
+
+
 def test_numbers_follow_the_order_across_empty_and_full_partitions(spark):
     ordered = in_order(spark.range(1000), "id").where("id NOT BETWEEN 200 AND 599")
     numbered = number_rows(ordered, "number", after=2**40)
