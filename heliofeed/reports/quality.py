@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heliofeed.functions.records import finite, has_ejection, is_complete, is_missing_sql, is_valid
@@ -13,7 +13,7 @@ from heliofeed.operators.batching import assign_to_dates, date_table, resolve_ru
 from heliofeed.operators.constraints import STORED_CONSTRAINTS, STORED_TEXTS, count_violations
 from heliofeed.operators.curation import drop_incomplete, loadable, rename_fields, truncate_note
 from heliofeed.operators.ejections import EJECTION, distinct_analyses
-from heliofeed.operators.grouping import join_lookup, top_row_per_key
+from heliofeed.operators.grouping import join_lookup, split_hot, top_row_per_key, totals_per_key
 from heliofeed.operators.selection import request_tests, wanted, with_event_day
 from heliofeed.schemas import (
     FEED_FIELDS,
@@ -23,6 +23,7 @@ from heliofeed.schemas import (
     TEXT_FIELDS,
     TEXT_LIMIT,
 )
+from heliofeed.session import at_full_width, pin
 from heliofeed.settings import WEEKLY, Selection
 
 
@@ -160,25 +161,42 @@ def time_collisions(analyses: DataFrame, selection: Selection = WEEKLY) -> DataF
 
 
 def flag_problems(analyses: DataFrame) -> DataFrame:
-    """Ejections that the most-accurate filter loses or doubles: none or several are flagged."""
-    rows = distinct_analyses(
-        analyses.where(has_ejection()).withColumn("speed", finite("speed")),
+    """Ejections that the most-accurate filter loses or doubles: none or several are flagged.
+
+    An ejection's analyses are shuffled once, unless it is hot and has to be spread over tasks.
+    """
+    columns = (
         EJECTION,
-        "isMostAccurate",
         "IF(isMostAccurate, time21_5, NULL) AS flagged_time",
+        "isMostAccurate",
         "IF(isMostAccurate, speed, NULL) AS flagged_speed",
     )
+    totals = {
+        "analyses": F.count("*"),
+        "flagged": F.count_if("isMostAccurate"),
+        "flagged_times": F.count_distinct("flagged_time"),
+        "min_speed": F.min("flagged_speed"),
+        "max_speed": F.max("flagged_speed"),
+    }
+    named = analyses.where(has_ejection()).withColumn("speed", finite("speed"))
+    usual, hot = split_hot(named, EJECTION)
+    with at_full_width(analyses.sparkSession):
+        of_hot = pin(totals_per_key(distinct_analyses(hot, *columns), [EJECTION], totals))
+
+    # Gathered rows are in order of time, nulls first, so each change is one more distinct time.
+    previous = F.lag("flagged_time").over(Window.partitionBy(EJECTION).orderBy("flagged_time"))
+    is_new = ~previous.eqNullSafe(F.col("flagged_time"))
+    of_usual = totals_per_key(
+        distinct_analyses(usual, *columns, gather=True).withColumn("is_new_time", is_new),
+        [EJECTION],
+        totals | {"flagged_times": F.count_if("is_new_time")},
+        sorted_by="flagged_time",
+    )
+    problem = F.expr("IF(flagged = 0, 'none_flagged', 'many_flagged') AS problem")
     return (
-        rows.groupBy(EJECTION)
-        .agg(
-            F.expr("count(*) AS analyses"),
-            F.expr("count_if(isMostAccurate) AS flagged"),
-            F.expr("IF(count_if(isMostAccurate) = 0, 'none_flagged', 'many_flagged') AS problem"),
-            F.expr("count(DISTINCT flagged_time) AS flagged_times"),
-            F.expr("min(flagged_speed) AS min_speed"),
-            F.expr("max(flagged_speed) AS max_speed"),
-        )
+        of_usual.union(of_hot)
         .where("flagged != 1")
+        .select(EJECTION, "analyses", "flagged", problem, "flagged_times", "min_speed", "max_speed")
     )
 
 
