similar_vectors: size a search's tasks by its queries

Symptom: With many shuffle partitions, a few hundred queries cost far more CPU than their work.
Evidence: Picking the leaves of 206 queries ran as 211 Python tasks and took 13 s of task time, nearly all of it the fixed cost of a task.
Fix: The queries are counted and merged to one task a core, or one per 64 queries if that is more, up to the session's shuffle width.
Effect, together with 8 more commits on this code: at 0.6 GB of input CPU 443 -> 334 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4708 -> 2202 s, shuffle 17.60 -> 16.74 GB, spill 4.06 -> 0.00 GB, read 12.38 -> 2.80 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 0.6 GB of input CPU 348 -> 274 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -26,6 +26,7 @@ from heliofeed.session import pin, shuffle_width
 
 _TRIAL_QUERIES = 200
 _SLICE_ROWS = 1024
+_TASK_QUERIES = 64
 _GROUP_PROBES = 8192
 
 
@@ -224,10 +225,15 @@ def _probes_for(
 
 
 def _numbered(queries: DataFrame, dimensions: int) -> DataFrame:
-    """The queries of one length, spread over the tasks, each with a number in ``query``."""
-    alike = queries.where(F.size("vector") == dimensions).distinct()
-    spread = alike.repartition(shuffle_width(queries.sparkSession), "id", "vector")
-    return pin(spread.withColumn("query", F.monotonically_increasing_id()))
+    """The queries of one length, spread over the tasks, each with a number in ``query``.
+
+    A Python task has a fixed cost, so there are more tasks than cores only for many queries.
+    """
+    spark, alike = queries.sparkSession, queries.where(F.size("vector") == dimensions).distinct()
+    spread = alike.repartition(shuffle_width(spark), "id", "vector")
+    numbered = pin(spread.withColumn("query", F.monotonically_increasing_id()))
+    tasks = max(ceil(numbered.count() / _TASK_QUERIES), spark.sparkContext.defaultParallelism)
+    return numbered.coalesce(tasks)
 
 
 def _rivals(filing: Filing, k: int) -> DataFrame:

@@ -148,6 +148,16 @@ def test_lists_of_leaves_are_never_encoded_as_parquet(spark, monkeypatch):
     assert "leaves" not in written
 
 
+def test_the_tasks_of_a_search_follow_the_number_of_queries(spark, settings):
+    cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(3 * cores)})
+    for count, tasks in ((0, cores), (10, cores), (200 * cores, 3 * cores)):
+        queries = spark.range(count).selectExpr("id", "array(1D, id) AS vector")
+        asked = neighbours._numbered(queries.union(queries), 2)
+        assert asked.count() == asked.select("query").distinct().count() == count
+        assert asked.rdd.getNumPartitions() == tasks or not count
+
+
 def test_vectors_of_a_rarer_length_find_each_other(spark):
     rows = [(n, [1.0, float(n)]) for n in range(3)] + [(n, [1.0, 2.0, float(n)]) for n in (3, 4)]
     vectors = table(spark, rows)
