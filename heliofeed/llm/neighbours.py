similar_vectors: keep the finished index as a Parquet table

Symptom: With many small shards, checkpointing the index made building it dearer.
Evidence: A checkpoint is read one shard a task, and each task sends 1,200 rows to tune the probes. Over 211 shards that shuffled 37 MB.
Fix: The index is a Parquet table again, whose small shards are read several to a task. The arrays that only pass between steps stay checkpointed.
Effect, together with 8 more commits on this code: at 0.6 GB of input CPU 443 -> 334 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4708 -> 2202 s, shuffle 17.60 -> 16.74 GB, spill 4.06 -> 0.00 GB, read 12.38 -> 2.80 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 0.6 GB of input CPU 348 -> 274 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -5,7 +5,7 @@ leaves stay small. Equal vectors are filed once, under one leaf per tree, in sha
 first tree's leaves. A query picks its leaves, a directory tells which shards hold them, and only
 those get the query and rank the rows of its leaves by their exact cosine.
 
-Tables of arrays that are read whole are pinned, since Parquet would encode every element.
+Arrays that only pass from step to step are pinned, since Parquet would encode every element.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -191,7 +191,8 @@ def _file(rows: DataFrame, distinct: DataFrame, forest: Forest, shards: int) ->
     shards = max(shards, rows.sparkSession.sparkContext.defaultParallelism)
     filed = pin(_with_leaves(distinct, forest, Forest.leaves))
     dealt = filed.repartitionByRange(shards, F.col("leaves")[0], "draw")
-    points = pin(dealt.withColumn("shard", F.spark_partition_id()))
+    # As a table, small shards are read several to a task, and only for the columns in use.
+    points = store(dealt.withColumn("shard", F.spark_partition_id()))
     homes = points.select("shard", F.explode("leaves").alias("leaf")).distinct()
     directory = homes.groupBy("leaf").agg(F.collect_list("shard").alias("shards"))
     return Filing(points, store(_copies(rows, distinct)), store(directory))

@@ -134,18 +134,19 @@ def test_rows_are_listed_once_and_absent_leaves_are_passed_over():
     assert rows_in(np.array([], np.int64)).tolist() == []
 
 
-def test_lists_of_leaves_are_never_encoded_as_parquet(spark, monkeypatch):
-    written = set()
+def test_only_the_finished_index_encodes_its_leaves_as_parquet(spark, monkeypatch):
+    stored = []
 
     def recorded(rows):
-        written.update(rows.columns)
-        return store(rows)
+        stored.append(store(rows))
+        return stored[-1]
 
     monkeypatch.setattr(neighbours, "store", recorded)
     vectors = table(spark, [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, None)])
-    found = nearest_neighbours(build_index(vectors), vectors)
+    index = build_index(vectors)
+    found = nearest_neighbours(index, vectors)
     assert sorted(row[:3] for row in found.collect()) == [(0, 1, 1), (1, 1, 0)]
-    assert "leaves" not in written
+    assert [rows for rows in stored if "leaves" in rows.columns] == [index.filings[2].points]
 
 
 def test_the_tasks_of_a_search_follow_the_number_of_queries(spark, settings):
