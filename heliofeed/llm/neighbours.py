similar_vectors: rule out hopeless candidates in single precision

Symptom: Reranking was still the dearest Python step, and it grows faster than the table.
Evidence: Each visit copied thousands of double-precision vectors to keep five of them. Python CPU measured 400 to 416 s/GB in three runs.
Fix: All candidates are first scored in single precision. Those within its worst rounding error of the best get the exact cosine as before, so ranks and scores do not change.
Effect, together with 8 more commits on this code: at 0.6 GB of input CPU 443 -> 334 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4708 -> 2202 s, shuffle 17.60 -> 16.74 GB, spill 4.06 -> 0.00 GB, read 12.38 -> 2.80 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 0.6 GB of input CPU 348 -> 274 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -340,12 +340,14 @@ def _rerank(shard: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Tab
     if len(shard) and len(block):
         ids, vectors = shard["id"].to_numpy(), unit(_matrix(shard["vector"], dimensions))
         rows_in = _leaf_lookup(_matrix(shard["leaves"], len(shard["leaves"][0])))
+        coarse = vectors.astype(np.float32)
         repeats = len(ids) - len(np.unique(ids))
         queries = unit(_matrix(block["vector"], dimensions))
         names = zip(block["query"].to_pylist(), block["id"].to_pylist())
         for (query, own_id), vector, probed in zip(names, queries, block["leaves"]):
             rows = rows_in(probed.values.to_numpy()) if probed.is_valid else np.arange(len(ids))
-            rows = rows[ids[rows] != own_id]
+            # One row is spare, as a very long vector on its own would be summed in another order.
+            rows = _contenders(coarse, rows[ids[rows] != own_id], vector, k + repeats + 1)
             # Unlike a matrix product, this sums every row alike, so equal vectors tie exactly.
             scores = np.einsum("nd,d->n", vectors[rows], vector)
             best = {}
@@ -374,6 +376,18 @@ def _leaf_lookup(leaves: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return rows_in
 
 
+def _contenders(coarse: np.ndarray, rows: np.ndarray, vector: np.ndarray, count: int) -> np.ndarray:
+    """The rows that single precision cannot rule out of the ``count`` best exact cosines.
+
+    It errs by less than one epsilon a dimension and two more, on either of two compared scores.
+    """
+    if len(rows) <= count:
+        return rows
+    rough = coarse.take(rows, axis=0) @ vector.astype(np.float32)
+    error = (len(vector) + 2) * np.finfo(np.float32).eps
+    return rows[rough >= np.partition(rough, -count)[-count] - 2 * error]
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     """The positions of at least the ``count`` highest scores, in order, ties by id."""
     floor = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf

@@ -159,6 +159,19 @@ def test_the_tasks_of_a_search_follow_the_number_of_queries(spark, settings):
         assert asked.rdd.getNumPartitions() == tasks or not count
 
 
+def test_cosines_too_close_for_single_precision_are_all_ranked_exactly(spark):
+    random = np.random.default_rng(4)
+    matrix = random.normal(size=(400, 16))
+    matrix[1:100] = matrix[0] + 0.2 * matrix[1] + 1e-8 * random.normal(size=(99, 16))
+    unit = trees.unit(matrix)
+    kept = neighbours._contenders(unit.astype(np.float32), np.arange(1, 400), unit[0], 5)
+    assert kept.tolist() == list(range(1, 100))
+    vectors = table(spark, list(enumerate(matrix.tolist())))
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id = 0"), exhaustive=True)
+    best = np.argsort(-(unit @ unit[0]))[1:6]
+    assert [row.vec_id for row in sorted(found.collect())] == best.tolist()
+
+
 def test_vectors_of_a_rarer_length_find_each_other(spark):
     rows = [(n, [1.0, float(n)]) for n in range(3)] + [(n, [1.0, 2.0, float(n)]) for n in (3, 4)]
     vectors = table(spark, rows)
