similar_vectors: never broadcast on a guessed size

Symptom: Computed embeddings, or the probes of a small query table, could be broadcast however large they were.
Evidence: Spark only estimates a checkpoint's size from its source. In a test it broadcast all vectors, because it took each computed array for one element.
Fix: The probes are stored again. The rows of repeated vectors are picked by a semi join, whose left side is never broadcast, and stored before they are compared.
Effect, together with 8 more commits on this code: at 0.6 GB of input CPU 443 -> 334 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4708 -> 2202 s, shuffle 17.60 -> 16.74 GB, spill 4.06 -> 0.00 GB, read 12.38 -> 2.80 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 0.6 GB of input CPU 348 -> 274 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.18 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -22,7 +22,7 @@ def join_counted(
     spread_by: str | Column,
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join to a stored lookup whose ``count`` tells how many rows hold the key.
+    """An inner, left or semi join to a stored lookup whose ``count`` tells the key's rows.
 
     The counted rows make ``SHARES_PER_TASK`` equal shares for each task of a shuffle. A key that
     holds more than one share is split by ``spread_by``, and its lookup rows are copied to every

@@ -5,7 +5,8 @@ leaves stay small. Equal vectors are filed once, under one leaf per tree, in sha
 first tree's leaves. A query picks its leaves, a directory tells which shards hold them, and only
 those get the query and rank the rows of its leaves by their exact cosine.
 
-Arrays that only pass from step to step are pinned, since Parquet would encode every element.
+Arrays that only pass from step to step are pinned, since Parquet would encode every element. Those
+that a join might broadcast are stored, so that Spark knows their size.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -174,8 +175,9 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 def _copies(rows: DataFrame, distinct: DataFrame) -> DataFrame:
     """Every ``id`` of a ``point`` but the least. Vectors are compared only where hashes agree."""
     repeated = distinct.where("n_rows > 1").withColumnsRenamed({"id": "least", "vector": "filed"})
-    hashed = rows.withColumn("draw", F.xxhash64("vector"))
-    alike = join_counted(hashed, store(repeated), "draw", "n_rows", "id")
+    repeated, hashed = store(repeated), rows.withColumn("draw", F.xxhash64("vector"))
+    holders = store(join_counted(hashed, repeated, "draw", "n_rows", "id", "semi"))
+    alike = join_counted(holders, repeated, "draw", "n_rows", "id")
     return alike.where("vector = filed AND id > least").select("point", "id").distinct()
 
 
@@ -255,7 +257,7 @@ def _routed(forest: Forest, filing: Filing, asked: DataFrame) -> DataFrame:
     A leaf lies in many shards, so a row for each would multiply the probes. They are regrouped in
     Arrow instead, a few whole queries at a time.
     """
-    probed = pin(_with_leaves(asked, forest, Forest.probed_leaves).select("query", "leaves"))
+    probed = store(_with_leaves(asked, forest, Forest.probed_leaves).select("query", "leaves"))
     probes = probed.select("query", F.explode("leaves").alias("leaf"))
     wanted = store(filing.directory.join(probes.groupBy("leaf").count(), "leaf"))
     group_size = ceil(_GROUP_PROBES / max(forest.probes, 1))

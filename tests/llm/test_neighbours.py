@@ -11,7 +11,7 @@ from heliofeed.llm import forest as trees
 from heliofeed.llm import neighbours
 from heliofeed.llm.frames import store
 from heliofeed.llm.neighbours import build_index, measure_recall, nearest_neighbours, search_cost
-from heliofeed.session import local_table
+from heliofeed.session import local_table, pin
 
 VECTORS = {"vec_id": "bigint", "embedding": "array<double>", "score": "string"}
 
@@ -134,7 +134,7 @@ def test_rows_are_listed_once_and_absent_leaves_are_passed_over():
     assert rows_in(np.array([], np.int64)).tolist() == []
 
 
-def test_only_the_finished_index_encodes_its_leaves_as_parquet(spark, monkeypatch):
+def test_only_the_finished_index_stores_vectors_with_their_leaves(spark, monkeypatch):
     stored = []
 
     def recorded(rows):
@@ -146,7 +146,24 @@ def test_only_the_finished_index_encodes_its_leaves_as_parquet(spark, monkeypatc
     index = build_index(vectors)
     found = nearest_neighbours(index, vectors)
     assert sorted(row[:3] for row in found.collect()) == [(0, 1, 1), (1, 1, 0)]
-    assert [rows for rows in stored if "leaves" in rows.columns] == [index.filings[2].points]
+    wide = [rows for rows in stored if {"vector", "leaves"} <= set(rows.columns)]
+    assert wide == [index.filings[2].points]
+
+
+def test_vectors_and_probes_are_not_broadcast_on_a_guess_of_their_size(
+    spark, monkeypatch, settings, capsys
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "30k"})
+    for name, keep in (("store", store), ("pin", pin)):
+        monkeypatch.setattr(neighbours, name, lambda rows, keep=keep: rows.explain() or keep(rows))
+    # Spark takes a computed array for one element, and so this table for a few kilobytes.
+    embedding = "transform(sequence(1, 64), n -> sin(n * (id % 300 + 1))) AS embedding"
+    vectors = spark.range(600).selectExpr("id AS vec_id", embedding)
+    found = nearest_neighbours(build_index(vectors), vectors.where("vec_id < 300"), k=1)
+    assert sorted(row[:3] for row in found.collect()) == [(n, 1, n + 300) for n in range(300)]
+    scans = re.findall(r"BroadcastExchange.*?Scan (\w+) ?\[(.*?)\]", capsys.readouterr().out, re.S)
+    guessed = {re.sub(r"#\w+", "", columns) for kind, columns in scans if kind == "ExistingRDD"}
+    assert guessed <= {"id,vector,query"}
 
 
 def test_the_tasks_of_a_search_follow_the_number_of_queries(spark, settings):
